@@ -67,8 +67,13 @@ def product_recommendations(actions: DataFrame, cutoff: date, n: int = 10, smoot
         .agg(F.coalesce(F.min("click_category_id"), F.lit(ABSENT_ID)).alias("category"))
     )
     catalog = materialize(_catalog(clicked))
-    ordered = product_mentions(past.where(is_kind("order"))).select("user_id", F.col("product_id").try_cast("long"))
-    signals = clicked.selectExpr("user_id", "product_id", "true AS seen").union(ordered.distinct().selectExpr("*", "false"))
+    ordered = (
+        product_mentions(past.where(is_kind("order")))
+        .select("user_id", F.col("product_id").try_cast("long"), F.lit(False).alias("seen"))
+        .distinct()
+        .join(clicked.select("user_id").distinct(), "user_id", "left_semi")
+    )
+    signals = clicked.selectExpr("user_id", "product_id", "true AS seen").unionByName(ordered)
     interests = materialize(
         join_lookup(signals, catalog.select("product_id", "category"), ["product_id"])
         .groupBy("user_id", "category")

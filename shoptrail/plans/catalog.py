@@ -12,7 +12,7 @@ from shoptrail.plans import ads, categories, fraud, pages, predictions, products
 
 _MODULES = (warehouse, categories, pages, visitors, products, ads, fraud, streams, predictions)
 _SQL = resources.files("shoptrail.plans") / "sql"
-_SHARED_VIEWS = "shared_views"
+_SHARED_VIEWS = "shared_views.sql"
 
 
 def all_plans() -> dict[str, Callable[..., DataFrame]]:
@@ -24,8 +24,12 @@ def all_plans() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def with_shared_views(query: str) -> str:
+    """Complete a DuckDB query that uses the views of `sql/shared_views.sql`."""
+    return f"{(_SQL / _SHARED_VIEWS).read_text('utf-8')}SELECT * FROM (\n{query})"
+
+
 def sql_statements() -> dict[str, str]:
     """For each plan that has one, a DuckDB query over the input tables that states its exact result."""
-    texts = {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in _SQL.iterdir()}
-    views = texts.pop(_SHARED_VIEWS)
-    return {name: f"{views}SELECT * FROM (\n{text})" for name, text in sorted(texts.items())}
+    files = {name: _SQL / f"{name}.sql" for name in all_plans()}
+    return {name: with_shared_views(file.read_text("utf-8")) for name, file in files.items() if file.is_file()}

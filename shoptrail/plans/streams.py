@@ -27,7 +27,7 @@ def _replay(job: StreamJob, data_dir: str) -> DataFrame:
     return replay(job, *(read_input(job.spark, data_dir, table) for table in job.inputs))
 
 
-def _replay_from_standing_bans(job: BanningJob | LiveServing, data_dir: str) -> DataFrame:
+def _replay_from_standing_bans(job: BanningJob, data_dir: str) -> DataFrame:
     job.blacklist.add(read_input(job.spark, data_dir, "banned_users"))
     return _replay(job, data_dir)
 
@@ -119,4 +119,5 @@ def stream_live_topic_serving(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, connect: Connect | None = None
 ) -> DataFrame:
     """Keep all of the dashboards' key-value records current; publish each change if given a store."""
-    return _replay_from_standing_bans(LiveServing(spark, output_folder(spark, output_dir), connect), data_dir)
+    job = LiveServing(spark, output_folder(spark, output_dir), connect=connect)
+    return _replay_from_standing_bans(job, data_dir)

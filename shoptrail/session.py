@@ -28,6 +28,8 @@ def build_session(app_name: str = "shoptrail", settings: Mapping[str, str] | Non
         SparkSession.builder.appName(app_name)
         # Recording the Python call site of every expression dominates the time to build a plan.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Iterative and streaming jobs cycle through more generated classes than the default cache of 100.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config(map=dict(settings or {}))
         .getOrCreate()
     )

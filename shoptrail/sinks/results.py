@@ -43,7 +43,9 @@ class JdbcResults:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def append(self, table: str, rows: DataFrame) -> None:
-        rows.write.jdbc(self.url, table, mode="append", properties={"numPartitions": "1", **self.properties})
+        # Left to itself, Spark creates text columns as large objects, which not every database can search.
+        defaults = {"numPartitions": "1", "createTableColumnTypes": f"{TASK_ID} VARCHAR(36)"}
+        rows.write.jdbc(self.url, table, mode="append", properties={**defaults, **self.properties})
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return spark.read.jdbc(self.url, table, properties=dict(self.properties))

@@ -34,8 +34,15 @@ class BlacklistWatch(BanningJob):
     See `running_daily_counts` for `lateness`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, lateness: str | None = None, **ban_options):
-        super().__init__(spark, folder, **ban_options)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        threshold: int = BAN_THRESHOLD,
+        blacklist_path: str | None = None,
+        lateness: str | None = None,
+    ):
+        super().__init__(spark, folder, threshold, blacklist_path)
         self.lateness = lateness
 
     def click_writer(self, clicks: DataFrame) -> DataStreamWriter:
@@ -54,8 +61,15 @@ class BlacklistCounters(BanningJob):
     times instead of to batches gives the same counters whether the job keeps up or works off a backlog.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, interval_seconds: int = 5, **ban_options):
-        super().__init__(spark, folder, **ban_options)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        threshold: int = BAN_THRESHOLD,
+        blacklist_path: str | None = None,
+        interval_seconds: int = 5,
+    ):
+        super().__init__(spark, folder, threshold, blacklist_path)
         self.interval_seconds = interval_seconds
         self.counters = TotalsTable(
             spark,

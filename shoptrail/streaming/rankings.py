@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.analytics.ads import AREA_DAY, USER_AD, ad_counts_json, count_clicks, sum_clicks
-from shoptrail.analytics.bans import over_threshold
+from shoptrail.analytics.bans import BAN_THRESHOLD, over_threshold
 from shoptrail.analytics.categories import COUNTED_KINDS, category_metrics
 from shoptrail.functions.times import HOUR, period_start
 from shoptrail.operators.ranking import top_n
@@ -113,8 +113,15 @@ class HourlyTopCategories(StreamJob):
 class CleanTopAds(BanningJob):
     """Keep each area's daily top ads without any click of a banned user, even one made before the ban."""
 
-    def __init__(self, spark: SparkSession, folder: str, n: int = 3, **ban_options):
-        super().__init__(spark, folder, **ban_options)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        threshold: int = BAN_THRESHOLD,
+        blacklist_path: str | None = None,
+        n: int = 3,
+    ):
+        super().__init__(spark, folder, threshold, blacklist_path)
         area_day = "day date, area string"
         self.per_user = TotalsTable(
             spark, self.path("user_totals"), "day date, user_id string, ad_id string, area string", "click_count long"

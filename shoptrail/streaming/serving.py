@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.analytics.ads import AREA_DAY, GEO_AD, USER_AD
+from shoptrail.analytics.bans import BAN_THRESHOLD
 from shoptrail.analytics.serving import (
     blacklist_records,
     city_total_records,
@@ -15,24 +16,30 @@ from shoptrail.analytics.serving import (
 )
 from shoptrail.sinks.incremental import TotalsTable, UpsertTable
 from shoptrail.sinks.keyvalue import Connect, publish_records
-from shoptrail.streaming.bans import BlacklistCounters
-from shoptrail.streaming.job import ClickJob, for_each_change
+from shoptrail.streaming.bans import BanningJob, BlacklistCounters
+from shoptrail.streaming.job import for_each_change
 from shoptrail.streaming.totals import GeoAdCounts
 
 
-class LiveServing(ClickJob):
+class LiveServing(BanningJob):
     """Keep the blacklist, user counters, city totals and top ads current as key-value records.
 
     Each batch's changed records are stored in `served`, then sent through `connect` if it is given. Since
     `result` holds all records, `publish_records(job.result(), connect)` refills a store that was lost.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, connect: Connect | None = None, **counter_options):
-        super().__init__(spark, folder)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        threshold: int = BAN_THRESHOLD,
+        blacklist_path: str | None = None,
+        connect: Connect | None = None,
+    ):
+        super().__init__(spark, folder, threshold, blacklist_path)
         self.connect = connect
-        self.bans = BlacklistCounters(spark, folder, **counter_options)
+        self.bans = BlacklistCounters(spark, folder, threshold, blacklist_path)
         self.geo = GeoAdCounts(spark, folder)
-        self.blacklist = self.bans.blacklist
         self.served = UpsertTable(spark, self.path("served"), "store_key string, field string", "value string")
         self._served_version = -1
 
