@@ -13,11 +13,13 @@ from shoptrail.sources.actions import is_kind, timed_actions
 
 def user_orders(actions: DataFrame) -> DataFrame:
     """The distinct `user_id` (as text) and `ordered_at` of the orders by signed-in users."""
-    return (
-        timed_actions(actions.where(is_kind("order") & F.col("user_id").isNotNull()))
-        .select(F.col("user_id").cast("string"), F.col("action_time").alias("ordered_at"))
-        .distinct()
+    orders = timed_actions(actions.where(is_kind("order") & F.col("user_id").isNotNull())).select(
+        F.col("user_id").cast("string"), F.col("action_time").alias("ordered_at")
     )
+    if orders.isStreaming:
+        # A streaming distinct has no map-side step; this one keeps a flood of copies from meeting in one task.
+        orders = orders.withColumn("split", F.spark_partition_id()).distinct().drop("split")
+    return orders.distinct()
 
 
 def ad_order_attribution(clicks: DataFrame, actions: DataFrame, lookback_seconds: int = DAY) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.accounts import age_group, segment_label
 from shoptrail.functions.times import day_of
 from shoptrail.operators.ranking import rank_all, top_n
-from shoptrail.sources.actions import clicks_only, is_kind, kind_counts, session_actions, timed_actions
+from shoptrail.sources.actions import as_logged, clicks_only, is_kind, kind_counts, session_actions, timed_actions
 from shoptrail.workspace import materialize
 
 COUNTED_KINDS = ("click", "order", "pay")
@@ -139,7 +139,7 @@ def segment_top_categories(actions: DataFrame, users: DataFrame, k: int = 10) ->
     segment = ["dimension", "segment"]
     clicks = (
         clicks_only(actions)
-        .groupBy("user_id", "click_category_id")
+        .groupBy(as_logged("user_id"), "click_category_id")
         .count()
         .join(users, "user_id", "left")
         .select(F.explode(segments).alias(*segment), _clicked_category(), "count")

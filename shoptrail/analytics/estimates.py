@@ -13,7 +13,7 @@ from shoptrail.analytics.bans import BAN_THRESHOLD
 from shoptrail.functions.times import day_of
 from shoptrail.operators.joins import join_lookup
 from shoptrail.operators.pairs import count_shared_groups
-from shoptrail.sources.actions import ABSENT_ID, timed_actions
+from shoptrail.sources.actions import as_logged, timed_actions
 from shoptrail.workspace import materialize
 
 # 2**13 HyperLogLog registers: at most 8 KB a sketch, with a standard error of about 1.2%.
@@ -52,7 +52,7 @@ def rolling_active_users(actions: DataFrame, days: int = 7) -> DataFrame:
     same_day = F.max(F.when(F.col("age") == 0, F.hll_sketch_estimate("users")))
     return (
         timed_actions(actions.where("user_id IS NOT NULL"))
-        .groupBy(day_of("action_time").alias("day"), F.coalesce("city_id", F.lit(ABSENT_ID)).alias("city_id"))
+        .groupBy(day_of("action_time").alias("day"), as_logged("city_id"))
         .agg(user_sketch().alias("users"))
         .withColumn("age", F.explode(F.lit(list(range(days)))))
         .groupBy(F.date_add("day", "age").alias("day"), "city_id")

@@ -79,54 +79,61 @@ def frequent_page_sequences(actions: DataFrame, min_share: float = 0.05, min_ses
     Sequences grow one page at a time, as in PrefixSpan (Pei and others, 2001), but no session is ever held
     as one value: all that is kept is the earliest moment at which each session completes each sequence.
     """
-    stretches = materialize(_visit_stretches(actions))
-    spans = stretches.groupBy("session_id", "page_id").agg(
-        F.min(F.get("seconds", 0)).alias("second"), F.max("until").alias("last_second")
-    )
-    total = stretches.select("session_id").distinct().count()
+    stays = materialize(page_stays(actions))
+    # Only a session's last stay has no next page. Numbers make smaller join keys than ids and arrays do.
+    sessions = stays.where("next_page_id IS NULL").select("session_id")
+    sessions = materialize(sessions.withColumn("session", F.monotonically_increasing_id()))
+    total = sessions.count()
     needed = min_support_count(total, min_share, min_sessions)
+    stretches = materialize(_visit_stretches(stays).join(sessions, "session_id").drop("session_id"))
 
-    def frequent(rows: DataFrame, key: str) -> DataFrame:
-        counts = rows.groupBy(key).agg(F.count("*").alias("session_count"))
-        return materialize(counts.where(F.col("session_count") >= needed))
+    def frequent(counts: DataFrame) -> DataFrame:
+        kept = counts.where(F.col("count") >= needed).sortWithinPartitions("pages")
+        return materialize(kept.withColumn("sequence", F.monotonically_increasing_id()))
 
-    spans = materialize(spans.join(frequent(spans, "page_id"), "page_id", "left_semi"))
-    completed = spans.select("session_id", F.array("page_id").alias("pages"), "second")
-    found = []
+    spans = stretches.where("after IS NULL").selectExpr("session", "page_id", "seconds[0] AS second", "last_second")
+    level = frequent(spans.groupBy("page_id").count().withColumn("pages", F.array("page_id")))
+    completed = materialize(spans.join(level.select("page_id", "sequence"), "page_id"))
+    last_visits = completed.select("session", "page_id", "last_second")
+    levels = []
     while True:
-        # Within one second, visits are in page order, so only a higher page can follow in the same second.
-        earliest = F.col("second") + (F.col("page_id") <= F.element_at("pages", -1)).cast("int")
         extended = (
-            completed.join(spans.drop("second"), "session_id")
-            .withColumns({"earliest": earliest, "pages": F.array_append("pages", F.col("page_id"))})
+            completed.selectExpr("session", "sequence AS prefix", "page_id AS last_page", "second")
+            .join(last_visits, "session")
+            # Within one second, visits are in page order, so only a higher page can follow in the same second.
+            .withColumn("earliest", F.expr("second + int(page_id <= last_page)"))
             .where("last_second >= earliest")
         )
-        found.append(frequent(extended, "pages"))
-        if found[-1].isEmpty():
+        prefixes = level.selectExpr("sequence AS prefix", "pages")
+        counts = extended.groupBy("prefix", "page_id").count().join(prefixes, "prefix")
+        level = frequent(counts.withColumn("pages", F.array_append("pages", F.col("page_id"))))
+        levels.append(level)
+        if level.isEmpty():
             break
-        next_visit = F.get(F.filter("seconds", lambda second: second >= F.col("earliest")), 0)
+        next_visit = F.expr("IF(seconds[0] >= earliest, seconds[0], filter(seconds, s -> s >= earliest)[0])")
         completed = materialize(
-            extended.join(found[-1], "pages", "left_semi")
-            .join(stretches, ["session_id", "page_id"])
+            extended.join(level.select("prefix", "page_id", "sequence"), ["prefix", "page_id"])
+            .join(stretches, ["session", "page_id"])
             .where("earliest <= until AND (after IS NULL OR after < earliest)")
-            .select("session_id", "pages", next_visit.alias("second"))
+            .select("session", "sequence", "page_id", next_visit.alias("second"))
         )
-    return reduce(DataFrame.unionByName, found).select(
+    return reduce(DataFrame.unionByName, levels).select(
         F.array_join(F.col("pages").cast("array<string>"), "-").alias("page_sequence"),
         F.size("pages").alias("step_count"),
-        "session_count",
-        F.try_divide("session_count", F.lit(total)).alias("support"),
+        F.col("count").alias("session_count"),
+        F.try_divide("count", F.lit(total)).alias("support"),
     )
 
 
-def _visit_stretches(actions: DataFrame) -> DataFrame:
+def _visit_stretches(stays: DataFrame) -> DataFrame:
     """The sorted `seconds` of a session's visits to a page in one time slice, which cover (`after`, `until`]."""
+    same_page = Window.partitionBy("session_id", "page_id")
     return (
-        page_stays(actions)
-        .groupBy("session_id", "page_id", time_slice("action_time"))
+        stays.groupBy("session_id", "page_id", time_slice("action_time"))
         .agg(F.sort_array(F.collect_list(F.unix_seconds("action_time"))).alias("seconds"))
         .select("session_id", "page_id", "seconds", F.element_at("seconds", -1).alias("until"))
-        .withColumn("after", F.lag("until").over(Window.partitionBy("session_id", "page_id").orderBy("until")))
+        .withColumn("after", F.lag("until").over(same_page.orderBy("until")))
+        .withColumn("last_second", F.max("until").over(same_page))
     )
 
 

@@ -10,13 +10,13 @@ from shoptrail.functions.times import seconds_between
 from shoptrail.operators.joins import join_lookup
 from shoptrail.operators.ranking import rank_all, top_n
 from shoptrail.operators.sequences import fill_nearest
-from shoptrail.sources.actions import ABSENT_ID, is_kind, kind_counts, session_actions
+from shoptrail.sources.actions import as_logged, is_kind, kind_counts, session_actions
 
 
 def product_mentions(actions: DataFrame) -> DataFrame:
     """One row per action and `product_id`, as text, that it names: the clicked one, or each listed one."""
     products = (
-        F.when(is_kind("click"), F.array(F.col("click_product_id").cast("string")))
+        F.when(is_kind("click"), F.array(as_logged("click_product_id").cast("string")))
         .when(is_kind("order"), F.col("order_product_ids"))
         .when(is_kind("pay"), F.col("pay_product_ids"))
     )
@@ -25,10 +25,9 @@ def product_mentions(actions: DataFrame) -> DataFrame:
 
 def area_top_products(actions: DataFrame, cities: DataFrame, products: DataFrame, n: int = 3) -> DataFrame:
     """Each area's `n` most clicked products, with the city that contributes most to each."""
-    city_id = F.coalesce("city_id", F.lit(ABSENT_ID)).alias("city_id")
     city_clicks = (
         actions.where("click_product_id IS NOT NULL")
-        .groupBy(city_id, F.col("click_product_id").alias("product_id"))
+        .groupBy(as_logged("city_id"), F.col("click_product_id").alias("product_id"))
         .agg(F.count("*").alias("clicks"))
     )
     leading_city = F.min(F.struct(-F.col("clicks"), "city_id", "city_name", "clicks"))

@@ -64,7 +64,8 @@ def page_stays(actions: DataFrame) -> DataFrame:
 
 def _spelled_out(linked: DataFrame, repeated: DataFrame) -> DataFrame:
     """One row per move: the onward move of each linked visit, and a numbered `copy` for each other one."""
-    onward = linked.where("next_page_id IS NOT NULL").withColumn("copy", F.lit(0))
+    # Asking for `copies` on both sides of the union lets them share one scan and aggregation.
+    onward = linked.where("next_page_id IS NOT NULL AND copies > 0").withColumn("copy", F.lit(0))
     in_place = repeat_rows(repeated, F.col("copies") - 1, "copy").withColumns(
         {f"next_{column}": F.col(column) for column in VISIT_ORDER}
     )

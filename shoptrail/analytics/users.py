@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from shoptrail.analytics.categories import COUNTED_KINDS
 from shoptrail.functions.times import day_of
 from shoptrail.operators.ranking import top_n
-from shoptrail.sources.actions import clicks_only, kind_counts, timed_actions
+from shoptrail.sources.actions import as_logged, clicks_only, kind_counts, timed_actions
 
 
-def _signed_in(actions: DataFrame) -> DataFrame:
-    return timed_actions(actions.where("user_id IS NOT NULL")).withColumn("day", day_of("action_time"))
+def _with_day(actions: DataFrame) -> DataFrame:
+    return timed_actions(actions).withColumn("day", day_of("action_time"))
 
 
 def user_activity_profile(actions: DataFrame, users: DataFrame, banned: DataFrame) -> DataFrame:
     """One row per account: recency, frequency, purchases, favourite category and ban status."""
-    used = _signed_in(actions)
+    used = _with_day(actions.withColumn("user_id", as_logged("user_id")))
     counts = [f"{kind}_count" for kind in COUNTED_KINDS]
     activity = (
         used.groupBy("user_id", "day", "session_id")
@@ -48,7 +48,7 @@ def user_activity_profile(actions: DataFrame, users: DataFrame, banned: DataFram
 def user_retention(actions: DataFrame) -> DataFrame:
     """Group users by their first day, and count how many of each cohort are active on each later day."""
     return (
-        _signed_in(actions)
+        _with_day(actions.where("user_id IS NOT NULL"))
         .groupBy("user_id")
         .agg(F.min("day").alias("cohort_day"), F.collect_set("day").alias("days"))
         .withColumn("day", F.explode("days"))

@@ -64,7 +64,8 @@ class GeoCountLoads:
         new_records = records.where(~load.isin(self.table.batch_ids()))
         # One pass over the records counts all loads; each merge then reads only its own partition.
         counts = count_clicks(parse_ad_clicks(new_records), load.alias("load"), *GEO_AD)
-        counts = replace_table(counts.hint("rebalance", "load"), scratch_folder(self.spark, "loads"), "counts", ["load"])
+        staging = scratch_folder(self.spark, "loads")
+        counts = replace_table(counts.hint("rebalance", "load"), staging, "counts", ["load"])
         load_date = F.date_from_unix_date(F.col("load").cast("int"))
         changes = counts.withColumns({"first_load": load_date, "last_load": load_date, "load_count": F.lit(1)})
         for (number,) in sorted(counts.select("load").distinct().collect()):

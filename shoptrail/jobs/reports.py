@@ -71,8 +71,8 @@ def run_offline_reports(
 ) -> DataFrame:
     """Store all four reports as `<folder>/<report>/taskId=<task id>`, and return the run's control totals.
 
-    A report is marked complete once it is written. Given the task id of a stopped run, only the reports
-    that are still missing are computed. Other runs' results are never touched.
+    A report is marked complete once it is written. Given the task id and conditions of a stopped run, only
+    the reports that are still missing are computed. Other runs' results are never touched.
     """
     task_id = task_id or new_task_id()
     if not re.fullmatch(r"[\w.-]+", task_id, re.ASCII):
@@ -88,6 +88,9 @@ def run_offline_reports(
             table.write(run, rows)
         return spark.read.schema(rows.schema).parquet(f"{table.path}/{run}")
 
+    run_conditions = stored("conditions", spark.sql("SELECT :text AS conditions", {"text": conditions}))
+    if Conditions.from_json(run_conditions.first().conditions) != parsed:
+        raise ValueError(f"task {task_id} was started with other conditions")
     reports = [
         ("top_categories", categories.top_categories(actions), "click_count"),
         ("top_category_sessions", categories.top_category_sessions(actions), "click_count"),

@@ -19,6 +19,6 @@ def predict_probability(
     total, positives = train.agg(F.count("*"), F.count_if(label)).first()
     if positives in (0, total):
         return rows.withColumn("score", F.lit((positives + 1) / (total + 2)))
-    estimator = LogisticRegression(regParam=penalty / total, standardization=standardize, maxIter=50, tol=1e-5)
+    estimator = LogisticRegression(regParam=penalty / total, standardization=standardize, maxIter=30, tol=1e-5)
     model = estimator.fit(train.select("features", F.col(label).cast("double").alias("label")))
     return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("score"))

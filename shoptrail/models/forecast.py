@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.analytics.ads import count_clicks
@@ -21,7 +21,8 @@ def area_click_forecast(
     """Forecast every listed area's clicks for each hour from `cutoff` on, next to the actual clicks.
 
     The forecast is the area's mean hourly clicks in the days before `cutoff`, scaled by an hour-of-day and a
-    weekday factor. All areas share those factors, which makes them steady even for quiet areas.
+    weekday factor. All areas share those factors, which makes them steady even for quiet areas. A sudden
+    rush is not expected to recur, so in learning no hour counts for more than twice the area's busy hours.
     """
     # Hours are counted from the start of the history.
     origin = period_number(midnight(F.lit(cutoff - timedelta(days=history_days))), HOUR)
@@ -31,7 +32,9 @@ def area_click_forecast(
             F.col("hour").between(0, last_hour)
         )
     )
+    busy_hour = F.percentile("click_count", 0.95).over(Window.partitionBy("area"))
     history = hourly.where(F.col("hour") < history_hours)
+    history = history.withColumn("click_count", F.least("click_count", 2 * busy_hour))
     levels = history.groupBy("area").agg((F.sum("click_count") / history_hours).alias("level"))
     totals = dict(history.groupBy(F.col("hour") % _WEEK_HOURS).sum("click_count").collect())
     factor = F.get(F.lit(_weekly_factors(totals, history_days)), F.col("hour") % _WEEK_HOURS)
@@ -52,7 +55,7 @@ def area_click_forecast(
     )
 
 
-def _weekly_factors(totals: dict[int, int], history_days: int) -> list[float]:
+def _weekly_factors(totals: dict[int, float], history_days: int) -> list[float]:
     """From the clicks in each hour of the week, how busy each such hour is against the mean hour."""
     all_clicks = sum(totals.values()) or 1
     by_hour, by_weekday = Counter(), Counter()

@@ -106,7 +106,8 @@ def _move_nodes(edges: DataFrame, labels: DataFrame, total_weight: int, sweep: i
         .groupBy("node", "target")
         .agg(F.sum("weight").alias("pull"))
     )
-    volumes = labels.groupBy(F.col("label").alias("target")).agg(F.sum("strength").alias("volume"))
+    # Rebalancing gives the join below a shuffle on each side, which Spark needs to split a giant community.
+    volumes = labels.groupBy(F.col("label").alias("target")).agg(F.sum("strength").alias("volume")).hint("rebalance")
 
     stays = F.col("target") == F.col("label")
     others = F.col("volume") - F.when(stays, F.col("strength")).otherwise(0)

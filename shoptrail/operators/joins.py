@@ -33,12 +33,26 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
 
+    hot = hot_keys(rows, on)
+    copies = copy_per_salt(lookup.join(hot, on, "left"))
+    return with_salt(rows, hot, on).join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
+    """The most frequent keys, few enough to broadcast, with the number of `_salts` that each calls for."""
     sizes = rows.groupBy(*on).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
-    hot = F.broadcast(materialize(sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(HOT_KEYS)))
-    salts = F.coalesce("_salts", F.lit(1))
-    salted = rows.join(hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
-    copies = lookup.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.drop("_salts").join(copies.drop("_salts"), [*on, "_salt"], how).drop("_salt")
+    return F.broadcast(materialize(sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(HOT_KEYS)))
+
+
+def with_salt(rows: DataFrame, hot: DataFrame, on: list[str]) -> DataFrame:
+    """Give each row one of its key's salts as `_salt`; 0 unless the key is hot."""
+    salt = F.pmod(F.xxhash64(*rows.columns), F.coalesce("_salts", F.lit(1)))
+    return rows.join(hot, on, "left").select(*rows.columns, salt.alias("_salt"))
+
+
+def copy_per_salt(lookup: DataFrame) -> DataFrame:
+    """Repeat each row, which knows its key's number of `_salts`, once for each `_salt`."""
+    return lookup.withColumn("_salt", F.expr("explode(sequence(0L, coalesce(_salts, 1) - 1))")).drop("_salts")
 
 
 def join_ranges(ranges: DataFrame, low: str, high: str, points: DataFrame) -> DataFrame:

@@ -2,70 +2,127 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import fits_broadcast
-from shoptrail.workspace import materialize
+from shoptrail.operators.joins import copy_per_salt, hot_keys, with_salt
+from shoptrail.workspace import cached, materialize
 
-DIRECT_UNKNOWNS = 1000
+DENSE_UNKNOWNS = 400
+BROADCAST_UNKNOWNS = 500_000
+BASIS_BYTES = 256 * 2**20
 STEPS_PER_PASS = 8
-_ROUNDING_NOISE = 1e-14
+_FLOAT_NOISE = 1e-14
+
+Multiply = Callable[[np.ndarray], np.ndarray]
 
 
-def solve_fixed_point(
-    constants: DataFrame,
-    coefficients: DataFrame,
-    tolerance: float = 1e-9,
-    direct_unknowns: int = DIRECT_UNKNOWNS,
-) -> DataFrame:
+def solve_fixed_point(constants: DataFrame, coefficients: DataFrame, tolerance: float = 1e-11) -> DataFrame:
     """Return `node, value` where each node's value is its constant plus the weighted values of its sources.
 
-    `constants` holds `node, constant` for every unknown and `coefficients` distinct `node, source, weight`
-    rows; nodes are bigints. Nothing may be negative, and the weights must let every walk die out. Up to
-    `direct_unknowns` unknowns, a matrix of a few megabytes, are solved by elimination. Larger systems are
-    iterated on the cluster until the relative error of every value is estimated below `tolerance`.
+    `constants` holds `node, constant` for every unknown and `coefficients` one `node, source, weight` per
+    pair; nodes are bigints. Nothing may be negative, and the weights must let every walk die out. A node that
+    no positive constant feeds gets exactly zero.
+
+    If the vector of unknowns is small enough to broadcast, a multiplication needs no shuffle and GMRES needs
+    few of them. Larger systems are iterated with joins.
     """
     constants = materialize(constants)
-    if constants.count() <= direct_unknowns:
-        return _eliminate(constants, coefficients)
-    return _iterate(constants, materialize(coefficients), tolerance)
-
-
-def _eliminate(constants: DataFrame, coefficients: DataFrame) -> DataFrame:
-    known = dict(constants.select("node", "constant").collect())
-    index = {node: position for position, node in enumerate(known)}
-    b = np.array(list(known.values()), dtype=float)
-    a = np.zeros((len(b), len(b)))
-    for node, source, weight in coefficients.select("node", "source", "weight").collect():
-        a[index[node], index[source]] = weight
-
-    # Unknowns that no positive constant feeds are exactly zero; elimination would leave rounding noise.
-    fed = b > 0
-    while (newly_fed := ~fed & (a[:, fed] > 0).any(axis=1)).any():
-        fed |= newly_fed
-    x = np.zeros(len(b))
-    x[fed] = np.linalg.solve(np.eye(fed.sum()) - a[np.ix_(fed, fed)], b[fed])
-    return constants.sparkSession.createDataFrame(list(zip(known, x.tolist())), "node long, value double")
-
-
-def _iterate(constants: DataFrame, coefficients: DataFrame, tolerance: float) -> DataFrame:
-    base = constants.select("node", F.col("constant").cast("double").alias("value"))
-    share = F.broadcast if fits_broadcast(base) else (lambda rows: rows)
-    values, last_change = base, None
-    while True:
-        stepped = values
-        for _ in range(STEPS_PER_PASS):
-            received = coefficients.join(share(stepped.withColumnRenamed("node", "source")), "source")
-            terms = received.selectExpr("node", "weight * value AS value").unionByName(base)
-            stepped = terms.groupBy("node").agg(F.sum("value").alias("value"))
-        compared = materialize(stepped.join(values.withColumnRenamed("value", "previous"), "node"))
-        change = compared.selectExpr("max(try_divide(abs(value - previous), value))").first()[0] or 0.0
-        values = compared.drop("previous")
-
-        # Changes shrink geometrically, so what is still to come is the tail of that series.
-        shrinking = last_change is not None and change < last_change
-        if change < _ROUNDING_NOISE or (shrinking and change**2 / (last_change - change) < tolerance):
-            return values
-        last_change = change
+    if constants.count() <= BROADCAST_UNKNOWNS:
+        return _solve_by_broadcast(constants, coefficients, tolerance)
+    return _solve_by_joins(constants, materialize(coefficients), tolerance)
+
+
+def _solve_by_broadcast(constants: DataFrame, coefficients: DataFrame, tolerance: float) -> DataFrame:
+    known = constants.toArrow().sort_by("node")
+    nodes = known["node"].to_numpy()
+    multiplier = _dense_multiplier if len(nodes) <= DENSE_UNKNOWNS else _distributed_multiplier
+    multiply = multiplier(nodes, coefficients.select("node", "source", "weight"))
+    values = _gmres(lambda vector: vector - multiply(vector), known["constant"].to_numpy(), tolerance)
+    return constants.sparkSession.createDataFrame(pa.table({"node": nodes, "value": values.clip(min=0)}))
+
+
+def _dense_multiplier(nodes: np.ndarray, coefficients: DataFrame) -> Multiply:
+    """A matrix of about a megabyte, such as that of a site's pages, is not worth a Spark job per product."""
+    node, source, weight = (column.to_numpy() for column in coefficients.toArrow().columns)
+    matrix = np.zeros((len(nodes), len(nodes)))
+    matrix[np.searchsorted(nodes, node), np.searchsorted(nodes, source)] = weight
+    return matrix.dot
+
+
+def _distributed_multiplier(nodes: np.ndarray, coefficients: DataFrame) -> Multiply:
+    """Multiply in one shuffle-free job. Sorted by node, the matrix yields about one partial sum per node."""
+    matrix = materialize(coefficients.orderBy("node", "source"))
+
+    def multiply(vector: np.ndarray) -> np.ndarray:
+        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                node, source, weight = (column.to_numpy() for column in batch.columns)
+                receivers, position = np.unique(node, return_inverse=True)
+                sums = np.bincount(position, weight * vector[np.searchsorted(nodes, source)])
+                yield pa.record_batch({"node": receivers, "sum": sums})
+
+        parts = matrix.mapInArrow(partial_sums, "node long, sum double").toArrow()
+        return np.bincount(np.searchsorted(nodes, parts["node"].to_numpy()), parts["sum"].to_numpy(), len(nodes))
+
+    return multiply
+
+
+def _gmres(apply: Multiply, target: np.ndarray, tolerance: float) -> np.ndarray:
+    """Solve `apply(x) = target` (Saad and Schultz, 1986), restarting when the basis outgrows its memory."""
+    solution, residual = np.zeros(len(target)), target
+    allowed = tolerance * np.linalg.norm(target)
+    while (length := np.linalg.norm(residual)) > allowed:
+        basis, projections = np.array([residual / length]), np.zeros((1, 0))
+        while basis.nbytes < BASIS_BYTES:
+            direction, along = apply(basis[-1]), 0
+            # Once is not enough to keep the basis orthogonal in floating point.
+            for _ in range(2):
+                overlap = basis @ direction
+                direction, along = direction - overlap @ basis, along + overlap
+            across = np.linalg.norm(direction)
+            projections = np.column_stack([np.pad(projections, ((0, 1), (0, 0))), [*along, across]])
+            goal = np.pad([length], (0, len(basis)))
+            weights = np.linalg.lstsq(projections, goal, rcond=None)[0]
+            correction = weights @ basis
+            if np.linalg.norm(projections @ weights - goal) <= allowed or across < _FLOAT_NOISE:
+                return solution + correction
+            basis = np.vstack([basis, direction / across])
+        solution += correction
+        residual = target - apply(solution)
+    return solution
+
+
+def _solve_by_joins(constants: DataFrame, coefficients: DataFrame, tolerance: float) -> DataFrame:
+    """Apply the equations over and over. Only values are shuffled; the coefficients are partitioned once."""
+    hubs = hot_keys(coefficients, ["source"])
+    base = constants.join(hubs.withColumnRenamed("source", "node"), "node", "left")
+    base = materialize(base.selectExpr("node", "constant AS value", "_salts"))
+    partitions = int(constants.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    matrix = with_salt(coefficients, hubs, ["source"]).repartition(partitions, "source", "_salt")
+
+    def step(values: DataFrame) -> DataFrame:
+        offered = copy_per_salt(values.withColumnRenamed("node", "source"))
+        received = matrix.join(offered.hint("shuffle_hash"), ["source", "_salt"])
+        terms = received.selectExpr("node", "weight * value AS value", "NULL AS _salts").union(base)
+        return terms.groupBy("node").agg(F.sum("value").alias("value"), F.max("_salts").alias("_salts"))
+
+    with cached(matrix):
+        # The optimizer trusts the partitioning of a cache only once it is filled.
+        matrix.count()
+        values, last_change = base, 0.0
+        while True:
+            stepped = values
+            for _ in range(STEPS_PER_PASS):
+                stepped = step(stepped)
+            compared = materialize(stepped.join(values.selectExpr("node", "value AS previous"), "node"))
+            change = compared.selectExpr("max(try_divide(abs(value - previous), value))").first()[0] or 0.0
+            values = compared.drop("previous")
+            # Changes shrink geometrically, so what is still to come is the tail of that series.
+            if change < _FLOAT_NOISE or change**2 < tolerance * (last_change - change):
+                return values.drop("_salts")
+            last_change = change

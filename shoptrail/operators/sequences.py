@@ -69,8 +69,9 @@ def fill_nearest(
     )
     before = Window.partitionBy(*keys).orderBy(direction("_slice")).rowsBetween(Window.unboundedPreceding, -1)
     inherited = (
+        # Taking the whole row gives both sides of the join the same input, so Spark computes it once.
         filled.groupBy(*slice_keys)
-        .agg(closing(column, time).alias("_closing"))
+        .agg(closing(F.struct(*rows.columns), time)[column].alias("_closing"))
         .select(*slice_keys, F.last("_closing", ignorenulls=True).over(before).alias("_inherited"))
         .where("_inherited IS NOT NULL")
     )

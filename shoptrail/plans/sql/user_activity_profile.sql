@@ -1,5 +1,5 @@
 WITH used AS (
-  SELECT * FROM actions WHERE ts IS NOT NULL AND user_id <> -1
+  SELECT * FROM actions WHERE ts IS NOT NULL
 ), favourites AS (
   SELECT user_id, click_category_id::VARCHAR AS top_category FROM used WHERE kind = 'click'
   GROUP BY user_id, top_category

@@ -77,9 +77,16 @@ class AppendTable:
         stamped = rows.selectExpr(*typed, f"{batch_id}L AS batch_id")
         self._write(self._part_for(batch_id), stamped.sortWithinPartitions(*self.keys))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood before a batch. Filters on keys reach the files."""
-        return self._combine(self._scan(self._parts(before))).select(*self.columns)
+    def read(
+        self, before: int | None = None, select_keys: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The table as it stands, or as it stood before a batch. Filters on keys reach the files.
+
+        `select_keys` narrows the stored rows, by their keys alone, before they are shuffled to be combined.
+        """
+        parts = self._parts(before)
+        stored = self._scan(parts)
+        return self._combine(select_keys(stored) if parts and select_keys else stored).select(*self.columns)
 
     def changes(self, batch_id: int) -> DataFrame:
         """The rows that the latest batch stored. Older batches may have been folded and then give none."""
@@ -92,11 +99,13 @@ class AppendTable:
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows that match `wanted`, whose columns are some of the keys. A `day` column prunes the scan."""
-        parts = self._parts(before)
-        stored = self._scan(parts)
-        if parts and "day" in wanted.columns and (days := listed_days(wanted)) is not None:
-            stored = stored.where(F.col("day").isin(days))
-        return self._combine(stored.join(wanted.distinct(), wanted.columns, "left_semi")).select(*self.columns)
+
+        def matching(stored: DataFrame) -> DataFrame:
+            if "day" in wanted.columns and (days := listed_days(wanted)) is not None:
+                stored = stored.where(F.col("day").isin(days))
+            return stored.join(wanted.distinct(), wanted.columns, "left_semi")
+
+        return self.read(before, matching)
 
     def _combine(self, stored: DataFrame) -> DataFrame:
         return stored

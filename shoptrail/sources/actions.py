@@ -58,6 +58,11 @@ def normalize_actions(raw: DataFrame) -> DataFrame:
     return raw.withColumns(_typed_columns())
 
 
+def as_logged(id_column: str) -> Column:
+    """A typed id with -1 again in place of null, for where the absent id is a key like any other."""
+    return F.coalesce(id_column, F.lit(ABSENT_ID)).alias(id_column)
+
+
 def is_kind(kind: str) -> Column:
     return F.col("action_kind") == kind
 

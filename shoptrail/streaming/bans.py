@@ -11,11 +11,13 @@ from shoptrail.analytics.bans import BAN_THRESHOLD, flag_banned
 from shoptrail.functions.times import period_start, plus_seconds
 from shoptrail.operators.ranking import top_n
 from shoptrail.sinks.blacklist import Blacklist
-from shoptrail.sinks.incremental import TotalsTable
-from shoptrail.streaming.job import ClickJob, for_each_change
+from shoptrail.sinks.incremental import TotalsTable, UpsertTable
+from shoptrail.streaming.job import ClickJob, store_changes
 from shoptrail.streaming.state import running_daily_counts
 from shoptrail.workspace import cached
 
+_COUNTER_KEYS = "day date, ad_id string, user_id string"
+
 
 class BanningJob(ClickJob):
     """A job that adds to a stored blacklist: its own, or a shared one at `blacklist_path`."""
@@ -29,9 +31,9 @@ class BanningJob(ClickJob):
 
 
 class BlacklistWatch(BanningJob):
-    """Ban everyone who reaches the limit. The counts stay private, in Spark's state store.
+    """Ban everyone who reaches the limit. The counts stay in Spark's state store.
 
-    See `running_daily_counts` for `lateness`.
+    Only those at or above the limit are stored, as `offences`. See `running_daily_counts` for `lateness`.
     """
 
     def __init__(
@@ -44,11 +46,12 @@ class BlacklistWatch(BanningJob):
     ):
         super().__init__(spark, folder, threshold, blacklist_path)
         self.lateness = lateness
+        self.offences = UpsertTable(spark, self.path("offences"), _COUNTER_KEYS, "click_count long")
 
     def click_writer(self, clicks: DataFrame) -> DataStreamWriter:
         counts = running_daily_counts(clicks, ["ad_id", "user_id"], self.lateness)
-        offenders = counts.where(F.col("click_count") >= self.threshold).select("user_id")
-        return for_each_change(offenders, lambda batch, _: self.blacklist.add(batch))
+        offences = counts.where(F.col("click_count") >= self.threshold)
+        return store_changes(offences, self.offences, then=lambda stored, _: self.blacklist.add(stored))
 
     def result(self) -> DataFrame:
         return self.blacklist.users()
@@ -74,13 +77,13 @@ class BlacklistCounters(BanningJob):
         self.counters = TotalsTable(
             spark,
             self.path("counters"),
-            keys="day date, ad_id string, user_id string",
+            keys=_COUNTER_KEYS,
             values="click_count long, effective_from timestamp",
             merge={"effective_from": F.min},
         )
 
     def click_writer(self, clicks: DataFrame) -> DataStreamWriter:
-        return for_each_change(clicks.select("arrived_at", *USER_AD), self.update)
+        return clicks.writeStream.foreachBatch(self.update)
 
     def update(self, clicks: DataFrame, batch_id: int) -> None:
         interval = period_start("arrived_at", self.interval_seconds).alias("interval_start")
@@ -97,13 +100,14 @@ class BlacklistCounters(BanningJob):
 
     def _earned_bans(self, admitted: DataFrame, batch_id: int) -> DataFrame:
         earlier = self.counters.lookup(admitted.select(*USER_AD), before=batch_id)
-        running = F.sum("click_count").over(Window.partitionBy(*USER_AD).orderBy("interval_start"))
+        history = admitted.unionByName(earlier.drop("effective_from"), allowMissingColumns=True)
+        earlier_first = [F.asc_nulls_first("interval_start")]
+        in_order = Window.partitionBy(*USER_AD).orderBy(*earlier_first)
         return (
-            # Every interval adds at least one click, so the limit is reached within that many or not at all.
-            top_n(admitted, USER_AD, ["interval_start"], self.threshold)
-            .withColumn("running", running)
-            .join(earlier.select(*USER_AD, F.col("click_count").alias("earlier")), list(USER_AD), "left")
-            .where(F.col("running") + F.coalesce("earlier", F.lit(0)) >= self.threshold)
+            # Every row adds at least one click, so the limit is reached within that many or not at all.
+            top_n(history, USER_AD, earlier_first, self.threshold + 1)
+            .withColumn("running", F.sum("click_count").over(in_order))
+            .where(F.col("running") >= self.threshold)
             .groupBy("user_id")
             .agg(plus_seconds(F.min("interval_start"), self.interval_seconds).alias("effective_from"))
         )

@@ -5,14 +5,14 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.analytics.ads import sum_clicks
 from shoptrail.functions.times import DAY, midnight, period_number, plus_seconds
 from shoptrail.sinks.incremental import TotalsTable, listed_days
-from shoptrail.streaming.job import ClickJob, for_each_change
+from shoptrail.streaming.job import ClickJob
 from shoptrail.workspace import cached
 
 _RUN = "user_id string, started_at timestamp, ended_at timestamp"
@@ -34,18 +34,17 @@ class ClickBursts(ClickJob):
         self.bursts = TotalsTable(spark, self.path("bursts"), _RUN, "click_count long, ad_count long")
 
     def click_writer(self, clicks: DataFrame) -> DataStreamWriter:
-        return for_each_change(clicks.select("user_id", "ad_id", "clicked_at", "day"), self.update)
+        return clicks.writeStream.foreachBatch(self.update)
 
     def update(self, clicks: DataFrame, batch_id: int) -> None:
         # Clicks within one cell of the gap's length always belong to the same run.
         pieces = (
-            clicks.groupBy("user_id", "ad_id", period_number("clicked_at", self.gap_seconds))
+            clicks.groupBy("user_id", "ad_id", "day", period_number("clicked_at", self.gap_seconds))
             .agg(*_span_of("clicked_at", "clicked_at"), F.count("*").alias("click_count"))
-            .select(*self.runs.columns)
         )
-        with cached(self._runs_near(clicks, batch_id)) as near:
-            taken_back = near.withColumn("click_count", -F.col("click_count"))
-            self.runs.commit(self._merge(pieces.unionByName(near)).unionByName(taken_back), batch_id)
+        with cached(pieces), cached(self._runs_near(pieces, batch_id)) as near:
+            merged = self._merge(pieces.select(*near.columns).union(near))
+            self.runs.commit(merged.unionByName(near.withColumn("click_count", -F.col("click_count"))), batch_id)
 
         sign = F.signum("click_count").cast("long")
         bursts = (
@@ -56,18 +55,21 @@ class ClickBursts(ClickJob):
         )
         self.bursts.commit(bursts, batch_id)
 
-    def _runs_near(self, clicks: DataFrame, batch_id: int) -> DataFrame:
-        """The stored runs that lie within a gap of the time that their user's new clicks span."""
-        gap, stored = self.gap_seconds, self.runs.read(before=batch_id)
+    def _runs_near(self, pieces: DataFrame, batch_id: int) -> DataFrame:
+        """The stored runs that lie within a gap of the time that their user's new pieces span."""
 
-        def reaches(start, end):
-            return (F.col("ended_at") >= plus_seconds(start, -gap)) & (F.col("started_at") <= plus_seconds(end, gap))
+        def reaches(start: Column | str, end: Column | str) -> Column:
+            earliest, latest = plus_seconds(start, -self.gap_seconds), plus_seconds(end, self.gap_seconds)
+            return (F.col("ended_at") >= earliest) & (F.col("started_at") <= latest)
 
-        if days := listed_days(clicks):
-            starts = [midnight(F.lit(day)) for day in days]
-            stored = stored.where(reduce(or_, (reaches(start, plus_seconds(start, DAY)) for start in starts)))
-        spans = clicks.groupBy("user_id").agg(F.min("clicked_at").alias("first"), F.max("clicked_at").alias("last"))
-        return stored.join(spans, "user_id").where(reaches("first", "last")).select(*self.runs.columns)
+        def near(stored: DataFrame) -> DataFrame:
+            if days := listed_days(pieces):
+                starts = [midnight(F.lit(day)) for day in days]
+                stored = stored.where(reduce(or_, (reaches(start, plus_seconds(start, DAY)) for start in starts)))
+            spans = pieces.groupBy("user_id").agg(*_span_of("started_at", "ended_at")).toDF("owner", "first", "last")
+            return stored.join(spans, (F.col("user_id") == F.col("owner")) & reaches("first", "last"), "left_semi")
+
+        return self.runs.read(before=batch_id, select_keys=near)
 
     def _merge(self, pieces: DataFrame) -> DataFrame:
         """Join up pieces of runs. The window sees one row per user and cell, however many clicks and ads."""
@@ -88,5 +90,5 @@ class ClickBursts(ClickJob):
         return self.bursts.read()
 
 
-def _span_of(start: str, end: str) -> list:
+def _span_of(start: str, end: str) -> list[Column]:
     return [F.min(start).alias("started_at"), F.max(end).alias("ended_at")]

@@ -11,7 +11,7 @@ from shoptrail.functions.times import MINUTE
 from shoptrail.sinks.incremental import AppendTable
 from shoptrail.sources.actions import normalize_actions
 from shoptrail.sources.messages import CLICK_IDENTITY, CLICK_SCHEMA
-from shoptrail.streaming.job import ClickJob, for_each_change, to_parquet
+from shoptrail.streaming.job import ClickJob, store_changes, to_parquet
 
 
 class IngestClicks(ClickJob):
@@ -40,7 +40,7 @@ class DedupClicks(ClickJob):
             .groupBy(*CLICK_IDENTITY)
             .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         )
-        return for_each_change(seen.where("is_new"), self.clicks.commit)
+        return store_changes(seen.where("is_new"), self.clicks)
 
     def result(self) -> DataFrame:
         return self.clicks.read()

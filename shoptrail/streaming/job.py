@@ -9,8 +9,8 @@ from types import MappingProxyType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shoptrail.sinks.incremental import AppendTable
 from shoptrail.sources.messages import REJECT_SCHEMA, parse_ad_clicks, rejected_messages
-from shoptrail.workspace import cached
 
 EVERY_FIVE_SECONDS = MappingProxyType({"processingTime": "5 seconds"})
 UNTIL_CAUGHT_UP = MappingProxyType({"availableNow": True})
@@ -63,16 +63,21 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-def for_each_change(stream: DataFrame, update: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """Call `update` with the new or changed rows, cached, of each batch that has any."""
+def store_changes(
+    aggregates: DataFrame, table: AppendTable, then: Callable[[DataFrame, int], object] | None = None
+) -> DataStreamWriter:
+    """Store the rows that each batch changes in a streaming aggregation, and pass the stored copy to `then`."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Counting runs every partition, which Spark needs to commit its state even if `update` skips the batch.
-        with cached(batch):
-            if batch.count():
-                update(batch, batch_id)
-
-    return stream.writeStream.outputMode("update").foreachBatch(handle)
+        if table.has_batch(batch_id):
+            # Spark commits its own state only by running the batch.
+            batch.write.save(format="noop", mode="overwrite")
+        else:
+            table.commit(batch, batch_id)
+        if then is not None:
+            then(table.changes(batch_id), batch_id)
+
+    return aggregates.writeStream.outputMode("update").foreachBatch(handle)
 
 
 def to_parquet(stream: DataFrame, path: str) -> DataStreamWriter:

@@ -12,7 +12,7 @@ from shoptrail.functions.times import day_of
 from shoptrail.operators.sequences import time_slice
 from shoptrail.sinks.incremental import AppendTable, TotalsTable
 from shoptrail.sources.actions import normalize_actions
-from shoptrail.streaming.job import StreamJob, for_each_change
+from shoptrail.streaming.job import StreamJob
 from shoptrail.workspace import cached
 
 _VISIT = "struct<action_time: timestamp, page_id: long>"
@@ -37,12 +37,15 @@ class PageHops(StreamJob):
             spark, self.path("slice_ends"), slices, f"head {_VISIT}, tail {_VISIT}", {"head": F.min, "tail": F.max}
         )
         self.hops = TotalsTable(
-            spark, self.path("hops"), "day date, from_page long, to_page long", "hop_count long, total_ms decimal(38, 0)"
+            spark,
+            self.path("hops"),
+            keys="day date, from_page long, to_page long",
+            values="hop_count long, total_ms decimal(38, 0)",
         )
 
     def writers(self, raw_actions: DataFrame) -> dict[str, DataStreamWriter]:
         actions = normalize_actions(raw_actions).select("session_id", *VISIT_ORDER)
-        return {"actions": for_each_change(actions, self.update)}
+        return {"actions": actions.writeStream.foreachBatch(self.update)}
 
     def update(self, actions: DataFrame, batch_id: int) -> None:
         place = {"day": day_of("action_time"), "slice": time_slice("action_time")}
@@ -57,7 +60,8 @@ class PageHops(StreamJob):
         """Stored visits, among them every one that a fresh visit can directly follow or precede."""
         inside = self.visits.lookup(fresh.select(*self.visits.keys), before=batch_id)
         ends = self.slice_ends.lookup(fresh.select("session_id"), before=batch_id)
-        return inside.select("session_id", *VISIT_ORDER).union(ends.select("session_id", F.inline(F.array("head", "tail"))))
+        at_ends = ends.select("session_id", F.inline(F.array("head", "tail")))
+        return inside.select("session_id", *VISIT_ORDER).union(at_ends)
 
     def _hop_changes(self, fresh: DataFrame, known: DataFrame) -> DataFrame:
         # False hops across the stored visits left out appear on both sides of the difference and cancel.

@@ -16,10 +16,12 @@ from shoptrail.operators.ranking import top_n
 from shoptrail.sinks.incremental import TotalsTable, UpsertTable
 from shoptrail.sources.actions import normalize_actions, timed_actions
 from shoptrail.streaming.bans import BanningJob
-from shoptrail.streaming.job import ClickJob, StreamJob, for_each_change
+from shoptrail.streaming.job import ClickJob, StreamJob, store_changes
 from shoptrail.streaming.state import running_daily_counts
 from shoptrail.workspace import cached
 
+_AREA_DAY = "day date, area string"
+
 
 class Leaderboard:
     """A stored list of each group's `n` best items: by `counts` descending, then by `item` as text.
@@ -81,11 +83,13 @@ class AreaTopAds(ClickJob):
     def __init__(self, spark: SparkSession, folder: str, n: int = 3, lateness: str | None = None):
         super().__init__(spark, folder)
         self.lateness = lateness
+        self.totals = UpsertTable(spark, self.path("ad_totals"), f"{_AREA_DAY}, ad_id string", "click_count long")
         as_json = {"top_ads_json": ad_counts_json(F.col("entries"))}
-        self.top = Leaderboard(spark, self.path("top_ads"), "day date, area string", "ad_id", ["click_count"], n, as_json)
+        self.top = Leaderboard(spark, self.path("top_ads"), _AREA_DAY, "ad_id", ["click_count"], n, as_json)
 
     def click_writer(self, clicks: DataFrame) -> DataStreamWriter:
-        return for_each_change(running_daily_counts(clicks, ["area", "ad_id"], self.lateness), self.top.raise_totals)
+        counts = running_daily_counts(clicks, ["area", "ad_id"], self.lateness)
+        return store_changes(counts, self.totals, then=self.top.raise_totals)
 
     def result(self) -> DataFrame:
         return self.top.table.read().drop("entries")
@@ -99,12 +103,14 @@ class HourlyTopCategories(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, k: int = 10):
         super().__init__(spark, folder)
         counts = [f"{kind}_count" for kind in COUNTED_KINDS]
+        keys, values = "hour_start timestamp, category_id string", ", ".join(f"{count} long" for count in counts)
+        self.totals = UpsertTable(spark, self.path("category_totals"), keys, values)
         self.top = Leaderboard(spark, self.path("top_categories"), "hour_start timestamp", "category_id", counts, k)
 
     def writers(self, raw_actions: DataFrame) -> dict[str, DataStreamWriter]:
         hour = period_start("action_time", HOUR).alias("hour_start")
         metrics = category_metrics(timed_actions(normalize_actions(raw_actions)), per=[hour])
-        return {"actions": for_each_change(metrics, self.top.raise_totals)}
+        return {"actions": store_changes(metrics, self.totals, then=self.top.raise_totals)}
 
     def result(self) -> DataFrame:
         return self.top.read()
@@ -122,16 +128,15 @@ class CleanTopAds(BanningJob):
         n: int = 3,
     ):
         super().__init__(spark, folder, threshold, blacklist_path)
-        area_day = "day date, area string"
         self.per_user = TotalsTable(
             spark, self.path("user_totals"), "day date, user_id string, ad_id string, area string", "click_count long"
         )
-        self.per_ad = TotalsTable(spark, self.path("ad_totals"), f"{area_day}, ad_id string", "click_count long")
-        self.top = Leaderboard(spark, self.path("top_ads"), area_day, "ad_id", ["click_count"], n)
+        self.per_ad = TotalsTable(spark, self.path("ad_totals"), f"{_AREA_DAY}, ad_id string", "click_count long")
+        self.top = Leaderboard(spark, self.path("top_ads"), _AREA_DAY, "ad_id", ["click_count"], n)
         self._withdrawn_version: int | None = None
 
     def click_writer(self, clicks: DataFrame) -> DataStreamWriter:
-        return for_each_change(clicks.select(*self.per_user.keys), self.update)
+        return clicks.writeStream.foreachBatch(self.update)
 
     def update(self, clicks: DataFrame, batch_id: int) -> None:
         # Each step starts from what the one before has stored, so the batch can be resumed after any of them.

@@ -27,6 +27,8 @@ def replay(job: StreamJob, *logs: DataFrame, batches: int | None = None) -> Data
     The rows are unchanged; they are cut into `batches` stretches of about equal size. After each stretch is
     delivered, the job is started from its checkpoint and runs until it has caught up.
     """
+    if Folder(job.spark, job.folder).has("checkpoints"):
+        raise ValueError(f"{job.folder} holds an earlier run, to which a replay would add every row again")
     if batches is None:
         batches = max(MIN_BATCHES, math.ceil(max(log.count() for log in logs) / MAX_ROWS_PER_BATCH))
     feeds = [Folder(job.spark, scratch_folder(job.spark, "replay")) for _ in logs]

@@ -17,8 +17,8 @@ from shoptrail.analytics.serving import (
 from shoptrail.sinks.incremental import TotalsTable, UpsertTable
 from shoptrail.sinks.keyvalue import Connect, publish_records
 from shoptrail.streaming.bans import BanningJob, BlacklistCounters
-from shoptrail.streaming.job import for_each_change
 from shoptrail.streaming.totals import GeoAdCounts
+from shoptrail.workspace import cached
 
 
 class LiveServing(BanningJob):
@@ -44,11 +44,12 @@ class LiveServing(BanningJob):
         self._served_version = -1
 
     def click_writer(self, clicks: DataFrame) -> DataStreamWriter:
-        return for_each_change(clicks.select("arrived_at", "user_id", *GEO_AD), self.update)
+        return clicks.select("arrived_at", "user_id", *GEO_AD).writeStream.foreachBatch(self.update)
 
     def update(self, clicks: DataFrame, batch_id: int) -> None:
-        self.bans.update(clicks, batch_id)
-        self.geo.update(clicks, batch_id)
+        with cached(clicks):
+            self.bans.update(clicks, batch_id)
+            self.geo.update(clicks, batch_id)
         if not self.served.has_batch(batch_id):
             version = self.blacklist.version()
             self.served.commit(self._changed_records(batch_id), batch_id)

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shoptrail.analytics.ads import AREA_DAY, GEO_AD, ad_audience, count_clicks, daily_geo_ad_counts, sum_clicks
+from shoptrail.analytics.ads import AREA_DAY, ad_audience, count_clicks, daily_geo_ad_counts, sum_clicks
 from shoptrail.analytics.estimates import user_sketch
-from shoptrail.functions.times import DAY, HOUR, period_number, plus_seconds
+from shoptrail.functions.times import HOUR, day_of, plus_seconds
 from shoptrail.sinks.incremental import AppendTable, SnapshotTable, TotalsTable, UpsertTable
 from shoptrail.sources.messages import CLICK_SCHEMA
-from shoptrail.streaming.job import ClickJob, for_each_change
+from shoptrail.streaming.job import ClickJob, store_changes
 from shoptrail.workspace import cached
 
 
@@ -24,7 +24,7 @@ class GeoAdCounts(ClickJob):
         self.totals = TotalsTable(spark, self.path("geo_totals"), keys, "click_count long")
 
     def click_writer(self, clicks: DataFrame) -> DataStreamWriter:
-        return for_each_change(clicks.select(*GEO_AD), self.update)
+        return clicks.writeStream.foreachBatch(self.update)
 
     def update(self, clicks: DataFrame, batch_id: int) -> None:
         self.totals.commit(daily_geo_ad_counts(clicks), batch_id)
@@ -43,7 +43,7 @@ class AdAudience(ClickJob):
         self.totals = TotalsTable(spark, self.path("audience"), keys, "click_count long")
 
     def click_writer(self, clicks: DataFrame) -> DataStreamWriter:
-        return for_each_change(clicks.select("ad_id", "user_id"), self.update)
+        return clicks.writeStream.foreachBatch(self.update)
 
     def update(self, clicks: DataFrame, batch_id: int) -> None:
         self.totals.commit(ad_audience(clicks, self.users), batch_id)
@@ -64,7 +64,7 @@ class AreaUsers(ClickJob):
         estimates = clicks.groupBy(*AREA_DAY).agg(
             F.count("*").alias("click_count"), F.hll_sketch_estimate(user_sketch()).alias("user_estimate")
         )
-        return for_each_change(estimates, self.estimates.commit)
+        return store_changes(estimates, self.estimates)
 
     def result(self) -> DataFrame:
         return self.estimates.read()
@@ -84,27 +84,30 @@ class ClosedDayCounts(ClickJob):
         self.closed_days = AppendTable(spark, self.path("closed_days"), keys, "click_count long")
         self.open_days = SnapshotTable(spark, self.path("open_days"), keys, "click_count long")
         self.late_clicks = AppendTable(spark, self.path("late_clicks"), CLICK_SCHEMA)
-        self.clock = SnapshotTable(spark, self.path("clock"), "first_open_day long")
+        self.clock = SnapshotTable(spark, self.path("clock"), "first_open_day date")
 
     def click_writer(self, clicks: DataFrame) -> DataStreamWriter:
-        return for_each_change(clicks, self.update)
+        return clicks.writeStream.foreachBatch(self.update)
 
     def update(self, clicks: DataFrame, batch_id: int) -> None:
-        day, open_on_arrival = F.unix_date("day"), period_number(plus_seconds("arrived_at", -self.grace_seconds), DAY)
         clock = self.clock.read(before=batch_id).first()
         was_open = clock.first_open_day if clock else None
-        first_open = F.greatest(open_on_arrival, F.lit(was_open))
-        now_open, late_count = clicks.agg(F.max(first_open), F.count_if(day < first_open)).first()
-
-        if late_count:
-            self.late_clicks.commit(clicks.where(day < first_open), batch_id)
-        keys = self.open_days.keys
-        on_time = count_clicks(clicks.where(day >= first_open), *keys)
-        with cached(sum_clicks(on_time.unionByName(self.open_days.read(before=batch_id)), *keys)) as totals:
-            self.open_days.commit(totals.where(day >= now_open), batch_id)
+        open_on_arrival = day_of(plus_seconds("arrived_at", -self.grace_seconds))
+        first_open = F.greatest(open_on_arrival, F.lit(was_open)).alias("first_open_day")
+        keys, is_late = self.open_days.keys, F.col("day") < F.col("first_open_day")
+
+        with cached(count_clicks(clicks, *keys, first_open)) as counts:
+            now_open, any_late = counts.agg(F.max("first_open_day"), F.bool_or(is_late)).first()
+            if now_open is None:
+                return
+            if any_late:
+                self.late_clicks.commit(clicks.select("*", first_open).where(is_late), batch_id)
+            on_time = counts.where(~is_late).drop("first_open_day")
+            totals = sum_clicks(on_time.unionByName(self.open_days.read(before=batch_id)), *keys)
+            self.open_days.commit(totals.where(F.col("day") >= now_open), batch_id)
             if now_open != was_open:
-                self.closed_days.commit(totals.where(day < now_open), batch_id)
-                self.clock.commit(self.spark.range(now_open, now_open + 1, 1, 1).toDF("first_open_day"), batch_id)
+                self.closed_days.commit(totals.where(F.col("day") < now_open), batch_id)
+                self.clock.commit(self.spark.sql("SELECT :day AS first_open_day", {"day": now_open}), batch_id)
 
     def result(self) -> DataFrame:
         return self.closed_days.read()

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.analytics.ads import ad_trend, arrival_slots, click_trend, sum_clicks
-from shoptrail.functions.times import HOUR, MINUTE, period_number
+from shoptrail.functions.times import HOUR, MINUTE
 from shoptrail.sinks.console import preview
 from shoptrail.sinks.incremental import TotalsTable, UpsertTable
-from shoptrail.streaming.job import ClickJob, for_each_change
+from shoptrail.streaming.job import ClickJob, store_changes
 
 
 class ClickTrend(ClickJob):
@@ -38,15 +38,17 @@ class ClickTrend(ClickJob):
         self.slide_seconds = slide_seconds
         self.bucket_seconds = bucket_seconds
         self.show = show
-        self.slots = TotalsTable(spark, self.path("slots"), "slot timestamp, bucket_start timestamp", "click_count long")
+        keys = "slot timestamp, bucket_start timestamp"
+        self.slots = TotalsTable(spark, self.path("slots"), keys, "click_count long")
 
     def click_writer(self, clicks: DataFrame) -> DataStreamWriter:
-        return for_each_change(clicks.select("arrived_at", "clicked_at"), self.update)
+        return clicks.writeStream.foreachBatch(self.update)
 
     def update(self, clicks: DataFrame, batch_id: int) -> None:
         self.slots.commit(arrival_slots(clicks, self.slide_seconds, self.bucket_seconds), batch_id)
-        latest_slot = clicks.agg(period_number(F.max("arrived_at"), self.slide_seconds)).first()[0]
-        self.show(self.chart((latest_slot + 1) * self.slide_seconds))
+        latest_slot = self.slots.changes(batch_id).agg(F.unix_seconds(F.max("slot"))).first()[0]
+        if latest_slot is not None:
+            self.show(self.chart(latest_slot + self.slide_seconds))
 
     def chart(self, end_seconds: int) -> DataFrame:
         """The buckets of the window that ends at the given epoch second, oldest first."""
@@ -71,7 +73,7 @@ class AdTrend(ClickJob):
         self.trend = UpsertTable(spark, self.path("trend"), "window_end timestamp, ad_id string", values)
 
     def click_writer(self, clicks: DataFrame) -> DataStreamWriter:
-        return for_each_change(ad_trend(clicks, self.window_seconds, self.slide_seconds), self.trend.commit)
+        return store_changes(ad_trend(clicks, self.window_seconds, self.slide_seconds), self.trend)
 
     def result(self) -> DataFrame:
         return self.trend.read()

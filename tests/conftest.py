@@ -1,5 +1,6 @@
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -46,3 +47,19 @@ def odd_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def pending_outcomes(request, spark):
+    """On tables this small a job mostly waits, so a module's selected jobs run several at a time."""
+    items = [item for item in request.session.items if item.module is request.module and "outcome" in item.fixturenames]
+    cases = [(item.callspec.params["job"], item.callspec.params["tables"]) for item in items]
+    pool = ThreadPoolExecutor(6)
+    yield {(job, tables): pool.submit(job, spark, request.getfixturevalue(tables)) for job, tables in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def outcome(pending_outcomes, job, tables):
+    """Call this for what `job(spark, data_dir)` returns or raises on the data folder of the fixture `tables`."""
+    return pending_outcomes[job, tables].result

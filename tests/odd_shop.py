@@ -7,9 +7,10 @@ from datetime import timedelta
 from tests.support import action, at, click, millis
 
 START = at("2025-03-03 00:00:00")
-CITIES = [(1, "a", "N"), (2, "b", "N"), (3, "a", "S"), (4, "x_y", "N"), (5, "y", "N_x"), (6, "c", None), (7, "a", "N")]
+CITIES = [(1, "a", "N"), (2, "b", "N"), (3, "a", "S"), (4, "x_y", "N"), (5, "y", "N_x"), (6, "c", None), (-1, "a", "N")]
 
-ID_LISTS = ["1,2", "2,1,3", "1,1,2,", ",3", "07,7", " 1,2", "1,,2", "1, ,2", ",", " ", "\t", "", "x,10", "1,2\n", "٣", "3,4,5"]
+CLEAN_LISTS = ["1,2", "2,1,3", "07,7", "3,4,5"]
+ID_LISTS = [*CLEAN_LISTS, "1,1,2,", ",3", " 1,2", "1,,2", "1, ,2", ",", " ", "\t", "", "x,10", "1,2\n", "٣"]
 KEYWORDS = ["tea", " Tea\t", "TEA", "É", "é", "é", "a\nb", " ", "　", "\x01pot", None]
 BAD_TIMES = [
     None,
@@ -25,7 +26,8 @@ BAD_TIMES = [
     "0000-00-00 00:00:00",
 ]
 ODD_DATES = [None, "", "2025/03/05", "2025-03-05 ", "2025-03-0x", "2025-02-30", "2025-03-16", "2025-03-07"]
-NON_CLICKS = [None, "", "   ", "1 a b c", "1 a b c  ", " 1 a b c d", "1\ta\tb\tc\td", "x a b c d", "-1 a b c d", "٣ a b c d"]
+SHORT_MESSAGES = [None, "", "   ", "1 a b c", "1 a b c  ", "1\ta\tb\tc\td"]
+NON_CLICKS = [*SHORT_MESSAGES, " 1 a b c d", "x a b c d", "-1 a b c d", "٣ a b c d"]
 CONDITIONS = [
     {"startDate": "2025-03-04", "endDate": "2025-03-15", "targetPageFlow": "1,2,3,4,5,6,7"},
     {"startDate": "2025-03-04", "endDate": "2025-03-15", "targetPageFlow": "2,2,1,2,2"},
@@ -46,7 +48,7 @@ def odd_shop_tables(seed=7):
     users = [
         {"user_id": user, "age": age, "gender": gender, "professional": trade}
         for user, age, gender, trade in zip(
-            range(1, 10),
+            [*range(1, 9), -1],
             [0, 1, 9, 10, 39, 119, 120, -1, 33],
             ["f", " F ", "m", "", None, "\tm", "x", "Unknown", "f"],
             ["cook", "Cook ", None, " ", "nurse", "cook", "", "nurse", "É"],
@@ -58,7 +60,9 @@ def odd_shop_tables(seed=7):
         "user_visit_action": _actions(rng),
         "ads_log": _ad_records(rng),
         "user_info": users,
-        "product_info": [{"product_id": n, "product_name": f"p{n % 5}", "extend_info": sellers[n % 4]} for n in range(2, 30)],
+        "product_info": [
+            {"product_id": n, "product_name": f"p{n % 5}", "extend_info": sellers[n % 4]} for n in [-1, *range(2, 30)]
+        ],
         "city_info": [{"city_id": number, "city_name": name, "area": area} for number, name, area in CITIES],
         "banned_users": [{"user_id": user} for user in ("3", "bot_banned", "ring_b", "absent")],
         "job_conditions": [{"condition_id": number, "params": text} for number, text in enumerate(params)],
@@ -107,9 +111,10 @@ def _ad_records(rng):
         return [(at(start) + timedelta(seconds=step * number), user, ad, "N", "a") for number in range(count)]
 
     places = [(area, name) for _, name, area in CITIES if area] + [("", "a"), ("n", "a"), ("N", "")]
+    boundaries = [0, 9_999, 30_000, 60_000, 60_001, 86_399_999]
     clicks = [
         (
-            START + timedelta(days=rng.randrange(14), milliseconds=rng.choice([0, 9_999, 30_000, 60_000, 60_001, 86_399_999])),
+            START + timedelta(days=rng.randrange(14), milliseconds=rng.choice(boundaries)),
             rng.choice([*map(str, range(1, 13)), "07", "", "null", "1_2"]),
             rng.choice(["1", "2", "3", "9", "10", '"4"', "1_1", "a\\b\tc", "é\n"]),
             *rng.choice(places),
@@ -126,7 +131,8 @@ def _ad_records(rng):
 
     delays = [0] * 20 + [0.0005, -0.0005, -400, 60, 60.001, 7_200, 100_000, 170_000]
     records = [click(*fields, arrived=fields[0] + timedelta(seconds=rng.choice(delays))) for fields in clicks]
-    odd_clicks = ["0 N a u 1", "007 N a u 1  ", f"{millis(START)} N a u 1 extra", f"{millis(START)}     x", "9" * 13 + " N a u 1"]
+    now = millis(START)
+    odd_clicks = ["0 N a u 1", "007 N a u 1  ", f"{now} N a u 1 extra", f"{now}     x", "9" * 13 + " N a u 1"]
     for text in [*NON_CLICKS, "1" * 14 + " a b c d", *odd_clicks]:
         records.append({"arrived_at": START + timedelta(hours=rng.randrange(400)), "message": text})
     rng.shuffle(records)

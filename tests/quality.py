@@ -1,5 +1,7 @@
 """How good each estimate and model is on a data folder, measured against exact answers or held-out data."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pandas as pd
 
@@ -152,7 +154,8 @@ def propensity_area_and_bias(spark, data_dir):
     )
     assert sorted(zip(scored.session_id, scored.ordered_later)) == sorted(outcomes)
     assert scored.score.between(0, 1).all()
-    return roc_area(scored.ordered_later, scored.score), scored.score.mean() - scored.ordered_later.mean()
+    bias = scored.score.mean() - scored.ordered_later.mean()
+    return SimpleNamespace(area=roc_area(scored.ordered_later, scored.score), bias=bias)
 
 
 def recommendation_lift(spark, data_dir):
@@ -176,7 +179,8 @@ def recommendation_lift(spark, data_dir):
 
 def similar_products_category_share(spark, data_dir):
     rows = predictions.similar_products(spark, data_dir).collect()
-    eligible = f"SELECT product, mode(category) FROM ({PRODUCT_STEPS}) GROUP BY ALL HAVING count(DISTINCT session_id) >= 10"
+    eligible = f"""SELECT product, mode(category) FROM ({PRODUCT_STEPS})
+                   GROUP BY ALL HAVING count(DISTINCT session_id) >= 10"""
     category = dict(sql_rows(data_dir, eligible))
     assert_ranked_lists(rows, dict.fromkeys(category, min(5, len(category) - 1)))
     assert all(row.product_id != row.similar_id for row in rows)
@@ -196,7 +200,8 @@ def segment_fit(spark, data_dir):
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     means = np.array([points[users.segment == segment].mean(axis=0) for segment in range(5)])
     nearest = ((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1)
-    return (nearest == users.segment).mean(), ((points - means[users.segment]) ** 2).sum() / (points**2).sum()
+    variance_left = ((points - means[users.segment]) ** 2).sum() / (points**2).sum()
+    return SimpleNamespace(nearest_own=(nearest == users.segment).mean(), variance_left=variance_left)
 
 
 def next_page_hit_rate(spark, data_dir):
@@ -209,7 +214,8 @@ def next_page_hit_rate(spark, data_dir):
            WHERE a IS NOT NULL AND ts >= '2025-03-13' GROUP BY ALL""",
     )
     outcomes = {case[:2]: case[2] for case in cases}
-    learned = {page for (page,) in sql_rows(data_dir, "SELECT DISTINCT page_id FROM session_actions WHERE ts < '2025-03-13'")}
+    earlier_pages = "SELECT DISTINCT page_id FROM session_actions WHERE ts < '2025-03-13'"
+    learned = {page for (page,) in sql_rows(data_dir, earlier_pages)}
     assert sorted(row[:2] for row in rows) == sorted(outcomes)
     for row in rows:
         assert len(set(row.predicted_pages) & learned) == len(row.predicted_pages) == min(3, len(learned))
@@ -224,7 +230,8 @@ def fraud_areas(spark, data_dir):
     exact = sql_rows(data_dir, "SELECT user_id, count(*), user_id IN (FROM banned_users) FROM clicks GROUP BY user_id")
     assert sorted(zip(users.user_id, users.click_count, users.already_banned)) == sorted(exact)
     assert users.score.between(0, 1).all()
-    return roc_area(users.already_banned, users.score), roc_area(users.already_banned, users.click_count)
+    banned = users.already_banned
+    return SimpleNamespace(of_score=roc_area(banned, users.score), of_click_count=roc_area(banned, users.click_count))
 
 
 def forecast_error_ratio(spark, data_dir):

@@ -10,7 +10,7 @@ from tests import quality
 
 @pytest.mark.parametrize("tables", ["shop_dir", "odd_dir"])
 @pytest.mark.parametrize(
-    "check",
+    "job",
     [
         quality.check_ad_reach,
         quality.check_area_users,
@@ -21,14 +21,16 @@ from tests import quality
         quality.check_order_probability,
     ],
 )
-def test_result_is_close_to_the_exact_one(request, spark, check, tables):
-    check(spark, request.getfixturevalue(tables))
+def test_result_is_close_to_the_exact_one(outcome):
+    outcome()
 
 
 def test_reach_of_any_period_comes_from_daily_sketches_of_bounded_size(spark):
     # On day d, users d * 50,000 up to d * 50,000 + 100,000 click.
     clicks = spark.range(300_000).selectExpr(
-        "'ad' AS ad_id", "date '2025-03-01' + int(id div 100000) AS day", "string(id - id div 100000 * 50000) AS user_id"
+        "'ad' AS ad_id",
+        "date '2025-03-01' + int(id div 100000) AS day",
+        "string(id - id div 100000 * 50000) AS user_id",
     )
     sketches = estimates.daily_reach_sketches(clicks)
     assert all(len(row.users) < 10_000 for row in sketches.collect())
@@ -45,4 +47,5 @@ def test_overlap_of_audiences_far_larger_than_their_signatures(spark):
 
 def test_hot_keywords_stand_out_among_more_keywords_than_counters(spark):
     keyword = "CASE WHEN id % 200 = 0 THEN ' Hot' WHEN id % 1000 = 1 THEN 'warm' ELSE string(id) END AS search_keyword"
-    assert search.hot_keywords(spark.range(400_000).selectExpr(keyword)).collect() == [("hot", pytest.approx(2000, abs=400))]
+    searches = spark.range(400_000).selectExpr(keyword)
+    assert search.hot_keywords(searches).collect() == [("hot", pytest.approx(2000, abs=400))]

@@ -17,7 +17,18 @@ from shoptrail.sinks.results import JdbcResults, ParquetResults
 from shoptrail.sinks.tables import replace_catalog_table
 from shoptrail.sources.schemas import SchemaError
 from shoptrail.sources.tables import read_input, read_table
-from tests.support import action, arrow_table, at, bag, click, failing_write, frame, recording_store, sql_rows, write_tables
+from tests.support import (
+    action,
+    arrow_table,
+    at,
+    bag,
+    click,
+    failing_write,
+    frame,
+    recording_store,
+    sql_rows,
+    write_tables,
+)
 
 ACTIONS = [
     action("s1", "2019-07-14 10:00:00", 1, click_category_id=7),
@@ -70,7 +81,8 @@ def test_each_category_ranking_is_appended_under_its_own_task_id(spark, database
 
 def test_session_ranking_is_stored_under_the_expected_names(spark, database, store):
     assert bag(reports.run_top_category_sessions(spark, database, "{}", store).drop("taskId")) == bag(TOP_SESSIONS)
-    assert store.read(spark, "category_top10_session_count").columns == ["taskId", "categoryId", "sessionId", "clickCount"]
+    table = store.read(spark, "category_top10_session_count")
+    assert table.columns == ["taskId", "categoryId", "sessionId", "clickCount"]
 
 
 def test_page_flow_rates_are_printed_and_a_date_bound_can_cut_a_session(spark, database, capsys):
@@ -96,13 +108,20 @@ def test_a_stopped_run_resumes_with_the_missing_reports(spark, database, tmp_pat
     with failing_write(3), pytest.raises(OSError):
         run("first")
     finished = set((tmp_path / "top_categories").rglob("*.parquet"))
-    totals = {"top_categories": (3, 4), "top_category_sessions": (3, 4), "page_flow_conversion": (2, 3), "page_avg_dwell": (4, 8333)}
+    totals = {
+        "top_categories": (3, 4),
+        "top_category_sessions": (3, 4),
+        "page_flow_conversion": (2, 3),
+        "page_avg_dwell": (4, 8333),
+    }
     assert run("first") == bag((report, *figures) for report, figures in totals.items())
     assert set((tmp_path / "top_categories").rglob("*.parquet")) == finished
     assert run("second", startDate="2030") == bag((report, 0, 0) for report in totals)
     assert spark.read.parquet(str(tmp_path / "page_avg_dwell")).count() == 4
     with pytest.raises(ValueError, match="task id"):
         run("../first")
+    with pytest.raises(ValueError, match="other conditions"):
+        run("first", startDate="2030")
 
 
 def test_loading_the_warehouse_twice_stores_every_row_once(spark, odd_dir):
@@ -117,14 +136,15 @@ def test_the_warehouse_refuses_missing_and_mistyped_columns(spark, tmp_path):
     cities = arrow_table("city_info", []).select(["area", "city_name"]).rename_columns(["city_id", "city_name"])
     pq.write_table(cities, f"{write_tables(tmp_path)}/city_info.parquet")
     name = new_database_name()
-    with pytest.raises(SchemaError, match="city_id should be bigint but is string; area should be string but is missing"):
+    with pytest.raises(SchemaError, match="city_id should be bigint but is string; area .* is missing"):
         load_warehouse(spark, str(tmp_path), name)
     assert not spark.catalog.databaseExists(name)
 
 
 def test_quarantine_and_checked_table_hold_every_row_between_them(spark, odd_dir, tmp_path):
     warehouse.validate_actions(spark, odd_dir, tmp_path)
-    checked, quarantine = (spark.read.parquet(f"{tmp_path}/validated_actions/status={s}") for s in ("checked", "quarantine"))
+    checked = spark.read.parquet(f"{tmp_path}/validated_actions/status=checked")
+    quarantine = spark.read.parquet(f"{tmp_path}/validated_actions/status=quarantine")
     assert bag(checked.union(quarantine).drop("failed_rules")) == bag(read_input(spark, odd_dir, "user_visit_action"))
     assert all(row.failed_rules for row in quarantine.collect())
     assert set(bag(checked).values()) == {1}
@@ -137,7 +157,8 @@ def test_a_stored_table_is_replaced_not_extended(spark, odd_dir, empty_dir, tmp_
 
 def test_recounting_some_days_leaves_the_others(spark, tmp_path):
     def log(*days):
-        return frame(spark, "user_visit_action", [action("s", f"2025-03-0{d} 23:59:59", click_category_id=7) for d in days])
+        rows = [action("s", f"2025-03-0{day} 23:59:59", click_category_id=7) for day in days]
+        return frame(spark, "user_visit_action", rows)
 
     refresh_category_days(log(1, 2, 3), str(tmp_path))
     table = refresh_category_days(log(2, 2, 3, 3, 3), str(tmp_path), [date(2025, 3, 1), date(2025, 3, 3)])

@@ -22,56 +22,28 @@ from tests.support import action, at, bag, click, frame, sql_rows, typed_actions
 BEFORE, AFTER = at("2025-03-05 10:00:00"), at("2025-03-14 10:00:00")
 
 
-def test_communities_have_high_modularity(spark, shop_dir):
-    assert quality.community_modularity(spark, shop_dir) > 0.7
+EXPECTED_QUALITY = {
+    quality.community_modularity: lambda modularity: modularity > 0.7,
+    quality.propensity_area_and_bias: lambda found: found.area > 0.65 and abs(found.bias) < 0.04,
+    quality.recommendation_lift: lambda lift: lift > 1.5,
+    quality.similar_products_category_share: lambda share: share > 0.5,
+    quality.segment_fit: lambda found: found.nearest_own > 0.98 and found.variance_left < 0.25,
+    quality.next_page_hit_rate: lambda rate: rate > 0.6,
+    quality.fraud_areas: lambda found: found.of_score > max(0.8, found.of_click_count),
+    quality.forecast_error_ratio: lambda ratio: ratio < 0.8,
+}
 
 
-def test_propensity_ranks_buyers_higher_and_is_calibrated(spark, shop_dir):
-    area, bias = quality.propensity_area_and_bias(spark, shop_dir)
-    assert area > 0.65 and abs(bias) < 0.04
+@pytest.mark.parametrize("tables", ["shop_dir"])
+@pytest.mark.parametrize("job", EXPECTED_QUALITY)
+def test_model_beats_its_baseline(outcome, job):
+    assert EXPECTED_QUALITY[job](outcome())
 
 
-def test_recommendations_beat_popularity(spark, shop_dir):
-    assert quality.recommendation_lift(spark, shop_dir) > 1.5
-
-
-def test_similar_products_mostly_share_a_category(spark, shop_dir):
-    assert quality.similar_products_category_share(spark, shop_dir) > 0.5
-
-
-def test_segments_are_tight(spark, shop_dir):
-    nearest_own, variance_left = quality.segment_fit(spark, shop_dir)
-    assert nearest_own > 0.98 and variance_left < 0.25
-
-
-def test_next_page_is_usually_among_the_predicted(spark, shop_dir):
-    assert quality.next_page_hit_rate(spark, shop_dir) > 0.6
-
-
-def test_fraud_scores_beat_counting_clicks(spark, shop_dir):
-    area, area_of_counts = quality.fraud_areas(spark, shop_dir)
-    assert area > max(0.8, area_of_counts)
-
-
-def test_forecast_beats_a_flat_mean(spark, shop_dir):
-    assert quality.forecast_error_ratio(spark, shop_dir) < 0.8
-
-
-@pytest.mark.parametrize(
-    "measure",
-    [
-        quality.community_modularity,
-        quality.propensity_area_and_bias,
-        quality.recommendation_lift,
-        quality.similar_products_category_share,
-        quality.segment_fit,
-        quality.next_page_hit_rate,
-        quality.fraud_areas,
-        quality.forecast_error_ratio,
-    ],
-)
-def test_results_are_well_formed_on_odd_rows(spark, odd_dir, measure):
-    measure(spark, odd_dir)
+@pytest.mark.parametrize("tables", ["odd_dir"])
+@pytest.mark.parametrize("job", EXPECTED_QUALITY)
+def test_result_is_well_formed_on_odd_rows(outcome):
+    outcome()
 
 
 def test_propensity_ignores_everything_after_a_new_sessions_opening(spark):
@@ -148,7 +120,8 @@ def test_attribution_finds_the_ad_that_causes_orders_even_if_another_comes_last(
             clicks.append(click(BEFORE, str(user), "persuasive"))
             if rng.random() < 0.8:
                 orders.append(action("s", BEFORE + timedelta(minutes=20), user_id=user, order_category_ids="1"))
-    bystander, persuasive = sorted(ad_multi_touch_attribution(typed_clicks(spark, clicks), typed_actions(spark, orders)).collect())
+    credit = ad_multi_touch_attribution(typed_clicks(spark, clicks), typed_actions(spark, orders))
+    bystander, persuasive = sorted(credit.collect())
     assisted = len(orders) - 1
     assert bystander.assisted_orders == persuasive.assisted_orders == assisted
     assert bystander.credited_orders + persuasive.credited_orders == pytest.approx(assisted)

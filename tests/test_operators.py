@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.operators import joins
+from shoptrail.operators import joins, linear
 from shoptrail.operators.graphs import breadth_first, connected_components, modularity_communities
 from shoptrail.operators.linear import solve_fixed_point
 from shoptrail.operators.pairs import count_shared_groups, linked_components
@@ -157,7 +157,9 @@ def test_linked_components_are_exact_when_decoys_crowd_every_cell(spark):
 @pytest.mark.parametrize("pivots", [1, 50])
 def test_linked_components_equal_those_of_all_pairs(spark, pivots):
     rng = random.Random(5)
-    memberships = [(group, member) for member in range(70) for group in [0, *rng.sample(range(1, 60), rng.randint(1, 5))]]
+    memberships = [
+        (group, member) for member in range(70) for group in [0, *rng.sample(range(1, 60), rng.randint(1, 5))]
+    ]
     expected = components_of([pair for pair, n in shared_counts(memberships).items() if n >= 3])
     assert len({component for _, component in expected}) > 3
     found = linked_components(spark.createDataFrame(memberships, "group long, member long"), 3, pivots)
@@ -165,26 +167,34 @@ def test_linked_components_equal_those_of_all_pairs(spark, pivots):
 
 
 def test_connected_components_follow_long_chains(spark):
-    edges = [(n, n + 1) for n in range(150)] + [(500, n) for n in range(400, 420)] + [(900, 900), (801, 800), (800, 801)]
+    chain, star = [(n, n + 1) for n in range(150)], [(500, n) for n in range(400, 420)]
+    edges = [*chain, *star, (900, 900), (801, 800), (800, 801)]
     assert bag(connected_components(spark.createDataFrame(edges, "src long, dst long"))) == bag(components_of(edges))
 
 
 def test_breadth_first_finds_depths_and_smallest_parents(spark):
     edges = [(1, 3), (1, 2), (3, 4), (2, 4), (4, 1), (99, 1), (3, 2)] + [(n, n + 1) for n in range(4, 13)]
     found = breadth_first(spark.createDataFrame(edges, "src long, dst long"), spark.range(1, 2))
-    assert bag(found) == bag([(1, 0, None), (2, 1, 1), (3, 1, 1), (4, 2, 2)] + [(n, n - 2, n - 1) for n in range(5, 14)])
+    chain = [(n, n - 2, n - 1) for n in range(5, 14)]
+    assert bag(found) == bag([(1, 0, None), (2, 1, 1), (3, 1, 1), (4, 2, 2), *chain])
 
 
 def test_communities_recover_loosely_joined_cliques(spark):
     cliques = [range(start, start + 6) for start in range(0, 60, 10)]
-    links = [(a, b, 5) for clique in cliques for a, b in combinations(clique, 2)] + [(0, 10, 1), (11, 20, 1), (70, 71, 9)]
+    links = [(a, b, 5) for clique in cliques for a, b in combinations(clique, 2)]
+    links += [(0, 10, 1), (11, 20, 1), (70, 71, 9)]
     found = modularity_communities(spark.createDataFrame(links, "src long, dst long, weight long"))
     assert bag(found) == bag([(node, clique[0]) for clique in cliques for node in clique] + [(70, 70), (71, 70)])
 
 
-@pytest.mark.parametrize(("direct_unknowns", "broadcast_bytes"), [(100, 2**20), (0, 2**20), (0, 0)])
-def test_fixed_point_matches_a_dense_solution(spark, monkeypatch, direct_unknowns, broadcast_bytes):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+@pytest.mark.parametrize(
+    "limits",
+    [{}, {"BASIS_BYTES": 1000}, {"DENSE_UNKNOWNS": 0}, {"BROADCAST_UNKNOWNS": 0}],
+    ids=["dense", "restarted", "distributed", "joins"],
+)
+def test_fixed_point_matches_a_dense_solution(spark, monkeypatch, limits):
+    for limit, value in limits.items():
+        monkeypatch.setattr(linear, limit, value)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
     rng = np.random.default_rng(6)
     weights = rng.random((20, 20)) * (rng.random((20, 20)) < 0.3)
@@ -198,7 +208,6 @@ def test_fixed_point_matches_a_dense_solution(spark, monkeypatch, direct_unknown
             [(int(i), int(j), float(weights[i, j])) for i, j in zip(*weights.nonzero())],
             "node long, source long, weight double",
         ),
-        direct_unknowns=direct_unknowns,
     )
     values = [value for _, value in sorted(solution.collect())]
     np.testing.assert_allclose(values[:17], np.linalg.solve(np.eye(20) - weights, constants)[:17], rtol=1e-8)

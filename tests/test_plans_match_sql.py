@@ -1,7 +1,5 @@
 """Every plan with a SQL statement returns exactly what DuckDB makes of that statement."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from shoptrail.plans.catalog import all_plans, sql_statements
@@ -11,27 +9,18 @@ PLANS = all_plans()
 STATEMENTS = sql_statements()
 
 
-@pytest.fixture(scope="module")
-def outcomes(request, spark):
-    """The columns and rows of each selected case. On tables this small, plans mostly wait, so several run at once."""
-
-    def run(name, data_dir):
+def collected(name):
+    def run(spark, data_dir):
         result = PLANS[name](spark, data_dir)
         return result.columns, result.collect()
 
-    cases = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
-    pool = ThreadPoolExecutor(6)
-    yield {
-        (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
+    return run
 
 
 @pytest.mark.parametrize("tables", ["shop_dir", "odd_dir", "empty_dir"])
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_plan_matches_its_statement(request, outcomes, name, tables):
-    columns, rows = outcomes[name, tables].result()
+@pytest.mark.parametrize(("name", "job"), [pytest.param(name, collected(name), id=name) for name in STATEMENTS])
+def test_plan_matches_its_statement(request, outcome, name, tables):
+    columns, rows = outcome()
     expected_columns, expected_rows = run_sql(request.getfixturevalue(tables), STATEMENTS[name])
     assert columns == expected_columns
     assert bag(rows) == bag(expected_rows)
@@ -39,6 +28,7 @@ def test_plan_matches_its_statement(request, outcomes, name, tables):
 
 
 @pytest.mark.parametrize("tables", ["empty_dir"])
-@pytest.mark.parametrize("name", [name for name in PLANS if name not in STATEMENTS])
-def test_other_plans_give_no_rows_for_empty_tables(outcomes, name, tables):
-    assert outcomes[name, tables].result()[1] == []
+@pytest.mark.parametrize("job", [pytest.param(collected(name), id=name) for name in PLANS if name not in STATEMENTS])
+def test_other_plans_give_no_rows_for_empty_tables(outcome):
+    _, rows = outcome()
+    assert rows == []

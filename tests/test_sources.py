@@ -43,7 +43,12 @@ def test_an_action_has_the_first_kind_that_applies(spark):
 
 @pytest.mark.parametrize(
     ("start", "end", "kept"),
-    [(None, " ", [0, 1, 2, 3, 4]), ("2025-03-05", "", [3, 4]), (None, "2025-03-04", [1, 2]), ("2025-03-05", "2025-03-04", [])],
+    [
+        (None, " ", [0, 1, 2, 3, 4]),
+        ("2025-03-05", "", [3, 4]),
+        (None, "2025-03-04", [1, 2]),
+        ("2025-03-05", "2025-03-04", []),
+    ],
 )
 def test_date_bounds_compare_as_text_and_blank_ones_are_ignored(spark, start, end, kept):
     dates = [None, "", "2025-03-04", "2025-03-05", "2025/03/01"]
@@ -52,7 +57,12 @@ def test_date_bounds_compare_as_text_and_blank_ones_are_ignored(spark, start, en
 
 
 def test_every_message_is_a_click_or_a_reject(spark):
-    clicks = {"007 N a u 1  ": "7 N a u 1", "1 N a u 1 extra": "1 N a u 1", "1     x": "1    ", "1 N a u \t": "1 N a u \t"}
+    clicks = {
+        "007 N a u 1  ": "7 N a u 1",
+        "1 N a u 1 extra": "1 N a u 1",
+        "1     x": "1    ",
+        "1 N a u \t": "1 N a u \t",
+    }
     rejects = {
         None: (0, "empty"),
         "  ": (0, "empty"),
@@ -80,7 +90,8 @@ def test_published_clicks_read_back_unchanged(spark, tmp_path, file_format, ad):
     clicks = typed_clicks(spark, [click(NOON, ad=ad), click(NOON, area=""), click(NOON, area="")])
     folder = MessageFolder(str(tmp_path), file_format)
     folder.write(encode_ad_clicks(clicks))
-    assert bag(parse_ad_clicks(folder.read(spark)).drop("record_id", "arrived_at")) == bag(clicks.drop("record_id", "arrived_at"))
+    read_back = parse_ad_clicks(folder.read(spark))
+    assert bag(read_back.drop("record_id", "arrived_at")) == bag(clicks.drop("record_id", "arrived_at"))
 
 
 def test_text_files_refuse_a_message_with_a_line_break(spark, tmp_path):
@@ -90,7 +101,8 @@ def test_text_files_refuse_a_message_with_a_line_break(spark, tmp_path):
 
 def test_a_topic_is_followed_from_the_latest_offset_and_read_as_records(spark):
     kafka_rows = spark.createDataFrame(
-        [(0, 5, NOON, "1 区 a u 1".encode()), (1, 5, NOON, None)], "partition int, offset long, timestamp timestamp, value binary"
+        [(0, 5, NOON, "1 区 a u 1".encode()), (1, 5, NOON, None)],
+        "partition int, offset long, timestamp timestamp, value binary",
     )
     session = MagicMock()
     session.readStream.load.return_value = kafka_rows

@@ -59,7 +59,8 @@ def test_a_table_removes_only_superseded_folders_that_it_wrote_itself(spark, tmp
     table = table_of(TotalsTable, spark, tmp_path)
     for batch_id in (1, 2, 3):
         table.commit(pairs(spark, [("a", 1)]), batch_id)
-    assert {path.name for path in tmp_path.iterdir()} == {f"batches_{part}" for part in ("0_0_0", "0_1_1", "2_2_0", "3_3_0")}
+    left = {path.name.removeprefix("batches_") for path in tmp_path.iterdir()}
+    assert left == {"0_0_0", "0_1_1", "2_2_0", "3_3_0"}
     assert bag(table.read()) == bag([("a", 4)])
 
 

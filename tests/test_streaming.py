@@ -14,10 +14,11 @@ from shoptrail.streaming.ingest import ClickConversions, DedupClicks, IngestClic
 from shoptrail.streaming.job import UNTIL_CAUGHT_UP
 from shoptrail.streaming.page_hops import PageHops
 from shoptrail.streaming.rankings import AreaTopAds, CleanTopAds, HourlyTopCategories
+from shoptrail.streaming.replay import replay
 from shoptrail.streaming.serving import LiveServing
 from shoptrail.streaming.totals import AreaUsers, ClosedDayCounts, GeoAdCounts
 from shoptrail.streaming.trends import AdTrend, ClickTrend
-from tests.support import action, arrow_table, at, bag, click, failing_write, frame, message, recording_store
+from tests.support import action, arrow_table, at, bag, click, failing_write, frame, message, recording_store, settings
 
 MIDNIGHT = at("2025-03-14 00:00:00")
 TODAY, TOMORROW = date(2025, 3, 14), date(2025, 3, 15)
@@ -47,7 +48,7 @@ SECOND_BATCH = [
 class Feed:
     """Delivers batches to a job that is built afresh for every start.
 
-    Each start dies in its second folder write, so every batch is resumed from each of its steps.
+    Each start dies one folder write further on than the last, so every batch is resumed from each of its steps.
     """
 
     def __init__(self, spark, folder, job_type, **options):
@@ -58,7 +59,8 @@ class Feed:
         streams = []
         for table, rows in zip(self.job().inputs, rows_per_input, strict=True):
             (self.folder / table).mkdir(exist_ok=True)
-            pq.write_table(arrow_table(table, rows, 100 * self.batches), self.folder / table / f"{self.batches}.parquet")
+            file = self.folder / table / f"{self.batches}.parquet"
+            pq.write_table(arrow_table(table, rows, first_id=100 * self.batches), file)
             streams.append(read_table_stream(self.spark, str(self.folder / table), table))
         self.batches += 1
         for fatal_write in [1] + [2] * 9:
@@ -73,7 +75,8 @@ class Feed:
 
 @pytest.fixture
 def feed(spark, tmp_path):
-    return lambda job_type, **options: Feed(spark, tmp_path, job_type, **options)
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield lambda job_type, **options: Feed(spark, tmp_path, job_type, **options)
 
 
 def test_the_blacklist_gains_each_offender_once_and_keeps_earlier_bans(spark, feed):
@@ -149,7 +152,7 @@ def test_a_late_click_corrects_its_hourly_windows(feed):
 
 def test_a_ban_withdraws_earlier_clicks_and_can_empty_a_ranking(feed):
     top = feed(CleanTopAds, threshold=3, n=1)
-    first = [click(second(1), "bot"), click(second(2), "bot"), click(second(3), "fan", "2"), click(second(DAY), "bot", "9")]
+    first = [click(second(n), "bot") for n in (1, 2)] + [click(second(3), "fan", "2"), click(second(DAY), "bot", "9")]
     assert top.send(first) == bag([(TODAY, "N", "1", 2, 1), (TOMORROW, "N", "9", 1, 1)])
     assert top.send([click(second(4), "bot", area="S")]) == bag([(TODAY, "N", "2", 1, 1)])
     assert bag(top.job().blacklist.users()) == bag([["bot"]])
@@ -189,7 +192,8 @@ def test_a_late_click_joins_two_runs_across_midnight(feed):
 
 def test_late_actions_undo_and_create_hops_across_days(feed):
     hops = feed(PageHops, flow=[1, 2, 2])
-    first = [action("s", second(0), 1), action("s", second(3 * DAY), 2), action("t", second(0), 1), action("t", second(9), 2)]
+    first = [action("s", second(0), 1), action("s", second(3 * DAY), 2)]
+    first += [action("t", second(0), 1), action("t", second(9), 2)]
     assert hops.send(first) == bag([(TODAY, 1, 2, 2, (3 * DAY + 9) * 500)])
     late = [action("s", second(DAY), 9), action("t", second(4), 1), action("t", second(9), 2)]
     assert hops.send(late) == bag([(TODAY, 1, 2, 1, 5000), (TODAY, 2, 2, 1, 0)])
@@ -197,7 +201,8 @@ def test_late_actions_undo_and_create_hops_across_days(feed):
 
 def test_a_late_action_reorders_its_own_hour(feed):
     top = feed(HourlyTopCategories, k=1)
-    assert top.send([action("s", second(1), click_category_id=n) for n in (9, 10)]) == bag([(MIDNIGHT, "10", 1, 0, 0, 1)])
+    tied = [action("s", second(1), click_category_id=category) for category in (9, 10)]
+    assert top.send(tied) == bag([(MIDNIGHT, "10", 1, 0, 0, 1)])
     assert top.send([action("s", second(HOUR - 1), pay_category_ids="9")]) == bag([(MIDNIGHT, "9", 1, 0, 1, 1)])
 
 
@@ -211,10 +216,37 @@ def test_clicks_and_orders_match_whichever_arrives_first(feed):
     assert matches == bag([(0, "1", "7", second(0), second(1800)), (100, "1", "7", second(9 * DAY), second(9 * DAY))])
 
 
+def test_the_store_ends_up_holding_exactly_the_served_records(feed, tmp_path):
+    connect, contents = recording_store(tmp_path / "store")
+    serving = feed(LiveServing, threshold=2, connect=connect)
+    serving.send([click(second(1), area="N_x", city="y")])
+    served = serving.send([click(second(2), area="N", city="x_y"), click(second(9), ad="2")])
+    assert bag(contents()) == served
+    assert served == bag(
+        [
+            ("blacklist", "u", None),
+            ("date:ads:user:click", "2025-03-14_1_u", "2"),
+            ("date:area:city:ads", "2025-03-14_N_x_y_1", "2"),
+            ("date:area:city:ads", "2025-03-14_N_a_2", "1"),
+            ("top3_ads_per_day:2025-03-14", "N_x", '{"1":1}'),
+            ("top3_ads_per_day:2025-03-14", "N", '{"1":1,"2":1}'),
+        ]
+    )
+
+
+def test_a_replay_runs_in_several_batches_and_refuses_a_used_folder(spark, tmp_path):
+    job, log = GeoAdCounts(spark, tmp_path), frame(spark, "ads_log", FIRST_BATCH + SECOND_BATCH)
+    assert sum(row.click_count for row in replay(job, log).collect()) == 9
+    assert job.totals.batch_ids() == [0, 1, 2]
+    with pytest.raises(ValueError, match="earlier run"):
+        replay(job, log)
+
+
 def test_results_can_be_read_while_a_job_follows_a_message_folder(spark, tmp_path):
     (tmp_path / "in").mkdir()
     messages = MessageFolder(str(tmp_path / "in")).stream(spark)
-    queries = [*IngestClicks(spark, tmp_path).start(messages, trigger={"processingTime": "1 second"}), preview(messages)]
+    queries = IngestClicks(spark, tmp_path).start(messages, trigger={"processingTime": "1 second"})
+    queries.append(preview(messages))
     try:
         for number in (1, 2):
             (tmp_path / "next").write_text(f"{message(second(number))}\nbad line\n")
