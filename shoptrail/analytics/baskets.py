@@ -6,7 +6,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.analytics.paths import min_support_count
+from shoptrail.analytics.patterns import min_support_count
 from shoptrail.functions.text import is_present, split_ids
 from shoptrail.operators.joins import join_lookup
 from shoptrail.operators.pairs import count_shared_groups

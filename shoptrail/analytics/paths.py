@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,11 +16,6 @@ from shoptrail.sources.actions import is_kind, session_actions
 from shoptrail.workspace import materialize
 
 
-def min_support_count(total: int, min_share: float, min_count: int) -> int:
-    """The smallest count that reaches both limits, free of floating-point error."""
-    return max(min_count, math.ceil(Fraction(str(min_share)) * total))
-
-
 def page_flow_funnel(actions: DataFrame, flow: Sequence[int]) -> DataFrame:
     """Count the sessions that get through each stage of the flow in order, detours allowed.
 
@@ -73,70 +65,6 @@ def top_page_paths(actions: DataFrame, length: int = 4, k: int = 100) -> DataFra
     return top_n(paths, [], [F.desc("path_count"), "path"], k)
 
 
-def frequent_page_sequences(actions: DataFrame, min_share: float = 0.05, min_sessions: int = 5) -> DataFrame:
-    """Every sequence of two or more pages that enough sessions contain in order, detours allowed.
-
-    Sequences grow one page at a time, as in PrefixSpan (Pei and others, 2001), but no session is ever held
-    as one value: all that is kept is the earliest moment at which each session completes each sequence.
-    """
-    stays = materialize(page_stays(actions))
-    # Only a session's last stay has no next page. Numbers make smaller join keys than ids and arrays do.
-    sessions = stays.where("next_page_id IS NULL").select("session_id")
-    sessions = materialize(sessions.withColumn("session", F.monotonically_increasing_id()))
-    total = sessions.count()
-    needed = min_support_count(total, min_share, min_sessions)
-    stretches = materialize(_visit_stretches(stays).join(sessions, "session_id").drop("session_id"))
-
-    def frequent(counts: DataFrame) -> DataFrame:
-        kept = counts.where(F.col("count") >= needed).sortWithinPartitions("pages")
-        return materialize(kept.withColumn("sequence", F.monotonically_increasing_id()))
-
-    spans = stretches.where("after IS NULL").selectExpr("session", "page_id", "seconds[0] AS second", "last_second")
-    level = frequent(spans.groupBy("page_id").count().withColumn("pages", F.array("page_id")))
-    completed = materialize(spans.join(level.select("page_id", "sequence"), "page_id"))
-    last_visits = completed.select("session", "page_id", "last_second")
-    levels = []
-    while True:
-        extended = (
-            completed.selectExpr("session", "sequence AS prefix", "page_id AS last_page", "second")
-            .join(last_visits, "session")
-            # Within one second, visits are in page order, so only a higher page can follow in the same second.
-            .withColumn("earliest", F.expr("second + int(page_id <= last_page)"))
-            .where("last_second >= earliest")
-        )
-        prefixes = level.selectExpr("sequence AS prefix", "pages")
-        counts = extended.groupBy("prefix", "page_id").count().join(prefixes, "prefix")
-        level = frequent(counts.withColumn("pages", F.array_append("pages", F.col("page_id"))))
-        levels.append(level)
-        if level.isEmpty():
-            break
-        next_visit = F.expr("IF(seconds[0] >= earliest, seconds[0], filter(seconds, s -> s >= earliest)[0])")
-        completed = materialize(
-            extended.join(level.select("prefix", "page_id", "sequence"), ["prefix", "page_id"])
-            .join(stretches, ["session", "page_id"])
-            .where("earliest <= until AND (after IS NULL OR after < earliest)")
-            .select("session", "sequence", "page_id", next_visit.alias("second"))
-        )
-    return reduce(DataFrame.unionByName, levels).select(
-        F.array_join(F.col("pages").cast("array<string>"), "-").alias("page_sequence"),
-        F.size("pages").alias("step_count"),
-        F.col("count").alias("session_count"),
-        F.try_divide("count", F.lit(total)).alias("support"),
-    )
-
-
-def _visit_stretches(stays: DataFrame) -> DataFrame:
-    """The sorted `seconds` of a session's visits to a page in one time slice, which cover (`after`, `until`]."""
-    same_page = Window.partitionBy("session_id", "page_id")
-    return (
-        stays.groupBy("session_id", "page_id", time_slice("action_time"))
-        .agg(F.sort_array(F.collect_list(F.unix_seconds("action_time"))).alias("seconds"))
-        .select("session_id", "page_id", "seconds", F.element_at("seconds", -1).alias("until"))
-        .withColumn("after", F.lag("until").over(same_page.orderBy("until")))
-        .withColumn("last_second", F.max("until").over(same_page))
-    )
-
-
 def page_click_depth(
     actions: DataFrame, home_page: int = 1, min_sessions: int = 2, min_percent: int = 1
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import copy_per_salt, hot_keys, with_salt
-from shoptrail.workspace import cached, materialize
+from shoptrail.workspace import cached, materialize, spread
 
 DENSE_UNKNOWNS = 400
 BROADCAST_UNKNOWNS = 500_000
@@ -102,8 +102,7 @@ def _solve_by_joins(constants: DataFrame, coefficients: DataFrame, tolerance: fl
     hubs = hot_keys(coefficients, ["source"])
     base = constants.join(hubs.withColumnRenamed("source", "node"), "node", "left")
     base = materialize(base.selectExpr("node", "constant AS value", "_salts"))
-    partitions = int(constants.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    matrix = with_salt(coefficients, hubs, ["source"]).repartition(partitions, "source", "_salt")
+    matrix = spread(with_salt(coefficients, hubs, ["source"]), "source", "_salt")
 
     def step(values: DataFrame) -> DataFrame:
         offered = copy_per_salt(values.withColumnRenamed("node", "source"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.operators.graphs import connected_components
 from shoptrail.operators.joins import join_lookup
 from shoptrail.operators.ranking import top_n
-from shoptrail.workspace import materialize
+from shoptrail.workspace import materialize, spread
 
 SMALL_GROUP = 32
 PIVOTS_PER_CELL = 8
@@ -18,25 +18,23 @@ def count_shared_groups(memberships: DataFrame, min_shared: int, small_group: in
     """Exactly the pairs `a < b` that share at least `min_shared` groups, with that number as `shared`.
 
     `memberships` holds distinct `group, member` rows. Small groups, whose pairs are bounded in number, are
-    counted directly. In large groups only the *regulars*, who belong to `min_shared` large groups, can
-    qualify with no help from a small one. So an outsized group costs one row per member, plus a lookup for
-    each pair that some small group has already proposed.
+    counted directly. Large groups go through a prefix filter (Chaudhuri, Ganti and Kaushik, 2006): each member
+    sits out its `min_shared - 1` largest. A qualifying pair still meets in the smallest group it shares, and
+    the groups sat out are then looked up for it. So an outsized group is never expanded.
     """
-    sizes = materialize(memberships.groupBy("group").count().where(F.col("count") > small_group).drop("count"))
-    in_small = materialize(_pair_counts(join_lookup(memberships, sizes, ["group"], "left_anti")))
-    if sizes.isEmpty():
-        return in_small.where(F.col("shared") >= min_shared)
-
-    large = materialize(join_lookup(memberships, sizes, ["group"], "left_semi"))
-    standing = large.groupBy("member").agg((F.count("*") >= min_shared).alias("regular"))
-    large = materialize(join_lookup(large, standing, ["member"]))
-    return (
-        in_small.unionByName(_confirm_in_large_groups(in_small, large))
-        .unionByName(_tiled_pair_counts(large.where("regular"), small_group))
-        .groupBy("a", "b")
-        .agg(F.sum("shared").alias("shared"))
-        .where(F.col("shared") >= min_shared)
-    )
+    sizes = materialize(memberships.groupBy("group").count().where(F.col("count") > small_group))
+    counts = _pair_counts(join_lookup(memberships, sizes, ["group"], "left_anti"))
+    if not sizes.isEmpty():
+        large = materialize(join_lookup(memberships, sizes, ["group"]))
+        sat_out = materialize(top_n(large, ["member"], [F.desc("count"), "group"], min_shared - 1))
+        taking_part = materialize(large.join(sat_out, ["group", "member"], "left_anti"))
+        met = materialize(_total_shared(counts, _tiled_pair_counts(taking_part, small_group)))
+        counts = _total_shared(met, _shared_but_sat_out(met, sat_out, large))
+    return counts.where(F.col("shared") >= min_shared)
+
+
+def _total_shared(counts: DataFrame, more: DataFrame) -> DataFrame:
+    return counts.unionByName(more).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
 
 
 def _pair_counts(small_groups: DataFrame) -> DataFrame:
@@ -50,27 +48,23 @@ def _pair_counts(small_groups: DataFrame) -> DataFrame:
     )
 
 
-def _confirm_in_large_groups(proposed: DataFrame, large: DataFrame) -> DataFrame:
-    """One row per large group shared by a proposed pair that includes a non-regular, who has few of them."""
-    sides = F.array(
-        F.struct(F.col("a").alias("member"), F.col("b").alias("partner")),
-        F.struct(F.col("b").alias("member"), F.col("a").alias("partner")),
-    )
-    partners = large.select("group", F.col("member").alias("partner"), F.col("regular").alias("with_regular"))
+def _shared_but_sat_out(pairs: DataFrame, sat_out: DataFrame, large: DataFrame) -> DataFrame:
+    """One row for each group that holds both members of a pair, at least one of whom sat it out."""
     return (
-        proposed.select("a", "b", F.inline(sides))
-        .join(large.where("NOT regular"), "member")
-        .join(partners, ["group", "partner"])
-        .where("with_regular OR member < partner")
+        pairs.selectExpr("a", "b", "stack(2, a, b, b, a) AS (member, partner)")
+        .join(sat_out.select("member", "group"), "member")
+        .join(large.select("group", F.col("member").alias("partner")), ["group", "partner"], "left_semi")
+        .select("a", "b", "group")
+        .distinct()
         .select("a", "b", F.lit(1).alias("shared"))
     )
 
 
-def _tiled_pair_counts(regulars: DataFrame, block_size: int) -> DataFrame:
+def _tiled_pair_counts(memberships: DataFrame, block_size: int) -> DataFrame:
     """Count pairs block against block, so that a group's work is spread over many tasks."""
-    blocks_needed = regulars.groupBy("group").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    blocks_needed = memberships.groupBy("group").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     blocks = (
-        join_lookup(regulars, blocks_needed, ["group"])
+        join_lookup(memberships, blocks_needed, ["group"])
         .groupBy("group", "blocks", F.pmod(F.xxhash64("member"), F.col("blocks")).alias("block"))
         .agg(F.collect_list("member").alias("members"))
     )
@@ -79,8 +73,10 @@ def _tiled_pair_counts(regulars: DataFrame, block_size: int) -> DataFrame:
     right = blocks.select(
         "group", F.explode(earlier).alias("i"), F.col("block").alias("j"), F.col("members").alias("partners")
     )
+    tile = ["group", "i", "j"]
     return (
-        left.join(right.hint("merge"), ["group", "i", "j"])
+        spread(left, *tile)
+        .join(spread(right, *tile).hint("merge"), tile)
         .withColumn("member", F.explode("members"))
         .withColumn("partner", F.explode("partners"))
         .where("i < j OR member < partner")

@@ -13,7 +13,8 @@ from shoptrail.workspace import materialize
 def top_n(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
     """The first `n` rows of each group, or of all rows if there are no keys, with their `rank`.
 
-    Spark keeps only the best `n` of each input partition before it shuffles, so a huge group is harmless.
+    For `n` up to 1,000, Spark keeps only the best `n` of each input partition before it shuffles, so a huge
+    group is harmless.
     """
     if not keys:
         rows = rows.orderBy(*order).limit(n)

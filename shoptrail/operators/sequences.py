@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import MINUTE, period_number
+from shoptrail.workspace import spread
 
 SLICE_SECONDS = 10 * MINUTE
 COPIES_PER_BLOCK = 10_000
@@ -117,10 +118,6 @@ def number_and_link(
 
 def repeat_rows(rows: DataFrame, times: Column, into: str, block: int = COPIES_PER_BLOCK) -> DataFrame:
     """Emit each row `times` times, numbered from 1 in `into`. A huge count is shared among tasks."""
-    return (
-        rows.where(times > 0)
-        .withColumn("_first", F.explode(F.sequence(F.lit(1).cast("long"), times, F.lit(block))))
-        .repartition(*rows.columns, "_first")
-        .withColumn(into, F.explode(F.sequence("_first", F.least(F.col("_first") + (block - 1), times))))
-        .drop("_first")
-    )
+    blocks = rows.where(times > 0).withColumn("_first", F.explode(F.sequence(F.lit(1), times, F.lit(block))))
+    numbers = F.sequence("_first", F.least(F.col("_first") + (block - 1), times))
+    return spread(blocks, *blocks.columns).withColumn(into, F.explode(numbers)).drop("_first")

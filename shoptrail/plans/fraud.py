@@ -27,7 +27,8 @@ def blacklist_backfill(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Recompute bans from the click history, with evidence, and merge them into the stored `blacklist`."""
     banned = read_input(spark, data_dir, "banned_users")
     evidence = materialize(bans.ban_evidence(read_clicks(spark, data_dir), banned))
-    Blacklist(spark, f"{output_folder(spark, output_dir)}/blacklist").add(banned.union(evidence.select("user_id")))
+    blacklist = Blacklist(spark, f"{output_folder(spark, output_dir)}/blacklist", writer="backfill")
+    blacklist.add(banned.union(evidence.select("user_id")))
     return evidence
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.analytics import pages, paths, saved_reports, steps
+from shoptrail.analytics import pages, paths, patterns, saved_reports, steps
 from shoptrail.jobs import reports
 from shoptrail.plans.common import CHECKOUT_FLOW, CONDITIONS, attached_database, report_actions
 from shoptrail.sources.tables import read_actions, read_input
@@ -73,7 +73,7 @@ def top_page_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_page_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the page sequences that many sessions follow, as candidates for funnels."""
-    return paths.frequent_page_sequences(read_actions(spark, data_dir))
+    return patterns.frequent_page_sequences(read_actions(spark, data_dir))
 
 
 def page_click_depth(spark: SparkSession, data_dir: str) -> DataFrame:

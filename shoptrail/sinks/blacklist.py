@@ -2,39 +2,61 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.sinks.incremental import AppendTable
-from shoptrail.workspace import cached
+from shoptrail.workspace import Folder, cached
+
+Version = Mapping[str, int]
 
 
 class Blacklist:
-    """Banned users, each stored once and never removed. Jobs may share it, with one adding at a time."""
+    """Banned users, each listed once and never removed.
+
+    Jobs and people can share a blacklist and add to it at the same time, as long as each uses its own
+    `writer` name: every writer appends to a table of its own, and readers see them all.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = AppendTable(spark, path, "user_id string", "effective_from timestamp")
+    def __init__(self, spark: SparkSession, path: str, writer: str = "manual"):
+        self._spark = spark
+        self._folder = Folder(spark, path)
+        self._own = self._table(writer)
 
     def read(self) -> DataFrame:
         """`user_id, effective_from`: the ban covers clicks arriving from that time on; if null, all."""
-        return self._table.read()
+        return self.added_since({})
 
     def users(self) -> DataFrame:
         return self.read().select("user_id")
 
-    def version(self) -> int:
-        """A number that rises whenever users are added; -1 while there are none."""
-        return self._table.last_batch()
+    def version(self) -> Version:
+        """A value that changes whenever users are added. An empty one stands for the very beginning."""
+        return {writer: self._table(writer).last_batch() for writer in self._folder.names()}
 
-    def added_since(self, version: int) -> DataFrame:
-        return self._table.since(version).select("user_id")
+    def added_since(self, version: Version) -> DataFrame:
+        added = [self._table(writer).since(version.get(writer, -1)) for writer in self._folder.names()]
+        if len(added) > 1:
+            return _earliest_bans(reduce(DataFrame.union, added))
+        return added[0] if added else self._own.read()
 
     def add(self, bans: DataFrame) -> int:
         """Add the users, with or without an `effective_from`, who are not banned yet. Return how many."""
-        effective_from = F.min("effective_from") if "effective_from" in bans.columns else F.lit(None)
-        distinct = bans.groupBy("user_id").agg(effective_from.alias("effective_from"))
-        with cached(distinct.join(self.users(), "user_id", "left_anti")) as newcomers:
+        if "effective_from" not in bans.columns:
+            bans = bans.withColumn("effective_from", F.lit(None).cast("timestamp"))
+        with cached(_earliest_bans(bans).join(self.users(), "user_id", "left_anti")) as newcomers:
             added = newcomers.count()
             if added:
-                self._table.commit(newcomers, self.version() + 1)
+                self._own.commit(newcomers, self._own.last_batch() + 1)
         return added
+
+    def _table(self, writer: str) -> AppendTable:
+        return AppendTable(self._spark, f"{self._folder.path}/{writer}", "user_id string", "effective_from timestamp")
+
+
+def _earliest_bans(bans: DataFrame) -> DataFrame:
+    earliest = F.when(F.every(F.col("effective_from").isNotNull()), F.min("effective_from"))
+    return bans.groupBy("user_id").agg(earliest.alias("effective_from"))

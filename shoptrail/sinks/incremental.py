@@ -20,7 +20,7 @@ from shoptrail.workspace import Folder
 
 FOLD_EVERY = 16
 READER_GRACE_SECONDS = 15 * 60
-MAX_LISTED_DAYS = 64
+MAX_LISTED_VALUES = 100
 
 
 class _Part(NamedTuple):
@@ -35,10 +35,10 @@ class _Part(NamedTuple):
         return f"batches_{self.first}_{self.last}_{self.level}"
 
 
-def listed_days(rows: DataFrame) -> list | None:
-    """The distinct values of `day`, or None if there are too many to be worth listing in a filter."""
-    days = [row.day for row in rows.select("day").distinct().limit(MAX_LISTED_DAYS + 1).collect()]
-    return days if len(days) <= MAX_LISTED_DAYS else None
+def listed_values(rows: DataFrame, column: str) -> list | None:
+    """The distinct values of a column, or None if there are too many to be worth listing in a filter."""
+    values = [value for (value,) in rows.select(column).distinct().take(MAX_LISTED_VALUES + 1)]
+    return values if len(values) <= MAX_LISTED_VALUES else None
 
 
 class AppendTable:
@@ -94,15 +94,20 @@ class AppendTable:
         return self._scan(parts).select(*self.columns)
 
     def since(self, batch_id: int) -> DataFrame:
-        """The rows that were last written after the given batch."""
-        return self._combine(self._scan(self._parts())).where(F.col("batch_id") > batch_id).select(*self.columns)
+        """The rows that were stored after the given batch, not combined with any others."""
+        parts = [part for part in self._parts() if part.last > batch_id]
+        return self._scan(parts).where(F.col("batch_id") > batch_id).select(*self.columns)
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows that match `wanted`, whose columns are some of the keys. A `day` column prunes the scan."""
+        """The rows that match `wanted`, whose columns are some of the keys.
+
+        If its first column has few values, such as the days that a batch touches, they prune the scan.
+        """
+        leading = wanted.columns[0]
 
         def matching(stored: DataFrame) -> DataFrame:
-            if "day" in wanted.columns and (days := listed_days(wanted)) is not None:
-                stored = stored.where(F.col("day").isin(days))
+            if (values := listed_values(wanted, leading)) is not None:
+                stored = stored.where(F.col(leading).isin(values))
             return stored.join(wanted.distinct(), wanted.columns, "left_semi")
 
         return self.read(before, matching)

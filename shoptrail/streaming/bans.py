@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -27,7 +29,8 @@ class BanningJob(ClickJob):
     ):
         super().__init__(spark, folder)
         self.threshold = threshold
-        self.blacklist = Blacklist(spark, blacklist_path or self.path("blacklist"))
+        writer = f"job_{uuid.uuid5(uuid.NAMESPACE_URL, self.folder).hex}"
+        self.blacklist = Blacklist(spark, blacklist_path or self.path("blacklist"), writer)
 
 
 class BlacklistWatch(BanningJob):

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.analytics.ads import sum_clicks
 from shoptrail.functions.times import DAY, midnight, period_number, plus_seconds
-from shoptrail.sinks.incremental import TotalsTable, listed_days
+from shoptrail.sinks.incremental import TotalsTable, listed_values
 from shoptrail.streaming.job import ClickJob
 from shoptrail.workspace import cached
 
@@ -63,7 +63,7 @@ class ClickBursts(ClickJob):
             return (F.col("ended_at") >= earliest) & (F.col("started_at") <= latest)
 
         def near(stored: DataFrame) -> DataFrame:
-            if days := listed_days(pieces):
+            if days := listed_values(pieces, "day"):
                 starts = [midnight(F.lit(day)) for day in days]
                 stored = stored.where(reduce(or_, (reaches(start, plus_seconds(start, DAY)) for start in starts)))
             spans = pieces.groupBy("user_id").agg(*_span_of("started_at", "ended_at")).toDF("owner", "first", "last")

@@ -13,6 +13,7 @@ from shoptrail.analytics.bans import BAN_THRESHOLD, over_threshold
 from shoptrail.analytics.categories import COUNTED_KINDS, category_metrics
 from shoptrail.functions.times import HOUR, period_start
 from shoptrail.operators.ranking import top_n
+from shoptrail.sinks.blacklist import Version
 from shoptrail.sinks.incremental import TotalsTable, UpsertTable
 from shoptrail.sources.actions import normalize_actions, timed_actions
 from shoptrail.streaming.bans import BanningJob
@@ -133,7 +134,8 @@ class CleanTopAds(BanningJob):
         )
         self.per_ad = TotalsTable(spark, self.path("ad_totals"), f"{_AREA_DAY}, ad_id string", "click_count long")
         self.top = Leaderboard(spark, self.path("top_ads"), _AREA_DAY, "ad_id", ["click_count"], n)
-        self._withdrawn_version: int | None = None
+        # Forgotten at a restart, which is harmless: a user's clicks can only be withdrawn once.
+        self._withdrawn_version: Version = {}
 
     def click_writer(self, clicks: DataFrame) -> DataStreamWriter:
         return clicks.writeStream.foreachBatch(self.update)
@@ -153,10 +155,11 @@ class CleanTopAds(BanningJob):
         self.blacklist.add(over_threshold(totals, self.threshold))
 
     def _count_and_withdraw(self, counts: DataFrame, batch_id: int) -> None:
-        version, banned = self.blacklist.version(), self.blacklist.users()
-        changes = counts.join(banned, "user_id", "left_anti")
+        version = self.blacklist.version()
+        changes = counts.join(self.blacklist.users(), "user_id", "left_anti")
         if version != self._withdrawn_version:
-            changes = changes.unionByName(self.per_user.lookup(banned).withColumn("click_count", -F.col("click_count")))
+            withdrawn = self.per_user.lookup(self.blacklist.added_since(self._withdrawn_version).select("user_id"))
+            changes = changes.unionByName(withdrawn.withColumn("click_count", -F.col("click_count")))
         self.per_user.commit(changes, batch_id)
         self._withdrawn_version = version
 

@@ -14,6 +14,7 @@ from shoptrail.analytics.serving import (
     top_ad_records,
     user_counter_records,
 )
+from shoptrail.sinks.blacklist import Version
 from shoptrail.sinks.incremental import TotalsTable, UpsertTable
 from shoptrail.sinks.keyvalue import Connect, publish_records
 from shoptrail.streaming.bans import BanningJob, BlacklistCounters
@@ -41,7 +42,7 @@ class LiveServing(BanningJob):
         self.bans = BlacklistCounters(spark, folder, threshold, blacklist_path)
         self.geo = GeoAdCounts(spark, folder)
         self.served = UpsertTable(spark, self.path("served"), "store_key string, field string", "value string")
-        self._served_version = -1
+        self._served_version: Version = {}
 
     def click_writer(self, clicks: DataFrame) -> DataStreamWriter:
         return clicks.select("arrived_at", "user_id", *GEO_AD).writeStream.foreachBatch(self.update)

@@ -39,6 +39,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hash the rows over all shuffle partitions, which Spark then will not merge however small they look."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached within the block. Lost partitions are recomputed from the lineage."""
@@ -80,10 +85,15 @@ class Folder:
     def is_complete(self, name: str) -> bool:
         return self.has(f"{name}/{_COMPLETE}")
 
+    def names(self) -> list[str]:
+        return [path.split("/")[-1] for path in self._matching("*")]
+
     def complete_names(self) -> list[str]:
         """The subfolders whose writing has finished."""
-        markers = self._files.globStatus(self._child(f"*/{_COMPLETE}")) or []
-        return [marker.getPath().toString().split("/")[-2] for marker in markers]
+        return [path.split("/")[-2] for path in self._matching(f"*/{_COMPLETE}")]
+
+    def _matching(self, pattern: str) -> list[str]:
+        return [status.getPath().toString() for status in self._files.globStatus(self._child(pattern)) or []]
 
     def discard(self, name: str) -> None:
         """Remove a subfolder if this very object wrote it. Anything else is left alone."""

@@ -183,7 +183,7 @@ def test_backfill_keeps_members_and_a_second_run_adds_nobody(spark, odd_dir, tmp
     for _ in range(2):
         fraud.blacklist_backfill(spark, odd_dir, tmp_path)
         assert bag(blacklist.users()) == bag([("by_hand",), *sql_rows(odd_dir, "FROM blacklist")])
-        assert blacklist.version() == 1
+        assert blacklist.version() == {"manual": 0, "backfill": 0}
 
 
 def test_publishing_twice_leaves_the_store_as_publishing_once(spark, odd_dir, tmp_path):

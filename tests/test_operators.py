@@ -143,6 +143,13 @@ def test_shared_group_counts_are_exact_with_large_groups(spark, min_shared, smal
     assert bag(found) == bag((*pair, n) for pair, n in shared_counts(memberships).items() if n >= min_shared)
 
 
+def test_outsized_groups_are_not_expanded(spark):
+    # Two groups hold all 200,000 members, which would be forty billion pairs.
+    crowds = spark.range(400_000).selectExpr("id % 2 AS group", "id div 2 AS member")
+    memberships = crowds.union(spark.createDataFrame([(2, 5), (2, 6)], crowds.schema))
+    assert bag(count_shared_groups(memberships, 3)) == bag([(5, 6, 3)])
+
+
 def test_linked_components_are_exact_when_decoys_crowd_every_cell(spark):
     # Members 1 and 2 share three groups, but in each cell a busier decoy, linked to nobody, is the pivot.
     memberships = [(group, member) for group in (1, 2, 3) for member in (1, 2)]

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from shoptrail.sinks import incremental
+from shoptrail.sinks.blacklist import Blacklist
 from shoptrail.sinks.incremental import AppendTable, SnapshotTable, TotalsTable, UpsertTable
 from shoptrail.workspace import scratch_folder
 from tests.support import bag, failing_write
@@ -66,7 +67,7 @@ def test_a_table_removes_only_superseded_folders_that_it_wrote_itself(spark, tmp
 
 @pytest.mark.parametrize("listed_days", [64, 1])
 def test_lookup_finds_the_wanted_keys_with_or_without_pruning(spark, tmp_path, monkeypatch, listed_days):
-    monkeypatch.setattr(incremental, "MAX_LISTED_DAYS", listed_days)
+    monkeypatch.setattr(incremental, "MAX_LISTED_VALUES", listed_days)
     rows = [(date(2025, 3, day), key, day) for day in (1, 2, 3) for key in "ab"]
     table = TotalsTable(spark, str(tmp_path), "day date, key string", "n long")
     table.commit(spark.createDataFrame(rows, table.columns), 0)
@@ -74,6 +75,21 @@ def test_lookup_finds_the_wanted_keys_with_or_without_pruning(spark, tmp_path, m
     assert bag(table.lookup(wanted)) == bag([rows[0], rows[5]])
 
 
+def test_writers_who_ban_the_same_user_at_once_list_that_user_once(spark, tmp_path, monkeypatch):
+    def users(*names):
+        return spark.createDataFrame([(name,) for name in names], "user_id string")
+
+    first, second = (Blacklist(spark, str(tmp_path), writer) for writer in ("first", "second"))
+    assert first.add(users("a", "a", "b")) == 2
+    version = first.version()
+    assert second.add(users("b", "c")) == 1
+    assert bag(first.added_since(version)) == bag([("c", None)])
+    # The second writer looked before the first had finished.
+    monkeypatch.setattr(second, "users", users)
+    second.add(users("a"))
+    assert bag(first.users()) == bag(users("a", "b", "c"))
+
+
 def test_scratch_folders_lie_in_the_shared_folder_and_never_on_one_machine_of_a_cluster():
     cluster = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     configured = SimpleNamespace(sparkContext=cluster, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
