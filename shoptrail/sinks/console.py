@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 PREVIEW_ROWS = 100
+PREVIEW_WIDTH = 60
 
 
 def preview(rows: DataFrame, count: int = PREVIEW_ROWS) -> StreamingQuery | None:
     """Show the first rows of a table, or of every batch of a stream, whose query is then returned."""
     if rows.isStreaming:
         return rows.writeStream.start(format="console", outputMode="update", numRows=count)
-    rows.show(count)
+    rows.show(count, truncate=PREVIEW_WIDTH)
     return None
 
 
