@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.analytics import categories
 from shoptrail.models import (
     automation,
     forecast,
@@ -14,7 +15,7 @@ from shoptrail.models import (
     recommendations,
     segments,
 )
-from shoptrail.plans.common import CUTOFF
+from shoptrail.plans.common import CUTOFF, report_actions
 from shoptrail.sources.tables import read_actions, read_clicks, read_input
 
 
@@ -61,6 +62,12 @@ def automated_session_detection(spark: SparkSession, data_dir: str) -> DataFrame
     return automation.automated_sessions(read_actions(spark, data_dir))
 
 
+def top_human_category_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each top category's busiest sessions without automated ones, which otherwise head every list."""
+    verdicts = automated_session_detection(spark, data_dir)
+    return categories.top_category_sessions(automation.without_automated(report_actions(spark, data_dir), verdicts))
+
+
 def ad_multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn how much each ad contributes to orders, and share every order's credit among the ads before it."""
     return multi_touch.ad_multi_touch_attribution(read_clicks(spark, data_dir), read_actions(spark, data_dir))

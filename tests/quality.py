@@ -247,3 +247,49 @@ def forecast_error_ratio(spark, data_dir):
     assert all(row.actual_clicks == actual.get(row[:2], 0) and 0 <= row.forecast < np.inf for row in rows)
     error = sum(abs(row.forecast - row.actual_clicks) for row in rows)
     return error / sum(abs(mean.get(row.area, 0) - row.actual_clicks) for row in rows)
+
+
+def flagged_session_share(spark, data_dir):
+    verdicts = predictions.automated_session_detection(spark, data_dir).collect()
+    lengths = sql_rows(data_dir, "SELECT session_id, count(*) FROM session_actions GROUP BY ALL")
+    assert sorted(row[:2] for row in verdicts) == sorted(lengths)
+    assert all(0 <= row.score < np.inf and row.automated == (row.reason is not None) for row in verdicts)
+    flagged = [row.session_id for row in verdicts if row.automated]
+    assert max(lengths, key=lambda row: row[1])[0] in flagged
+
+    expected = sql_rows(
+        data_dir,
+        f"""WITH human AS (FROM category_mentions WHERE in_period AND (session_id IN {flagged}) IS NOT TRUE),
+            top AS (
+              SELECT category_id FROM human GROUP BY ALL ORDER BY count(*) FILTER (kind = 'click') DESC,
+                count(*) FILTER (kind = 'order') DESC, count(*) DESC, category_id LIMIT 10)
+            SELECT category_id, session_id, count(*) AS n,
+              row_number() OVER (PARTITION BY category_id ORDER BY n DESC, session_id) AS rank
+            FROM human JOIN top USING (category_id) WHERE kind = 'click' AND has_session
+            GROUP BY category_id, session_id QUALIFY rank <= 10""",
+    )
+    assert sorted(predictions.top_human_category_sessions(spark, data_dir).collect()) == sorted(expected)
+    return len(flagged) / len(verdicts)
+
+
+def incremental_order_share(spark, data_dir):
+    """The share of assisted orders that the attribution model puts down to the ads."""
+    rows = predictions.ad_multi_touch_attribution(spark, data_dir).collect()
+    touches = "SELECT user_id, ad_id, min(ms) AS first_ms FROM clicks GROUP BY user_id, ad_id, ms // 3600000"
+    journeys = sql_rows(
+        data_dir,
+        f"""WITH checkouts AS (
+              SELECT user_id::VARCHAR AS user_id, min(ts) AS placed, count(DISTINCT ts) AS orders FROM actions
+              WHERE kind = 'order' AND actions.user_id <> -1 GROUP BY 1, epoch_ms(ts) // 600000)
+            SELECT orders, list(DISTINCT ad_id) FROM checkouts JOIN ({touches}) USING (user_id)
+            WHERE epoch_ms(placed) - first_ms BETWEEN 0 AND 86400000 GROUP BY user_id, placed, orders""",
+    )
+    expected = [
+        (ad, touch_count, sum(orders for orders, seen in journeys if ad in seen))
+        for ad, touch_count in sql_rows(data_dir, f"SELECT ad_id, count(*) FROM ({touches}) GROUP BY ALL")
+    ]
+    assert sorted(row[:3] for row in rows) == sorted(expected)
+    assisted = sum(orders for orders, _ in journeys)
+    np.testing.assert_allclose(sum(row.credited_orders for row in rows), assisted)
+    assert all(0 <= row.incremental_orders <= row.credited_orders <= row.assisted_orders for row in rows)
+    return sum(row.incremental_orders for row in rows) / assisted

@@ -31,12 +31,14 @@ EXPECTED_QUALITY = {
     quality.next_page_hit_rate: lambda rate: rate > 0.6,
     quality.fraud_areas: lambda found: found.of_score > max(0.8, found.of_click_count),
     quality.forecast_error_ratio: lambda ratio: ratio < 0.8,
+    quality.flagged_session_share: lambda share: share < 0.005,
+    quality.incremental_order_share: lambda share: 0 < share < 0.5,
 }
 
 
 @pytest.mark.parametrize("tables", ["shop_dir"])
 @pytest.mark.parametrize("job", EXPECTED_QUALITY)
-def test_model_beats_its_baseline(outcome, job):
+def test_model_is_good_on_the_shops_logs(outcome, job):
     assert EXPECTED_QUALITY[job](outcome())
 
 
