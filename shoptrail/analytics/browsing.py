@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,15 +16,15 @@ from shoptrail.sources.actions import session_actions
 from shoptrail.workspace import materialize
 
 
-def product_trail(actions: DataFrame, reach: int = 1) -> DataFrame:
+def product_trail(actions: DataFrame, reach: int = 1, order: Sequence[str] = VISIT_ORDER) -> DataFrame:
     """Each distinct product click of a session as `src`, with the following ones as `next_1`, `next_2`..."""
     clicks = (
         session_actions(actions.where("click_product_id IS NOT NULL"))
-        .select(*SESSION, *VISIT_ORDER, F.col("click_product_id").alias("src"))
+        .select(*SESSION, *order, F.col("click_product_id").alias("src"))
         .distinct()
     )
     leads = {f"next_{step}": ("src", step) for step in range(1, reach + 1)}
-    return look_ahead(clicks, SESSION, [*VISIT_ORDER, "src"], leads)
+    return look_ahead(clicks, SESSION, [*order, "src"], leads).drop(*order)
 
 
 def product_rank(actions: DataFrame, damping: float = 0.85) -> DataFrame:

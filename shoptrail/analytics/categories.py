@@ -61,9 +61,10 @@ def top_categories(actions: DataFrame, k: int = 10, count_pays: bool = True) ->
     return rank_categories(category_metrics(actions, count_pays=count_pays), k)
 
 
-def category_session_clicks(actions: DataFrame, k: int = 10) -> DataFrame:
-    """Each session's clicks on each of the `k` most popular categories."""
-    top = F.broadcast(top_categories(actions, k).select("category_id"))
+def category_session_clicks(actions: DataFrame, k: int = 10, metrics: DataFrame | None = None) -> DataFrame:
+    """Each session's clicks on each of the `k` most popular categories. Known `metrics` save a pass."""
+    metrics = category_metrics(actions) if metrics is None else metrics
+    top = F.broadcast(rank_categories(metrics, k).select("category_id"))
     return (
         clicks_only(actions)
         .where(F.col("session_id").isNotNull())

@@ -15,10 +15,6 @@ Flow = Sequence[int | None]
 HOP = ("from_page", "to_page")
 
 
-def hop_label() -> Column:
-    return F.concat_ws("-", *HOP)
-
-
 def flow_hops(flow: Flow) -> list[tuple[int, int]]:
     """The distinct consecutive pairs of a flow. None stands for an entry that matches no page."""
     return list(dict.fromkeys(hop for hop in pairwise(flow) if None not in hop))
@@ -39,37 +35,53 @@ def page_visits(actions: DataFrame, flow: Flow) -> DataFrame:
     return filter_pages(actions, flow).groupBy("page_id").agg(F.count("*").alias("visit_count"))
 
 
+def total_dwell_ms() -> Column:
+    """The summed dwell of weighted moves, as a decimal so that no log is large enough to overflow it."""
+    return F.sum((F.col("dwell_ms") * F.col("moves")).cast("decimal(28, 0)"))
+
+
+def hop_times(actions: DataFrame) -> DataFrame:
+    """Per pair of pages, the `hop_count` of direct moves between them and the `total_ms` that they took."""
+    totals = [F.sum("moves").alias("hop_count"), total_dwell_ms().alias("total_ms")]
+    return page_moves(actions).groupBy(*HOP).agg(*totals)
+
+
 def hop_counts(actions: DataFrame, flow: Flow) -> DataFrame:
     """How often each hop of the flow is made. All pages take part, so 1, 9, 2 holds no hop from 1 to 2."""
-    return filter_hops(page_moves(actions), flow).groupBy(*HOP).agg(F.sum("moves").alias("hop_count"))
+    return filter_hops(hop_times(actions), flow).drop("total_ms")
 
 
-def page_flow_conversion(actions: DataFrame, flow: Flow) -> DataFrame:
-    """For each hop of the flow that occurs, the share of all actions on its first page that make it."""
+def conversion_rates(hops: DataFrame, actions: DataFrame, flow: Flow) -> DataFrame:
+    """Set the flow's rows of `hop_times` against all actions on their first page."""
+    # At most one row per page of the flow.
     visits = F.broadcast(page_visits(actions, flow).withColumnRenamed("page_id", "from_page"))
     return (
-        hop_counts(actions, flow)
+        filter_hops(hops, flow)
         .join(visits, "from_page")
-        .select(*HOP, hop_label().alias("hop"), "hop_count", "visit_count")
+        .select(*HOP, F.concat_ws("-", *HOP).alias("hop"), "hop_count", "visit_count")
         .withColumn("rate", F.col("hop_count") / F.col("visit_count"))
     )
 
 
-def total_dwell_ms() -> Column:
-    """The summed dwell of weighted moves, as a decimal so that no log is large enough to overflow it."""
-    return F.sum((F.col("dwell_ms") * F.col("moves")).cast("decimal(28, 0)"))
+def page_flow_conversion(actions: DataFrame, flow: Flow) -> DataFrame:
+    """For each hop of the flow that occurs, the share of all actions on its first page that make it."""
+    return conversion_rates(hop_times(actions), actions, flow)
 
 
-def page_avg_dwell(actions: DataFrame) -> DataFrame:
-    """The mean milliseconds, rounded down, from an action on each page to its session's next action."""
+def mean_dwell(hops: DataFrame) -> DataFrame:
+    """Sum `hop_times` over the pages moved to, and divide."""
     return (
-        page_moves(actions)
-        .groupBy(F.col("from_page").alias("page_id"))
-        .agg(F.sum("moves").alias("dwell_count"), total_dwell_ms().alias("total_ms"))
+        hops.groupBy(F.col("from_page").alias("page_id"))
+        .agg(F.sum("hop_count").alias("dwell_count"), F.sum("total_ms").alias("total_ms"))
         .selectExpr("page_id", "dwell_count", "total_ms div dwell_count AS avg_dwell_ms")
     )
 
 
+def page_avg_dwell(actions: DataFrame) -> DataFrame:
+    """The mean milliseconds, rounded down, from an action on each page to its session's next action."""
+    return mean_dwell(hop_times(actions))
+
+
 def page_dwell_quantiles(actions: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Quantiles of each page's dwell, as `p<percent>_ms`; idle sessions distort these less than the mean.
 
@@ -88,17 +100,15 @@ def page_dwell_quantiles(actions: DataFrame, percents: Sequence[int] = (50, 90,
     return histogram.groupBy("page_id", "dwell_count").agg(*map(F.expr, quantiles))
 
 
-def hop_totals(moves: DataFrame) -> DataFrame:
-    """Per pair of pages, its `hop_count` and the `session_count` of sessions that make the hop."""
-    return moves.groupBy(*HOP).agg(
-        F.sum("moves").alias("hop_count"), F.count_distinct("session_id").alias("session_count")
-    )
-
-
 def page_transition_matrix(actions: DataFrame) -> DataFrame:
     """Every page-to-page move on the site, with its probability among the moves that leave its first page."""
     leaving = F.sum("hop_count").over(Window.partitionBy("from_page"))
-    return hop_totals(page_moves(actions)).withColumn("probability", F.col("hop_count") / leaving)
+    return (
+        page_moves(actions)
+        .groupBy(*HOP)
+        .agg(F.sum("moves").alias("hop_count"), F.count_distinct("session_id").alias("session_count"))
+        .withColumn("probability", F.col("hop_count") / leaving)
+    )
 
 
 def page_entry_exit(actions: DataFrame) -> DataFrame:

@@ -23,7 +23,8 @@ CATEGORY_DAYS_TABLE = "category_daily_counts"
 def refresh_category_days(raw: DataFrame, folder: str, days: Sequence[date] | None = None) -> DataFrame:
     """Store each category's daily counts and return the whole table.
 
-    With `days`, only those days are recounted and replaced, and the others stay as they are.
+    With `days`, only those days are recounted and replaced, and the others stay as they are. Each of them then
+    also holds one row without a category, which anyone who reads the files directly should skip.
     """
     if days is None:
         counts = daily_category_counts(normalize_actions(raw))
@@ -34,7 +35,7 @@ def refresh_category_days(raw: DataFrame, folder: str, days: Sequence[date] | No
     # A valid time starts with its date, so this range on the stored text reaches the scan.
     in_range = F.col("action_time").between(min(days).isoformat(), f"{max(days).isoformat()} 23:59:59")
     counts = daily_category_counts(normalize_actions(raw.where(in_range))).where(F.col("day").isin(list(days)))
-    # A row without a category makes sure that a day is replaced even if nothing is left on it.
+    # The placeholder makes sure that a day is replaced even if nothing is left on it.
     placeholders = raw.sparkSession.range(1).select(F.explode(F.lit(list(days))).alias("day"))
     rows = counts.unionByName(placeholders, allowMissingColumns=True)
     return replace_partitions(rows, folder, CATEGORY_DAYS_TABLE, ["day"]).dropna(subset="category_id")

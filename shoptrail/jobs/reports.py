@@ -7,7 +7,6 @@ or blank date bound is ignored.
 from __future__ import annotations
 
 import re
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,18 +90,25 @@ def run_offline_reports(
     run_conditions = stored("conditions", spark.sql("SELECT :text AS conditions", {"text": conditions}))
     if Conditions.from_json(run_conditions.first().conditions) != parsed:
         raise ValueError(f"task {task_id} was started with other conditions")
-    reports = [
-        ("top_categories", categories.top_categories(actions), "click_count"),
-        ("top_category_sessions", categories.top_category_sessions(actions), "click_count"),
-        ("page_flow_conversion", pages.page_flow_conversion(actions, flow), "hop_count"),
-        ("page_avg_dwell", pages.page_avg_dwell(actions), "avg_dwell_ms"),
-    ]
-    totals = [
-        stored(report, rows).agg(
-            F.lit(report).alias("report"),
-            F.count("*").alias("row_count"),
-            F.coalesce(F.sum(control), F.lit(0)).alias("control_total"),
-        )
-        for report, rows, control in reports
-    ]
-    return reduce(DataFrame.union, totals)
+
+    top = stored("top_categories", categories.top_categories(actions))
+    session_clicks = categories.category_session_clicks(actions, metrics=top)
+    sessions = stored("top_category_sessions", categories.rank_sessions(session_clicks))
+    # Ordering the sessions is the costly part of both page reports, so it is done and stored once.
+    hops = stored("hop_times", pages.hop_times(actions))
+    rates = stored("page_flow_conversion", pages.conversion_rates(hops, actions, flow))
+    dwells = stored("page_avg_dwell", pages.mean_dwell(hops))
+    return (
+        _control_totals("top_categories", top, "click_count")
+        .union(_control_totals("top_category_sessions", sessions, "click_count"))
+        .union(_control_totals("page_flow_conversion", rates, "hop_count"))
+        .union(_control_totals("page_avg_dwell", dwells, "avg_dwell_ms"))
+    )
+
+
+def _control_totals(report: str, rows: DataFrame, column: str) -> DataFrame:
+    return rows.agg(
+        F.lit(report).alias("report"),
+        F.count("*").alias("row_count"),
+        F.coalesce(F.sum(column), F.lit(0)).alias("control_total"),
+    )

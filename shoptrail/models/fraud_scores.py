@@ -52,7 +52,8 @@ def click_fraud_scores(clicks: DataFrame, banned: DataFrame, folds: int = 3) ->
 
     def scored(held_out: int) -> DataFrame:
         train, test = users.where(F.col("fold") != held_out), users.where(F.col("fold") == held_out)
-        return predict_probability(train, test, "already_banned", penalty=3.0, standardize=True)
+        # Banned users are few and the habits are strongly correlated, which calls for a heavy penalty.
+        return predict_probability(train, test, "already_banned", penalty=30.0, standardize=True)
 
     scores = reduce(DataFrame.unionByName, map(scored, range(folds)))
     return scores.select("user_id", "click_count", "already_banned", "score")

@@ -25,7 +25,7 @@ def similar_products(actions: DataFrame, n: int = 5, min_sessions: int = 10, rea
     sessions that click each. A session counts once, so a crawler has one vote. Products with too few
     neighbours are topped up with the most popular ones, at similarity 0.
     """
-    trail = materialize(product_trail(actions, reach).drop("action_time", "page_id"))
+    trail = materialize(product_trail(actions, reach, order=["action_time"]))
     popularity = trail.groupBy("src").agg(F.count_distinct("session_id").alias("sessions"))
     eligible = materialize(popularity.where(F.col("sessions") >= min_sessions))
     together = (

@@ -12,6 +12,8 @@ PREFERRED_SETTINGS = {
     # Split an oversized join partition even when that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Logs compress so well that even a few megabytes are worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
     # Unlike the default INT96, this encoding has the statistics that let time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Per-user stream state outgrows the heap.

@@ -10,11 +10,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.analytics.ads import ad_trend, arrival_slots, click_trend, sum_clicks
 from shoptrail.functions.times import HOUR, MINUTE
-from shoptrail.sinks.console import preview
+from shoptrail.sinks.console import print_lines
 from shoptrail.sinks.incremental import TotalsTable, UpsertTable
 from shoptrail.streaming.job import ClickJob, store_changes
 
 
+def print_chart(chart: DataFrame) -> None:
+    as_text = chart.select([F.col(column).cast("string") for column in chart.columns])
+    print_lines(as_text, "window to {window_end}: {bucket_start} {click_count:>9}")
+
+
 class ClickTrend(ClickJob):
     """Chart the clicks that arrived in the last window by bucket of click time.
 
@@ -29,7 +34,7 @@ class ClickTrend(ClickJob):
         window_seconds: int = 60,
         slide_seconds: int = 10,
         bucket_seconds: int = 10,
-        show: Callable[[DataFrame], object] = preview,
+        show: Callable[[DataFrame], object] = print_chart,
     ):
         if window_seconds % slide_seconds:
             raise ValueError("the window must be a whole number of slides")
