@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.graphs import connected_components
 from shoptrail.operators.joins import join_lookup
-from shoptrail.operators.ranking import top_n
+from shoptrail.operators.ranking import rank_all, top_n
 from shoptrail.workspace import materialize, spread
 
 SMALL_GROUP = 32
-PIVOTS_PER_CELL = 8
+PIVOTS_PER_CELL = 2
 
 
 def count_shared_groups(memberships: DataFrame, min_shared: int, small_group: int = SMALL_GROUP) -> DataFrame:
@@ -94,14 +94,11 @@ def linked_components(memberships: DataFrame, min_shared: int, pivots: int = PIV
     remaining members are not yet all connected is split by one more shared group; after `min_shared`
     groups, its members are linked by definition. The result is exact.
     """
-    crowded = materialize(memberships.groupBy("group").count().where("count > 1").drop("count"))
-    shared = materialize(join_lookup(memberships, crowded, ["group"], "left_semi"))
-    degrees = shared.groupBy("member").agg(F.count("*").alias("degree")).where(F.col("degree") >= min_shared)
-    members = materialize(join_lookup(shared, degrees, ["member"]))
-
-    cells = members.select(F.array("group").alias("cell"), "member", "degree")
+    members = materialize(_contenders(memberships, min_shared))
+    can_start = members.where(F.col("larger_groups") >= min_shared - 1)
+    cells = can_start.select(F.array("group").alias("cell"), "member", "degree")
     links = members.select(F.col("member").alias("src"), F.col("member").alias("dst")).limit(0)
-    for _ in range(min_shared - 1):
+    for depth in range(1, min_shared):
         busiest = top_n(cells, ["cell"], [F.desc("degree"), F.desc("member")], pivots)
         chosen = busiest.groupBy("cell").agg(F.collect_list(F.struct("degree", "member")).alias("pivots"))
         cells = materialize(join_lookup(cells, materialize(chosen), ["cell"]))
@@ -111,16 +108,39 @@ def linked_components(memberships: DataFrame, min_shared: int, pivots: int = PIV
         unsettled = _unsettled_cells(cells, components)
         if unsettled.isEmpty():
             return components
-        cells = materialize(
-            unsettled.join(members.drop("degree"), "member")
+        can_continue = members.where(F.col("larger_groups") >= min_shared - depth - 1).drop("degree")
+        split = materialize(
+            unsettled.join(can_continue, "member")
             .where(F.col("group") > F.element_at("cell", -1))
             .select(F.array_append("cell", F.col("group")).alias("cell"), "member", "degree")
         )
+        cells = materialize(join_lookup(split, materialize(_crowds(split, "cell")), ["cell"], "left_semi"))
     centres = materialize(cells.groupBy("cell").agg(F.min("member").alias("dst")))
     spokes = join_lookup(cells, centres, ["cell"]).select(F.col("member").alias("src"), "dst")
     return connected_components(links.unionByName(spokes))
 
 
+def _crowds(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).count().where("count > 1")
+
+
+def _contenders(memberships: DataFrame, min_shared: int) -> DataFrame:
+    """The memberships that can count towards a link, with groups renumbered from the smallest to the largest.
+
+    Cells take on groups in that order, so a member enters a cell only if enough `larger_groups` of its own
+    remain. That keeps bystanders out of the cells of a large crowd.
+    """
+    numbers = rank_all(materialize(_crowds(memberships, "group")), [], ["count", "group"]).drop("count")
+    shared = materialize(join_lookup(memberships, numbers, ["group"]).selectExpr("rank AS group", "member"))
+    degrees = shared.groupBy("member").agg(F.count("*").alias("degree")).where(F.col("degree") >= min_shared)
+    largest = top_n(shared, ["member"], [F.desc("group")], min_shared)
+    return (
+        join_lookup(shared, degrees, ["member"])
+        .join(largest, ["group", "member"], "left")
+        .select("group", "member", "degree", (F.coalesce("rank", F.lit(min_shared)) - 1).alias("larger_groups"))
+    )
+
+
 def _pivot_links(cells: DataFrame, members: DataFrame, min_shared: int) -> DataFrame:
     """Check each member against its busier pivots, walking the groups of the less busy of the two."""
     candidates = (

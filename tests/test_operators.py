@@ -156,7 +156,8 @@ def test_linked_components_are_exact_when_decoys_crowd_every_cell(spark):
     decoy_groups = [(1,), (2,), (3,), (1, 2), (1, 3), (2, 3)]
     for decoy, groups in enumerate(decoy_groups, start=10):
         padding = range(decoy * 100, decoy * 100 + 30 - decoy)
-        memberships += [(group, decoy) for group in (*groups, *padding)] + [(group, group) for group in padding]
+        memberships += [(group, decoy) for group in (*groups, *padding)]
+        memberships += [(group, group * 10 + extra) for group in padding for extra in range(9)]
     found = linked_components(spark.createDataFrame(memberships, "group long, member long"), 3, pivots=1)
     assert bag(found) == bag([(1, 1), (2, 1)])
 
