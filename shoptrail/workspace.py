@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 _COMPLETE = "_COMPLETE"
+_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_copies: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -28,15 +31,44 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark)}/shoptrail-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+@contextmanager
+def session_settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session within the block."""
+    before = {key: spark.conf.get(key, None) for key in changes}
+    for key, value in changes.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            elif value != changes[key]:
+                spark.conf.set(key, value)
+
+
+def materialize(rows: DataFrame, drop_shuffles: bool = False) -> DataFrame:
     """Compute `rows` once into shared storage and return a scan of the copy.
 
-    This cuts the lineage, and gives the optimizer a measured size in place of an estimate.
+    This cuts the lineage, and gives the optimizer a measured size in place of an estimate. `drop_shuffles`
+    frees the executors' disks as soon as the copy is complete, instead of at some later garbage collection.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "stage")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with session_settings(spark, _DROP_SHUFFLES if drop_shuffles else {}):
+        rows.write.parquet(path)
+    copy = spark.read.schema(rows.schema).parquet(path)
+    _copies[copy] = path
+    return copy
+
+
+def release(*copies: DataFrame) -> None:
+    """Remove the files behind results of `materialize` that nothing will read again. Others are left alone."""
+    for copy in copies:
+        if path := _copies.pop(copy, None):
+            spark = copy.sparkSession
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
