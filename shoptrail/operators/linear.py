@@ -2,23 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import copy_per_salt, hot_keys, with_salt
-from shoptrail.workspace import cached, materialize, spread
+from shoptrail.workspace import cached, materialize, release, spread
 
-DENSE_UNKNOWNS = 400
-BROADCAST_UNKNOWNS = 500_000
-BASIS_BYTES = 256 * 2**20
 STEPS_PER_PASS = 8
-_FLOAT_NOISE = 1e-14
-
-Multiply = Callable[[np.ndarray], np.ndarray]
+_STALLED = 0.9
 
 
 def solve_fixed_point(constants: DataFrame, coefficients: DataFrame, tolerance: float = 1e-11) -> DataFrame:
@@ -28,100 +22,75 @@ def solve_fixed_point(constants: DataFrame, coefficients: DataFrame, tolerance:
     pair; nodes are bigints. Nothing may be negative, and the weights must let every walk die out. A node that
     no positive constant feeds gets exactly zero.
 
-    If the vector of unknowns is small enough to broadcast, a multiplication needs no shuffle and GMRES needs
-    few of them. Larger systems are iterated with joins.
+    This is restarted GMRES (Saad and Schultz, 1986) in a power basis. A pass multiplies the residual by the
+    matrix several times, each time with a join, and then adds the combination of those vectors that leaves the
+    least residual. Only their inner products reach the driver. It ends when the residual has shrunk by `tolerance`.
     """
-    constants = materialize(constants)
-    if constants.count() <= BROADCAST_UNKNOWNS:
-        return _solve_by_broadcast(constants, coefficients, tolerance)
-    return _solve_by_joins(constants, materialize(coefficients), tolerance)
-
-
-def _solve_by_broadcast(constants: DataFrame, coefficients: DataFrame, tolerance: float) -> DataFrame:
-    known = constants.toArrow().sort_by("node")
-    nodes = known["node"].to_numpy()
-    multiplier = _dense_multiplier if len(nodes) <= DENSE_UNKNOWNS else _distributed_multiplier
-    multiply = multiplier(nodes, coefficients.select("node", "source", "weight"))
-    values = _gmres(lambda vector: vector - multiply(vector), known["constant"].to_numpy(), tolerance)
-    return constants.sparkSession.createDataFrame(pa.table({"node": nodes, "value": values.clip(min=0)}))
-
-
-def _dense_multiplier(nodes: np.ndarray, coefficients: DataFrame) -> Multiply:
-    """A matrix of about a megabyte, such as that of a site's pages, is not worth a Spark job per product."""
-    node, source, weight = (column.to_numpy() for column in coefficients.toArrow().columns)
-    matrix = np.zeros((len(nodes), len(nodes)))
-    matrix[np.searchsorted(nodes, node), np.searchsorted(nodes, source)] = weight
-    return matrix.dot
-
-
-def _distributed_multiplier(nodes: np.ndarray, coefficients: DataFrame) -> Multiply:
-    """Multiply in one shuffle-free job. Sorted by node, the matrix yields about one partial sum per node."""
-    matrix = materialize(coefficients.orderBy("node", "source"))
-
-    def multiply(vector: np.ndarray) -> np.ndarray:
-        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                node, source, weight = (column.to_numpy() for column in batch.columns)
-                receivers, position = np.unique(node, return_inverse=True)
-                sums = np.bincount(position, weight * vector[np.searchsorted(nodes, source)])
-                yield pa.record_batch({"node": receivers, "sum": sums})
-
-        parts = matrix.mapInArrow(partial_sums, "node long, sum double").toArrow()
-        return np.bincount(np.searchsorted(nodes, parts["node"].to_numpy()), parts["sum"].to_numpy(), len(nodes))
-
-    return multiply
-
-
-def _gmres(apply: Multiply, target: np.ndarray, tolerance: float) -> np.ndarray:
-    """Solve `apply(x) = target` (Saad and Schultz, 1986), restarting when the basis outgrows its memory."""
-    solution, residual = np.zeros(len(target)), target
-    allowed = tolerance * np.linalg.norm(target)
-    while (length := np.linalg.norm(residual)) > allowed:
-        basis, projections = np.array([residual / length]), np.zeros((1, 0))
-        while basis.nbytes < BASIS_BYTES:
-            direction, along = apply(basis[-1]), 0
-            # Once is not enough to keep the basis orthogonal in floating point.
-            for _ in range(2):
-                overlap = basis @ direction
-                direction, along = direction - overlap @ basis, along + overlap
-            across = np.linalg.norm(direction)
-            projections = np.column_stack([np.pad(projections, ((0, 1), (0, 0))), [*along, across]])
-            goal = np.pad([length], (0, len(basis)))
-            weights = np.linalg.lstsq(projections, goal, rcond=None)[0]
-            correction = weights @ basis
-            if np.linalg.norm(projections @ weights - goal) <= allowed or across < _FLOAT_NOISE:
-                return solution + correction
-            basis = np.vstack([basis, direction / across])
-        solution += correction
-        residual = target - apply(solution)
-    return solution
-
-
-def _solve_by_joins(constants: DataFrame, coefficients: DataFrame, tolerance: float) -> DataFrame:
-    """Apply the equations over and over. Only values are shuffled; the coefficients are partitioned once."""
+    constants, coefficients = _without_self_loops(constants, materialize(coefficients))
     hubs = hot_keys(coefficients, ["source"])
-    base = constants.join(hubs.withColumnRenamed("source", "node"), "node", "left")
-    base = materialize(base.selectExpr("node", "constant AS value", "_salts"))
-    matrix = spread(with_salt(coefficients, hubs, ["source"]), "source", "_salt")
-
-    def step(values: DataFrame) -> DataFrame:
-        offered = copy_per_salt(values.withColumnRenamed("node", "source"))
-        received = matrix.join(offered.hint("shuffle_hash"), ["source", "_salt"])
-        terms = received.selectExpr("node", "weight * value AS value", "NULL AS _salts").union(base)
-        return terms.groupBy("node").agg(F.sum("value").alias("value"), F.max("_salts").alias("_salts"))
+    salts = constants.join(hubs.withColumnRenamed("source", "node"), "node", "left")
+    state = stored = materialize(salts.selectExpr("node", "_salts", "0D AS value", "constant AS power_0"))
+    # A weightless entry from each node to itself carries the node's earlier columns through a multiplication.
+    entries = coefficients.union(state.selectExpr("node", "node", "0D"))
+    keys = ["source"] if hubs.isEmpty() else ["source", "_salt"]
 
-    with cached(matrix):
+    with cached(spread(with_salt(entries, hubs, ["source"]), *keys)) as matrix:
         # The optimizer trusts the partitioning of a cache only once it is filled.
         matrix.count()
-        values, last_change = base, 0.0
+        goal, to_beat = None, np.inf
         while True:
-            stepped = values
-            for _ in range(STEPS_PER_PASS):
-                stepped = step(stepped)
-            compared = materialize(stepped.join(values.selectExpr("node", "value AS previous"), "node"))
-            change = compared.selectExpr("max(try_divide(abs(value - previous), value))").first()[0] or 0.0
-            values = compared.drop("previous")
-            # Changes shrink geometrically, so what is still to come is the tail of that series.
-            if change < _FLOAT_NOISE or change**2 < tolerance * (last_change - change):
-                return values.drop("_salts")
-            last_change = change
+            for step in range(STEPS_PER_PASS):
+                state = _with_next_power(state, matrix, keys, step)
+            finished, stored = stored, materialize(state)
+            release(finished)
+
+            before, after, shares = _least_residual(stored)
+            goal, to_beat = goal or tolerance * before, min(to_beat, before)
+            if after > max(goal, _STALLED * to_beat):
+                # Restarts can stall on a long cycle. Plain iteration is slow, but always gets there.
+                shares = np.ones(STEPS_PER_PASS)
+            residual = _combination(np.diff(shares, prepend=1, append=0) * -1).alias("power_0")
+            state = stored.select("node", "_salts", (F.col("value") + _combination(shares)).alias("value"), residual)
+            if after <= goal:
+                return state.select("node", F.greatest("value", F.lit(0.0)).alias("value"))
+
+
+def _without_self_loops(constants: DataFrame, coefficients: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Solve each equation for its own unknown, so that lingering on a node takes no steps."""
+    loops = coefficients.where("node = source").selectExpr("node", "1 - weight AS leaving")
+    others = coefficients.where("node != source").join(loops, "node", "left")
+    return (
+        constants.join(loops, "node", "left").selectExpr("node", "constant / coalesce(leaving, 1) AS constant"),
+        others.selectExpr("node", "source", "weight / coalesce(leaving, 1) AS weight"),
+    )
+
+
+def _with_next_power(state: DataFrame, matrix: DataFrame, keys: list[str], step: int) -> DataFrame:
+    """Only the vectors are shuffled; without salts, just once, as the sums land where the next join needs them."""
+    offered = state.withColumnRenamed("node", "source")
+    if "_salt" in keys:
+        offered = copy_per_salt(offered.withColumn("_kept", F.col("_salts"))).withColumnRenamed("_kept", "_salts")
+    carried = [f"max(if(node = source, {column}, NULL)) AS {column}" for column in state.columns[1:]]
+    columns = map(F.expr, [*carried, f"sum(weight * power_{step}) AS power_{step + 1}"])
+    return matrix.join(offered.hint("shuffle_hash"), keys).groupBy("node").agg(*columns)
+
+
+def _least_residual(powers: DataFrame) -> tuple[float, float, np.ndarray]:
+    """The length of the residual now, at most what it will be, and the share of each power to add for that."""
+    # Adding a power to the solution takes its difference with the next one off the residual.
+    vectors = ["power_0", *(f"(power_{step} - power_{step + 1})" for step in range(STEPS_PER_PASS))]
+    rows, columns = np.triu_indices(len(vectors))
+    sums = powers.selectExpr(*(f"coalesce(sum({vectors[i]} * {vectors[j]}), 0)" for i, j in zip(rows, columns))).first()
+    products = np.empty((len(vectors), len(vectors)))
+    products[rows, columns] = products[columns, rows] = sums
+
+    lengths = np.sqrt(products.diagonal())
+    scale = np.where(lengths > 0, lengths, 1)[1:]
+    shares = np.linalg.lstsq(products[1:, 1:] / np.outer(scale, scale), products[0, 1:] / scale, 1e-14)[0] / scale
+    mix = np.array([1, *-shares])
+    rounding = np.finfo(float).eps * (abs(mix) @ lengths) ** 2
+    return lengths[0], np.sqrt(abs(mix @ products @ mix) + rounding), shares
+
+
+def _combination(shares: Sequence[float]) -> Column:
+    return sum(F.col(f"power_{step}") * float(share) for step, share in enumerate(shares))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.operators import joins, linear
+from shoptrail.operators import joins
 from shoptrail.operators.graphs import breadth_first, connected_components, modularity_communities
 from shoptrail.operators.linear import solve_fixed_point
 from shoptrail.operators.pairs import count_shared_groups, linked_components
@@ -195,21 +195,7 @@ def test_communities_recover_loosely_joined_cliques(spark):
     assert bag(found) == bag([(node, clique[0]) for clique in cliques for node in clique] + [(70, 70), (71, 70)])
 
 
-@pytest.mark.parametrize(
-    "limits",
-    [{}, {"BASIS_BYTES": 1000}, {"DENSE_UNKNOWNS": 0}, {"BROADCAST_UNKNOWNS": 0}],
-    ids=["dense", "restarted", "distributed", "joins"],
-)
-def test_fixed_point_matches_a_dense_solution(spark, monkeypatch, limits):
-    for limit, value in limits.items():
-        monkeypatch.setattr(linear, limit, value)
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
-    rng = np.random.default_rng(6)
-    weights = rng.random((20, 20)) * (rng.random((20, 20)) < 0.3)
-    weights[17:, :17] = 0
-    weights[17, 18] = weights[18, 17] = 1
-    weights *= 0.7 / weights.sum(axis=1).max()
-    constants = rng.random(20) * (np.arange(20) < 10)
+def solved(spark, constants, weights):
     solution = solve_fixed_point(
         spark.createDataFrame(list(enumerate(constants.tolist())), "node long, constant double"),
         spark.createDataFrame(
@@ -217,6 +203,23 @@ def test_fixed_point_matches_a_dense_solution(spark, monkeypatch, limits):
             "node long, source long, weight double",
         ),
     )
-    values = [value for _, value in sorted(solution.collect())]
+    return [value for _, value in sorted(solution.collect())]
+
+
+@pytest.mark.parametrize("rows_per_salt", [3, 1000], ids=["with hubs", "without"])
+def test_fixed_point_matches_a_dense_solution(spark, monkeypatch, rows_per_salt):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", rows_per_salt)
+    rng = np.random.default_rng(6)
+    weights = rng.random((20, 20)) * (rng.random((20, 20)) < 0.3)
+    weights[17:, :17] = 0
+    weights[17, 18] = weights[18, 17] = 1
+    weights *= 0.7 / weights.sum(axis=1).max()
+    constants = rng.random(20) * (np.arange(20) < 10)
+    values = solved(spark, constants, weights)
     np.testing.assert_allclose(values[:17], np.linalg.solve(np.eye(20) - weights, constants)[:17], rtol=1e-8)
     assert values[17:] == [0, 0, 0]
+
+
+def test_fixed_point_is_reached_where_restarts_alone_would_stall(spark):
+    doubling_chain = 2 * np.eye(20, k=-1)
+    np.testing.assert_allclose(solved(spark, np.eye(20)[0], doubling_chain), 2.0 ** np.arange(20), rtol=1e-8)
