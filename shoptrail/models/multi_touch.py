@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.analytics.attribution import user_orders
-from shoptrail.functions.times import DAY, HOUR, millis_between, period_number, seconds_between
+from shoptrail.functions.times import DAY, HOUR, seconds_between
 from shoptrail.operators.joins import join_lookup
-from shoptrail.operators.sequences import time_slice
-from shoptrail.workspace import materialize
+from shoptrail.operators.sequences import number_and_link
+from shoptrail.workspace import materialize, release
 
 # Every ad starts out as if this many touches had shown it to be an average one.
 _PRIOR_TOUCHES = 100.0
+_FIRST_EFFECT = 0.05
+_MAX_HALF_LIVES = 900
 
 
 def ad_multi_touch_attribution(
@@ -22,76 +24,91 @@ def ad_multi_touch_attribution(
     actions: DataFrame,
     lookback_seconds: int = DAY,
     half_life_seconds: int = 2 * HOUR,
-    iterations: int = 6,
+    tolerance: float = 1e-4,
 ) -> DataFrame:
     """Learn each ad's effect on ordering, and split every order's credit accordingly.
 
-    A user orders at their own base rate, and each *touch* (their first click on an ad in an hour) adds to
-    that rate for a while, fading by `half_life_seconds`. How much each ad adds is fitted by expectation
-    maximization (Zhang, Wei and Ren, "Multi-touch attribution in online advertising with survival theory",
-    2014). One row per clicked ad:
+    A user orders at their own base rate, and each *touch* (a distinct user, ad and click time) adds to that
+    rate for a while, fading by `half_life_seconds`. How much each ad adds is fitted by expectation maximization
+    (Zhang, Wei and Ren, "Multi-touch attribution in online advertising with survival theory", 2014), until a
+    step moves no more credit than `tolerance` times the assisted orders. One row per clicked ad:
 
     - `touch_count`, and `assisted_orders`, the orders that had a touch of the ad within the lookback;
     - `effect`, the extra orders that one touch is estimated to bring;
     - `credited_orders`, its share of assisted orders; over all ads these add up to the assisted orders;
     - `incremental_orders`, the part of that credit which would not have happened anyway.
     """
-    touches = materialize(
-        clicks.groupBy("user_id", "ad_id", period_number("clicked_at", HOUR))
-        .agg(F.min("clicked_at").alias("clicked_at"))
-        .select("user_id", "ad_id", "clicked_at")
-    )
-    journeys = materialize(_journeys(touches, user_orders(actions), lookback_seconds, half_life_seconds))
+    if lookback_seconds > _MAX_HALF_LIVES * half_life_seconds:
+        raise ValueError(f"nothing measurable is left of a touch after {_MAX_HALF_LIVES} half-lives")
+    touches = materialize(clicks.select("user_id", "ad_id", "clicked_at").distinct())
+    journeys = materialize(_journeys(touches, materialize(user_orders(actions)), lookback_seconds, half_life_seconds))
     exposure = touches.groupBy("ad_id").agg(F.count("*").alias("touch_count"))
-    ads = materialize(exposure.withColumn("incremental_orders", F.col("touch_count") * 0.05))
+    ads = materialize(exposure.withColumn("incremental_orders", F.col("touch_count") * _FIRST_EFFECT))
 
-    for _ in range(iterations):
-        mean_effect = ads.selectExpr("try_divide(sum(incremental_orders), sum(touch_count))").first()[0] or 0.0
+    mean_effect, moved = _FIRST_EFFECT, math.inf
+    while moved > tolerance:
         effect = (F.col("incremental_orders") + _PRIOR_TOUCHES * mean_effect) / (F.col("touch_count") + _PRIOR_TOUCHES)
-        effects = ads.select("ad_id", "touch_count", effect.alias("effect"))
-        ads = materialize(effects.join(_credit(journeys, effects), "ad_id", "left").fillna(0))
+        effects = ads.select("ad_id", "touch_count", effect.alias("effect"), F.col("incremental_orders").alias("before"))
+        finished, ads = ads, materialize(effects.join(_credit(journeys, effects), "ad_id", "left").fillna(0))
+        release(finished)
+        mean_effect, moved = ads.selectExpr(
+            "try_divide(sum(incremental_orders), sum(touch_count))",
+            "coalesce(try_divide(sum(abs(incremental_orders - before)), sum(credited_orders)), 0)",
+        ).first()
+    release(touches, journeys)
     return ads.select("ad_id", "touch_count", "assisted_orders", "effect", "credited_orders", "incremental_orders")
 
 
 def _journeys(touches: DataFrame, orders: DataFrame, lookback_seconds: int, half_life_seconds: int) -> DataFrame:
-    """Per checkout and ad: the faded `pressure` of the ad's touches, and the buyer's `base_rate`.
+    """Per order and ad: the faded `pressure` of the ad's touches, and the buyer's `base_rate`.
 
-    A user's orders within one time slice are one checkout. With at most one touch per ad and hour, that
-    bounds the work for even the busiest user.
+    Time is cut into periods as long as the lookback, so an order looks back on the start of its own period and on
+    the end of the one before. Running totals, forwards and backwards through each period, give both parts without
+    pairing any order with a click.
     """
-    checkouts = materialize(
-        orders.groupBy("user_id", time_slice("ordered_at"))
-        .agg(F.min("ordered_at").alias("ordered_at"), F.count("*").alias("orders"))
-        .select("user_id", "ordered_at", "orders")
-    )
-    observed = checkouts.agg(seconds_between(F.min("ordered_at"), F.max("ordered_at"))).first()[0] or 0
-    base_rate = F.sum("orders").over(Window.partitionBy("user_id")) / max(observed, lookback_seconds)
+    period, decay = 1000 * lookback_seconds, math.log(2) / half_life_seconds
+
+    def in_periods(rows: DataFrame, time: str) -> DataFrame:
+        return rows.selectExpr(
+            "*",
+            f"pmod(unix_millis({time}), {period}) AS elapsed",
+            f"unix_millis({time}) - pmod(unix_millis({time}), {period}) AS period",
+            "explode(array(0, 1)) AS back",
+        )
 
-    decay = math.log(2) / half_life_seconds
-    age = millis_between("clicked_at", "ordered_at") / 1000
+    growth = F.exp(F.col("elapsed") * (decay / 1000))
+    touched = in_periods(touches, "clicked_at").withColumn("weight", growth)
+    asked = (
+        in_periods(orders, "ordered_at")
+        .withColumn("period", F.col("period") - F.col("back") * period)
+        .join(touched.select("user_id", "period", "ad_id").distinct(), ["user_id", "period"])
+        .withColumn("weight", F.lit(0.0))
+    )
+    timeline = touched.drop("clicked_at").unionByName(asked, allowMissingColumns=True)
+    timeline = timeline.selectExpr("*", "timestamp_millis(if(back = 1, -elapsed, elapsed)) AS at", "weight = 0 AS asks")
     # Scaled so that one touch's pressure, summed over the whole lookback, is 1.
-    pressure = F.exp(-decay * age) * (decay / -math.expm1(-decay * lookback_seconds))
-    bucket = period_number("ordered_at", lookback_seconds)
-    return (
-        checkouts.withColumn("base_rate", base_rate)
-        .withColumn("bucket", F.explode(F.array(bucket - 1, bucket)))
-        .join(touches.withColumn("bucket", period_number("clicked_at", lookback_seconds)), ["user_id", "bucket"])
-        .where(age.between(0, lookback_seconds))
-        .groupBy("user_id", "ordered_at", "orders", "base_rate", "ad_id")
-        .agg(F.sum(pressure).alias("pressure"))
+    fading = F.exp(F.col("back") * (-decay * lookback_seconds)) / growth * (decay / -math.expm1(-decay * lookback_seconds))
+    pressures = (
+        number_and_link(timeline, ["user_id", "ad_id", "period", "back"], ["at", "asks"], "weight", "total")
+        .where("asks AND total > 0")
+        .groupBy("user_id", "ordered_at", "ad_id")
+        .agg(F.sum(F.col("total") * fading).alias("pressure"))
     )
+    observed = orders.agg(seconds_between(F.min("ordered_at"), F.max("ordered_at"))).first()[0] or 0
+    base_rates = orders.groupBy("user_id").agg((F.count("*") / max(observed, lookback_seconds)).alias("base_rate"))
+    return join_lookup(pressures, materialize(base_rates), ["user_id"])
 
 
 def _credit(journeys: DataFrame, effects: DataFrame) -> DataFrame:
-    """Split each checkout's orders in proportion to the rate that each ad added at that moment."""
+    """Split each order in proportion to the rate that each ad added at that moment."""
     return (
         join_lookup(journeys, effects, ["ad_id"])
         .withColumn("rate", F.col("effect") * F.col("pressure"))
         .withColumn("ad_rate", F.sum("rate").over(Window.partitionBy("user_id", "ordered_at")))
         .groupBy("ad_id")
         .agg(
-            F.sum("orders").alias("assisted_orders"),
-            F.expr("sum(orders * try_divide(rate, ad_rate)) AS credited_orders"),
-            F.expr("sum(orders * rate / (ad_rate + base_rate)) AS incremental_orders"),
+            F.count("*").alias("assisted_orders"),
+            F.expr("sum(try_divide(rate, ad_rate)) AS credited_orders"),
+            F.expr("sum(rate / (ad_rate + base_rate)) AS incremental_orders"),
         )
     )

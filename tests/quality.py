@@ -275,21 +275,20 @@ def flagged_session_share(spark, data_dir):
 def incremental_order_share(spark, data_dir):
     """The share of assisted orders that the attribution model puts down to the ads."""
     rows = predictions.ad_multi_touch_attribution(spark, data_dir).collect()
-    touches = "SELECT user_id, ad_id, min(ms) AS first_ms FROM clicks GROUP BY user_id, ad_id, ms // 3600000"
+    touches = "SELECT DISTINCT user_id, ad_id, ms FROM clicks"
     journeys = sql_rows(
         data_dir,
-        f"""WITH checkouts AS (
-              SELECT user_id::VARCHAR AS user_id, min(ts) AS placed, count(DISTINCT ts) AS orders FROM actions
-              WHERE kind = 'order' AND actions.user_id <> -1 GROUP BY 1, epoch_ms(ts) // 600000)
-            SELECT orders, list(DISTINCT ad_id) FROM checkouts JOIN ({touches}) USING (user_id)
-            WHERE epoch_ms(placed) - first_ms BETWEEN 0 AND 86400000 GROUP BY user_id, placed, orders""",
+        f"""WITH placed AS (
+              SELECT DISTINCT user_id::VARCHAR AS user_id, ts FROM actions WHERE kind = 'order' AND actions.user_id <> -1)
+            SELECT list(DISTINCT ad_id) FROM placed JOIN ({touches}) USING (user_id)
+            WHERE epoch_ms(ts) - ms BETWEEN 0 AND 86400000 GROUP BY user_id, ts""",
     )
     expected = [
-        (ad, touch_count, sum(orders for orders, seen in journeys if ad in seen))
+        (ad, touch_count, sum(ad in seen for (seen,) in journeys))
         for ad, touch_count in sql_rows(data_dir, f"SELECT ad_id, count(*) FROM ({touches}) GROUP BY ALL")
     ]
     assert sorted(row[:3] for row in rows) == sorted(expected)
-    assisted = sum(orders for orders, _ in journeys)
+    assisted = len(journeys)
     np.testing.assert_allclose(sum(row.credited_orders for row in rows), assisted)
     assert all(0 <= row.incremental_orders <= row.credited_orders <= row.assisted_orders for row in rows)
     return sum(row.incremental_orders for row in rows) / assisted

@@ -1,5 +1,6 @@
 """Models do better than simple baselines on held-out data, and use only the evidence they may."""
 
+import math
 import random
 from datetime import timedelta
 
@@ -129,3 +130,27 @@ def test_attribution_finds_the_ad_that_causes_orders_even_if_another_comes_last(
     assert bystander.credited_orders + persuasive.credited_orders == pytest.approx(assisted)
     assert persuasive.credited_orders > 4 * bystander.credited_orders
     assert 0 < persuasive.incremental_orders < persuasive.credited_orders
+
+
+def attributed(spark, clicks, order_times):
+    """Each ad's result for one user's (time, ad) clicks and orders, with times in March 2025."""
+    clicked = typed_clicks(spark, [click(at(f"2025-03-{time}"), "7", ad) for time, ad in clicks])
+    orders = [action("s", f"2025-03-{time}", user_id=7, order_category_ids="1") for time in order_times]
+    return {row.ad_id: row for row in ad_multi_touch_attribution(clicked, typed_actions(spark, orders)).collect()}
+
+
+def test_a_click_between_two_close_orders_gets_credit_for_the_second(spark):
+    ad = attributed(spark, [("04 10:02:00", "A")] * 2, ["04 10:00:00", "04 10:05:00"])["A"]
+    assert (ad.touch_count, ad.assisted_orders, ad.credited_orders) == (1, 1, 1.0)
+    # With one touch the effect equals the incremental orders, which solves to 1 - base rate / pressure.
+    decay = math.log(2) / 7200
+    pressure = decay * math.exp(-180 * decay) / (1 - 2**-12)
+    assert ad.incremental_orders == pytest.approx(1 - 2 / 86_400 / pressure, abs=1e-4)
+
+
+def test_every_click_counts_for_the_lookback_and_fades_from_its_own_time(spark):
+    clicks = [("04 10:00:00", "A"), ("04 10:50:00", "A"), ("04 10:49:59.999", "old"), ("05 10:50:00.001", "late")]
+    ads = attributed(spark, [*clicks, ("05 10:50:00", "now"), ("05 08:50:00", "now")], ["05 10:50:00"])
+    assert {name: ad.assisted_orders for name, ad in ads.items()} == {"A": 1, "old": 0, "late": 0, "now": 1}
+    rates = {"A": ads["A"].effect * 2**-12, "now": ads["now"].effect * (1 + 0.5)}
+    assert ads["A"].credited_orders == pytest.approx(rates["A"] / sum(rates.values()))
