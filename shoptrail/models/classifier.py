@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_ITERATIONS = 200
+
+_log = logging.getLogger(__name__)
+
 
 def predict_probability(
     train: DataFrame, rows: DataFrame, label: str, penalty: float, standardize: bool
@@ -19,6 +25,9 @@ def predict_probability(
     total, positives = train.agg(F.count("*"), F.count_if(label)).first()
     if positives in (0, total):
         return rows.withColumn("score", F.lit((positives + 1) / (total + 2)))
-    estimator = LogisticRegression(regParam=penalty / total, standardization=standardize, maxIter=30, tol=1e-5)
+    estimator = LogisticRegression(regParam=penalty / total, standardization=standardize, tol=1e-5)
+    estimator.setMaxIter(MAX_ITERATIONS)
     model = estimator.fit(train.select("features", F.col(label).cast("double").alias("label")))
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        _log.warning("the model of %s has not converged after %d iterations", label, MAX_ITERATIONS)
     return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("score"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -10,7 +12,10 @@ from pyspark.sql import functions as F
 from shoptrail.sources.actions import kind_counts
 from shoptrail.workspace import materialize
 
+MAX_ITERATIONS = 200
+
 _KINDS = ("search", "click", "order", "pay")
+_log = logging.getLogger(__name__)
 
 
 def shopper_segments(actions: DataFrame, k: int = 5, seed: int = 1) -> DataFrame:
@@ -28,7 +33,9 @@ def shopper_segments(actions: DataFrame, k: int = 5, seed: int = 1) -> DataFrame
 
     point = F.array(*((log - mean) / (deviation or 1.0) for log, mean, deviation in zip(logs, means, deviations)))
     points = materialize(users.groupBy(*counts).count().orderBy(*counts)).withColumn("features", array_to_vector(point))
-    model = KMeans(k=k, seed=seed, weightCol="count", maxIter=60, tol=0.003).fit(points)
+    model = KMeans(k=k, seed=seed, weightCol="count", maxIter=MAX_ITERATIONS, tol=0.003).fit(points)
+    if model.summary.numIter >= MAX_ITERATIONS:
+        _log.warning("the segments have not converged after %d iterations", MAX_ITERATIONS)
     activity = [centre.sum() for centre in model.clusterCenters()]
     by_activity = sorted(range(len(activity)), key=activity.__getitem__)
     segment = F.array_position(F.lit(by_activity), F.col("prediction")) - 1

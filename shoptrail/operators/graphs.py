@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.workspace import materialize
+from shoptrail.workspace import materialize, release
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -40,10 +40,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
         neighbourhoods = both_ways(edges).withColumn("dst", F.explode(F.array("src", "dst")))
         lowest = F.min(F.struct(F.xxhash64(F.lit(seed), "dst"), "dst"))["dst"]
         merged = materialize(neighbourhoods.groupBy(F.col("src").alias("node")).agg(lowest.alias("label")))
-        # A label is a node of this pass, which may itself have merged elsewhere; finished labels stay.
-        labels = merged if labels is None else materialize(_relabel(labels, "label", merged))
         contracted = _relabel(_relabel(edges, "src", merged), "dst", merged)
-        edges = materialize(contracted.where("src != dst").distinct())
+        finished, edges = edges, materialize(contracted.where("src != dst").distinct())
+        release(finished)
+        if labels is None:
+            labels = merged
+        else:
+            # A label is a node of this pass, which may itself have merged elsewhere; finished labels stay.
+            finished, labels = labels, materialize(_relabel(labels, "label", merged))
+            release(finished, merged)
         if edges.isEmpty():
             return _named_by_smallest(labels, "component")
 
@@ -71,28 +76,51 @@ def breadth_first(edges: DataFrame, roots: DataFrame) -> DataFrame:
             reached = materialize(reached)
 
 
-def modularity_communities(links: DataFrame, levels: int = 2, sweeps: int = 4) -> DataFrame:
+def modularity_communities(links: DataFrame, min_gain: float = 0.002) -> DataFrame:
     """Group the nodes of undirected `src, dst, weight` links into `node, community`.
 
-    This is the Louvain method (Blondel and others, 2008) with all nodes moving at once. A community is named
-    by its smallest node and only ever spreads along links.
+    This is the Louvain method (Blondel and others, 2008) with all nodes moving at once. Nodes move, and then
+    communities become the nodes of a further level, for as long as that raises modularity by over `min_gain`.
+    A community is named by its smallest node and only ever spreads along links.
     """
     edges = both_ways(links)
     total_weight = edges.agg(F.sum("weight")).first()[0] or 1
     membership = None
-    for level in range(levels):
-        strengths = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
-        labels = materialize(strengths.withColumn("label", F.col("node")))
-        for sweep in range(sweeps):
-            labels = materialize(_move_nodes(edges, labels, total_weight, sweep))
+    while True:
+        labels, gain = _settle_level(edges, total_weight, min_gain)
         if membership is None:
             membership = labels.select("node", "label")
         else:
-            membership = materialize(_relabel(membership, "label", labels))
-        if level + 1 < levels:
-            contracted = _relabel(_relabel(edges, "src", labels), "dst", labels)
-            edges = materialize(contracted.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
-    return _named_by_smallest(membership, "community")
+            finished, membership = membership, materialize(_relabel(membership, "label", labels))
+            release(finished)
+        if gain <= min_gain:
+            return _named_by_smallest(membership, "community")
+        contracted = _relabel(_relabel(edges, "src", labels), "dst", labels)
+        finished, edges = edges, materialize(contracted.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+        release(finished)
+
+
+def _settle_level(edges: DataFrame, total_weight: int, min_gain: float) -> tuple[DataFrame, float]:
+    """Move nodes, starting from one community each. Return their labels and the modularity gained."""
+    strengths = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
+    labels = materialize(strengths.withColumn("label", F.col("node")))
+    at_first = reached = _modularity(edges, labels, total_weight)
+    for sweep in count(step=2):
+        halfway = materialize(_move_nodes(edges, labels, total_weight, sweep))
+        moved = materialize(_move_nodes(edges, halfway, total_weight, sweep + 1))
+        gain = _modularity(edges, moved, total_weight) - reached
+        # Moves that each look good alone can be a loss together.
+        if gain > 0:
+            labels, moved, reached = moved, labels, reached + gain
+        release(halfway, moved)
+        if gain <= min_gain:
+            return labels, reached - at_first
+
+
+def _modularity(edges: DataFrame, labels: DataFrame, total_weight: int) -> float:
+    between = _relabel(_relabel(edges, "src", labels), "dst", labels)
+    inside, volume = F.expr("sum(if(src = dst, weight, 0))") / total_weight, F.sum("weight") / total_weight
+    return between.groupBy("src").agg((inside - volume**2).alias("term")).agg(F.sum("term")).first()[0] or 0.0
 
 
 def _move_nodes(edges: DataFrame, labels: DataFrame, total_weight: int, sweep: int) -> DataFrame:
