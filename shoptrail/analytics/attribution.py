@@ -7,19 +7,20 @@ from pyspark.sql import functions as F
 
 from shoptrail.analytics.ads import count_clicks
 from shoptrail.functions.times import DAY, MINUTE, period_number, plus_seconds
+from shoptrail.operators.joins import join_lookup
 from shoptrail.operators.sequences import fill_nearest
 from shoptrail.sources.actions import is_kind, timed_actions
 
 
+def placed_orders(actions: DataFrame) -> DataFrame:
+    """The `user_id` (as text) and `ordered_at` of each order action by a signed-in user."""
+    orders = timed_actions(actions.where(is_kind("order") & F.col("user_id").isNotNull()))
+    return orders.select(F.col("user_id").cast("string"), F.col("action_time").alias("ordered_at"))
+
+
 def user_orders(actions: DataFrame) -> DataFrame:
-    """The distinct `user_id` (as text) and `ordered_at` of the orders by signed-in users."""
-    orders = timed_actions(actions.where(is_kind("order") & F.col("user_id").isNotNull())).select(
-        F.col("user_id").cast("string"), F.col("action_time").alias("ordered_at")
-    )
-    if orders.isStreaming:
-        # A streaming distinct has no map-side step; this one keeps a flood of copies from meeting in one task.
-        orders = orders.withColumn("split", F.spark_partition_id()).distinct().drop("split")
-    return orders.distinct()
+    """An order is a distinct user and time."""
+    return placed_orders(actions).distinct()
 
 
 def ad_order_attribution(clicks: DataFrame, actions: DataFrame, lookback_seconds: int = DAY) -> DataFrame:
@@ -40,29 +41,17 @@ def ad_order_attribution(clicks: DataFrame, actions: DataFrame, lookback_seconds
     return count_clicks(clicks, "ad_id").join(credited, "ad_id", "left").fillna(0)
 
 
-def click_conversions(
-    clicks: DataFrame, actions: DataFrame, within_seconds: int = 30 * MINUTE, salts: int = 8
-) -> DataFrame:
-    """Pair every click with each order that its user places within the time limit. Works on streams too.
+def click_conversions(clicks: DataFrame, orders: DataFrame, within_seconds: int = 30 * MINUTE) -> DataFrame:
+    """Pair every click with each of the `user_orders` that its user places within the time limit.
 
-    The join key holds the click's time bucket, so a row is compared only with those near it in time, and a
-    salt, so that a user who floods the stream is spread over `salts` tasks. Orders, the rarer side, are
-    copied to each key that could hold a match.
+    The join key holds the click's time bucket, so a row is compared only with those near it in time.
     """
-    keyed_clicks = clicks.select("record_id", "ad_id", "user_id", "clicked_at").withColumns(
-        {
-            "bucket": period_number("clicked_at", within_seconds),
-            "salt": F.pmod(F.hash("record_id", "clicked_at"), F.lit(salts)),
-        }
-    )
-    order_bucket = period_number("ordered_at", within_seconds)
-    keyed_orders = (
-        user_orders(actions)
-        .withColumn("bucket", F.explode(F.array(order_bucket - 1, order_bucket)))
-        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
-    )
+    keyed_clicks = clicks.select("record_id", "ad_id", "user_id", "clicked_at")
+    keyed_clicks = keyed_clicks.withColumn("bucket", period_number("clicked_at", within_seconds))
+    bucket = period_number("ordered_at", within_seconds)
+    keyed_orders = orders.select("user_id", "ordered_at", F.explode(F.array(bucket - 1, bucket)).alias("bucket"))
     return (
-        keyed_clicks.join(keyed_orders, ["user_id", "bucket", "salt"])
+        join_lookup(keyed_clicks, keyed_orders, ["user_id", "bucket"])
         .where(F.col("ordered_at").between(F.col("clicked_at"), plus_seconds("clicked_at", within_seconds)))
         .select("record_id", "ad_id", "user_id", "clicked_at", "ordered_at")
     )

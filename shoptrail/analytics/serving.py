@@ -21,8 +21,12 @@ def _records(rows: DataFrame, store_key: Column, field: str, value: Column) -> D
     return rows.select(store_key.alias("store_key"), F.col(field).alias("field"), value.cast("string").alias("value"))
 
 
+def field_sql(keys: Sequence[str]) -> str:
+    return f"concat_ws('_', {', '.join(keys)})"
+
+
 def field_of(keys: Sequence[str]) -> Column:
-    return F.concat_ws("_", *keys).alias("field")
+    return F.expr(field_sql(keys)).alias("field")
 
 
 def _count_records(counts: DataFrame, store_key: str, keys: Sequence[str]) -> DataFrame:
@@ -43,8 +47,7 @@ def city_total_records(geo_counts: DataFrame) -> DataFrame:
     return _count_records(geo_counts, CITY_TOTALS_KEY, GEO_AD)
 
 
-def top_ad_records(geo_counts: DataFrame, n: int = 3) -> DataFrame:
-    top_ads = top_ads_json(rank_ads(daily_area_ad_counts(geo_counts), n))
+def top_ad_records(top_ads: DataFrame) -> DataFrame:
     return _records(top_ads, F.concat(F.lit(TOP_ADS_KEY_PREFIX), "day"), "area", F.col("top_ads_json"))
 
 
@@ -52,7 +55,8 @@ def dashboard_records(
     geo_counts: DataFrame, blacklist: DataFrame, user_ad_counts: DataFrame | None = None
 ) -> DataFrame:
     """City totals, top ads and the blacklist, and the user counters too if they are given."""
-    parts = [city_total_records(geo_counts), top_ad_records(geo_counts), blacklist_records(blacklist)]
+    top_ads = top_ads_json(rank_ads(daily_area_ad_counts(geo_counts)))
+    parts = [city_total_records(geo_counts), top_ad_records(top_ads), blacklist_records(blacklist)]
     if user_ad_counts is not None:
         parts.append(user_counter_records(user_ad_counts))
     return reduce(DataFrame.unionByName, parts)

@@ -165,7 +165,7 @@ def _add_channel_options(command: ArgumentParser):
     channel.add_argument("--messages", help="folder of message files")
     command.add_argument("--topic", default="ads_log")
     command.add_argument("--kafka-options", type=_options_file, default={}, help="JSON file with options")
-    command.add_argument("--message-format", choices=["text", "parquet"], default="text")
+    command.add_argument("--message-format", choices=["parquet", "text"], default=MessageFolder.file_format)
     return channel
 
 
@@ -198,8 +198,6 @@ def _add_stream_commands(parser: ArgumentParser) -> None:
             command.add_argument("--flow", type=_flow, required=True, help="page ids, separated by commas")
         if "lateness" in accepted:
             command.add_argument("--lateness", help="how long to keep a day's state, such as '3 days'")
-        if "salts" in accepted:
-            command.add_argument("--salts", type=int, help="tasks that share one user; fixed at the first start")
         if "connect" in accepted:
             command.add_argument("--redis", dest="connect", type=redis_connector, metavar="URL")
 

@@ -27,7 +27,7 @@ def ad_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_ad_clicks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the stored clicks in wire format to the folder `messages`, which streaming jobs can follow."""
-    target = MessageFolder(f"{output_folder(spark, output_dir)}/messages", "parquet")
+    target = MessageFolder(f"{output_folder(spark, output_dir)}/messages")
     return publishing.publish_ad_clicks(read_input(spark, data_dir, "ads_log"), target)
 
 

@@ -17,13 +17,15 @@ from shoptrail.streaming.ingest import ClickConversions, DedupClicks, IngestClic
 from shoptrail.streaming.job import StreamJob
 from shoptrail.streaming.page_hops import PageHops
 from shoptrail.streaming.rankings import AreaTopAds, CleanTopAds, HourlyTopCategories
-from shoptrail.streaming.replay import replay
+from shoptrail.streaming.replay import backfill, replay
 from shoptrail.streaming.serving import LiveServing
 from shoptrail.streaming.totals import AdAudience, AreaUsers, ClosedDayCounts, GeoAdCounts
 from shoptrail.streaming.trends import AdTrend, ClickTrend
 
 
 def _replay(job: StreamJob, data_dir: str) -> DataFrame:
+    if not job.needs_arrival_order:
+        return backfill(job, data_dir)
     return replay(job, *(read_input(job.spark, data_dir, table) for table in job.inputs))
 
 

@@ -6,14 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Applied only where the deployment has not made its own choice. No result depends on them.
-PREFERRED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Split an oversized join partition even when that costs one more shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Logs compress so well that even a few megabytes are worth several tasks.
-    "spark.sql.files.openCostInBytes": "1m",
+# These settings apply only where the deployment has not made its own choice. No result depends on them.
+STREAM_SETTINGS = {
     # Unlike the default INT96, this encoding has the statistics that let time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Per-user stream state outgrows the heap.
@@ -23,7 +17,20 @@ PREFERRED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting state rows for the metrics costs a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
+PREFERRED_SETTINGS = STREAM_SETTINGS | {
+    "spark.sql.session.timeZone": "UTC",
+    # Split an oversized join partition even when that costs one more shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Logs compress so well that even a few megabytes are worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
+}
+
+
+def not_chosen(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of the settings that the session leaves at Spark's default."""
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
 
 
 def build_session(app_name: str = "shoptrail", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -37,7 +44,6 @@ def build_session(app_name: str = "shoptrail", settings: Mapping[str, str] | Non
         .config(map=dict(settings or {}))
         .getOrCreate()
     )
-    for key, value in PREFERRED_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    for key, value in not_chosen(spark, PREFERRED_SETTINGS).items():
+        spark.conf.set(key, value)
     return spark

@@ -4,10 +4,14 @@ Plain Parquet has no upsert, so each batch writes only its changes, once, to a f
 combine the folders with a `groupBy`. A folder counts from the moment its marker file exists. Hence readers
 never see half a batch, and a batch that runs again changes nothing. Runs of small folders are folded into
 one, which keeps their number logarithmic in the number of batches. A table has one writer at a time.
+
+A table with an *index* is sorted by a hash of that expression and written in small pages. Looking keys up then
+reads about one page for each key and folder, however long the history is.
 """
 
 from __future__ import annotations
 
+import json
 import time
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
@@ -16,11 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoptrail.sinks.pruning import KeyRanges, key_ranges, within
 from shoptrail.workspace import Folder
 
 FOLD_EVERY = 16
 READER_GRACE_SECONDS = 15 * 60
-MAX_LISTED_VALUES = 100
+PAGE_ROWS = 256
+
+_INDEXED_LAYOUT = {"parquet.page.row.count.limit": str(PAGE_ROWS), "parquet.block.size": str(16 * 2**20)}
 
 
 class _Part(NamedTuple):
@@ -35,24 +42,26 @@ class _Part(NamedTuple):
         return f"batches_{self.first}_{self.last}_{self.level}"
 
 
-def listed_values(rows: DataFrame, column: str) -> list | None:
-    """The distinct values of a column, or None if there are too many to be worth listing in a filter."""
-    values = [value for (value,) in rows.select(column).distinct().take(MAX_LISTED_VALUES + 1)]
-    return values if len(values) <= MAX_LISTED_VALUES else None
-
-
 class AppendTable:
-    """All rows of all batches. `keys` and `values` declare the columns in DDL; files are sorted by key."""
+    """All rows of all batches. `keys` and `values` declare the columns in DDL, and `index` is SQL over the keys."""
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: str, values: str = "", fold_every: int | None = FOLD_EVERY
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: str,
+        values: str = "",
+        fold_every: int | None = FOLD_EVERY,
+        index: str | None = None,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._fold_every = fold_every
-        self._schema = StructType.fromDDL(", ".join(filter(None, [keys, values, "batch_id long"])))
+        self._ddl = ", ".join(filter(None, [keys, values]))
+        self._fields = StructType.fromDDL(self._ddl)
+        self._key_hash = index and f"hash({index})"
         self.keys = StructType.fromDDL(keys).fieldNames()
-        self.columns = self._schema.fieldNames()[:-1]
+        self.columns = self._fields.fieldNames()
         self.values = self.columns[len(self.keys) :]
         self._superseded_since: dict[_Part, float | None] = {}
 
@@ -67,15 +76,25 @@ class AppendTable:
         """The highest stored batch id, or -1."""
         return max((part.last for part in self._parts()), default=-1)
 
-    def commit(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows as that batch, unless it is stored already."""
+    def commit(self, rows: DataFrame, batch_id: int, note: Mapping | None = None) -> None:
+        """Store the rows as that batch, unless it is stored already. A small `note` is stored in the same step."""
         parts = self._parts()
         if any(part.first <= batch_id <= part.last for part in parts):
             return
         self._tidy(self._fold(parts))
-        typed = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self._schema[:-1]]
+        typed = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self._fields]
         stamped = rows.selectExpr(*typed, f"{batch_id}L AS batch_id")
-        self._write(self._part_for(batch_id), stamped.sortWithinPartitions(*self.keys))
+        self._write(self._part_for(batch_id), stamped, json.dumps(note) if note else "")
+
+    def note(self) -> dict:
+        """The note of the latest batch; empty if there is none."""
+        parts = self._parts()
+        return json.loads(parts and self._folder.note(parts[-1].name) or "{}")
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that no new reader will open. The table leaves those of earlier runs for their owner to remove."""
+        current = {part.name for before in (None, self.last_batch()) for part in self._parts(before)}
+        return [f"{self._folder.path}/{name}" for name in sorted(set(self._folder.complete_names()) - current)]
 
     def read(
         self, before: int | None = None, select_keys: Callable[[DataFrame], DataFrame] | None = None
@@ -99,18 +118,19 @@ class AppendTable:
         return self._scan(parts).where(F.col("batch_id") > batch_id).select(*self.columns)
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows that match `wanted`, whose columns are some of the keys.
-
-        If its first column has few values, such as the days that a batch touches, they prune the scan.
-        """
-        leading = wanted.columns[0]
+        """The rows that match `wanted`, whose columns are some of the keys, those of the index among them."""
+        return self.read(before, lambda stored: self.near(stored, wanted).join(wanted, wanted.columns, "left_semi"))
 
-        def matching(stored: DataFrame) -> DataFrame:
-            if (values := listed_values(wanted, leading)) is not None:
-                stored = stored.where(F.col(leading).isin(values))
-            return stored.join(wanted.distinct(), wanted.columns, "left_semi")
+    def near(self, stored: DataFrame, wanted: DataFrame) -> DataFrame:
+        """Within `select_keys`, skip most stored rows whose index or `day` is not among those of `wanted`."""
+        ranges = self.ranges_of(wanted)
+        if "day" in wanted.columns:
+            stored = stored.where(within("day", ranges.days, "date_from_unix_date"))
+        return stored.where(within("key_hash", ranges.hashes)) if self._key_hash else stored
 
-        return self.read(before, matching)
+    def ranges_of(self, wanted: DataFrame) -> KeyRanges:
+        """The days of the rows, and the values that they would have in the stored column `key_hash`."""
+        return key_ranges(wanted, F.expr(self._key_hash or "0"))
 
     def _combine(self, stored: DataFrame) -> DataFrame:
         return stored
@@ -128,18 +148,24 @@ class AppendTable:
         return parts
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
-        rows = self._spark.read.schema(self._schema).parquet(*(f"{self._folder.path}/{p.name}" for p in parts))
+        reader = self._spark.read.schema(f"{self._ddl}, batch_id long, key_hash int")
+        rows = reader.parquet(*(f"{self._folder.path}/{part.name}" for part in parts))
         return rows if parts else rows.limit(0)
 
-    def _write(self, part: _Part, rows: DataFrame) -> None:
-        self._folder.write(part.name, rows)
+    def _write(self, part: _Part, rows: DataFrame, note: str) -> None:
+        order, layout = self.keys, None
+        if self._key_hash:
+            rows, layout = rows.withColumn("key_hash", F.expr(self._key_hash)), _INDEXED_LAYOUT
+            order = ["day", "key_hash", *order[1:]] if order[0] == "day" else ["key_hash", *order]
+        ordered = rows.orderBy(*order) if part.level else rows.sortWithinPartitions(*order)
+        self._folder.write(part.name, ordered, note, layout)
         self._superseded_since[part] = None
 
     def _fold(self, parts: list[_Part]) -> list[_Part]:
         size = self._fold_every
         while size and len(parts) >= size and parts[-size].level == parts[-1].level:
             folded = _Part(parts[-size].first, parts[-1].last, parts[-1].level + 1)
-            self._write(folded, self._combine(self._scan(parts[-size:])).orderBy(*self.keys))
+            self._write(folded, self._combine(self._scan(parts[-size:])), self._folder.note(parts[-1].name))
             parts = [*parts[:-size], folded]
         return parts
 
@@ -170,8 +196,9 @@ class TotalsTable(AppendTable):
         values: str,
         merge: Mapping[str, Callable[[str], Column]] | None = None,
         fold_every: int | None = FOLD_EVERY,
+        index: str | None = None,
     ):
-        super().__init__(spark, path, keys, values, fold_every)
+        super().__init__(spark, path, keys, values, fold_every, index)
         self._merge = dict(merge or {})
 
     def _combine(self, stored: DataFrame) -> DataFrame:

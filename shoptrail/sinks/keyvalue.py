@@ -1,4 +1,4 @@
-"""Send `store_key, field, value` records to a key-value store such as Redis."""
+"""Send `store_key, field, value` records to a key-value store such as Redis, and read its sets back."""
 
 from __future__ import annotations
 
@@ -8,18 +8,23 @@ from contextlib import closing
 from itertools import islice
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 
 RECORDS_PER_CALL = 1000
 
 
 class KeyValueClient(Protocol):
-    """The part of a Redis client that publishing uses."""
+    """The part of a Redis client that is used here."""
 
     def hset(self, name: str, *, mapping: Mapping[str, str]) -> object: ...
 
     def sadd(self, name: str, *members: str) -> object: ...
 
+    def scard(self, name: str) -> int: ...
+
+    def sscan_iter(self, name: str, *, count: int) -> Iterator[str]: ...
+
     def close(self) -> None: ...
 
 
@@ -50,6 +55,23 @@ def publish_records(records: DataFrame, connect: Connect, records_per_call: int
     records.select("store_key", "field", "value").foreachPartition(send)
 
 
+def set_size(connect: Connect, store_key: str) -> int:
+    with closing(connect()) as client:
+        return client.scard(store_key)
+
+
+def set_members(spark: SparkSession, connect: Connect, store_key: str) -> DataFrame:
+    """Each `member` of a stored set, perhaps more than once. The store hands a set out through a single cursor."""
+
+    def scan(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with closing(connect()) as client:
+            members = client.sscan_iter(store_key, count=RECORDS_PER_CALL)
+            while chunk := list(islice(members, RECORDS_PER_CALL)):
+                yield pa.record_batch({"member": pa.array(chunk, pa.string())})
+
+    return spark.range(1, numPartitions=1).mapInArrow(scan, "member string")
+
+
 def redis_connector(url: str) -> Connect:
     """Connect to the Redis server at a `redis://` URL. Needs the `redis` package on the executors."""
 
@@ -58,6 +80,6 @@ def redis_connector(url: str) -> Connect:
             import redis
         except ImportError as error:
             raise RuntimeError("publishing to Redis needs the redis package on every executor") from error
-        return redis.Redis.from_url(url)
+        return redis.Redis.from_url(url, decode_responses=True)
 
     return connect

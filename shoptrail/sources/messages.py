@@ -27,7 +27,7 @@ def is_click(message: Column) -> Column:
     return message.isNotNull() & message.rlike(_CLICK)
 
 
-def _with_fields(records: DataFrame, click_message: Column) -> DataFrame:
+def _with_fields(records: DataFrame, click_message: Column, *kept: str) -> DataFrame:
     clicked_at = F.timestamp_millis(F.get("fields", 0).try_cast("long"))
     return records.withColumn("fields", F.split(click_message, " ", len(CLICK_IDENTITY) + 1)).select(
         "record_id",
@@ -35,6 +35,7 @@ def _with_fields(records: DataFrame, click_message: Column) -> DataFrame:
         clicked_at.alias("clicked_at"),
         day_of(clicked_at).alias("day"),
         *(F.get("fields", position).alias(name) for position, name in enumerate(TEXT_FIELDS, start=1)),
+        *kept,
     )
 
 
@@ -50,21 +51,27 @@ def parse_ad_records(records: DataFrame) -> DataFrame:
     return _with_fields(records, F.when(is_click(message), message))
 
 
+def _diagnosis(message: Column) -> dict[str, Column]:
+    trimmed = F.rtrim(message)
+    field_count = F.when(trimmed != "", F.size(F.split(trimmed, " "))).otherwise(0)
+    too_few = field_count < len(CLICK_IDENTITY)
+    reason = F.when(field_count == 0, "empty").when(too_few, "too_few_fields").otherwise("bad_timestamp")
+    return {"message": message, "field_count": field_count, "reason": reason}
+
+
 def rejected_messages(records: DataFrame) -> DataFrame:
     """The records that are no clicks, unchanged, with their `field_count` and the `reason`."""
-    message, field_count = F.col("message"), F.col("field_count")
-    trimmed = F.rtrim(message)
-    return (
-        records.where(~is_click(message))
-        .select("record_id", "arrived_at", "message")
-        .withColumn("field_count", F.when(trimmed != "", F.size(F.split(trimmed, " "))).otherwise(0))
-        .withColumn(
-            "reason",
-            F.when(field_count == 0, "empty")
-            .when(field_count < len(CLICK_IDENTITY), "too_few_fields")
-            .otherwise("bad_timestamp"),
-        )
-    )
+    message = F.col("message")
+    return records.where(~is_click(message)).select("record_id", "arrived_at", message).withColumns(_diagnosis(message))
+
+
+def sorted_out(records: DataFrame) -> DataFrame:
+    """Every record with its `status`, and with the columns of either a `click` or a `rejected` message filled."""
+    message, accepted = F.col("message"), F.col("status") == "click"
+    diagnosis = {name: F.when(~accepted, column) for name, column in _diagnosis(message).items()}
+    marked = records.withColumn("status", F.when(is_click(message), "click").otherwise("rejected"))
+    split = marked.withColumns(diagnosis | {"click_message": F.when(accepted, message)})
+    return _with_fields(split, F.col("click_message"), *diagnosis, "status")
 
 
 def encode_ad_clicks(clicks: DataFrame) -> DataFrame:

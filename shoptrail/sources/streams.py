@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.sources.schemas import SCHEMAS
+from shoptrail.sources.tables import table_path
 
 _OFFSET_BITS = 48
 
@@ -18,6 +20,13 @@ def read_table_stream(spark: SparkSession, folder: str, table: str) -> DataFrame
     return spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", "true").parquet(folder)
 
 
+def stream_stored_table(spark: SparkSession, data_dir: str, table: str, bytes_per_batch: int) -> DataFrame:
+    """Stream a table of a data folder where it lies."""
+    # Spark streams a single file only if it is named by a pattern.
+    pattern = re.sub(r"[][*?{}\\]", r"\\\g<0>", table_path(data_dir, table)).removesuffix("t") + "[t]"
+    return spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
+
+
 def topic_records(kafka_rows: DataFrame) -> DataFrame:
     """Turn rows of Spark's Kafka source into records, numbered by partition and offset."""
     return kafka_rows.select(
@@ -59,12 +68,12 @@ class Topic:
 class MessageFolder:
     """A folder that stands in for a topic: files with one UTF-8 message per row.
 
-    The `text` format holds one message per line; `parquet` also carries messages that contain line breaks.
+    The `parquet` format carries any message; `text` holds one per line, and so none that contains a line break.
     A message arrives when its file is written. It has no offset, so its `record_id` is null.
     """
 
     path: str
-    file_format: str = "text"
+    file_format: str = "parquet"
 
     def _records(self, reader) -> DataFrame:
         return reader.load(self.path, self.file_format, "value string", lineSep="\n").select(

@@ -6,37 +6,68 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from shoptrail.analytics.ads import USER_AD, count_clicks
+from shoptrail.analytics.ads import USER_AD, count_clicks, sum_clicks
 from shoptrail.analytics.bans import BAN_THRESHOLD, flag_banned
+from shoptrail.analytics.serving import BLACKLIST_KEY, blacklist_records, field_sql, user_counter_records
 from shoptrail.functions.times import period_start, plus_seconds
 from shoptrail.operators.ranking import top_n
 from shoptrail.sinks.blacklist import Blacklist
-from shoptrail.sinks.incremental import TotalsTable, UpsertTable
-from shoptrail.streaming.job import ClickJob, store_changes
-from shoptrail.streaming.state import running_daily_counts
-from shoptrail.workspace import cached
+from shoptrail.sinks.incremental import SnapshotTable, TotalsTable, UpsertTable
+from shoptrail.sinks.keyvalue import Connect, publish_records, set_members, set_size
+from shoptrail.streaming.job import ClickJob
+from shoptrail.streaming.state import changed_fields, running_daily_counts
 
 _COUNTER_KEYS = "day date, ad_id string, user_id string"
 
 
 class BanningJob(ClickJob):
-    """A job that adds to a stored blacklist: its own, or a shared one at `blacklist_path`."""
+    """A job that adds to a stored blacklist: its own, or a shared one at `blacklist_path`.
+
+    Given `connect`, it also keeps the blacklist in a key-value store, and honours bans that others add there.
+    """
 
     def __init__(
-        self, spark: SparkSession, folder: str, threshold: int = BAN_THRESHOLD, blacklist_path: str | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        threshold: int = BAN_THRESHOLD,
+        blacklist_path: str | None = None,
+        connect: Connect | None = None,
     ):
         super().__init__(spark, folder)
         self.threshold = threshold
+        self.connect = connect
         writer = f"job_{uuid.uuid5(uuid.NAMESPACE_URL, self.folder).hex}"
         self.blacklist = Blacklist(spark, blacklist_path or self.path("blacklist"), writer)
+        # Its note says up to which version the blacklist has been sent to the store, and how long it was then.
+        self._sent = SnapshotTable(spark, self.path("sent_bans"), "user_id string")
+
+    def offences(self, clicks: DataFrame, lateness: str | None = None) -> DataFrame:
+        """The stream of counts per day, ad and user that are at or above the limit.
+
+        All counts are in Spark's state store, where a batch touches only its own keys.
+        """
+        counts = running_daily_counts(clicks, ["ad_id", "user_id"], lateness)
+        return counts.where(F.col("click_count") >= self.threshold)
+
+    def exchange_bans(self) -> None:
+        """Send the key-value store the bans that it lacks, and take over those that only it has."""
+        if self.connect is None:
+            return
+        sent, version = {"version": {}, "size": 0} | self._sent.note(), self.blacklist.version()
+        if version != sent["version"]:
+            size, unsent = self.blacklist.users().count(), self.blacklist.added_since(sent["version"])
+            publish_records(blacklist_records(unsent), self.connect)
+            self._sent.commit(unsent, self._sent.last_batch() + 1, sent := {"version": version, "size": size})
+        if set_size(self.connect, BLACKLIST_KEY) != sent["size"]:
+            self.blacklist.add(set_members(self.spark, self.connect, BLACKLIST_KEY).toDF("user_id"))
 
 
 class BlacklistWatch(BanningJob):
     """Ban everyone who reaches the limit. The counts stay in Spark's state store.
 
-    Only those at or above the limit are stored, as `offences`. See `running_daily_counts` for `lateness`.
+    Only those at or above the limit are stored, as `evidence`. See `running_daily_counts` for `lateness`.
     """
 
     def __init__(
@@ -46,15 +77,20 @@ class BlacklistWatch(BanningJob):
         threshold: int = BAN_THRESHOLD,
         blacklist_path: str | None = None,
         lateness: str | None = None,
+        connect: Connect | None = None,
     ):
-        super().__init__(spark, folder, threshold, blacklist_path)
+        super().__init__(spark, folder, threshold, blacklist_path, connect)
         self.lateness = lateness
-        self.offences = UpsertTable(spark, self.path("offences"), _COUNTER_KEYS, "click_count long")
+        self.evidence = UpsertTable(spark, self.path("offences"), _COUNTER_KEYS, "click_count long")
+
+    def derive(self, clicks: DataFrame) -> dict[str, DataFrame]:
+        return {"offences": self.offences(clicks, self.lateness)}
 
-    def click_writer(self, clicks: DataFrame) -> DataStreamWriter:
-        counts = running_daily_counts(clicks, ["ad_id", "user_id"], self.lateness)
-        offences = counts.where(F.col("click_count") >= self.threshold)
-        return store_changes(offences, self.offences, then=lambda stored, _: self.blacklist.add(stored))
+    def update(self, offences: DataFrame, batch_id: int) -> None:
+        if offences.count():
+            self.evidence.commit(offences, batch_id)
+            self.blacklist.add(offences)
+        self.exchange_bans()
 
     def result(self) -> DataFrame:
         return self.blacklist.users()
@@ -65,8 +101,13 @@ class BlacklistCounters(BanningJob):
 
     A ban takes effect when the interval of arrival time in which it was earned is over. Tying it to arrival
     times instead of to batches gives the same counters whether the job keeps up or works off a backlog.
+
+    Until a user is banned all their clicks count, so the plain counts in the state store tell when that happens,
+    and a batch only adds to the stored counters without reading them.
     """
 
+    needs_arrival_order = True
+
     def __init__(
         self,
         spark: SparkSession,
@@ -74,8 +115,9 @@ class BlacklistCounters(BanningJob):
         threshold: int = BAN_THRESHOLD,
         blacklist_path: str | None = None,
         interval_seconds: int = 5,
+        connect: Connect | None = None,
     ):
-        super().__init__(spark, folder, threshold, blacklist_path)
+        super().__init__(spark, folder, threshold, blacklist_path, connect)
         self.interval_seconds = interval_seconds
         self.counters = TotalsTable(
             spark,
@@ -83,31 +125,42 @@ class BlacklistCounters(BanningJob):
             keys=_COUNTER_KEYS,
             values="click_count long, effective_from timestamp",
             merge={"effective_from": F.min},
+            index=field_sql(USER_AD),
         )
 
-    def click_writer(self, clicks: DataFrame) -> DataStreamWriter:
-        return clicks.writeStream.foreachBatch(self.update)
+    def derive(self, clicks: DataFrame) -> dict[str, DataFrame]:
+        return {"clicks": clicks.select(*USER_AD, "arrived_at"), "offences": self.offences(clicks)}
+
+    def update(self, clicks: DataFrame, offences: DataFrame, batch_id: int) -> None:
+        self.exchange_bans()
+        self.count(clicks, offences, batch_id)
+        self.exchange_bans()
+        if self.connect is not None:
+            publish_records(self.changed_records(batch_id), self.connect)
 
-    def update(self, clicks: DataFrame, batch_id: int) -> None:
+    def count(self, clicks: DataFrame, offences: DataFrame, batch_id: int) -> None:
         interval = period_start("arrived_at", self.interval_seconds).alias("interval_start")
-        with cached(_before_bans(count_clicks(clicks, *USER_AD, interval), self.blacklist.read())) as admitted:
-            counted = (
-                admitted.join(self._earned_bans(admitted, batch_id), "user_id", "left")
-                .where("effective_from IS NULL OR interval_start < effective_from")
-                .groupBy(*USER_AD, "effective_from")
-                .agg(F.sum("click_count").alias("click_count"))
-            )
-            self.counters.commit(counted, batch_id)
+        admitted = _before_bans(count_clicks(clicks, *USER_AD, interval), self.blacklist.read())
+        if not offences.count():
+            self.counters.commit(sum_clicks(admitted, *USER_AD).withColumn("effective_from", F.lit(None)), batch_id)
+            return
+        with_bans = admitted.join(self._earned_bans(admitted, offences), "user_id", "left")
+        counted = with_bans.where("effective_from IS NULL OR interval_start < effective_from")
+        self.counters.commit(sum_clicks(counted, *USER_AD, "effective_from"), batch_id)
         # Bans are stored with the counters first, so a stop between these two steps loses none.
         self.blacklist.add(self.counters.changes(batch_id).dropna(subset="effective_from"))
 
-    def _earned_bans(self, admitted: DataFrame, batch_id: int) -> DataFrame:
-        earlier = self.counters.lookup(admitted.select(*USER_AD), before=batch_id)
-        history = admitted.unionByName(earlier.drop("effective_from"), allowMissingColumns=True)
+    def changed_records(self, batch_id: int) -> DataFrame:
+        return user_counter_records(changed_fields(self.counters, batch_id))
+
+    def _earned_bans(self, admitted: DataFrame, offences: DataFrame) -> DataFrame:
+        arrivals = admitted.join(offences.withColumnRenamed("click_count", "total"), list(USER_AD))
+        earlier = arrivals.groupBy(*USER_AD).agg((F.max("total") - F.sum("click_count")).alias("click_count"))
+        history = arrivals.drop("total").unionByName(earlier, allowMissingColumns=True)
         earlier_first = [F.asc_nulls_first("interval_start")]
         in_order = Window.partitionBy(*USER_AD).orderBy(*earlier_first)
         return (
-            # Every row adds at least one click, so the limit is reached within that many or not at all.
+            # Every arrival adds at least one click, so the limit is reached within that many or not at all.
             top_n(history, USER_AD, earlier_first, self.threshold + 1)
             .withColumn("running", F.sum("click_count").over(in_order))
             .where(F.col("running") >= self.threshold)

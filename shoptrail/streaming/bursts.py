@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.analytics.ads import sum_clicks
-from shoptrail.functions.times import DAY, midnight, period_number, plus_seconds
-from shoptrail.sinks.incremental import TotalsTable, listed_values
+from shoptrail.functions.times import DAY, day_of, period_number, plus_seconds
+from shoptrail.sinks.incremental import TotalsTable
+from shoptrail.sinks.pruning import any_of, within
 from shoptrail.streaming.job import ClickJob
 from shoptrail.workspace import cached
 
@@ -29,13 +26,10 @@ class ClickBursts(ClickJob):
         super().__init__(spark, folder)
         self.gap_seconds = gap_seconds
         self.min_clicks = min_clicks
-        by_time = "ended_at timestamp, started_at timestamp, user_id string, ad_id string"
-        self.runs = TotalsTable(spark, self.path("runs"), by_time, "click_count long")
+        by_last_day = f"day date, {_RUN}, ad_id string"
+        self.runs = TotalsTable(spark, self.path("runs"), by_last_day, "click_count long", index="user_id")
         self.bursts = TotalsTable(spark, self.path("bursts"), _RUN, "click_count long, ad_count long")
 
-    def click_writer(self, clicks: DataFrame) -> DataStreamWriter:
-        return clicks.writeStream.foreachBatch(self.update)
-
     def update(self, clicks: DataFrame, batch_id: int) -> None:
         # Clicks within one cell of the gap's length always belong to the same run.
         pieces = (
@@ -58,16 +52,17 @@ class ClickBursts(ClickJob):
     def _runs_near(self, pieces: DataFrame, batch_id: int) -> DataFrame:
         """The stored runs that lie within a gap of the time that their user's new pieces span."""
 
-        def reaches(start: Column | str, end: Column | str) -> Column:
-            earliest, latest = plus_seconds(start, -self.gap_seconds), plus_seconds(end, self.gap_seconds)
-            return (F.col("ended_at") >= earliest) & (F.col("started_at") <= latest)
+        def reaches_days(first: int, last: int) -> str:
+            earliest, latest = first * DAY - self.gap_seconds, (last + 1) * DAY + self.gap_seconds
+            return f"ended_at >= timestamp_seconds({earliest}) AND started_at <= timestamp_seconds({latest})"
 
         def near(stored: DataFrame) -> DataFrame:
-            if days := listed_values(pieces, "day"):
-                starts = [midnight(F.lit(day)) for day in days]
-                stored = stored.where(reduce(or_, (reaches(start, plus_seconds(start, DAY)) for start in starts)))
+            hashes, days = self.runs.ranges_of(pieces)
+            stored = stored.where(within("key_hash", hashes)).where(any_of([reaches_days(*span) for span in days]))
             spans = pieces.groupBy("user_id").agg(*_span_of("started_at", "ended_at")).toDF("owner", "first", "last")
-            return stored.join(spans, (F.col("user_id") == F.col("owner")) & reaches("first", "last"), "left_semi")
+            earliest, latest = plus_seconds("first", -self.gap_seconds), plus_seconds("last", self.gap_seconds)
+            reaches = (F.col("ended_at") >= earliest) & (F.col("started_at") <= latest)
+            return stored.join(spans, (F.col("user_id") == F.col("owner")) & reaches, "left_semi")
 
         return self.runs.read(before=batch_id, select_keys=near)
 
@@ -83,8 +78,9 @@ class ClickBursts(ClickJob):
             .withColumn("started_at", F.when(continues, None).otherwise(F.col("started_at")))
             .withColumn("started_at", F.max("started_at").over(in_order))
             .withColumn("ended_at", F.max("ended_at").over(Window.partitionBy("user_id", "started_at")))
+            .withColumn("day", day_of("ended_at"))
         )
-        return sum_clicks(pieces.drop("started_at", "ended_at").join(runs, ["user_id", "cell"]), *self.runs.keys)
+        return sum_clicks(pieces.drop("day", "started_at", "ended_at").join(runs, ["user_id", "cell"]), *self.runs.keys)
 
     def result(self) -> DataFrame:
         return self.bursts.read()

@@ -6,22 +6,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shoptrail.analytics.attribution import click_conversions
-from shoptrail.functions.times import MINUTE
+from shoptrail.analytics.attribution import click_conversions, placed_orders
+from shoptrail.functions.times import MINUTE, day_of, period_number
 from shoptrail.sinks.incremental import AppendTable
 from shoptrail.sources.actions import normalize_actions
-from shoptrail.sources.messages import CLICK_IDENTITY, CLICK_SCHEMA
-from shoptrail.streaming.job import ClickJob, store_changes, to_parquet
+from shoptrail.sources.messages import CLICK_IDENTITY, CLICK_SCHEMA, REJECT_SCHEMA, sorted_out
+from shoptrail.streaming.job import ClickJob, StreamJob
+from shoptrail.workspace import cached
 
 
-class IngestClicks(ClickJob):
-    """Land every click in a typed Parquet table, exactly once, for batch jobs to use."""
+class IngestClicks(StreamJob):
+    """Land every click in a typed Parquet table, exactly once, for batch jobs to use.
 
-    def click_writer(self, clicks: DataFrame) -> DataStreamWriter:
-        return to_parquet(clicks, self.path("clicks"))
+    One pass writes the clicks to `messages/status=click`, and all other messages to `messages/status=rejected`.
+    """
+
+    inputs = ("ads_log",)
+
+    def writers(self, records: DataFrame) -> dict[str, DataStreamWriter]:
+        writer = sorted_out(records).writeStream.format("parquet").partitionBy("status")
+        return {"messages": writer.option("path", self.path("messages"))}
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(CLICK_SCHEMA).parquet(self.path("clicks"))
+        return self._stored("click", CLICK_SCHEMA)
+
+    def rejects(self) -> DataFrame:
+        return self._stored("rejected", REJECT_SCHEMA)
+
+    def _stored(self, status: str, schema: str) -> DataFrame:
+        messages = self.spark.read.schema(f"{schema}, status string").parquet(self.path("messages"))
+        return messages.where(F.col("status") == status).drop("status")
 
 
 class DedupClicks(ClickJob):
@@ -32,7 +46,7 @@ class DedupClicks(ClickJob):
         fields = "area string, city string, user_id string, ad_id string"
         self.clicks = AppendTable(spark, self.path("clicks"), "clicked_at timestamp", fields)
 
-    def click_writer(self, clicks: DataFrame) -> DataStreamWriter:
+    def derive(self, clicks: DataFrame) -> dict[str, DataFrame]:
         # Unlike dropDuplicates, an aggregation collapses a flood of copies before the shuffle. In a stream,
         # current_timestamp is the batch's recorded start, so a click is new while only one batch has held it.
         seen = (
@@ -40,7 +54,10 @@ class DedupClicks(ClickJob):
             .groupBy(*CLICK_IDENTITY)
             .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         )
-        return store_changes(seen.where("is_new"), self.clicks)
+        return {"clicks": seen.where("is_new")}
+
+    def update(self, clicks: DataFrame, batch_id: int) -> None:
+        self.clicks.commit(clicks, batch_id)
 
     def result(self) -> DataFrame:
         return self.clicks.read()
@@ -49,20 +66,47 @@ class DedupClicks(ClickJob):
 class ClickConversions(ClickJob):
     """Join the click stream with the action stream, and store each order placed soon after a click.
 
-    Either side may arrive first, however late, so both are kept in Spark's state store without a watermark.
+    Either side may arrive first, however late, so both are stored once, indexed by user and bucket of time, and a
+    batch looks up the buckets next to its own rows.
     """
 
     inputs = ("ads_log", "user_visit_action")
 
-    def __init__(self, spark: SparkSession, folder: str, within_seconds: int = 30 * MINUTE, salts: int = 8):
+    def __init__(self, spark: SparkSession, folder: str, within_seconds: int = 30 * MINUTE):
         super().__init__(spark, folder)
         self.within_seconds = within_seconds
-        self.salts = salts
-
-    def click_writer(self, clicks: DataFrame, raw_actions: DataFrame) -> DataStreamWriter:
-        matches = click_conversions(clicks, normalize_actions(raw_actions), self.within_seconds, self.salts)
-        return to_parquet(matches, self.path("conversions"))
+        place, index = "day date, user_id string, bucket long", "user_id, bucket"
+        click, order = "record_id long, ad_id string, clicked_at timestamp", "ordered_at timestamp"
+        self.clicks = AppendTable(spark, self.path("clicks"), place, click, index=index)
+        self.orders = AppendTable(spark, self.path("orders"), f"{place}, {order}", index=index)
+        match = f"ad_id string, user_id string, clicked_at timestamp, {order}"
+        self.conversions = AppendTable(spark, self.path("conversions"), "record_id long", match)
+
+    def derive(self, clicks: DataFrame, raw_actions: DataFrame) -> dict[str, DataFrame]:
+        return {
+            "clicks": clicks.select("user_id", *self.clicks.values),
+            "orders": placed_orders(normalize_actions(raw_actions)),
+        }
+
+    def update(self, clicks: DataFrame, orders: DataFrame, batch_id: int) -> None:
+        clicks, orders = self._placed(clicks, "clicked_at", 0), self._placed(orders.distinct(), "ordered_at", 0)
+        with cached(orders.join(self.orders.lookup(orders, batch_id), orders.columns, "left_anti")) as new_orders:
+            place = self.clicks.keys
+            after_clicks = self._placed(clicks, "clicked_at", 0, 1).select(*place).distinct()
+            before_orders = self._placed(new_orders, "ordered_at", -1, 0).select(*place).distinct()
+            with cached(self.orders.lookup(after_clicks, batch_id).unionByName(new_orders)) as near_orders:
+                of_new_clicks = click_conversions(clicks, near_orders, self.within_seconds)
+                earlier_clicks = self.clicks.lookup(before_orders, batch_id)
+                of_earlier_clicks = click_conversions(earlier_clicks, new_orders, self.within_seconds)
+                self.conversions.commit(of_new_clicks.union(of_earlier_clicks), batch_id)
+            self.orders.commit(new_orders, batch_id)
+        self.clicks.commit(clicks, batch_id)
+
+    def _placed(self, rows: DataFrame, time: str, *shifts: int) -> DataFrame:
+        """Put each row in the buckets that many from that of its time. `day` is where the bucket starts."""
+        buckets = F.array(*(period_number(time, self.within_seconds) + shift for shift in shifts))
+        start = F.timestamp_seconds(F.col("bucket") * self.within_seconds)
+        return rows.withColumn("bucket", F.explode(buckets)).withColumn("day", day_of(start))
 
     def result(self) -> DataFrame:
-        schema = "record_id long, ad_id string, user_id string, clicked_at timestamp, ordered_at timestamp"
-        return self.spark.read.schema(schema).parquet(self.path("conversions"))
+        return self.conversions.read()

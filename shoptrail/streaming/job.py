@@ -3,18 +3,26 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from functools import reduce
+from threading import Lock
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shoptrail.session import STREAM_SETTINGS, not_chosen
 from shoptrail.sinks.incremental import AppendTable
-from shoptrail.sources.messages import REJECT_SCHEMA, parse_ad_clicks, rejected_messages
+from shoptrail.sources.messages import parse_ad_clicks, rejected_messages
+from shoptrail.workspace import cached, session_settings
 
 EVERY_FIVE_SECONDS = MappingProxyType({"processingTime": "5 seconds"})
 UNTIL_CAUGHT_UP = MappingProxyType({"availableNow": True})
 
+_starting = Lock()
+
 
 class StreamJob(ABC):
     """A job whose checkpoints and tables live together in one folder.
@@ -26,6 +34,9 @@ class StreamJob(ABC):
     inputs: tuple[str, ...]
     """The names of the tables that `start` takes as streams, in order."""
 
+    needs_arrival_order = False
+    """Whether the result depends on batches coming in the order in which their records arrived."""
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
@@ -33,16 +44,27 @@ class StreamJob(ABC):
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def start(self, *streams: DataFrame, trigger: Mapping = EVERY_FIVE_SECONDS) -> list[StreamingQuery]:
-        """Start the job's queries. `trigger` holds the arguments of `DataStreamWriter.trigger`."""
-        return [
-            writer.trigger(**trigger).start(checkpointLocation=self.path(f"checkpoints/{name}"))
-            for name, writer in self.writers(*streams).items()
-        ]
+    def start(self, *streams: DataFrame, trigger: Mapping | None = EVERY_FIVE_SECONDS) -> list[StreamingQuery]:
+        """Start the job's queries. `trigger` holds the arguments of `DataStreamWriter.trigger`, if any.
+
+        The queries keep their state in RocksDB unless the session has chosen otherwise.
+        """
+        writers = self.writers(*streams)
+        # A query copies the session's settings as it starts, so the session itself can stay as it was.
+        with _starting, session_settings(self.spark, not_chosen(self.spark, STREAM_SETTINGS)):
+            return [
+                (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=self.checkpoint(name))
+                for name, writer in writers.items()
+            ]
+
+    def checkpoint(self, name: str) -> str:
+        return self.path(f"checkpoints/{name}")
 
     def run(self, *streams: DataFrame, trigger: Mapping = EVERY_FIVE_SECONDS) -> None:
         """Run until every query has ended. If one fails, stop the others and raise its error."""
-        await_all(self.start(*streams, trigger=trigger))
+        with running(self.start(*streams, trigger=trigger)) as queries:
+            while queries:
+                queries = [query for query in queries if not query.awaitTermination(1)]
 
     @abstractmethod
     def writers(self, *streams: DataFrame) -> dict[str, DataStreamWriter]:
@@ -53,53 +75,67 @@ class StreamJob(ABC):
         """What the job has stored so far."""
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    running = list(queries)
+@contextmanager
+def running(queries: list[StreamingQuery]) -> Iterator[list[StreamingQuery]]:
+    """Stop the queries when the block ends, however it does."""
     try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        yield queries
     finally:
         for query in queries:
             query.stop()
 
 
-def store_changes(
-    aggregates: DataFrame, table: AppendTable, then: Callable[[DataFrame, int], object] | None = None
-) -> DataStreamWriter:
-    """Store the rows that each batch changes in a streaming aggregation, and pass the stored copy to `then`."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if table.has_batch(batch_id):
-            # Spark commits its own state only by running the batch.
-            batch.write.save(format="noop", mode="overwrite")
-        else:
-            table.commit(batch, batch_id)
-        if then is not None:
-            then(table.changes(batch_id), batch_id)
-
-    return aggregates.writeStream.outputMode("update").foreachBatch(handle)
+def multiplex(**streams: DataFrame) -> DataFrame:
+    """Several streams as one, so that one query serves them all from the same offsets. See `strand`."""
+    tagged = [rows.select(F.struct("*").alias(name)) for name, rows in streams.items()]
+    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), tagged)
 
 
-def to_parquet(stream: DataFrame, path: str) -> DataStreamWriter:
-    """Append the stream to a Parquet table through Spark's exactly-once file sink."""
-    return stream.writeStream.format("parquet").option("path", path)
+def strand(batch: DataFrame, name: str) -> DataFrame:
+    """The rows that one of the multiplexed streams has in a batch."""
+    return batch.where(F.col(name).isNotNull()).select(f"{name}.*")
 
 
 class ClickJob(StreamJob):
-    """A job whose first input is the ad-click topic. Messages that are no clicks are set aside."""
+    """A job on the ad-click topic, which it follows with a single query. Messages that are no clicks are set aside."""
 
     inputs = ("ads_log",)
 
-    def writers(self, records: DataFrame, *others: DataFrame) -> dict[str, DataStreamWriter]:
-        return {
-            "clicks": self.click_writer(parse_ad_clicks(records), *others),
-            "rejects": to_parquet(rejected_messages(records), self.path("rejects")),
-        }
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        details = "arrived_at timestamp, message string, field_count int, reason string"
+        self._rejects = AppendTable(spark, self.path("rejects"), "record_id long", details)
+
+    def derive(self, clicks: DataFrame) -> dict[str, DataFrame]:
+        """The streams whose batches `update` takes, by parameter name. An aggregation gives the rows that changed."""
+        return {"clicks": clicks}
 
     @abstractmethod
-    def click_writer(self, clicks: DataFrame) -> DataStreamWriter:
-        """The query over the parsed clicks."""
+    def update(self, clicks: DataFrame, batch_id: int) -> None:
+        """Store what a batch changes. If it is called again for that batch, it must change nothing more."""
+
+    def writers(self, records: DataFrame, *others: DataFrame) -> dict[str, DataStreamWriter]:
+        clicks = parse_ad_clicks(records)
+        derived = self.derive(clicks, *others)
+
+        def handle_records(batch: DataFrame, batch_id: int) -> None:
+            with cached(batch):
+                self._rejects.commit(rejected_messages(batch), batch_id)
+                self.update(parse_ad_clicks(batch), batch_id)
+
+        def handle_derived(batch: DataFrame, batch_id: int) -> None:
+            with cached(batch):
+                if self._rejects.has_batch(batch_id):
+                    # Spark commits its own state only by running the batch.
+                    batch.count()
+                self._rejects.commit(strand(batch, "rejects"), batch_id)
+                self.update(**{name: strand(batch, name) for name in derived}, batch_id=batch_id)
+
+        if list(derived.values()) == [clicks]:
+            return {"clicks": records.writeStream.foreachBatch(handle_records)}
+        together = multiplex(**derived, rejects=rejected_messages(records))
+        return {"clicks": together.writeStream.outputMode("update").foreachBatch(handle_derived)}
 
     def rejects(self) -> DataFrame:
         """The messages set aside so far, with the reason."""
-        return self.spark.read.schema(REJECT_SCHEMA).parquet(self.path("rejects"))
+        return self._rejects.read()

@@ -31,10 +31,15 @@ class PageHops(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, flow: Flow):
         super().__init__(spark, folder)
         self.flow = flow
-        slices = "day date, session_id string, slice long"
-        self.visits = AppendTable(spark, self.path("visits"), slices, "action_time timestamp, page_id long")
+        slices, visit = "session_id string, slice long", "action_time timestamp, page_id long"
+        self.visits = AppendTable(spark, self.path("visits"), f"day date, {slices}", visit, index="session_id, slice")
         self.slice_ends = TotalsTable(
-            spark, self.path("slice_ends"), slices, f"head {_VISIT}, tail {_VISIT}", {"head": F.min, "tail": F.max}
+            spark,
+            self.path("slice_ends"),
+            keys=slices,
+            values=f"head {_VISIT}, tail {_VISIT}",
+            merge={"head": F.min, "tail": F.max},
+            index="session_id",
         )
         self.hops = TotalsTable(
             spark,

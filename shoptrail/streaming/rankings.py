@@ -7,17 +7,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from shoptrail.analytics.ads import AREA_DAY, USER_AD, ad_counts_json, count_clicks, sum_clicks
-from shoptrail.analytics.bans import BAN_THRESHOLD, over_threshold
+from shoptrail.analytics.ads import AREA_DAY, ad_counts_json, count_clicks, sum_clicks
+from shoptrail.analytics.bans import BAN_THRESHOLD
 from shoptrail.analytics.categories import COUNTED_KINDS, category_metrics
+from shoptrail.analytics.serving import top_ad_records
 from shoptrail.functions.times import HOUR, period_start
 from shoptrail.operators.ranking import top_n
-from shoptrail.sinks.blacklist import Version
 from shoptrail.sinks.incremental import TotalsTable, UpsertTable
+from shoptrail.sinks.keyvalue import Connect, publish_records
 from shoptrail.sources.actions import normalize_actions, timed_actions
 from shoptrail.streaming.bans import BanningJob
-from shoptrail.streaming.job import ClickJob, StreamJob, store_changes
+from shoptrail.streaming.job import ClickJob, StreamJob
 from shoptrail.streaming.state import running_daily_counts
 from shoptrail.workspace import cached
 
@@ -45,7 +47,7 @@ class Leaderboard:
         self.renderings = dict(renderings or {})
         entry = ", ".join(["rank: int", f"{item}: string", *(f"{count}: long" for count in counts)])
         values = ", ".join([f"entries array<struct<{entry}>>", *(f"{name} string" for name in self.renderings)])
-        self.table = UpsertTable(spark, path, groups, values)
+        self.table = UpsertTable(spark, path, groups, values, index=", ".join(StructType.fromDDL(groups).names))
 
     def raise_totals(self, totals: DataFrame, batch_id: int) -> None:
         """Take in the new totals of items whose counts have risen.
@@ -81,16 +83,25 @@ class Leaderboard:
 class AreaTopAds(ClickJob):
     """Keep each area's `n` most clicked ads of each day as JSON. See `running_daily_counts` for `lateness`."""
 
-    def __init__(self, spark: SparkSession, folder: str, n: int = 3, lateness: str | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str, n: int = 3, lateness: str | None = None, connect: Connect | None = None
+    ):
         super().__init__(spark, folder)
         self.lateness = lateness
-        self.totals = UpsertTable(spark, self.path("ad_totals"), f"{_AREA_DAY}, ad_id string", "click_count long")
+        self.connect = connect
         as_json = {"top_ads_json": ad_counts_json(F.col("entries"))}
         self.top = Leaderboard(spark, self.path("top_ads"), _AREA_DAY, "ad_id", ["click_count"], n, as_json)
 
-    def click_writer(self, clicks: DataFrame) -> DataStreamWriter:
-        counts = running_daily_counts(clicks, ["area", "ad_id"], self.lateness)
-        return store_changes(counts, self.totals, then=self.top.raise_totals)
+    def derive(self, clicks: DataFrame) -> dict[str, DataFrame]:
+        return {"ad_totals": running_daily_counts(clicks, ["area", "ad_id"], self.lateness)}
+
+    def update(self, ad_totals: DataFrame, batch_id: int) -> None:
+        self.top.raise_totals(ad_totals, batch_id)
+        if self.connect is not None:
+            publish_records(self.changed_records(batch_id), self.connect)
+
+    def changed_records(self, batch_id: int) -> DataFrame:
+        return top_ad_records(self.top.table.changes(batch_id))
 
     def result(self) -> DataFrame:
         return self.top.table.read().drop("entries")
@@ -104,14 +115,18 @@ class HourlyTopCategories(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, k: int = 10):
         super().__init__(spark, folder)
         counts = [f"{kind}_count" for kind in COUNTED_KINDS]
-        keys, values = "hour_start timestamp, category_id string", ", ".join(f"{count} long" for count in counts)
-        self.totals = UpsertTable(spark, self.path("category_totals"), keys, values)
         self.top = Leaderboard(spark, self.path("top_categories"), "hour_start timestamp", "category_id", counts, k)
 
     def writers(self, raw_actions: DataFrame) -> dict[str, DataStreamWriter]:
         hour = period_start("action_time", HOUR).alias("hour_start")
         metrics = category_metrics(timed_actions(normalize_actions(raw_actions)), per=[hour])
-        return {"actions": store_changes(metrics, self.totals, then=self.top.raise_totals)}
+        return {"actions": metrics.writeStream.outputMode("update").foreachBatch(self.update)}
+
+    def update(self, totals: DataFrame, batch_id: int) -> None:
+        with cached(totals):
+            # Spark commits its own state only by running the batch, even if the lists are stored already.
+            totals.count()
+            self.top.raise_totals(totals, batch_id)
 
     def result(self) -> DataFrame:
         return self.top.read()
@@ -127,41 +142,36 @@ class CleanTopAds(BanningJob):
         threshold: int = BAN_THRESHOLD,
         blacklist_path: str | None = None,
         n: int = 3,
+        connect: Connect | None = None,
     ):
-        super().__init__(spark, folder, threshold, blacklist_path)
-        self.per_user = TotalsTable(
-            spark, self.path("user_totals"), "day date, user_id string, ad_id string, area string", "click_count long"
-        )
-        self.per_ad = TotalsTable(spark, self.path("ad_totals"), f"{_AREA_DAY}, ad_id string", "click_count long")
+        super().__init__(spark, folder, threshold, blacklist_path, connect)
+        by_user, by_ad = f"user_id string, {_AREA_DAY}, ad_id string", f"{_AREA_DAY}, ad_id string"
+        # The note of `per_user` is the version of the blacklist up to which clicks have been withdrawn.
+        self.per_user = TotalsTable(spark, self.path("user_totals"), by_user, "click_count long", index="user_id")
+        self.per_ad = TotalsTable(spark, self.path("ad_totals"), by_ad, "click_count long", index="area")
         self.top = Leaderboard(spark, self.path("top_ads"), _AREA_DAY, "ad_id", ["click_count"], n)
-        # Forgotten at a restart, which is harmless: a user's clicks can only be withdrawn once.
-        self._withdrawn_version: Version = {}
 
-    def click_writer(self, clicks: DataFrame) -> DataStreamWriter:
-        return clicks.writeStream.foreachBatch(self.update)
+    def derive(self, clicks: DataFrame) -> dict[str, DataFrame]:
+        return {"clicks": clicks.select(*self.per_user.keys), "offences": self.offences(clicks)}
 
-    def update(self, clicks: DataFrame, batch_id: int) -> None:
+    def update(self, clicks: DataFrame, offences: DataFrame, batch_id: int) -> None:
         # Each step starts from what the one before has stored, so the batch can be resumed after any of them.
         if not self.per_user.has_batch(batch_id):
-            with cached(count_clicks(clicks, *self.per_user.keys)) as counts:
-                self._ban_offenders(counts)
-                self._count_and_withdraw(counts, batch_id)
+            if offences.count():
+                self.blacklist.add(offences)
+            self.exchange_bans()
+            self._count_and_withdraw(count_clicks(clicks, *self.per_user.keys), batch_id)
         self.per_ad.commit(sum_clicks(self.per_user.changes(batch_id), *self.per_ad.keys), batch_id)
         changed = self.per_ad.changes(batch_id).select(*AREA_DAY)
         self.top.replace(changed, self.per_ad.lookup(changed), batch_id)
 
-    def _ban_offenders(self, counts: DataFrame) -> None:
-        totals = sum_clicks(counts.unionByName(self.per_user.lookup(counts.select(*USER_AD))), *USER_AD)
-        self.blacklist.add(over_threshold(totals, self.threshold))
-
     def _count_and_withdraw(self, counts: DataFrame, batch_id: int) -> None:
-        version = self.blacklist.version()
+        version, withdrawn_version = self.blacklist.version(), self.per_user.note()
         changes = counts.join(self.blacklist.users(), "user_id", "left_anti")
-        if version != self._withdrawn_version:
-            withdrawn = self.per_user.lookup(self.blacklist.added_since(self._withdrawn_version).select("user_id"))
+        if version != withdrawn_version:
+            withdrawn = self.per_user.lookup(self.blacklist.added_since(withdrawn_version).select("user_id"))
             changes = changes.unionByName(withdrawn.withColumn("click_count", -F.col("click_count")))
-        self.per_user.commit(changes, batch_id)
-        self._withdrawn_version = version
+        self.per_user.commit(changes, batch_id, version)
 
     def result(self) -> DataFrame:
         return self.top.read()

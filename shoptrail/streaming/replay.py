@@ -7,12 +7,13 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.sources.streams import read_table_stream
-from shoptrail.streaming.job import UNTIL_CAUGHT_UP, StreamJob
+from shoptrail.sources.streams import read_table_stream, stream_stored_table
+from shoptrail.streaming.job import UNTIL_CAUGHT_UP, StreamJob, running
 from shoptrail.workspace import Folder, scratch_folder
 
 MIN_BATCHES = 3
 MAX_ROWS_PER_BATCH = 10**10
+MAX_BYTES_PER_BATCH = 2**37
 
 # Where a row stands in its stream. The action log only records the day on which it was logged.
 _ARRIVAL = {
@@ -21,14 +22,25 @@ _ARRIVAL = {
 }
 
 
+def backfill(job: StreamJob, data_dir: str) -> DataFrame:
+    """Stream a data folder's logs, where they lie, through a job that has not run before, and return its result.
+
+    The files come in no particular order, so this suits every job but those that `needs_arrival_order`.
+    """
+    if job.needs_arrival_order:
+        raise ValueError(f"{type(job).__name__} has to be replayed in order of arrival")
+    _require_unused(job)
+    streams = [stream_stored_table(job.spark, data_dir, table, MAX_BYTES_PER_BATCH) for table in job.inputs]
+    job.run(*streams, trigger=UNTIL_CAUGHT_UP)
+    return job.result()
+
+
 def replay(job: StreamJob, *logs: DataFrame, batches: int | None = None) -> DataFrame:
     """Deliver the logs to a job that has not run before, in order of arrival, and return its result.
 
-    The rows are unchanged; they are cut into `batches` stretches of about equal size. After each stretch is
-    delivered, the job is started from its checkpoint and runs until it has caught up.
+    The rows are copied, unchanged, into `batches` stretches of about equal size, and each is one batch.
     """
-    if Folder(job.spark, job.folder).has("checkpoints"):
-        raise ValueError(f"{job.folder} holds an earlier run, to which a replay would add every row again")
+    _require_unused(job)
     if batches is None:
         batches = max(MIN_BATCHES, math.ceil(max(log.count() for log in logs) / MAX_ROWS_PER_BATCH))
     feeds = [Folder(job.spark, scratch_folder(job.spark, "replay")) for _ in logs]
@@ -38,16 +50,24 @@ def replay(job: StreamJob, *logs: DataFrame, batches: int | None = None) -> Data
         feed.make("delivered")
         streams.append(read_table_stream(job.spark, f"{feed.path}/delivered", table))
 
-    for stretch in range(batches):
-        for feed in feeds:
-            if feed.has(f"waiting/stretch={stretch}"):
-                feed.move(f"waiting/stretch={stretch}", f"delivered/{stretch}")
-        job.run(*streams, trigger=UNTIL_CAUGHT_UP)
+    with running(job.start(*streams, trigger=None)) as queries:
+        for stretch in range(batches):
+            for feed in feeds:
+                if feed.has(f"waiting/stretch={stretch}"):
+                    feed.move(f"waiting/stretch={stretch}", f"delivered/{stretch}")
+            # The first wait may end on a look at the folder that began before the delivery.
+            for query in 2 * queries:
+                query.processAllAvailable()
     return job.result()
 
 
+def _require_unused(job: StreamJob) -> None:
+    if Folder(job.spark, job.folder).has("checkpoints"):
+        raise ValueError(f"{job.folder} holds an earlier run, to which a replay would add every row again")
+
+
 def _with_stretch(log: DataFrame, arrival: str, batches: int) -> DataFrame:
     shares = [stretch / batches for stretch in range(1, batches + 1)]
-    ends = log.agg(F.percentile_approx(F.expr(arrival), shares)).first()[0] or [0]
+    ends = log.agg(F.percentile_approx(F.expr(arrival), shares, 100 * batches)).first()[0] or [0]
     passed = F.filter(F.lit(ends[:-1]).cast("array<long>"), lambda end: end < F.col("stretch"))
     return log.withColumn("stretch", F.expr(arrival)).withColumn("stretch", F.size(passed))

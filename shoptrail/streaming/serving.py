@@ -1,25 +1,19 @@
-"""Run the ad jobs on one read of the topic, and serve their results from a key-value store."""
+"""Run the ad jobs in one query on the topic, and serve their results from a key-value store."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
-from shoptrail.analytics.ads import AREA_DAY, GEO_AD, USER_AD
+from shoptrail.analytics.ads import GEO_AD
 from shoptrail.analytics.bans import BAN_THRESHOLD
-from shoptrail.analytics.serving import (
-    blacklist_records,
-    city_total_records,
-    field_of,
-    top_ad_records,
-    user_counter_records,
-)
-from shoptrail.sinks.blacklist import Version
-from shoptrail.sinks.incremental import TotalsTable, UpsertTable
+from shoptrail.analytics.serving import blacklist_records
+from shoptrail.sinks.incremental import UpsertTable
 from shoptrail.sinks.keyvalue import Connect, publish_records
 from shoptrail.streaming.bans import BanningJob, BlacklistCounters
+from shoptrail.streaming.rankings import AreaTopAds
 from shoptrail.streaming.totals import GeoAdCounts
-from shoptrail.workspace import cached
 
 
 class LiveServing(BanningJob):
@@ -29,6 +23,8 @@ class LiveServing(BanningJob):
     `result` holds all records, `publish_records(job.result(), connect)` refills a store that was lost.
     """
 
+    needs_arrival_order = True
+
     def __init__(
         self,
         spark: SparkSession,
@@ -37,42 +33,30 @@ class LiveServing(BanningJob):
         blacklist_path: str | None = None,
         connect: Connect | None = None,
     ):
-        super().__init__(spark, folder, threshold, blacklist_path)
-        self.connect = connect
+        super().__init__(spark, folder, threshold, blacklist_path, connect)
         self.bans = BlacklistCounters(spark, folder, threshold, blacklist_path)
         self.geo = GeoAdCounts(spark, folder)
+        self.top_ads = AreaTopAds(spark, folder)
+        # Its note is the version of the blacklist that it holds.
         self.served = UpsertTable(spark, self.path("served"), "store_key string, field string", "value string")
-        self._served_version: Version = {}
 
-    def click_writer(self, clicks: DataFrame) -> DataStreamWriter:
-        return clicks.select("arrived_at", "user_id", *GEO_AD).writeStream.foreachBatch(self.update)
+    def derive(self, clicks: DataFrame) -> dict[str, DataFrame]:
+        arrivals = clicks.select("arrived_at", "user_id", *GEO_AD)
+        return {"clicks": arrivals, "offences": self.offences(clicks)} | self.top_ads.derive(clicks)
 
-    def update(self, clicks: DataFrame, batch_id: int) -> None:
-        with cached(clicks):
-            self.bans.update(clicks, batch_id)
-            self.geo.update(clicks, batch_id)
+    def update(self, clicks: DataFrame, offences: DataFrame, ad_totals: DataFrame, batch_id: int) -> None:
+        self.exchange_bans()
         if not self.served.has_batch(batch_id):
+            self.bans.count(clicks, offences, batch_id)
+            self.geo.update(clicks, batch_id)
+            self.top_ads.update(ad_totals, batch_id)
             version = self.blacklist.version()
-            self.served.commit(self._changed_records(batch_id), batch_id)
-            self._served_version = version
+            changes = [job.changed_records(batch_id) for job in (self.bans, self.geo, self.top_ads)]
+            if version != self.served.note():
+                changes.append(blacklist_records(self.blacklist.added_since(self.served.note())))
+            self.served.commit(reduce(DataFrame.union, changes), batch_id, version)
         if self.connect is not None:
             publish_records(self.served.changes(batch_id), self.connect)
 
-    def _changed_records(self, batch_id: int) -> DataFrame:
-        totals = self.geo.totals
-        return (
-            blacklist_records(self.blacklist.added_since(self._served_version))
-            .unionByName(user_counter_records(_sharing_a_changed_field(self.bans.counters, USER_AD, batch_id)))
-            .unionByName(city_total_records(_sharing_a_changed_field(totals, GEO_AD, batch_id)))
-            .unionByName(top_ad_records(totals.lookup(totals.changes(batch_id).select(*AREA_DAY))))
-        )
-
     def result(self) -> DataFrame:
         return self.served.read()
-
-
-def _sharing_a_changed_field(table: TotalsTable, keys: tuple[str, ...], batch_id: int) -> DataFrame:
-    """The totals behind the fields that a batch changed. Several keys can spell the same field."""
-    changes = table.changes(batch_id)
-    same_days = table.lookup(changes.select("day")).select("*", field_of(keys))
-    return same_days.join(changes.select(field_of(keys)), "field", "left_semi").drop("field")

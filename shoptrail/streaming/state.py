@@ -1,4 +1,4 @@
-"""Running counts in Spark's state store."""
+"""Running counts, in Spark's state store and in stored tables."""
 
 from __future__ import annotations
 
@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.analytics.ads import count_clicks
+from shoptrail.analytics.serving import field_of
 from shoptrail.functions.times import day_of
+from shoptrail.sinks.incremental import TotalsTable
 
 
 def running_daily_counts(clicks: DataFrame, keys: Sequence[str], lateness: str | None = None) -> DataFrame:
@@ -25,3 +27,16 @@ def running_daily_counts(clicks: DataFrame, keys: Sequence[str], lateness: str |
         clicks.where(plausible).withWatermark("clicked_at", lateness), F.window("clicked_at", "1 day"), *keys
     )
     return counts.select(day_of("window.start").alias("day"), *keys, "click_count")
+
+
+def changed_fields(table: TotalsTable, batch_id: int) -> DataFrame:
+    """The totals behind the key-value fields that the latest batch changed, from a table indexed by field.
+
+    Several keys can spell the same field.
+    """
+    changes, field = table.changes(batch_id), field_of(table.keys)
+
+    def sharing_a_field(stored: DataFrame) -> DataFrame:
+        return table.near(stored, changes).select("*", field).join(changes.select(field), "field", "left_semi")
+
+    return table.read(select_keys=sharing_a_field)

@@ -4,30 +4,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from shoptrail.analytics.ads import AREA_DAY, ad_audience, count_clicks, daily_geo_ad_counts, sum_clicks
+from shoptrail.analytics.ads import AREA_DAY, GEO_AD, ad_audience, count_clicks, daily_geo_ad_counts, sum_clicks
 from shoptrail.analytics.estimates import user_sketch
+from shoptrail.analytics.serving import city_total_records, field_sql
 from shoptrail.functions.times import HOUR, day_of, plus_seconds
 from shoptrail.sinks.incremental import AppendTable, SnapshotTable, TotalsTable, UpsertTable
+from shoptrail.sinks.keyvalue import Connect, publish_records
 from shoptrail.sources.messages import CLICK_SCHEMA
-from shoptrail.streaming.job import ClickJob, store_changes
+from shoptrail.streaming.job import ClickJob
+from shoptrail.streaming.state import changed_fields
 from shoptrail.workspace import cached
 
 
 class GeoAdCounts(ClickJob):
     """Running clicks per day, area, city and ad. Each batch adds its own counts, so Spark holds no state."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, connect: Connect | None = None):
         super().__init__(spark, folder)
+        self.connect = connect
         keys = "day date, area string, city string, ad_id string"
-        self.totals = TotalsTable(spark, self.path("geo_totals"), keys, "click_count long")
-
-    def click_writer(self, clicks: DataFrame) -> DataStreamWriter:
-        return clicks.writeStream.foreachBatch(self.update)
+        self.totals = TotalsTable(spark, self.path("geo_totals"), keys, "click_count long", index=field_sql(GEO_AD))
 
     def update(self, clicks: DataFrame, batch_id: int) -> None:
         self.totals.commit(daily_geo_ad_counts(clicks), batch_id)
+        if self.connect is not None:
+            publish_records(self.changed_records(batch_id), self.connect)
+
+    def changed_records(self, batch_id: int) -> DataFrame:
+        return city_total_records(changed_fields(self.totals, batch_id))
 
     def result(self) -> DataFrame:
         return self.totals.read()
@@ -42,9 +47,6 @@ class AdAudience(ClickJob):
         keys = "ad_id string, gender string, age_group string"
         self.totals = TotalsTable(spark, self.path("audience"), keys, "click_count long")
 
-    def click_writer(self, clicks: DataFrame) -> DataStreamWriter:
-        return clicks.writeStream.foreachBatch(self.update)
-
     def update(self, clicks: DataFrame, batch_id: int) -> None:
         self.totals.commit(ad_audience(clicks, self.users), batch_id)
 
@@ -60,11 +62,14 @@ class AreaUsers(ClickJob):
         values = "click_count long, user_estimate long"
         self.estimates = UpsertTable(spark, self.path("area_users"), "day date, area string", values)
 
-    def click_writer(self, clicks: DataFrame) -> DataStreamWriter:
+    def derive(self, clicks: DataFrame) -> dict[str, DataFrame]:
         estimates = clicks.groupBy(*AREA_DAY).agg(
             F.count("*").alias("click_count"), F.hll_sketch_estimate(user_sketch()).alias("user_estimate")
         )
-        return store_changes(estimates, self.estimates)
+        return {"estimates": estimates}
+
+    def update(self, estimates: DataFrame, batch_id: int) -> None:
+        self.estimates.commit(estimates, batch_id)
 
     def result(self) -> DataFrame:
         return self.estimates.read()
@@ -77,6 +82,8 @@ class ClosedDayCounts(ClickJob):
     Clicks that miss their day's deadline go to `late_clicks`.
     """
 
+    needs_arrival_order = True
+
     def __init__(self, spark: SparkSession, folder: str, grace_seconds: int = 2 * HOUR):
         super().__init__(spark, folder)
         self.grace_seconds = grace_seconds
@@ -86,9 +93,6 @@ class ClosedDayCounts(ClickJob):
         self.late_clicks = AppendTable(spark, self.path("late_clicks"), CLICK_SCHEMA)
         self.clock = SnapshotTable(spark, self.path("clock"), "first_open_day date")
 
-    def click_writer(self, clicks: DataFrame) -> DataStreamWriter:
-        return clicks.writeStream.foreachBatch(self.update)
-
     def update(self, clicks: DataFrame, batch_id: int) -> None:
         clock = self.clock.read(before=batch_id).first()
         was_open = clock.first_open_day if clock else None

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.analytics.ads import ad_trend, arrival_slots, click_trend, sum_clicks
 from shoptrail.functions.times import HOUR, MINUTE
 from shoptrail.sinks.console import print_lines
 from shoptrail.sinks.incremental import TotalsTable, UpsertTable
-from shoptrail.streaming.job import ClickJob, store_changes
+from shoptrail.streaming.job import EVERY_FIVE_SECONDS, ClickJob
 
 
 def print_chart(chart: DataFrame) -> None:
@@ -24,7 +25,8 @@ class ClickTrend(ClickJob):
     """Chart the clicks that arrived in the last window by bucket of click time.
 
     Only one count per slide of arrival time and bucket is stored; windows are summed from those when read.
-    After each batch, `show` receives the current window's chart, oldest bucket first.
+    After each batch, `show` receives the current window's chart, oldest bucket first. A job that runs on a timer
+    also shows one for every slide without clicks, so the chart runs empty when traffic stops.
     """
 
     def __init__(
@@ -45,15 +47,26 @@ class ClickTrend(ClickJob):
         self.show = show
         keys = "slot timestamp, bucket_start timestamp"
         self.slots = TotalsTable(spark, self.path("slots"), keys, "click_count long")
+        self._shown_at = time.monotonic()
 
-    def click_writer(self, clicks: DataFrame) -> DataStreamWriter:
-        return clicks.writeStream.foreachBatch(self.update)
+    def start(self, *streams: DataFrame, trigger: Mapping | None = EVERY_FIVE_SECONDS) -> list[StreamingQuery]:
+        queries = super().start(*streams, trigger=trigger)
+        if trigger and "processingTime" in trigger:
+            ticks = self.spark.readStream.format("rate").load().writeStream.foreachBatch(self._show_if_idle)
+            ticks = ticks.trigger(processingTime=f"{self.slide_seconds} seconds")
+            queries.append(ticks.start(checkpointLocation=self.checkpoint("clock")))
+        return queries
+
+    def _show_if_idle(self, ticks: DataFrame, batch_id: int) -> None:
+        if time.monotonic() - self._shown_at >= self.slide_seconds:
+            self.show(self.chart(int(time.time()) // self.slide_seconds * self.slide_seconds))
 
     def update(self, clicks: DataFrame, batch_id: int) -> None:
         self.slots.commit(arrival_slots(clicks, self.slide_seconds, self.bucket_seconds), batch_id)
         latest_slot = self.slots.changes(batch_id).agg(F.unix_seconds(F.max("slot"))).first()[0]
         if latest_slot is not None:
             self.show(self.chart(latest_slot + self.slide_seconds))
+            self._shown_at = time.monotonic()
 
     def chart(self, end_seconds: int) -> DataFrame:
         """The buckets of the window that ends at the given epoch second, oldest first."""
@@ -77,8 +90,11 @@ class AdTrend(ClickJob):
         values = "click_count long, latest_count long"
         self.trend = UpsertTable(spark, self.path("trend"), "window_end timestamp, ad_id string", values)
 
-    def click_writer(self, clicks: DataFrame) -> DataStreamWriter:
-        return store_changes(ad_trend(clicks, self.window_seconds, self.slide_seconds), self.trend)
+    def derive(self, clicks: DataFrame) -> dict[str, DataFrame]:
+        return {"windows": ad_trend(clicks, self.window_seconds, self.slide_seconds)}
+
+    def update(self, windows: DataFrame, batch_id: int) -> None:
+        self.trend.commit(windows, batch_id)
 
     def result(self) -> DataFrame:
         return self.trend.read()

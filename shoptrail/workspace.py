@@ -5,12 +5,13 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 _COMPLETE = "_COMPLETE"
+_NOTE = "_NOTE"
 _DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _copies: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -108,12 +109,21 @@ class Folder:
         if not self._files.rename(self._child(name), self._child(new_name)):
             raise OSError(f"could not move {name} to {new_name} in {self.path}")
 
-    def write(self, name: str, rows: DataFrame) -> None:
-        """Write the rows to a subfolder as Parquet, then mark it complete."""
-        rows.write.parquet(f"{self.path}/{name}", mode="overwrite")
+    def write(self, name: str, rows: DataFrame, note: str = "", options: Mapping[str, str] | None = None) -> None:
+        """Write the rows to a subfolder as Parquet, and a short `note` with them, then mark it complete."""
+        rows.write.options(**options or {}).parquet(f"{self.path}/{name}", mode="overwrite")
+        if note:
+            with closing(self._files.create(self._child(f"{name}/{_NOTE}"))) as stream:
+                stream.write(note.encode())
         self._files.create(self._child(f"{name}/{_COMPLETE}")).close()
         self._written.add(name)
 
+    def note(self, name: str) -> str:
+        if not self.has(f"{name}/{_NOTE}"):
+            return ""
+        with closing(self._files.open(self._child(f"{name}/{_NOTE}"))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def is_complete(self, name: str) -> bool:
         return self.has(f"{name}/{_COMPLETE}")
 

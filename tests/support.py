@@ -117,6 +117,18 @@ def settings(spark, changes):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def measured(spark):
+    """Yield a counter that, after the block, holds the `rows_read` from files and `rows_shuffled` within it."""
+    context, work = spark.sparkContext._jsc.sc(), Counter()
+    first_job = context.dagScheduler().numTotalJobs()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+    for stage in map(context.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
+        work.update(rows_read=stage.inputRecords(), rows_shuffled=stage.shuffleWriteRecords())
+
+
 def recording_store(folder):
     """A stand-in for a key-value store: a `connect` whose clients log their calls, and a function to read it."""
     Path(folder).mkdir()
@@ -128,6 +140,12 @@ def recording_store(folder):
         def sadd(self, name, *members):
             self.hset(name, mapping=dict.fromkeys(members))
 
+        def scard(self, name):
+            return len(list(self.sscan_iter(name)))
+
+        def sscan_iter(self, name, *, count=None):
+            return (field for store_key, field, _ in contents() if store_key == name)
+
         def close(self):
             pass
 
@@ -146,11 +164,11 @@ def failing_write(number):
     """Make the given one of the coming folder writes die after its data is on disk but before it is complete."""
     write, calls = Folder.write, count(1)
 
-    def unreliable(folder, name, rows):
+    def unreliable(folder, name, rows, *extras):
         if next(calls) == number:
             rows.write.parquet(f"{folder.path}/{name}", mode="overwrite")
             raise OSError("failure made up for the test")
-        write(folder, name, rows)
+        write(folder, name, rows, *extras)
 
     with patch.object(Folder, "write", unreliable):
         yield

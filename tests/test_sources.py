@@ -96,7 +96,7 @@ def test_published_clicks_read_back_unchanged(spark, tmp_path, file_format, ad):
 
 def test_text_files_refuse_a_message_with_a_line_break(spark, tmp_path):
     with pytest.raises(Exception, match="line break"):
-        MessageFolder(str(tmp_path)).write(encode_ad_clicks(typed_clicks(spark, [click(NOON, ad="a\nb")])))
+        MessageFolder(str(tmp_path), "text").write(encode_ad_clicks(typed_clicks(spark, [click(NOON, ad="a\nb")])))
 
 
 def test_a_topic_is_followed_from_the_latest_offset_and_read_as_records(spark):

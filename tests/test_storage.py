@@ -1,14 +1,15 @@
 """Incremental tables and shared scratch storage."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from shoptrail.sinks import incremental
+from shoptrail.sinks import incremental, pruning
 from shoptrail.sinks.blacklist import Blacklist
 from shoptrail.sinks.incremental import AppendTable, SnapshotTable, TotalsTable, UpsertTable
-from shoptrail.workspace import scratch_folder
+from shoptrail.workspace import materialize, release, scratch_folder
 from tests.support import bag, failing_write
 
 BATCHES = [[("a", 1), ("b", 2)], [("a", 3)], [], [("b", -2), ("c", 1)], [("a", 5)]]
@@ -63,13 +64,36 @@ def test_a_table_removes_only_superseded_folders_that_it_wrote_itself(spark, tmp
     left = {path.name.removeprefix("batches_") for path in tmp_path.iterdir()}
     assert left == {"0_0_0", "0_1_1", "2_2_0", "3_3_0"}
     assert bag(table.read()) == bag([("a", 4)])
+    assert table.superseded_folders() == [f"{tmp_path}/batches_0_0_0"]
 
 
-@pytest.mark.parametrize("listed_days", [64, 1])
-def test_lookup_finds_the_wanted_keys_with_or_without_pruning(spark, tmp_path, monkeypatch, listed_days):
-    monkeypatch.setattr(incremental, "MAX_LISTED_VALUES", listed_days)
+def test_a_note_is_stored_with_its_batch_and_survives_a_stop_after_a_fold(spark, tmp_path):
+    table = table_of(TotalsTable, spark, tmp_path)
+    assert table.note() == {}
+    for batch_id in (0, 1):
+        table.commit(pairs(spark, []), batch_id, {"seen": batch_id})
+    with failing_write(2), pytest.raises(OSError):
+        table.commit(pairs(spark, []), 2, {"seen": 2})
+    assert table_of(TotalsTable, spark, tmp_path).note() == {"seen": 1}
+
+
+def test_release_removes_a_materialized_copy_and_nothing_else(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    copy = materialize(given)
+    folder = Path(copy.inputFiles()[0].removeprefix("file:")).parent
+    release(given, copy.select("id"))
+    assert copy.count() == 3
+    release(copy, copy)
+    assert not folder.exists() and given.count() == 3
+
+
+@pytest.mark.parametrize("index", [None, "key"])
+@pytest.mark.parametrize("max_ranges", [64, 1])
+def test_lookup_finds_the_wanted_keys_however_coarse_the_pruning(spark, tmp_path, monkeypatch, max_ranges, index):
+    monkeypatch.setattr(pruning, "MAX_RANGES", max_ranges)
     rows = [(date(2025, 3, day), key, day) for day in (1, 2, 3) for key in "ab"]
-    table = TotalsTable(spark, str(tmp_path), "day date, key string", "n long")
+    table = TotalsTable(spark, str(tmp_path), "day date, key string", "n long", index=index)
     table.commit(spark.createDataFrame(rows, table.columns), 0)
     wanted = spark.createDataFrame([rows[0], rows[0], rows[5]], table.columns).drop("n")
     assert bag(table.lookup(wanted)) == bag([rows[0], rows[5]])

@@ -1,22 +1,26 @@
 """Streaming jobs, batch by batch: late rows, restarts and failures in the middle of a batch."""
 
 from datetime import date, timedelta
+from queue import Queue
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shoptrail.session import STREAM_SETTINGS
 from shoptrail.sinks.console import preview
+from shoptrail.sinks.incremental import FOLD_EVERY
+from shoptrail.sources.schemas import SCHEMAS
 from shoptrail.sources.streams import MessageFolder, read_table_stream
 from shoptrail.streaming.bans import BlacklistCounters, BlacklistWatch
 from shoptrail.streaming.bursts import ClickBursts
 from shoptrail.streaming.ingest import ClickConversions, DedupClicks, IngestClicks
-from shoptrail.streaming.job import UNTIL_CAUGHT_UP
+from shoptrail.streaming.job import UNTIL_CAUGHT_UP, running
 from shoptrail.streaming.page_hops import PageHops
 from shoptrail.streaming.rankings import AreaTopAds, CleanTopAds, HourlyTopCategories
-from shoptrail.streaming.replay import replay
+from shoptrail.streaming.replay import backfill, replay
 from shoptrail.streaming.serving import LiveServing
-from shoptrail.streaming.totals import AreaUsers, ClosedDayCounts, GeoAdCounts
+from shoptrail.streaming.totals import AdAudience, AreaUsers, ClosedDayCounts, GeoAdCounts
 from shoptrail.streaming.trends import AdTrend, ClickTrend
 from tests.support import action, arrow_table, at, bag, click, failing_write, frame, message, recording_store, settings
 
@@ -234,6 +238,73 @@ def test_the_store_ends_up_holding_exactly_the_served_records(feed, tmp_path):
     )
 
 
+@pytest.mark.parametrize(
+    ("job_type", "options", "records"),
+    [
+        (BlacklistWatch, {"threshold": 2}, [("blacklist", "u", None)]),
+        (GeoAdCounts, {}, [("date:area:city:ads", "2025-03-14_N_a_1", "2")]),
+        (AreaTopAds, {}, [("top3_ads_per_day:2025-03-14", "N", '{"1":2}')]),
+    ],
+)
+def test_a_job_serves_its_own_result(feed, tmp_path, job_type, options, records):
+    connect, contents = recording_store(tmp_path / "store")
+    job = feed(job_type, connect=connect, **options)
+    for number in (1, 2):
+        job.send([click(second(number))])
+    assert contents() == records
+
+
+def test_a_ban_added_to_the_store_gates_the_next_batch(feed, tmp_path):
+    connect, contents = recording_store(tmp_path / "store")
+    counters = feed(BlacklistCounters, connect=connect)
+    counters.send([click(second(1))])
+    connect().sadd("blacklist", "u")
+    assert counters.send([click(second(2))]) == bag([(TODAY, "1", "u", 1, True)])
+    assert bag(contents()) == bag([("blacklist", "u", None), ("date:ads:user:click", "2025-03-14_1_u", "1")])
+
+
+def test_audiences_add_up_across_failures(spark, feed):
+    audience = feed(AdAudience, users=frame(spark, "user_info", [{"user_id": 7, "age": 29, "gender": "f"}]))
+    first = audience.send([click(second(1), "7"), click(second(2), "07")])
+    assert {(gender, count) for _, gender, _, count in first} == {("f", 1), ("unknown", 1)}
+    assert audience.send([click(second(3), "7")]) == bag((*row[:3], 1 + (row[1] == "f")) for row in first)
+
+
+def test_a_job_resumes_from_every_step_of_a_fold(feed):
+    totals = feed(GeoAdCounts)
+    for number in range(FOLD_EVERY):
+        (totals.folder / "ads_log").mkdir(exist_ok=True)
+        pq.write_table(arrow_table("ads_log", SECOND_BATCH[::3]), totals.folder / "ads_log" / f"early-{number}.parquet")
+    one_by_one = totals.spark.readStream.schema(SCHEMAS["ads_log"]).option("maxFilesPerTrigger", 1)
+    totals.job().run(one_by_one.parquet(str(totals.folder / "ads_log")), trigger=UNTIL_CAUGHT_UP)
+    assert totals.send(SECOND_BATCH[::3]) == bag([(TODAY, "N", "a", "2", FOLD_EVERY + 1)])
+    assert len({path.split("/")[-2] for path in totals.job().result().inputFiles()}) == 2
+    assert totals.job().rejects().count() == FOLD_EVERY + 1
+
+
+def test_a_job_is_one_query_with_its_state_in_rocksdb_on_any_session(spark, tmp_path):
+    plain = spark.newSession()
+    for key in STREAM_SETTINGS:
+        plain.conf.unset(key)
+    replay(BlacklistWatch(plain, tmp_path), frame(plain, "ads_log", FIRST_BATCH), batches=1)
+    assert [path.name for path in (tmp_path / "checkpoints").iterdir()] == ["clicks"]
+    assert any(tmp_path.rglob("*.changelog"))
+    assert not any(plain.conf.get(key, None) for key in STREAM_SETTINGS)
+
+
+def test_the_chart_is_shown_while_no_clicks_arrive(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    charts = Queue()
+    job = ClickTrend(spark, tmp_path, slide_seconds=1, show=lambda chart: charts.put(chart.collect()))
+    with running(job.start(MessageFolder(str(tmp_path / "in")).stream(spark))):
+        assert charts.get(timeout=60) == charts.get(timeout=60) == []
+
+
+def test_a_job_that_needs_arrival_order_is_not_backfilled_in_file_order(spark, tmp_path, odd_dir):
+    with pytest.raises(ValueError, match="order of arrival"):
+        backfill(BlacklistCounters(spark, tmp_path), odd_dir)
+
+
 def test_a_replay_runs_in_several_batches_and_refuses_a_used_folder(spark, tmp_path):
     job, log = GeoAdCounts(spark, tmp_path), frame(spark, "ads_log", FIRST_BATCH + SECOND_BATCH)
     assert sum(row.click_count for row in replay(job, log).collect()) == 9
@@ -244,7 +315,7 @@ def test_a_replay_runs_in_several_batches_and_refuses_a_used_folder(spark, tmp_p
 
 def test_results_can_be_read_while_a_job_follows_a_message_folder(spark, tmp_path):
     (tmp_path / "in").mkdir()
-    messages = MessageFolder(str(tmp_path / "in")).stream(spark)
+    messages = MessageFolder(str(tmp_path / "in"), "text").stream(spark)
     queries = IngestClicks(spark, tmp_path).start(messages, trigger={"processingTime": "1 second"})
     queries.append(preview(messages))
     try:
