@@ -12,7 +12,7 @@ from shoptrail.analytics.ads import USER_AD, daily_user_ad_counts
 from shoptrail.analytics.bans import BAN_THRESHOLD
 from shoptrail.functions.times import day_of
 from shoptrail.operators.joins import join_lookup
-from shoptrail.operators.pairs import count_shared_groups
+from shoptrail.operators.pairs import similar_set_candidates
 from shoptrail.sources.actions import as_logged, timed_actions
 from shoptrail.workspace import materialize
 
@@ -80,33 +80,26 @@ def blacklist_screen(clicks: DataFrame, record_count: int, threshold: int = BAN_
 
 
 def ad_audience_overlap(
-    clicks: DataFrame, min_overlap: float = 0.15, min_users: int = 10, bins: int = 8192
+    clicks: DataFrame, min_overlap: float = 0.15, min_users: int = 10, bins: int = 8192, bands: int = 512
 ) -> DataFrame:
     """Pairs of ads whose audiences have an estimated Jaccard overlap of at least `min_overlap`.
 
     Users are hashed into `bins` bins and each ad keeps its lowest hash per bin. The overlap is the share of
-    the bins used by either ad in which both agree (Li, Owen and Zhang, "One permutation hashing", 2012).
+    the bins used by either ad in which both agree (Li, Owen and Zhang, "One permutation hashing", 2012). Only
+    ads that agree in one of the `bands` are compared; by default that misses 1 in 500 pairs with an overlap of 0.2.
     """
     user_hash = F.xxhash64("user_id")
-    signatures = materialize(
-        clicks.groupBy(F.col("ad_id").alias("member"), F.pmod(user_hash, F.lit(bins)).alias("bin")).agg(
-            F.min(user_hash).alias("group")
-        )
-    )
+    lowest = clicks.groupBy("ad_id", F.pmod(user_hash, F.lit(bins)).alias("bin")).agg(F.min(user_hash).alias("hash"))
     ads = materialize(
-        signatures.groupBy("member")
-        .agg(F.count("*").alias("size"), F.collect_list("bin").alias("bins"))
-        .where(F.col("size") >= min_users)
+        lowest.groupBy(F.col("ad_id").alias("member"))
+        .agg(F.collect_list("bin").alias("bins"), F.collect_list("hash").alias("hashes"))
+        .where(F.size("bins") >= min_users)
     )
-    memberships = signatures.join(ads, "member", "left_semi").select("group", "member")
+    overlap = "size(array_intersect(hashes_a, hashes_b)) / size(array_union(bins_a, bins_b))"
     return (
-        count_shared_groups(memberships, max(1, math.ceil(min_overlap * min_users)))
-        .join(ads.selectExpr("member AS a", "size AS size_a"), "a")
-        .join(ads.selectExpr("member AS b", "size AS size_b"), "b")
-        # Only pairs that can still qualify fetch the lists of bins.
-        .where(F.col("shared") >= F.greatest("size_a", "size_b") * min_overlap)
-        .join(ads.selectExpr("member AS a", "bins AS bins_a"), "a")
-        .join(ads.selectExpr("member AS b", "bins AS bins_b"), "b")
-        .selectExpr("a AS ad_a", "b AS ad_b", "shared / size(array_union(bins_a, bins_b)) AS overlap")
+        similar_set_candidates(ads, bands)
+        .join(ads.toDF("a", "bins_a", "hashes_a"), "a")
+        .join(ads.toDF("b", "bins_b", "hashes_b"), "b")
+        .selectExpr("a AS ad_a", "b AS ad_b", f"{overlap} AS overlap")
         .where(F.col("overlap") >= min_overlap)
     )

@@ -29,7 +29,7 @@ def session_order_propensity(
     the account's attributes, and how the account's earlier sessions ended.
     """
     openings = materialize(_openings(actions, cutoff, opening_seconds))
-    examples = _with_features(_with_history(openings).join(users, "user_id", "left"))
+    examples = _with_features(join_lookup(_with_history(openings), users, ["user_id"], "left"))
     train, test = examples.where("past"), examples.where("NOT past")
     scored = predict_probability(train, test, "ordered_later", penalty=10.0, standardize=False)
     return scored.select("session_id", "ordered_later", "score")

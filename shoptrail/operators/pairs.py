@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.graphs import connected_components
 from shoptrail.operators.joins import join_lookup
 from shoptrail.operators.ranking import rank_all, top_n
-from shoptrail.workspace import materialize, spread
+from shoptrail.workspace import materialize, release, spread
 
 SMALL_GROUP = 32
 PIVOTS_PER_CELL = 2
@@ -33,6 +33,21 @@ def count_shared_groups(memberships: DataFrame, min_shared: int, small_group: in
     return counts.where(F.col("shared") >= min_shared)
 
 
+def similar_set_candidates(sets: DataFrame, bands: int) -> DataFrame:
+    """The pairs `a < b` of `member`s whose arrays of `hashes` agree in a band of two MinHash values.
+
+    Sets with a Jaccard similarity of s are paired with probability 1 - (1 - s²) ** bands, so those that merely
+    have something in common rarely are.
+    """
+
+    def lowest(number: int) -> Column:
+        return F.array_min(F.transform("hashes", lambda value: F.xxhash64(value, F.col("band") * 2 + number)))
+
+    banded = spread(sets.select("member", "hashes"), "member").withColumn("band", F.expr(f"explode(sequence(1, {bands}))"))
+    buckets = materialize(banded.select(F.xxhash64(lowest(0), lowest(1)).alias("group"), "member"))
+    return count_shared_groups(buckets, 1).drop("shared")
+
+
 def _total_shared(counts: DataFrame, more: DataFrame) -> DataFrame:
     return counts.unionByName(more).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
 
@@ -109,12 +124,9 @@ def linked_components(memberships: DataFrame, min_shared: int, pivots: int = PIV
         if unsettled.isEmpty():
             return components
         can_continue = members.where(F.col("larger_groups") >= min_shared - depth - 1).drop("degree")
-        split = materialize(
-            unsettled.join(can_continue, "member")
-            .where(F.col("group") > F.element_at("cell", -1))
-            .select(F.array_append("cell", F.col("group")).alias("cell"), "member", "degree")
-        )
+        split = materialize(_split_cells(unsettled, can_continue))
         cells = materialize(join_lookup(split, materialize(_crowds(split, "cell")), ["cell"], "left_semi"))
+        release(unsettled, split)
     centres = materialize(cells.groupBy("cell").agg(F.min("member").alias("dst")))
     spokes = join_lookup(cells, centres, ["cell"]).select(F.col("member").alias("src"), "dst")
     return connected_components(links.unionByName(spokes))
@@ -160,11 +172,37 @@ def _pivot_links(cells: DataFrame, members: DataFrame, min_shared: int) -> DataF
 
 
 def _unsettled_cells(cells: DataFrame, components: DataFrame) -> DataFrame:
-    """The non-pivot members of those cells in which they still span more than one component."""
+    """The non-pivot members of those cells in which they still span more than one component.
+
+    `inside` marks the members of the component that has the most memberships in the cell.
+    """
     rest = cells.where(~F.array_contains("pivots", F.struct("degree", "member"))).drop("pivots")
     if rest.isEmpty():
         return rest
     labelled = join_lookup(rest, components.withColumnRenamed("node", "member"), ["member"], "left")
-    label = F.coalesce("component", "member")
-    mixed = labelled.groupBy("cell").agg((F.min(label) != F.max(label)).alias("mixed")).where("mixed")
-    return materialize(join_lookup(rest, materialize(mixed.drop("mixed")), ["cell"], "left_semi"))
+    labelled = labelled.withColumn("component", F.coalesce("component", "member"))
+    mixed = (
+        labelled.groupBy("cell", "component")
+        .agg(F.sum("degree").alias("load"))
+        .groupBy("cell")
+        .agg(F.max(F.struct("load", "component"))["component"].alias("heaviest"), F.count("*").alias("components"))
+        .where("components > 1")
+    )
+    marked = join_lookup(labelled, materialize(mixed), ["cell"])
+    return materialize(marked.selectExpr("cell", "member", "degree", "component = heaviest AS inside"))
+
+
+def _split_cells(unsettled: DataFrame, members: DataFrame) -> DataFrame:
+    """Extend the cells by one more group each.
+
+    Members inside are connected already, so a new cell matters only if a member outside enters it. Those inside
+    then go through their own groups or through the groups so opened, whichever are fewer. A busy member of a
+    known ring is therefore not paired with all its groups in each of its cells.
+    """
+    outside = unsettled.where("NOT inside").join(members, "member").where(F.col("group") > F.element_at("cell", -1))
+    opened = materialize(outside.select("cell", "group").distinct())
+    inside = join_lookup(unsettled.where("inside"), materialize(opened.groupBy("cell").count()), ["cell"])
+    by_own = inside.where("degree <= count").join(members, "member").join(opened, ["cell", "group"], "left_semi")
+    by_opened = inside.where("degree > count").join(opened, "cell").join(members, ["member", "group"], "left_semi")
+    columns = [F.array_append("cell", F.col("group")).alias("cell"), "member", "degree"]
+    return outside.select(columns).union(by_own.select(columns)).union(by_opened.select(columns))

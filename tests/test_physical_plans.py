@@ -1,16 +1,19 @@
 """What Spark actually executes: pruned scans, no repeated work, and no task that a hot key overloads."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.analytics import attribution, fraud, pages, products, search, sessions, steps
+from shoptrail.models import multi_touch, propensity
 from shoptrail.operators import joins
+from shoptrail.operators.pairs import linked_components, similar_set_candidates
 from shoptrail.plans.catalog import all_plans
 from shoptrail.sources.actions import normalize_actions
 from shoptrail.sources.messages import parse_ad_clicks
-from tests.support import frame, settings
+from tests.support import action, bag, frame, measured, settings, typed_actions
 
 ROWS = 120_000
 
@@ -110,3 +113,50 @@ def test_no_shuffle_partition_receives_the_hot_key_whole(spark, monkeypatch, ske
             shuffles = shuffle_sizes(checksum._jdf.queryExecution().executedPlan())
             # An even share of the largest shuffle would be an eighth.
             assert max(map(max, shuffles)) < 0.22 * max(map(sum, shuffles)), name
+
+
+def score_from_all_columns(train, rows, label, penalty, standardize):
+    return rows.withColumn("score", F.hash("*"))
+
+
+def test_guest_sessions_do_not_meet_in_one_partition(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
+    monkeypatch.setattr(propensity, "predict_probability", score_from_all_columns)
+    guest = frame(spark, "user_visit_action", [action("s", "2025-03-14 10:00:00")])
+    guests = guest.withColumn("session_id", F.expr("explode(transform(sequence(1, 20000), n -> md5(string(n))))"))
+    users = frame(spark, "user_info", [{"user_id": 1, "age": 30}])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        scores = propensity.session_order_propensity(normalize_actions(guests), users, date(2025, 3, 13))
+        assert len(scores.collect()) == 20_000
+    shuffles = shuffle_sizes(scores._jdf.queryExecution().executedPlan())
+    assert max(map(max, shuffles)) < 0.22 * max(map(sum, shuffles))
+
+
+def test_work_on_a_ring_of_busy_members_grows_in_proportion(spark):
+    def rows_shuffled(moments):
+        # Five bots share every moment. Each moment also has a bystander, who attends four large ones besides.
+        bots = spark.range(moments).selectExpr("id AS group", "explode(sequence(-5L, -1L)) AS member")
+        bystanders = spark.range(moments).selectExpr("explode(array(id, -1, -2, -3, -4)) AS group", "id AS member")
+        with measured(spark) as work:
+            assert bag(linked_components(bots.union(bystanders), 5)) == bag((bot, -5) for bot in range(-5, 0))
+        return work["rows_shuffled"]
+
+    assert rows_shuffled(1_600) < 5 * rows_shuffled(400)
+
+
+def test_sets_that_merely_share_something_are_rarely_compared(spark):
+    # Each of 600 sets has 200 values of its own and two that all have; sets 0 and 1 are the same.
+    own = "transform(sequence(1, 200), n -> xxhash64(n, greatest(id, 1)))"
+    sets = spark.range(600).selectExpr("id AS member", f"concat({own}, array(1L, 2L)) AS hashes")
+    candidates = similar_set_candidates(sets, bands=64).collect()
+    assert (0, 1) in candidates and len(candidates) < 0.02 * 600**2 / 2
+
+
+def test_attribution_does_not_pair_a_busy_users_orders_with_their_clicks(spark):
+    # Within one day, that would be five billion pairs.
+    clicks = spark.range(250_000).selectExpr("'7' AS user_id", "'a' AS ad_id", "timestamp_millis(id * 320) AS clicked_at")
+    order = typed_actions(spark, [action("s", "2025-03-14 10:00:00", user_id=7, order_category_ids="1")])
+    orders = order.withColumn("action_time", F.expr("explode(sequence(timestamp(0), timestamp(79998), interval 2 second))"))
+    (ad,) = multi_touch.ad_multi_touch_attribution(clicks, orders, tolerance=0.05).collect()
+    assert ad[:3] == ("a", 250_000, 40_000)
