@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime, timezone
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +13,16 @@ from shoptrail.analytics.ads import GEO_AD, count_clicks
 from shoptrail.analytics.categories import daily_category_counts
 from shoptrail.functions.times import DAY, period_number
 from shoptrail.sinks.incremental import TotalsTable
+from shoptrail.sinks.pruning import any_of
 from shoptrail.sinks.tables import replace_partitions, replace_table
 from shoptrail.sources.actions import normalize_actions
-from shoptrail.sources.messages import parse_ad_clicks
+from shoptrail.sources.messages import parse_ad_records
 from shoptrail.workspace import scratch_folder
 
 CATEGORY_DAYS_TABLE = "category_daily_counts"
 
+_EPOCH = date(1970, 1, 1)
+
 
 def refresh_category_days(raw: DataFrame, folder: str, days: Sequence[date] | None = None) -> DataFrame:
     """Store each category's daily counts and return the whole table.
@@ -44,8 +48,8 @@ def refresh_category_days(raw: DataFrame, folder: str, days: Sequence[date] | No
 class GeoCountLoads:
     """Click totals per day, area, city and ad, merged one *load* at a time.
 
-    A load is all records that arrived on one date, and must be complete when it is merged. Each load is one
-    atomic batch of the table, numbered by its date, so the table itself records which loads it holds.
+    A load is all records that arrived on one date. It is one atomic batch of the table, whose note records the
+    loads merged so far, by their number of days since the epoch, and how many records each had.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -56,19 +60,49 @@ class GeoCountLoads:
             keys="day date, area string, city string, ad_id string",
             values="click_count long, first_load date, last_load date, load_count long",
             merge={"first_load": F.min, "last_load": F.max},
-            fold_every=None,
         )
 
-    def merge(self, records: DataFrame) -> DataFrame:
-        """Merge, in date order, the loads among the records that are not merged yet; return the table."""
-        load = period_number("arrived_at", DAY)
-        new_records = records.where(~load.isin(self.table.batch_ids()))
+    def merged_loads(self) -> dict[int, int]:
+        return {int(load): records for load, records in self.table.note().items()}
+
+    def due(self, records: DataFrame, through: date | None = None) -> DataFrame:
+        """The records of the loads up to `through` that are not merged, and of the latest one that is.
+
+        The filter is on plain ranges of arrival time, so that it reaches the files.
+        """
+        today = datetime.now(timezone.utc).date()
+        if through is not None and through >= today:
+            raise ValueError(f"the load of {through} is not complete before that day has ended")
+        end = (through - _EPOCH).days + 1 if through else (today - _EPOCH).days
+        stops = [*(load for load in sorted(self.merged_loads())[:-1] if load < end), end]
+
+        def start_of(load: int) -> str:
+            return f"timestamp_seconds({load * DAY})"
+
+        gaps = [(after + 1, stop) for after, stop in pairwise(stops) if after + 1 < stop]
+        in_gaps = [f"arrived_at >= {start_of(first)} AND arrived_at < {start_of(stop)}" for first, stop in gaps]
+        return records.where(any_of([f"arrived_at < {start_of(stops[0])}", *in_gaps]))
+
+    def merge(self, records: DataFrame, through: date | None = None) -> DataFrame:
+        """Merge, in date order, the loads that are not merged yet, and return the table.
+
+        Loads after `through`, by default yesterday, are left for later. If the records show that the latest merged
+        load was not complete, nothing is merged and an error says so.
+        """
+        load = period_number("arrived_at", DAY).alias("load")
         # One pass over the records counts all loads; each merge then reads only its own partition.
-        counts = count_clicks(parse_ad_clicks(new_records), load.alias("load"), *GEO_AD)
+        counts = count_clicks(parse_ad_records(self.due(records, through)), load, *GEO_AD)
         staging = scratch_folder(self.spark, "loads")
         counts = replace_table(counts.hint("rebalance", "load"), staging, "counts", ["load"])
+        merged, found = self.merged_loads(), dict(counts.groupBy("load").sum("click_count").collect())
+        for number in merged.keys() & found.keys():
+            if merged[number] != found[number]:
+                day = date.fromordinal(_EPOCH.toordinal() + number)
+                raise ValueError(f"the load of {day} was merged with {merged[number]} records but has {found[number]}")
+
         load_date = F.date_from_unix_date(F.col("load").cast("int"))
         changes = counts.withColumns({"first_load": load_date, "last_load": load_date, "load_count": F.lit(1)})
-        for (number,) in sorted(counts.select("load").distinct().collect()):
-            self.table.commit(changes.where(F.col("load") == number), number)
+        for number in sorted(found.keys() - merged.keys()):
+            merged[number] = found[number]
+            self.table.commit(changes.where(f"load = {number} AND day IS NOT NULL"), len(merged) - 1, merged)
         return self.table.read()

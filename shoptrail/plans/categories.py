@@ -15,8 +15,9 @@ def top_categories(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, count_pays: bool = True
 ) -> DataFrame:
     """Rank the period's categories by clicks, orders and payments; append the top ten to a result table."""
-    database, store = attached_database(spark, data_dir), ParquetResults(output_folder(spark, output_dir))
-    return reports.run_top_categories(spark, database, CONDITIONS, store, count_pays).drop(TASK_ID)
+    store = ParquetResults(output_folder(spark, output_dir))
+    with attached_database(spark, data_dir) as database:
+        return reports.run_top_categories(spark, database, CONDITIONS, store, count_pays).drop(TASK_ID)
 
 
 def top_categories_no_pay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -26,8 +27,9 @@ def top_categories_no_pay(spark: SparkSession, data_dir: str, output_dir: str |
 
 def top_category_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find the ten sessions that clicked each top-ten category most, and append them to a result table."""
-    database, store = attached_database(spark, data_dir), ParquetResults(output_folder(spark, output_dir))
-    return reports.run_top_category_sessions(spark, database, CONDITIONS, store).drop(TASK_ID)
+    store = ParquetResults(output_folder(spark, output_dir))
+    with attached_database(spark, data_dir) as database:
+        return reports.run_top_category_sessions(spark, database, CONDITIONS, store).drop(TASK_ID)
 
 
 def category_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,8 +42,14 @@ def scratch_database(spark: SparkSession) -> str:
     return database
 
 
-def attached_database(spark: SparkSession, data_dir: str) -> str:
-    """A new database through which the data folder's action log can be read by name, without a copy."""
+@contextmanager
+def attached_database(spark: SparkSession, data_dir: str, *tables: str) -> Iterator[str]:
+    """Within the block, a database through which the action log and the `tables` can be read by name, uncopied."""
     database = scratch_database(spark)
-    attach_table(spark, data_dir, database, "user_visit_action")
-    return database
+    try:
+        for table in ("user_visit_action", *tables):
+            attach_table(spark, data_dir, database, table)
+        yield database
+    finally:
+        # The tables are external, so only their names go.
+        spark.sql(f"DROP DATABASE {database} CASCADE")

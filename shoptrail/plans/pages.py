@@ -12,12 +12,14 @@ from shoptrail.sources.tables import read_actions, read_input
 
 def page_flow_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the conversion of each hop of the checkout flow in the reporting period."""
-    return reports.run_page_flow_conversion(spark, attached_database(spark, data_dir), CONDITIONS)
+    with attached_database(spark, data_dir) as database:
+        return reports.run_page_flow_conversion(spark, database, CONDITIONS)
 
 
 def page_avg_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the mean time that visitors stay on each page in the reporting period."""
-    return reports.run_page_avg_dwell(spark, attached_database(spark, data_dir), CONDITIONS)
+    with attached_database(spark, data_dir) as database:
+        return reports.run_page_avg_dwell(spark, database, CONDITIONS)
 
 
 def page_visits(spark: SparkSession, data_dir: str) -> DataFrame:

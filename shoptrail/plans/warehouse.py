@@ -50,5 +50,5 @@ def validate_actions(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def run_offline_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the four standard reports under one task id, and return each one's row count and control total."""
-    database = attached_database(spark, data_dir)
-    return reports.run_offline_reports(spark, database, CONDITIONS, output_folder(spark, output_dir))
+    with attached_database(spark, data_dir) as database:
+        return reports.run_offline_reports(spark, database, CONDITIONS, output_folder(spark, output_dir))

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from shoptrail.sources.tables import catalog_name
+from shoptrail.sources.tables import catalog_name, table_location
 
 
 def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], scope: str) -> DataFrame:
@@ -25,5 +25,6 @@ def replace_partitions(rows: DataFrame, folder: str, table: str, partition_by: S
 
 
 def replace_catalog_table(rows: DataFrame, database: str, table: str) -> None:
-    """Store the rows as a catalog table, in place of an earlier one of that name."""
-    rows.write.saveAsTable(catalog_name(database, table), format="parquet", mode="overwrite")
+    """Store the rows as a catalog table, in place of an earlier one of that name, even one the catalog forgot."""
+    writer = rows.write.option("path", table_location(rows.sparkSession, database, table))
+    writer.saveAsTable(catalog_name(database, table), format="parquet", mode="overwrite")

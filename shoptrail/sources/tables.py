@@ -36,9 +36,23 @@ def catalog_name(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
+def table_location(spark: SparkSession, database: str, table: str) -> str:
+    """Where a database keeps a table, or would by default if the catalog does not know the database."""
+    if spark.catalog.databaseExists(catalog_name(database)):
+        return f"{spark.catalog.getDatabase(catalog_name(database)).locationUri}/{table}"
+    return f"{spark.conf.get('spark.sql.warehouse.dir')}/{database.lower()}.db/{table}"
+
+
 def read_table(spark: SparkSession, database: str, table: str) -> DataFrame:
-    """Read an input table by name from a catalog database, checked against its declared schema."""
-    rows = spark.table(catalog_name(database, table))
+    """Read an input table by name from a catalog database, checked against its declared schema.
+
+    Spark's built-in catalog forgets everything when its process ends. A table that an earlier process loaded is
+    then found in the warehouse folder.
+    """
+    if spark.catalog.tableExists(catalog_name(database, table)):
+        rows = spark.table(catalog_name(database, table))
+    else:
+        rows = spark.read.parquet(table_location(spark, database, table))
     columns = SCHEMAS[table].fieldNames()
     for name, former in _FORMER_NAMES.items():
         if name in columns and name not in rows.columns:

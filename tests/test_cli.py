@@ -1,6 +1,10 @@
-"""The command line, end to end within the test session."""
+"""The command line, end to end."""
 
 import json
+import os
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
@@ -21,8 +25,18 @@ def test_load_the_warehouse_then_report_on_it(spark, odd_dir, tmp_path, capsys):
     assert capsys.readouterr().out.startswith("1-2 = 0.")
 
 
+def test_the_warehouse_outlives_the_process_that_loaded_it(spark, odd_dir, tmp_path):
+    command = [sys.executable, "-m", "shoptrail", "--conf", "spark.ui.enabled=false"]
+    environment = os.environ | {"PYTHONPATH": str(Path(__file__).parents[1])}
+    load = ["load-warehouse", "--data", odd_dir]
+    for words in (load, load, ["top-categories", "--output", str(tmp_path)]):
+        subprocess.run([*command, *words, "--database", "shop"], cwd=tmp_path, env=environment, check=True, timeout=600)
+    stored = spark.read.parquet(str(tmp_path / "category_top10")).drop("taskId")
+    assert bag(stored) == bag(sql_rows(odd_dir, "SELECT * EXCLUDE rank FROM period_categories WHERE rank <= 10"))
+
+
 def test_publish_clicks_then_stream_them(spark, odd_dir, tmp_path):
-    channel = ["--messages", str(tmp_path / "messages"), "--message-format", "parquet"]
+    channel = ["--messages", str(tmp_path / "messages")]
     main(["publish-clicks", "--data", odd_dir, *channel])
     main(["stream", "blacklist", *channel, "--folder", str(tmp_path / "job"), "--data", odd_dir, "--once"])
     assert bag(BlacklistWatch(spark, tmp_path / "job").result()) == bag(sql_rows(odd_dir, "FROM blacklist"))

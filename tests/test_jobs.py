@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -177,6 +177,33 @@ def test_loads_are_merged_once_and_resume_after_a_stop(spark, tmp_path):
         assert bag(GeoCountLoads(spark, str(tmp_path)).merge(records)) == bag(merged)
 
 
+def test_a_load_that_is_still_growing_is_not_sealed_silently(spark, tmp_path):
+    morning, afternoon = click(at("2025-03-03 10:00:00")), click(at("2025-03-03 15:00:00"))
+    loads = GeoCountLoads(spark, str(tmp_path))
+    assert loads.merge(frame(spark, "ads_log", [morning]), through=date(2025, 3, 2)).count() == 0
+    with pytest.raises(ValueError, match="not complete"):
+        loads.merge(frame(spark, "ads_log", []), through=date.max)
+    assert loads.merge(frame(spark, "ads_log", [morning, click(datetime.now() + timedelta(minutes=9))])).count() == 1
+    with pytest.raises(ValueError, match="2025-03-03 was merged with 1 records but has 2"):
+        loads.merge(frame(spark, "ads_log", [morning, afternoon]))
+
+
+def test_merged_loads_are_skipped_in_the_scan_but_a_missed_one_is_not(spark, tmp_path):
+    days = [click(at(f"2025-03-0{day} 10:00:00")) for day in range(1, 7)]
+    loads = GeoCountLoads(spark, str(tmp_path))
+    loads.merge(frame(spark, "ads_log", [days[0], days[1], days[3], days[4]]))
+    due = loads.due(read_input(spark, write_tables(tmp_path / "data", ads_log=days), "ads_log"))
+    assert sorted(row.arrived_at.day for row in due.collect()) == [3, 5, 6]
+    assert "PushedFilters: [Or(LessThan(arrived_at," in due._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_report_on_a_data_folder_leaves_no_database_and_the_data_as_it_was(spark, odd_dir):
+    databases = spark.catalog.listDatabases()
+    assert warehouse.run_offline_reports(spark, odd_dir).count() == 4
+    assert spark.catalog.listDatabases() == databases
+    assert read_input(spark, odd_dir, "user_visit_action").count() > 0
+
+
 def test_backfill_keeps_members_and_a_second_run_adds_nobody(spark, odd_dir, tmp_path):
     blacklist = Blacklist(spark, f"{tmp_path}/blacklist")
     blacklist.add(frame(spark, "banned_users", [{"user_id": "by_hand"}]))
