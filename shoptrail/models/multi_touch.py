@@ -48,7 +48,7 @@ def ad_multi_touch_attribution(
     mean_effect, moved = _FIRST_EFFECT, math.inf
     while moved > tolerance:
         effect = (F.col("incremental_orders") + _PRIOR_TOUCHES * mean_effect) / (F.col("touch_count") + _PRIOR_TOUCHES)
-        effects = ads.select("ad_id", "touch_count", effect.alias("effect"), F.col("incremental_orders").alias("before"))
+        effects = ads.select("ad_id", "touch_count", effect.alias("effect"), F.expr("incremental_orders AS before"))
         finished, ads = ads, materialize(effects.join(_credit(journeys, effects), "ad_id", "left").fillna(0))
         release(finished)
         mean_effect, moved = ads.selectExpr(
@@ -87,7 +87,8 @@ def _journeys(touches: DataFrame, orders: DataFrame, lookback_seconds: int, half
     timeline = touched.drop("clicked_at").unionByName(asked, allowMissingColumns=True)
     timeline = timeline.selectExpr("*", "timestamp_millis(if(back = 1, -elapsed, elapsed)) AS at", "weight = 0 AS asks")
     # Scaled so that one touch's pressure, summed over the whole lookback, is 1.
-    fading = F.exp(F.col("back") * (-decay * lookback_seconds)) / growth * (decay / -math.expm1(-decay * lookback_seconds))
+    scale = decay / -math.expm1(-decay * lookback_seconds)
+    fading = F.exp(F.col("back") * (-decay * lookback_seconds)) / growth * scale
     pressures = (
         number_and_link(timeline, ["user_id", "ad_id", "period", "back"], ["at", "asks"], "weight", "total")
         .where("asks AND total > 0")

@@ -76,7 +76,7 @@ def breadth_first(edges: DataFrame, roots: DataFrame) -> DataFrame:
             reached = materialize(reached)
 
 
-def modularity_communities(links: DataFrame, min_gain: float = 0.002) -> DataFrame:
+def modularity_communities(links: DataFrame, min_gain: float = 0.01) -> DataFrame:
     """Group the nodes of undirected `src, dst, weight` links into `node, community`.
 
     This is the Louvain method (Blondel and others, 2008) with all nodes moving at once. Nodes move, and then

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import copy_per_salt, hot_keys, with_salt
-from shoptrail.workspace import cached, materialize, release, spread
+from shoptrail.workspace import cached, materialize, release, reopen, side_session
 
 STEPS_PER_PASS = 8
+ENTRIES_PER_TASK = 200_000
 _STALLED = 0.9
 
 
@@ -24,35 +25,46 @@ def solve_fixed_point(constants: DataFrame, coefficients: DataFrame, tolerance:
 
     This is restarted GMRES (Saad and Schultz, 1986) in a power basis. A pass multiplies the residual by the
     matrix several times, each time with a join, and then adds the combination of those vectors that leaves the
-    least residual. Only their inner products reach the driver. It ends when the residual has shrunk by `tolerance`.
+    least residual. Only their inner products are collected. It ends when the residual has shrunk by `tolerance`.
     """
-    constants, coefficients = _without_self_loops(constants, materialize(coefficients))
-    hubs = hot_keys(coefficients, ["source"])
+    spark, coefficients = constants.sparkSession, materialize(coefficients)
+    constants, others = _without_self_loops(constants, coefficients)
+    hubs = hot_keys(others, ["source"])
     salts = constants.join(hubs.withColumnRenamed("source", "node"), "node", "left")
-    state = stored = materialize(salts.selectExpr("node", "_salts", "0D AS value", "constant AS power_0"))
+    start = materialize(salts.selectExpr("node", "_salts", "0D AS value", "constant AS power_0"))
     # A weightless entry from each node to itself carries the node's earlier columns through a multiplication.
-    entries = coefficients.union(state.selectExpr("node", "node", "0D"))
+    entries = materialize(with_salt(others.union(start.selectExpr("node", "node", "0D")), hubs, ["source"]))
     keys = ["source"] if hubs.isEmpty() else ["source", "_salt"]
 
-    with cached(spread(with_salt(entries, hubs, ["source"]), *keys)) as matrix:
-        # The optimizer trusts the partitioning of a cache only once it is filled.
-        matrix.count()
-        goal, to_beat = None, np.inf
-        while True:
-            for step in range(STEPS_PER_PASS):
-                state = _with_next_power(state, matrix, keys, step)
-            finished, stored = stored, materialize(state)
-            release(finished)
-
-            before, after, shares = _least_residual(stored)
-            goal, to_beat = goal or tolerance * before, min(to_beat, before)
-            if after > max(goal, _STALLED * to_beat):
-                # Restarts can stall on a long cycle. Plain iteration is slow, but always gets there.
-                shares = np.ones(STEPS_PER_PASS)
-            residual = _combination(np.diff(shares, prepend=1, append=0) * -1).alias("power_0")
-            state = stored.select("node", "_salts", (F.col("value") + _combination(shares)).alias("value"), residual)
-            if after <= goal:
-                return state.select("node", F.greatest("value", F.lit(0.0)).alias("value"))
+    # All steps have the same known size and no skew, so planning again after each would only cost time.
+    partitions = str(entries.count() // ENTRIES_PER_TASK + 2)
+    fixed = side_session(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": partitions})
+    with cached(reopen(entries, fixed).repartition(*keys)) as matrix:
+        solution = _iterate(reopen(start, fixed), matrix, keys, tolerance)
+    release(coefficients, start, entries)
+    return reopen(solution, spark)
+
+
+def _iterate(state: DataFrame, matrix: DataFrame, keys: list[str], tolerance: float) -> DataFrame:
+    """`state` holds each node's `value` so far and its residual, `power_0`."""
+    stored, goal, to_beat = state, None, np.inf
+    while True:
+        for step in range(STEPS_PER_PASS):
+            state = _with_next_power(state, matrix, keys, step)
+        finished, stored = stored, materialize(state)
+        release(finished)
+
+        before, after, shares = _least_residual(stored)
+        goal, to_beat = goal or tolerance * before, min(to_beat, before)
+        if after > max(goal, _STALLED * to_beat):
+            # Restarts can stall on a long chain. Plain iteration is slow, but always gets there.
+            shares = np.ones(STEPS_PER_PASS)
+        residual = _combination(-np.diff(shares, prepend=1, append=0)).alias("power_0")
+        state = stored.select("node", "_salts", (F.col("value") + _combination(shares)).alias("value"), residual)
+        if after <= goal:
+            solution = materialize(state.select("node", F.greatest("value", F.lit(0.0)).alias("value")))
+            release(stored)
+            return solution
 
 
 def _without_self_loops(constants: DataFrame, coefficients: DataFrame) -> tuple[DataFrame, DataFrame]:

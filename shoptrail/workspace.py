@@ -63,6 +63,19 @@ def materialize(rows: DataFrame, drop_shuffles: bool = False) -> DataFrame:
     return copy
 
 
+def side_session(spark: SparkSession, changes: Mapping[str, str]) -> SparkSession:
+    """A session like this one but for the changes, which therefore affect no other job."""
+    session = spark.newSession()
+    for key, value in (dict(spark.conf.getAll.items() - session.conf.getAll.items()) | changes).items():
+        session.conf.set(key, value)
+    return session
+
+
+def reopen(copy: DataFrame, spark: SparkSession) -> DataFrame:
+    """Scan a result of `materialize` in another session."""
+    return spark.read.schema(copy.schema).parquet(_copies[copy])
+
+
 def release(*copies: DataFrame) -> None:
     """Remove the files behind results of `materialize` that nothing will read again. Others are left alone."""
     for copy in copies:

@@ -279,7 +279,8 @@ def incremental_order_share(spark, data_dir):
     journeys = sql_rows(
         data_dir,
         f"""WITH placed AS (
-              SELECT DISTINCT user_id::VARCHAR AS user_id, ts FROM actions WHERE kind = 'order' AND actions.user_id <> -1)
+              SELECT DISTINCT user_id::VARCHAR AS user_id, ts FROM actions
+              WHERE kind = 'order' AND actions.user_id <> -1)
             SELECT list(DISTINCT ad_id) FROM placed JOIN ({touches}) USING (user_id)
             WHERE epoch_ms(ts) - ms BETWEEN 0 AND 86400000 GROUP BY user_id, ts""",
     )
