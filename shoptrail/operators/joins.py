@@ -45,8 +45,12 @@ def hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
 
 
 def with_salt(rows: DataFrame, hot: DataFrame, on: list[str]) -> DataFrame:
-    """Give each row one of its key's salts as `_salt`; 0 unless the key is hot."""
-    salt = F.pmod(F.xxhash64(*rows.columns), F.coalesce("_salts", F.lit(1)))
+    """Give each row one of its key's salts as `_salt`; 0 unless the key is hot.
+
+    A key with a null matches nothing, so its rows can go anywhere.
+    """
+    row_hash, has_null = F.xxhash64(*rows.columns), F.array_contains(F.array(*map(F.isnull, on)), True)
+    salt = F.when(has_null, row_hash).otherwise(F.pmod(row_hash, F.coalesce("_salts", F.lit(1))))
     return rows.join(hot, on, "left").select(*rows.columns, salt.alias("_salt"))
 
 

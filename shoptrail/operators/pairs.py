@@ -43,7 +43,7 @@ def similar_set_candidates(sets: DataFrame, bands: int) -> DataFrame:
     def lowest(number: int) -> Column:
         return F.array_min(F.transform("hashes", lambda value: F.xxhash64(value, F.col("band") * 2 + number)))
 
-    banded = spread(sets.select("member", "hashes"), "member").withColumn("band", F.expr(f"explode(sequence(1, {bands}))"))
+    banded = spread(sets, "member").withColumn("band", F.expr(f"explode(sequence(1, {bands}))"))
     buckets = materialize(banded.select(F.xxhash64(lowest(0), lowest(1)).alias("group"), "member"))
     return count_shared_groups(buckets, 1).drop("shared")
 

@@ -155,8 +155,9 @@ def test_sets_that_merely_share_something_are_rarely_compared(spark):
 
 def test_attribution_does_not_pair_a_busy_users_orders_with_their_clicks(spark):
     # Within one day, that would be five billion pairs.
-    clicks = spark.range(250_000).selectExpr("'7' AS user_id", "'a' AS ad_id", "timestamp_millis(id * 320) AS clicked_at")
+    clicks = spark.sql("SELECT '7' user_id, 'a' ad_id, timestamp_millis(id * 320) clicked_at FROM range(250000)")
     order = typed_actions(spark, [action("s", "2025-03-14 10:00:00", user_id=7, order_category_ids="1")])
-    orders = order.withColumn("action_time", F.expr("explode(sequence(timestamp(0), timestamp(79998), interval 2 second))"))
+    times = F.expr("sequence(timestamp_seconds(0), timestamp_seconds(79998), interval 2 second)")
+    orders = order.withColumn("action_time", F.explode(times))
     (ad,) = multi_touch.ad_multi_touch_attribution(clicks, orders, tolerance=0.05).collect()
     assert ad[:3] == ("a", 250_000, 40_000)
