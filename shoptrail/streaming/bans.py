@@ -15,13 +15,13 @@ from shoptrail.operators.ranking import top_n
 from shoptrail.sinks.blacklist import Blacklist
 from shoptrail.sinks.incremental import SnapshotTable, TotalsTable, UpsertTable
 from shoptrail.sinks.keyvalue import Connect, publish_records, set_members, set_size
-from shoptrail.streaming.job import ClickJob
+from shoptrail.streaming.job import DerivingJob
 from shoptrail.streaming.state import changed_fields, running_daily_counts
 
 _COUNTER_KEYS = "day date, ad_id string, user_id string"
 
 
-class BanningJob(ClickJob):
+class BanningJob(DerivingJob):
     """A job that adds to a stored blacklist: its own, or a shared one at `blacklist_path`.
 
     Given `connect`, it also keeps the blacklist in a key-value store, and honours bans that others add there.

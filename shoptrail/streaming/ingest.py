@@ -11,7 +11,7 @@ from shoptrail.functions.times import MINUTE, day_of, period_number
 from shoptrail.sinks.incremental import AppendTable
 from shoptrail.sources.actions import normalize_actions
 from shoptrail.sources.messages import CLICK_IDENTITY, CLICK_SCHEMA, REJECT_SCHEMA, sorted_out
-from shoptrail.streaming.job import ClickJob, StreamJob
+from shoptrail.streaming.job import DerivingJob, StreamJob
 from shoptrail.workspace import cached
 
 
@@ -38,7 +38,7 @@ class IngestClicks(StreamJob):
         return messages.where(F.col("status") == status).drop("status")
 
 
-class DedupClicks(ClickJob):
+class DedupClicks(DerivingJob):
     """Store each click once, however long after the first a resent copy arrives."""
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -63,7 +63,7 @@ class DedupClicks(ClickJob):
         return self.clicks.read()
 
 
-class ClickConversions(ClickJob):
+class ClickConversions(DerivingJob):
     """Join the click stream with the action stream, and store each order placed soon after a click.
 
     Either side may arrive first, however late, so both are stored once, indexed by user and bucket of time, and a

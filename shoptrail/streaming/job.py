@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from shoptrail.session import STREAM_SETTINGS, not_chosen
 from shoptrail.sinks.incremental import AppendTable
 from shoptrail.sources.messages import parse_ad_clicks, rejected_messages
-from shoptrail.workspace import cached, session_settings
+from shoptrail.workspace import cached, session_settings, spread
 
 EVERY_FIVE_SECONDS = MappingProxyType({"processingTime": "5 seconds"})
 UNTIL_CAUGHT_UP = MappingProxyType({"availableNow": True})
@@ -85,6 +85,15 @@ def running(queries: list[StreamingQuery]) -> Iterator[list[StreamingQuery]]:
             query.stop()
 
 
+def read_once(stream: DataFrame) -> DataFrame:
+    """The same rows, in a form that several branches of a query can use with one read of the source.
+
+    The branches share a shuffle. The generator after it keeps their filters from moving below it, which would
+    make it differ between them.
+    """
+    return spread(stream).select(F.inline(F.array(F.struct("*"))))
+
+
 def multiplex(**streams: DataFrame) -> DataFrame:
     """Several streams as one, so that one query serves them all from the same offsets. See `strand`."""
     tagged = [rows.select(F.struct("*").alias(name)) for name, rows in streams.items()]
@@ -97,7 +106,7 @@ def strand(batch: DataFrame, name: str) -> DataFrame:
 
 
 class ClickJob(StreamJob):
-    """A job on the ad-click topic, which it follows with a single query. Messages that are no clicks are set aside."""
+    """A job on the ad-click topic, which it reads once, in one query. Messages that are no clicks are set aside."""
 
     inputs = ("ads_log",)
 
@@ -106,24 +115,35 @@ class ClickJob(StreamJob):
         details = "arrived_at timestamp, message string, field_count int, reason string"
         self._rejects = AppendTable(spark, self.path("rejects"), "record_id long", details)
 
-    def derive(self, clicks: DataFrame) -> dict[str, DataFrame]:
-        """The streams whose batches `update` takes, by parameter name. An aggregation gives the rows that changed."""
-        return {"clicks": clicks}
-
     @abstractmethod
     def update(self, clicks: DataFrame, batch_id: int) -> None:
         """Store what a batch changes. If it is called again for that batch, it must change nothing more."""
 
-    def writers(self, records: DataFrame, *others: DataFrame) -> dict[str, DataStreamWriter]:
-        clicks = parse_ad_clicks(records)
-        derived = self.derive(clicks, *others)
-
-        def handle_records(batch: DataFrame, batch_id: int) -> None:
+    def writers(self, records: DataFrame) -> dict[str, DataStreamWriter]:
+        def handle(batch: DataFrame, batch_id: int) -> None:
             with cached(batch):
                 self._rejects.commit(rejected_messages(batch), batch_id)
                 self.update(parse_ad_clicks(batch), batch_id)
 
-        def handle_derived(batch: DataFrame, batch_id: int) -> None:
+        return {"clicks": records.writeStream.foreachBatch(handle)}
+
+    def rejects(self) -> DataFrame:
+        """The messages set aside so far, with the reason."""
+        return self._rejects.read()
+
+
+class DerivingJob(ClickJob):
+    """A click job that works on streams derived from the clicks, such as aggregations in Spark's state store."""
+
+    @abstractmethod
+    def derive(self, clicks: DataFrame, *others: DataFrame) -> dict[str, DataFrame]:
+        """The streams whose batches `update` takes, by parameter name. An aggregation gives the rows that changed."""
+
+    def writers(self, records: DataFrame, *others: DataFrame) -> dict[str, DataStreamWriter]:
+        records = read_once(records)
+        derived = self.derive(parse_ad_clicks(records), *others)
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
             with cached(batch):
                 if self._rejects.has_batch(batch_id):
                     # Spark commits its own state only by running the batch.
@@ -131,11 +151,5 @@ class ClickJob(StreamJob):
                 self._rejects.commit(strand(batch, "rejects"), batch_id)
                 self.update(**{name: strand(batch, name) for name in derived}, batch_id=batch_id)
 
-        if list(derived.values()) == [clicks]:
-            return {"clicks": records.writeStream.foreachBatch(handle_records)}
         together = multiplex(**derived, rejects=rejected_messages(records))
-        return {"clicks": together.writeStream.outputMode("update").foreachBatch(handle_derived)}
-
-    def rejects(self) -> DataFrame:
-        """The messages set aside so far, with the reason."""
-        return self._rejects.read()
+        return {"clicks": together.writeStream.outputMode("update").foreachBatch(handle)}

@@ -19,7 +19,7 @@ from shoptrail.sinks.incremental import TotalsTable, UpsertTable
 from shoptrail.sinks.keyvalue import Connect, publish_records
 from shoptrail.sources.actions import normalize_actions, timed_actions
 from shoptrail.streaming.bans import BanningJob
-from shoptrail.streaming.job import ClickJob, StreamJob
+from shoptrail.streaming.job import DerivingJob, StreamJob
 from shoptrail.streaming.state import running_daily_counts
 from shoptrail.workspace import cached
 
@@ -80,7 +80,7 @@ class Leaderboard:
         return lists.select(*groups, F.inline("entries")).select(*groups, self.item, *self.counts, "rank")
 
 
-class AreaTopAds(ClickJob):
+class AreaTopAds(DerivingJob):
     """Keep each area's `n` most clicked ads of each day as JSON. See `running_daily_counts` for `lateness`."""
 
     def __init__(

@@ -12,7 +12,7 @@ from shoptrail.functions.times import HOUR, day_of, plus_seconds
 from shoptrail.sinks.incremental import AppendTable, SnapshotTable, TotalsTable, UpsertTable
 from shoptrail.sinks.keyvalue import Connect, publish_records
 from shoptrail.sources.messages import CLICK_SCHEMA
-from shoptrail.streaming.job import ClickJob
+from shoptrail.streaming.job import ClickJob, DerivingJob
 from shoptrail.streaming.state import changed_fields
 from shoptrail.workspace import cached
 
@@ -54,7 +54,7 @@ class AdAudience(ClickJob):
         return self.totals.read()
 
 
-class AreaUsers(ClickJob):
+class AreaUsers(DerivingJob):
     """A live estimate of distinct clickers per day and area. The state is one small sketch for each."""
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -13,7 +13,7 @@ from shoptrail.analytics.ads import ad_trend, arrival_slots, click_trend, sum_cl
 from shoptrail.functions.times import HOUR, MINUTE
 from shoptrail.sinks.console import print_lines
 from shoptrail.sinks.incremental import TotalsTable, UpsertTable
-from shoptrail.streaming.job import EVERY_FIVE_SECONDS, ClickJob
+from shoptrail.streaming.job import EVERY_FIVE_SECONDS, ClickJob, DerivingJob
 
 
 def print_chart(chart: DataFrame) -> None:
@@ -78,7 +78,7 @@ class ClickTrend(ClickJob):
         return click_trend(self.slots.read(), self.window_seconds, self.slide_seconds)
 
 
-class AdTrend(ClickJob):
+class AdTrend(DerivingJob):
     """Each ad's clicks over sliding windows of click time. A late click corrects its own windows."""
 
     def __init__(

@@ -69,7 +69,8 @@ def rows_read_by_one_more(spark, folder, make_job, n_earlier):
         times = {number: NOON + timedelta(seconds=number) for number in numbers}
         clicks = [click(time, f"u{number}", number % 20, city=f"c{number}") for number, time in times.items()]
         actions = [action(f"s{number}", time) for number, time in times.items()]
-        pq.write_table(arrow_table(table, clicks if table == "ads_log" else actions), folder / "in" / f"{batch}.parquet")
+        rows = arrow_table(table, clicks if table == "ads_log" else actions)
+        pq.write_table(rows, folder / "in" / f"{batch}.parquet")
         with measured(spark) as work:
             stream = read_table_stream(spark, str(folder / "in"), table)
             make_job(spark, folder / "job").run(stream, trigger=UNTIL_CAUGHT_UP)
@@ -81,3 +82,15 @@ def test_a_batch_reads_hardly_more_after_ten_times_the_history(spark, tmp_path,
     with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
         short, long = (rows_read_by_one_more(spark, tmp_path / str(size), make_job, size) for size in (3_000, 30_000))
     assert 0 < long < short + 600 < 3_000
+
+
+@pytest.mark.parametrize("job_type", [GeoAdCounts, IngestClicks, BlacklistCounters])
+def test_a_job_reads_each_record_once(spark, tmp_path, job_type):
+    records = [click(NOON, f"u{number}") for number in range(999)] + [{"arrived_at": NOON, "message": "bad line"}]
+    (tmp_path / "in").mkdir()
+    pq.write_table(arrow_table("ads_log", records), tmp_path / "in" / "0.parquet")
+    job = job_type(spark, tmp_path / "job")
+    with measured(spark) as work:
+        job.run(read_table_stream(spark, str(tmp_path / "in"), "ads_log"), trigger=UNTIL_CAUGHT_UP)
+    # Each block of a cached batch also counts as one row read.
+    assert 1_000 <= work["rows_read"] < 1_200 and job.rejects().count() == 1
