@@ -1,3 +1,3 @@
 """Clickstream and ad-click analytics for web shops, on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

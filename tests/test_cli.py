@@ -12,11 +12,12 @@ from shoptrail.cli import STREAM_JOBS, main
 from shoptrail.streaming.bans import BlacklistWatch
 from tests.support import bag, sql_rows
 
+CONDITIONS = json.dumps({"startDate": "2025-03-04", "endDate": "2025-03-15", "targetPageFlow": "1,2"})
+
 
 def test_load_the_warehouse_then_report_on_it(spark, odd_dir, tmp_path, capsys):
     main(["load-warehouse", "--data", odd_dir, "--database", "cli_shop"])
-    conditions = json.dumps({"startDate": "2025-03-04", "endDate": "2025-03-15", "targetPageFlow": "1,2"})
-    report = ["--database", "cli_shop", "--conditions", conditions]
+    report = ["--database", "cli_shop", "--conditions", CONDITIONS]
     main(["top-categories", *report, "--output", str(tmp_path)])
     stored = spark.read.parquet(str(tmp_path / "category_top10")).drop("taskId")
     assert bag(stored) == bag(sql_rows(odd_dir, "SELECT * EXCLUDE rank FROM period_categories WHERE rank <= 10"))
@@ -29,7 +30,7 @@ def test_the_warehouse_outlives_the_process_that_loaded_it(spark, odd_dir, tmp_p
     command = [sys.executable, "-m", "shoptrail", "--conf", "spark.ui.enabled=false"]
     environment = os.environ | {"PYTHONPATH": str(Path(__file__).parents[1])}
     load = ["load-warehouse", "--data", odd_dir]
-    for words in (load, load, ["top-categories", "--output", str(tmp_path)]):
+    for words in (load, load, ["top-categories", "--conditions", CONDITIONS, "--output", str(tmp_path)]):
         subprocess.run([*command, *words, "--database", "shop"], cwd=tmp_path, env=environment, check=True, timeout=600)
     stored = spark.read.parquet(str(tmp_path / "category_top10")).drop("taskId")
     assert bag(stored) == bag(sql_rows(odd_dir, "SELECT * EXCLUDE rank FROM period_categories WHERE rank <= 10"))

@@ -103,7 +103,10 @@ example(
     [(0, 1, 2, 1, 3, 1 / 3), (0, 2, 1, 1, 1, 1.0), (1, 1, 2, 1, 2, 0.5)],
     user_visit_action=[act("s", 0, 1), act("s", 1, 2), act("s", DAY, 1), act(None, 0, 1)],
     job_conditions=conditions(
-        {"targetPageFlow": "1,2,1,2"}, {"targetPageFlow": "1,2,1", "endDate": "2025-03-14"}, {"targetPageFlow": "1, 2"}, {}
+        {"targetPageFlow": "1,2,1,2"},
+        {"targetPageFlow": "1,2,1", "endDate": "2025-03-14"},
+        {"targetPageFlow": "1, 2"},
+        {},
     ),
 )
 example(
@@ -177,7 +180,11 @@ example(
 # The 120 clicks of the first hour are the baseline for exactly 24 hours.
 example(
     "ad_click_spikes",
-    [*((ad, second(0), 120, 0.0, 1.0) for ad in "abc"), ("a", second(DAY), 25, 5.0, 0.8), ("c", second(25 * HOUR), 20, 0.0, 1.0)],
+    [
+        *((ad, second(0), 120, 0.0, 1.0) for ad in "abc"),
+        ("a", second(DAY), 25, 5.0, 0.8),
+        ("c", second(25 * HOUR), 20, 0.0, 1.0),
+    ],
     ads_log=[
         *[click(second(0), ad=ad) for ad in "abc"] * 120,
         *[click(second(DAY), user, "a") for user in "uuuuv"] * 5,
