@@ -1,4 +1,6 @@
-"""Byte-level BPE encoding and decoding, as column functions that need no shuffle."""
+"""Byte-level BPE encoding and decoding. Every row is handled on its own, repeated ones too, with no shuffle."""
+
+from __future__ import annotations
 
 import base64
 from collections.abc import Iterable, Iterator
@@ -8,12 +10,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.arrays import BATCH_BYTES, binary_array, bytes_of, offsets_of, stretches
+from shoptrail.llm.arrays import BATCH_BYTES, binary_array, stretches
+from shoptrail.llm.documents import whole_text
 from shoptrail.llm.segments import SPLIT_PATTERN, SegmentCache
-from shoptrail.llm.tasks import ship_library
+from shoptrail.llm.tasks import map_texts, ship_library
 from shoptrail.llm.transducer import BpeTransducer, Utf8Stream
 
 _IDS_AT_ONCE = 2048
@@ -25,32 +28,42 @@ class BpeCodec:
     The file is read where the codec is made and travels with the tasks. Each worker compiles it once.
     """
 
-    def __init__(self, spark: SparkSession, ranks_file: str | Path):
-        ship_library(spark)
+    def __init__(self, ranks_file: str | Path):
         self._content = Path(ranks_file).read_bytes()
 
-    def encode(self, text: Column | str) -> Column:
-        """The array of ids of a whole text, with no special tokens. A null or empty text has none."""
+    def encode(self, docs: DataFrame) -> DataFrame:
+        """`doc_id` and the `token_ids` of the whole text, with no special tokens. A null or empty text has none."""
+
+        def encode_batch(batch: pa.RecordBatch) -> dict:
+            return {"doc_id": batch["doc_id"], "token_ids": _encoder(self._content).encode(batch["text"])}
+
+        return map_texts(_texts(docs), encode_batch, "doc_id long, token_ids array<int>")
+
+    def decode(self, tokenized: DataFrame) -> DataFrame:
+        """`doc_id` and the `text` of `token_ids`; empty for null. Unknown ids and broken characters become U+FFFD."""
 
-        @F.arrow_udf("array<int>")
-        def bpe_encode(texts: pa.Array) -> pa.Array:
-            encoder = _encoder(self._content)
-            portions = stretches(np.diff(bytes_of(texts)[1]), BATCH_BYTES)
-            return pa.concat_arrays([encoder.encode(texts[rows]) for rows in portions])
+        def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for doc_ids, ids in (batch.columns for batch in batches):
+                for rows in stretches(4 * ids.value_lengths().fill_null(0).to_numpy(), BATCH_BYTES):
+                    yield pa.record_batch({"doc_id": doc_ids[rows], "text": self._decoded(ids[rows])})
 
-        return bpe_encode(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
+        ship_library(tokenized.sparkSession)
+        typed = tokenized.select(F.col("doc_id").cast("long"), "token_ids")
+        return typed.mapInArrow(decode_batches, "doc_id long, text string")
 
-    def decode(self, ids: Column | str) -> Column:
-        """The text of an array of ids; empty for null. Unknown or null ids and broken characters become U+FFFD."""
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """`encode` and `decode` in one pass: `doc_id, token_ids`, the `decoded` text, and `packed_ids`.
 
-        @F.arrow_udf("string")
-        def bpe_decode(id_arrays: pa.Array) -> pa.Array:
-            ends = np.cumsum(id_arrays.value_lengths().fill_null(0))
-            rows = np.split(id_arrays.flatten().fill_null(-1).to_numpy(), ends[:-1])
-            streams = ((row[at : at + _IDS_AT_ONCE] for at in range(0, len(row), _IDS_AT_ONCE)) for row in rows)
-            return pa.array(("".join(self.decode_stream(stream)) for stream in streams), pa.string())
+        The last is the ids as binary, in little-endian unsigned 32-bit integers.
+        """
 
-        return bpe_decode(ids)
+        def there_and_back(batch: pa.RecordBatch) -> dict:
+            ids = _encoder(self._content).encode(batch["text"])
+            packed = binary_array(ids.values.to_numpy().astype("<i4", copy=False), 4 * ids.offsets.to_numpy())
+            return {"doc_id": batch["doc_id"], "token_ids": ids, "decoded": self._decoded(ids), "packed_ids": packed}
+
+        schema = "doc_id long, token_ids array<int>, decoded string, packed_ids binary"
+        return map_texts(_texts(docs), there_and_back, schema)
 
     def decode_stream(self, portions: Iterable[Iterable[int]]) -> Iterator[str]:
         """For each portion of ids, the text that it completes; and at the end, what was left open."""
@@ -59,6 +72,12 @@ class BpeCodec:
             yield stream.feed(b"".join(tokens.take(np.asarray(ids, np.int64) + 1, mode="clip").tolist()))
         yield stream.finish()
 
+    def _decoded(self, id_arrays: pa.ListArray) -> pa.Array:
+        ends = np.cumsum(id_arrays.value_lengths().fill_null(0))
+        rows = np.split(id_arrays.flatten().fill_null(-1).to_numpy(), ends[:-1])
+        streams = ((row[at : at + _IDS_AT_ONCE] for at in range(0, len(row), _IDS_AT_ONCE)) for row in rows)
+        return pa.array(("".join(self.decode_stream(stream)) for stream in streams), pa.string())
+
     @cached_property
     def _tokens(self) -> np.ndarray:
         """The bytes of each id from -1 on. Both ends stand for all unknown ids."""
@@ -69,15 +88,8 @@ class BpeCodec:
         return tokens
 
 
-def packed(ids: Column | str) -> Column:
-    """An array of ids as binary: little-endian unsigned 32-bit integers. Null is empty."""
-
-    @F.arrow_udf("binary")
-    def pack_ids(id_arrays: pa.Array) -> pa.Array:
-        offsets = offsets_of(id_arrays.value_lengths().fill_null(0).to_numpy())
-        return binary_array(id_arrays.flatten().to_numpy().astype("<i4", copy=False), 4 * offsets)
-
-    return pack_ids(ids)
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
 
 
 def _parse_ranks(content: bytes) -> dict[bytes, int]:

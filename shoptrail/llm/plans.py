@@ -12,8 +12,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm import chat, decontamination, language_model, line_dedup, personal_data, quality, secret_scan, simhash
-from shoptrail.llm.bpe import BpeCodec, packed
+from shoptrail.llm import (
+    chat,
+    decontamination,
+    language_model,
+    line_dedup,
+    personal_data,
+    quality,
+    secret_scan,
+    simhash,
+)
+from shoptrail.llm.bpe import BpeCodec
 from shoptrail.llm.segments import tokenizer_file
 from shoptrail.llm.spans import Detector, list_spans
 from shoptrail.llm.token_files import read_token_store, write_token_store
@@ -64,12 +73,11 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenized(docs: DataFrame) -> DataFrame:
     """`doc_id, n_tokens, ids_sha256, decoded_sha256, token_ids` for every row. A null text is empty."""
-    codec = BpeCodec(docs.sparkSession, tokenizer_file(BPE_RANKS))
-    return docs.select("doc_id", codec.encode("text").alias("token_ids")).select(
+    return BpeCodec(tokenizer_file(BPE_RANKS)).round_trip(docs).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(packed("token_ids"), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("token_ids"), 256).alias("decoded_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )
 

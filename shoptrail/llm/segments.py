@@ -15,7 +15,7 @@ from shoptrail.llm.arrays import binary_array, bytes_of, list_array, offsets_of,
 
 # The usual pre-tokenizer of byte-level BPE. No merge reaches across two of its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHE_BYTES = 64 * 2**20
+CACHE_BYTES = 48 * 2**20
 
 _SEGMENTS_AT_ONCE = 10_000
 
@@ -92,4 +92,6 @@ class SegmentCache:
         if self._segments.nbytes + self._ids.nbytes > self._max_bytes:
             kept = np.argsort(self._idle, kind="stable")[: len(self._idle) // 2]
             self._segments, self._ids, self._idle = self._segments.take(kept), self._ids.take(kept), self._idle[kept]
+        # The cache has just been copied, and Arrow would otherwise hold on to the memory of the old one.
+        pa.default_memory_pool().release_unused()
         return found

@@ -56,6 +56,15 @@ def library_bpe():
     return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks(), special_tokens={})
 
 
+def merged(piece, known):
+    """Merge the pair of lowest rank, the leftmost of equals, until none is left."""
+    parts = [bytes([byte]) for byte in piece]
+    while pairs := [(known[a + b], place) for place, (a, b) in enumerate(windows(parts, 2)) if a + b in known]:
+        _, place = min(pairs)
+        parts[place : place + 2] = [parts[place] + parts[place + 1]]
+    return [known[part] for part in parts]
+
+
 def bpe_digests(docs):
     for doc_id, text in docs:
         ids = library_bpe().encode_ordinary(text)
