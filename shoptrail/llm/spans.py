@@ -5,6 +5,7 @@ A span is `start, end, kind`, in code points from 0 with the end exclusive.
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -82,23 +83,20 @@ def list_spans(spans: Column) -> Column:
 def redact(text: Column, spans: Column) -> Column:
     """Replace each of the ordered spans by `[KIND]`. Overlapping spans become one, under the first one's kind."""
 
-    # With four bytes to every character, a piece is cut out without walking the text from its start.
-    def cut(wide: Column) -> Column:
+    def rewritten(wide: Column, ends: Column) -> Column:
+        # With four bytes to every character, a piece is cut out without walking the text from its start.
         def piece(start: Column, end: Column) -> Column:
-            return F.substring(wide, (4 * start + 1).cast("int"), (4 * (end - start)).cast("int"))
+            content = F.substring(wide, (4 * start + 1).cast("int"), (4 * (end - start)).cast("int"))
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), content), "UTF-32")
 
-        def step(state: Column, span: Column) -> Column:
-            label = F.encode(F.concat(F.lit("["), F.upper(span.kind), F.lit("]")), "UTF-32")
-            grown = F.concat(state.pieces, F.array(piece(state.done, span.start), label))
-            pieces = F.when(span.start < state.done, state.pieces).otherwise(grown)
-            return F.struct(pieces.alias("pieces"), F.greatest(state.done, span.end).alias("done"))
+        # A span overlaps no earlier one exactly if as many spans have ended before it as have begun.
+        def up_to_label(span: Column, place: Column) -> Column:
+            label = F.format_string("[%s]", F.upper(span.kind))
+            return F.when(ends[place] <= span.start, F.concat(piece(ends[place], span.start), label))
 
-        def finish(state: Column) -> Column:
-            pieces = F.array_append(state.pieces, piece(state.done, F.length(text)))
-            return F.array_join(F.transform(pieces, lambda part: F.decode(F.concat(mark, part), "UTF-32")), "")
+        rest = piece(F.element_at(ends, -1), F.length(text))
+        return F.concat(F.array_join(F.transform(spans, up_to_label), ""), rest)
 
-        mark = F.lit("\ufeff".encode("utf-32-be"))
-        nothing = F.struct(F.array().cast("array<binary>").alias("pieces"), F.lit(0).cast("long").alias("done"))
-        return F.aggregate(spans, nothing, step, finish)
-
-    return F.when(F.size(spans) > 0, let(F.encode(text, "UTF-32"), cut)).otherwise(text)
+    sorted_ends = F.sort_array(F.array_prepend(spans["end"], 0))
+    redacted = let(F.encode(text, "UTF-32"), lambda wide: let(sorted_ends, lambda ends: rewritten(wide, ends)))
+    return F.when(F.size(spans) > 0, redacted).otherwise(text)
