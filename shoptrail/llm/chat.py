@@ -29,7 +29,9 @@ _INTRODUCTION = r"(?=.{0,200}:[\x20\t]*+$).*\b(?:wrote|writes|schrieb|a écrit|e
 _QUOTATION = rf"(?md)^(?:{_INTRODUCTION})?(?:[\x20\t]*+>.*+\n*+)++"
 
 
-def format_conversations(messages: DataFrame, template: str = TEMPLATE, part_messages: int = PART_MESSAGES) -> DataFrame:
+def format_conversations(
+    messages: DataFrame, template: str = TEMPLATE, part_messages: int = PART_MESSAGES
+) -> DataFrame:
     """`conv_id, part, n_messages, n_quoting, messages, text`: each conversation of `thread_messages` as a transcript.
 
     `template` takes a message's role and text. A conversation of over `part_messages` goes on in further parts,
@@ -162,4 +164,5 @@ def _depth_first(tree: DataFrame) -> DataFrame:
         )
         finished, walk = walk, materialize(walk.where("behind IS NULL").union(doubled))
         release(finished)
-    return walk.where("step > 0").selectExpr("thread", "step AS rank", "entered - 1 AS position", "descent - 1 AS depth")
+    entering = walk.where("step > 0")
+    return entering.selectExpr("thread", "step AS rank", "entered - 1 AS position", "descent - 1 AS depth")

@@ -3,7 +3,7 @@
 A hash rolls over the hashes of consecutive lines, and a chunk ends where it has a local minimum (Bjørner, Blass
 and Gurevich, 2010). A boundary depends on a few neighbouring lines only, so a passage is cut alike wherever it
 stands, and chunks have at least two lines. A line that occurs once in the corpus cannot be part of a repeated
-chunk, so it is a boundary too; that lets a passage be matched right up to its first and last line.
+chunk, so it is a boundary too; between such lines, a passage is matched right up to its ends.
 """
 
 from __future__ import annotations
@@ -70,8 +70,8 @@ def repeated_chunks(
 
 def _shortened(docs: DataFrame, rolling_lines: int, lone_line_words: int) -> DataFrame:
     """Each `row` with its new text, and the `cuts` that were made."""
-    chunks = repeated_chunks(docs, rolling_lines, lone_line_words)
-    cuts = chunks.groupBy("document").agg(F.sort_array(F.collect_list(F.struct("first_line", "end_line"))).alias("cuts"))
+    by_document = repeated_chunks(docs, rolling_lines, lone_line_words).groupBy("document")
+    cuts = by_document.agg(F.sort_array(F.collect_list(F.struct("first_line", "end_line"))).alias("cuts"))
 
     def remaining(lines: Column) -> Column:
         starts = F.array_prepend(F.col("cuts.end_line"), 0)

@@ -52,7 +52,8 @@ SEED_DETECTORS = (
 # What might identify someone: a token with an @ or with digits, along with any groups of digits that follow it.
 _CANDIDATES = Detector(
     "candidate",
-    r"(?<![\w@+./-])(?=[A-Za-z_+./(-]{0,64}+[0-9@])[+(]?[\w@]++(?:[./+-][\w@]++|(?<=[0-9])\)?\x20?\(?[0-9]++(?![\w@]))*+",
+    r"(?<![\w@+./-])(?=[A-Za-z_+./(-]{0,64}+[0-9@])"
+    r"[+(]?[\w@]++(?:[./+-][\w@]++|(?<=[0-9])\)?\x20?\(?[0-9]++(?![\w@]))*+",
     lambda value: F.length(value).between(6, 128) & (value.contains("@") | (F.length(_digits(value)) >= 5)),
     "[0-9@]",
 )

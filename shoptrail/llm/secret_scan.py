@@ -24,13 +24,17 @@ def _assigned_value(match: Column) -> Column:
     return F.regexp_replace(match, f"^{_ASSIGNED_TO}", "")
 
 
+def _assigns_long_value(match: Column) -> Column:
+    return F.length(_assigned_value(match)) >= 12
+
+
 def _mixes_cases_and_digits(value: Column) -> Column:
     return value.rlike("[a-z]") & value.rlike("[A-Z]") & (F.regexp_count(value, F.lit("[0-9]+")) >= 2)
 
 
 # Matches of these are always reported.
 BASE_DETECTORS = (
-    Detector("assign", _ASSIGNED_TO + "[A-Za-z0-9+/_.=-]+", lambda match: F.length(_assigned_value(match)) >= 12, "[:=]"),
+    Detector("assign", _ASSIGNED_TO + "[A-Za-z0-9+/_.=-]+", _assigns_long_value, "[:=]"),
     Detector("access", "AKIA[A-Z0-9]{14,}"),
     Detector("hex", "[0-9a-f]{16,}"),
 )
@@ -82,8 +86,10 @@ def scan_secrets(
     )
     is_base = F.col("kind").isin([detector.kind for detector in BASE_DETECTORS])
     judged = candidates.join(ownership, "secret").withColumn("verdict", verdict)
+    # A string that a more specific detector has matched is not reported again as merely random.
     named = candidates.where("kind != 'random'").select("document", "end", F.lit("random").alias("kind"))
-    reported = judged.where(is_base | (F.col("verdict") == "live")).join(named, ["document", "end", "kind"], "left_anti")
+    reported = judged.where(is_base | (F.col("verdict") == "live"))
+    reported = reported.join(named, ["document", "end", "kind"], "left_anti")
     kinds = [detector.kind for detector in detectors]
     return with_spans(docs, reported, kinds, "verdict", "n_owners", "n_repositories")
 
