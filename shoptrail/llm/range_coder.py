@@ -5,7 +5,7 @@ Each symbol's probability is a weighted sum of three predictions:
 - order 0: how often symbols like it have come up in the block so far;
 - orders 1 and 2: the symbol that last followed the same one, or the same two, symbols.
 
-The weights are learned while coding, separately for each order and for how often in a row its prediction has come
+The weight of each order is learned while coding, and rises further in a context where its prediction keeps coming
 true. Every block starts from the same blank model and can be decoded alone. Coding a block is sequential, so
 the blocks are the lanes of NumPy arrays and advance in step. All arithmetic is on integers.
 
@@ -15,51 +15,59 @@ Symbols are the numbers below `n_symbols`, and compress best if the more frequen
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 import numpy as np
 
 from shoptrail.llm.arrays import offsets_of
 
-BLOCK_SYMBOLS = 4096
-MAX_SYMBOLS = 2**19
+BLOCK_SYMBOLS = 2048
+MAX_SYMBOLS = 2**18
 
-_UNIT_BITS = 12
-_BUCKET_BITS_PER_OCTAVE = 6
-_RECOUNT_AT = (256, 1024, 2048)
-_COUNT_STEP = 2
-_CONTEXT_BITS = 11
-_LEARNING_SHIFT = 6
-_EVEN_ODDS = 1 << _UNIT_BITS
-_FIRST_ODDS = (0, _EVEN_ODDS // 16, _EVEN_ODDS // 4, 2 * _EVEN_ODDS)
-_MAX_ODDS = 16 * _EVEN_ODDS
-_LEAST_SPAN = np.uint64(2**31)
+_BUCKET_BITS_PER_OCTAVE = 5
+_RECOUNT_AT = (128, 512, 1024)
+_CONTEXT_BITS = 8
+_LANES_PER_COUNT = 64
+
+
+def _constants(kind: type, *values: int) -> list[np.ndarray]:
+    """As arrays, these need no conversion in each of the very many small operations that use them."""
+    return [np.array(value, kind) for value in values]
+
+
+_UNIT_BITS, _IN_UNIT, _HALF_BITS, _LOW_HALF, _SIGN_BIT, _ONE = _constants(np.int32, 12, 4095, 16, 65535, 31, 1)
+# A context's boost is 0 while it is unseen and 1 after a miss, and goes on to 15 and 127 with hits in a row.
+_BOOST_BITS, _MAX_BOOST, _BOOST_SHIFT, _BOOST_FILL = _constants(np.int32, 7, 127, 3, 7)
+# The trust in an order moves a 64th of the way to 0 with a miss, and to 64 times the reward with a hit.
+_LEARNING_SHIFT, _REWARD, _FIRST_TRUST = _constants(np.int32, 6, 2**15, 2**16)
+_MULTIPLIER, _OLDER_SHIFT, _SLOT_SHIFT = _constants(np.uint32, 0x9E3779B1, 7, 32 - _CONTEXT_BITS)
+_LEAST_SPAN, _BELOW_WORD, _SPAN_BITS, _WORD_BITS = _constants(np.uint64, 2**31, 2**31 - 1, 31, 32)
 
 
 def encode_blocks(blocks: np.ndarray, n_symbols: int) -> list[bytes]:
     """Compress each row of symbols; rows are at most `BLOCK_SYMBOLS` long."""
     lanes, length = blocks.shape
     model = _Model(lanes, length, n_symbols)
-    model.history[:] = model.places[blocks].T
     low, span = np.zeros(lanes, np.uint64), np.full(lanes, 2**63 - 1, np.uint64)
     words, cursor = np.zeros((length + 1) * lanes, np.uint64), np.arange(lanes)
-    for place in model.history:
+    for symbols in _transposed(blocks):
         span //= model.predict()
-        start, width = model.learn(place)
+        start, width = model.observe(symbols)
         low += span * start
         span *= width
-        spent = np.flatnonzero(span < _LEAST_SPAN)
+        (spent,) = (span < _LEAST_SPAN).nonzero()
         at, lows = cursor[spent], low[spent]
-        words[at], cursor[spent] = lows >> 31, at + lanes
-        low[spent] = lows << 33 >> 1
-        span[spent] <<= 32
-    words[cursor] = (low + (_LEAST_SPAN - 1)) >> 31
+        words[at], cursor[spent] = lows >> _SPAN_BITS, at + lanes
+        low[spent] = (lows & _BELOW_WORD) << _WORD_BITS
+        span[spent] <<= _WORD_BITS
+    words[cursor] = (low + _BELOW_WORD) >> _SPAN_BITS
 
     # A word was written with any carry in its bit 32, which belongs to the word before.
     sizes = cursor // lanes + 1
     words = words.reshape(-1, lanes)[: sizes.max()]
     for row in range(len(words) - 1, 0, -1):
-        words[row - 1] += words[row] >> 32
-    return [lane[:size].tobytes() for lane, size in zip(words.astype("<u4").T, sizes)]
+        words[row - 1] += words[row] >> _WORD_BITS
+    return [lane[:size].tobytes() for lane, size in zip(_transposed(words.astype("<u4")), sizes)]
 
 
 def decode_blocks(payloads: Sequence[bytes], length: int, n_symbols: int) -> np.ndarray:
@@ -69,27 +77,33 @@ def decode_blocks(payloads: Sequence[bytes], length: int, n_symbols: int) -> np.
     # The coder's window has 63 bits, so it meets the 32-bit words one bit late.
     words = np.roll(words, 1) << 31 | words >> 1
     cursor = offsets_of([len(payload) // 4 + 1 for payload in payloads])[:-1] + 1
-    code = words[cursor - 1].astype(np.uint64) << 32 | words[cursor]
+    code = words[cursor - 1].astype(np.uint64) << _WORD_BITS | words[cursor]
     span = np.full(len(payloads), 2**63 - 1, np.uint64)
-    for place in model.history:
+    steps = np.empty((length, len(payloads)), np.min_scalar_type(n_symbols))
+    for symbols in steps:
         span //= model.predict()
-        place[:] = model.locate((code // span).astype(np.int32))
-        start, width = model.learn(place)
+        symbols[:], start, width = model.identify((code // span).astype(np.int32))
         code -= span * start
         span *= width
-        spent = np.flatnonzero(span < _LEAST_SPAN)
+        (spent,) = (span < _LEAST_SPAN).nonzero()
         cursor[spent] = at = cursor[spent] + 1
-        code[spent] = code[spent] << 32 | words[at]
-        span[spent] <<= 32
-    symbols = np.zeros(model.places[-1] + 1, np.int32)
-    symbols[model.places] = np.arange(n_symbols)
-    return symbols[model.history].T
+        code[spent] = code[spent] << _WORD_BITS | words[at]
+        span[spent] <<= _WORD_BITS
+    return _transposed(steps)
+
+
+def _transposed(table: np.ndarray) -> np.ndarray:
+    """A copy made in strips that fit the processor's cache."""
+    copy = np.empty(table.shape[::-1], table.dtype)
+    for first in range(0, len(table), 32):
+        copy[:, first : first + 32] = table[first : first + 32].T
+    return copy
 
 
 class _Model:
     """The probabilities of the next symbol in every lane, as adjacent intervals in the order of the symbols.
 
-    Symbols have `places` on an axis that is cut into buckets of one unit. A small symbol has a bucket to itself,
+    Symbols have places on an axis that is cut into buckets of one unit. A small symbol has a bucket to itself,
     larger ones share it with ever more neighbours. Order 0 stretches each bucket by its count. The weight of an
     order-1 or order-2 prediction widens the interval of the predicted symbol.
     """
@@ -98,84 +112,104 @@ class _Model:
         if n_symbols > MAX_SYMBOLS or length > BLOCK_SYMBOLS:
             raise ValueError(f"a block holds at most {BLOCK_SYMBOLS} symbols out of {MAX_SYMBOLS}")
         octave = np.maximum(np.frexp(np.arange(n_symbols))[1] - 1 - _BUCKET_BITS_PER_OCTAVE, 0)
-        sizes = (1 << _UNIT_BITS) >> octave
-        self.places = offsets_of(sizes)[:-1].astype(np.int32)
-        self.history = np.empty((length, lanes), np.int32)
-        self._sizes = sizes[self.places % (1 << _UNIT_BITS) == 0].astype(np.int32)
+        self._sizes = (_ONE << _UNIT_BITS >> octave).astype(np.int32)
+        self._places = offsets_of(self._sizes)[:-1].astype(np.int32)
+        self._first_symbols = np.flatnonzero(self._places & _IN_UNIT == 0).astype(np.int32)
+        self._size_bits = (_UNIT_BITS - octave[self._first_symbols]).astype(np.int32)
+
         self._lane = np.arange(lanes, dtype=np.int32)
-        self._first_bucket = self._lane * len(self._sizes)
-        self._counts = np.ones((lanes, len(self._sizes)), np.int32)
+        self._first_bucket = self._lane * len(self._first_symbols)
+        self._counts = np.ones((lanes, len(self._first_symbols)), np.int32)
+        self._buckets_seen = np.empty((length, lanes), np.min_scalar_type(len(self._first_symbols) - 1))
         self._step = self._counted = 0
         self._recount()
 
-        # An entry is the place that last followed a context, and in two bits how well it has been predicting.
-        tables = np.arange(2 * lanes).reshape(2, lanes)
-        self._entries = np.zeros(tables.size << _CONTEXT_BITS, np.int32)
-        self._first_entry = self._slots = tables << _CONTEXT_BITS
+        # For each order, lane and hash of a context: the place that last followed it, and in the low bits its boost.
+        self._entries = np.zeros(2 * lanes << _CONTEXT_BITS, np.int32)
+        self._first_entry = np.arange(2 * lanes, dtype=np.uint32).reshape(2, lanes) << _CONTEXT_BITS
+        self._slots = self._first_entry.astype(np.intp)
         self._contexts = np.zeros((2, lanes), np.uint32)
-        self._odds = np.tile(np.array(_FIRST_ODDS, np.int32), tables.size)
-        self._first_odds = tables * len(_FIRST_ODDS)
+        self._trust = np.full((2, lanes), _FIRST_TRUST)
 
     def predict(self) -> np.ndarray:
         """Look up the predictions for the next symbol, and return the total width of all intervals."""
-        entries = self._entries.take(self._slots)
-        self._guesses, self._streaks = entries >> 2, entries & 3
-        self._chosen = self._first_odds + self._streaks
-        self._chosen_odds = self._odds.take(self._chosen)
-        self._weights = self._chosen_odds * self._total_count
-        return (self._weights[0] + self._weights[1] + (self._total_count << _UNIT_BITS)).astype(np.uint64)
-
-    def locate(self, target: np.ndarray) -> np.ndarray:
-        """The place of the symbol whose interval holds the target."""
-        starts, _ = self._stretched(self._guesses, self._guesses >> _UNIT_BITS)
-        in_order = self._guesses[0] <= self._guesses[1]
-        starts[0] += self._weights[1] * ~in_order
-        starts[1] += self._weights[0] * in_order
-        passed = np.minimum(np.maximum(target - starts, 0), self._weights)
-        target = target - passed[0] - passed[1]
-
-        bucket = self._bucket_at.take((target >> _UNIT_BITS) + self._first_count).astype(np.int32)
-        tally = self._tallies.take(bucket + self._first_bucket)
-        within = (target - (tally >> 16 << _UNIT_BITS)).view(np.uint32) // (tally & 0xFFFF).view(np.uint32)
-        return (bucket << _UNIT_BITS) + (within.view(np.int32) & -self._sizes.take(bucket))
-
-    def learn(self, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Return the start and width of the interval of the symbol that came, and adapt to it."""
-        bucket = place >> _UNIT_BITS
-        start, count = self._stretched(place, bucket)
-        hits = self._guesses == place
-        before, own = self._weights * (self._guesses < place), self._weights * hits
-        start += before[0] + before[1]
-        width = count * self._sizes.take(bucket) + own[0] + own[1]
-
-        # Gains and losses balance where the weight equals the odds of a hit.
-        loss = self._chosen_odds >> _LEARNING_SHIFT
-        gain = (loss + (_EVEN_ODDS >> _LEARNING_SHIFT)) * hits
-        self._odds[self._chosen] = np.minimum(self._chosen_odds - loss + gain, _MAX_ODDS)
-        self._entries[self._slots] = np.minimum(self._streaks * hits, 2) + ((place << 2) + 1)
-        self._contexts[1] = self._contexts[0] >> 7
-        self._contexts[0] = 0
-        self._contexts += place.view(np.uint32)
-        self._contexts *= np.uint32(0x9E3779B1)
-        self._slots = self._first_entry + (self._contexts >> (32 - _CONTEXT_BITS))
+        entries = self._entries.take(self._slots, mode="wrap")
+        self._guesses, self._boosts = entries >> _BOOST_BITS, entries & _MAX_BOOST
+        self._weights = first, second = self._trust * self._boosts
+        return (first + second + self._stretched_total).astype(np.uint64)
+
+    def observe(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return the start and width of each symbol's interval, and adapt to the symbols."""
+        symbols = symbols.astype(np.intp)
+        place = self._places.take(symbols)
+        start, count = self._stretched(place)
+        return self._mix_and_learn(place, start, count * self._sizes.take(symbols, mode="wrap"))
+
+    def identify(self, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Find the symbol whose interval holds the target, and go on as `observe` does."""
+        starts, _ = self._stretched(self._guesses)
+        reversed_order = (self._guesses[1] - self._guesses[0]) >> _SIGN_BIT
+        starts[0] += self._weights[1] & reversed_order
+        starts[1] += self._weights[0] & ~reversed_order
+        beyond = target - starts
+        first, second = np.minimum(beyond & ~(beyond >> _SIGN_BIT), self._weights)
+        target = target - first - second
+
+        bucket = self._bucket_at.take((target >> _UNIT_BITS) + self._first_count, mode="wrap").astype(np.int32)
+        tally = self._tallies.take(bucket + self._first_bucket, mode="wrap")
+        start, count, index = tally >> _HALF_BITS << _UNIT_BITS, tally & _LOW_HALF, bucket.astype(np.intp)
+        size_bits = self._size_bits.take(index, mode="wrap")
+        width = count << size_bits
+        within = ((target - start).view(np.uint32) // width.view(np.uint32)).view(np.int32)
+        place = (bucket << _UNIT_BITS) + (within << size_bits)
+        symbols = self._first_symbols.take(index, mode="wrap") + within
+        return symbols, *self._mix_and_learn(place, start + within * width, width)
+
+    def _stretched(self, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where order 0 alone puts a place, and the count of its bucket."""
+        tally = self._tallies.take((place >> _UNIT_BITS) + self._first_bucket, mode="wrap")
+        count = tally & _LOW_HALF
+        return (tally >> _HALF_BITS << _UNIT_BITS) + (place & _IN_UNIT) * count, count
+
+    def _mix_and_learn(self, place: np.ndarray, start: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Add the other orders to a symbol's order-0 interval. A shifted sign bit is a mask: all ones if negative."""
+        distance = self._guesses - place
+        before = distance >> _SIGN_BIT
+        hit = (distance - _ONE) >> _SIGN_BIT ^ before
+        for total, (first, second) in ((start, self._weights & before), (width, self._weights & hit)):
+            total += first
+            total += second
+
+        self._trust += (hit & _REWARD) - (self._trust >> _LEARNING_SHIFT)
+        boosted = (self._boosts << _BOOST_SHIFT | _BOOST_FILL) & _MAX_BOOST
+        self._entries[self._slots.ravel()] = (boosted & hit | (place << _BOOST_BITS | _ONE)).ravel()
+        last, last_two = self._contexts
+        np.add(last >> _OLDER_SHIFT, place.view(np.uint32), out=last_two)
+        last[:] = place.view(np.uint32)
+        self._contexts *= _MULTIPLIER
+        self._slots = (self._first_entry + (self._contexts >> _SLOT_SHIFT)).astype(np.intp)
+
+        self._buckets_seen[self._step] = place >> _UNIT_BITS
         self._step += 1
         if self._step in _RECOUNT_AT:
             self._recount()
         return start.astype(np.uint64), width.astype(np.uint64)
 
-    def _stretched(self, place: np.ndarray, bucket: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where order 0 alone puts a place, and the count of its bucket."""
-        tally = self._tallies.take(bucket + self._first_bucket)
-        count = tally & 0xFFFF
-        return (tally >> 16 << _UNIT_BITS) + (place & ((1 << _UNIT_BITS) - 1)) * count, count
-
     def _recount(self) -> None:
-        counts = self._counts.reshape(-1)
-        for place in self.history[self._counted : self._step]:
-            counts[(place >> _UNIT_BITS) + self._first_bucket] += _COUNT_STEP
-        self._counted = self._step
-        self._total_count = len(self._sizes) + _COUNT_STEP * self._step
-        self._first_count = self._lane * self._total_count
+        lanes, n_buckets = self._counts.shape
+        for first in range(0, lanes, _LANES_PER_COUNT):
+            counts = self._counts[first : first + _LANES_PER_COUNT]
+            seen = self._buckets_seen[self._counted : self._step, first : first + _LANES_PER_COUNT]
+            slots = (seen + self._first_bucket[: len(counts)]).ravel()
+            counts += np.bincount(slots, minlength=counts.size).reshape(counts.shape)
+        self._counted, total = self._step, n_buckets + self._step
+        self._first_count, self._stretched_total = self._lane * total, np.array(total << _UNIT_BITS)
         # A tally is the count of all earlier buckets, and in its low half the bucket's own.
-        self._tallies = ((self._counts.cumsum(axis=1, dtype=np.int32) - self._counts) << 16 | self._counts).ravel()
-        self._bucket_at = np.tile(np.arange(len(self._sizes), dtype=np.int16), len(self._lane)).repeat(counts)
+        self._tallies = (self._counts.cumsum(axis=1, dtype=np.int32) - self._counts) << _HALF_BITS | self._counts
+        self.__dict__.pop("_bucket_at", None)
+
+    @cached_property
+    def _bucket_at(self) -> np.ndarray:
+        """For every lane, each bucket as often as its count says. Only decoding needs it."""
+        lanes, n_buckets = self._counts.shape
+        return np.tile(np.arange(n_buckets, dtype=self._buckets_seen.dtype), lanes).repeat(self._counts.ravel())

@@ -8,11 +8,13 @@ last, so only files that it names count. All numbers in a file are little-endian
     the distinct token ids, most frequent first; blocks code their ranks  uint32 each
     per block: its size, the CRC-32 of its bytes and that of its ids      3 x uint32
     the CRC-32 of all the above                                           uint32
-    the blocks, each of 4,096 ids but for the last
+    the blocks, each of 2,048 ids but for the last
 """
 
 from __future__ import annotations
 
+import codecs
+import re
 import struct
 import zlib
 from collections.abc import Callable, Iterable, Iterator
@@ -39,9 +41,10 @@ FILE_IDS = 6 * 2**20
 
 _MAGIC = b"TOKENS01"
 _COUNTS = struct.Struct("<8s3Q")
-_DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<i8")])
+DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<i8")])
 _BLOCK = np.dtype([("size", "<u4"), ("bytes_crc", "<u4"), ("ids_crc", "<u4")])
 _MANIFEST = "manifest.parquet"
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 class CorruptTokenFile(ValueError):
@@ -63,7 +66,7 @@ def write_token_store(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start = TaskContext.get().partitionId(), 0
-        tokenized = (_tokenize(batch, definition, end_id) for batch in text_batches(batches))
+        tokenized = (_tokenize(batch, definition, end_id) for batch in text_batches(batches, 2 * BATCH_BYTES))
         for number, (documents, ids) in enumerate(_fill_files(tokenized, file_ids)):
             name, content = f"part-{part:06d}-{number:04d}.tokens", pack_file(documents, ids)
             write_file(f"{folder}/{name}", content)
@@ -73,7 +76,8 @@ def write_token_store(
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("text", F.make_valid_utf8("text"))
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = ordered.withColumn("text", F.make_valid_utf8("text"))
     manifest = ordered.mapInArrow(write, "file string, part long, start_in_part long, n_tokens long, n_bytes long")
     manifest.write.parquet(f"{folder}/{_MANIFEST}")
 
@@ -82,7 +86,8 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Each `file` of a store with its `n_tokens`, `n_bytes`, and the `start` of its ids among all."""
     files = spark.read.parquet(f"{folder}/{_MANIFEST}")
     earlier_parts = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = files.groupBy("part").agg(F.coalesce(F.sum(F.sum("n_tokens")).over(earlier_parts), F.lit(0)).alias("start"))
+    start = F.coalesce(F.sum(F.sum("n_tokens")).over(earlier_parts), F.lit(0))
+    starts = files.groupBy("part").agg(start.alias("start"))
     return files.join(starts, "part").selectExpr("file", "n_tokens", "n_bytes", "start + start_in_part AS start")
 
 
@@ -135,7 +140,7 @@ class TokenFile:
     def __init__(self, content: bytes):
         if len(content) < _COUNTS.size or not content.startswith(_MAGIC):
             raise CorruptTokenFile("this is not a token file")
-        counts, types = _COUNTS.unpack_from(content)[1:], (_DOCUMENT, np.dtype("<u4"), _BLOCK)
+        counts, types = _COUNTS.unpack_from(content)[1:], (DOCUMENT, np.dtype("<u4"), _BLOCK)
         end = _COUNTS.size + sum(count * kind.itemsize for count, kind in zip(counts, types))
         if zlib.crc32(content[:end]).to_bytes(4, "little") != content[end : end + 4]:
             raise CorruptTokenFile("the header is damaged")
@@ -185,7 +190,7 @@ def _fill_files(
 
 def _tokenize(batch: pa.RecordBatch, definition: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     encoded = _encoder(definition)(batch["text"])
-    documents = np.empty(len(batch), _DOCUMENT)
+    documents = np.empty(len(batch), DOCUMENT)
     documents["doc_id"], documents["has_id"] = batch["doc_id"].fill_null(0), batch["doc_id"].is_valid()
     documents["n_tokens"] = encoded.value_lengths().to_numpy() + 1
     return documents, np.insert(encoded.values.to_numpy().view(np.uint32), encoded.offsets.to_numpy()[1:], end_id)
@@ -198,12 +203,24 @@ def _encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(texts: list[str]) -> Iterator[list[int]]:
-        return (tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
+    def encode(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
 
     splitter = tokenizer.pre_tokenizer
     by_usual_pattern = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
     only_special_added = all(token.special for token in tokenizer.get_added_tokens_decoder().values())
-    if by_usual_pattern and only_special_added and tokenizer.normalizer is None:
-        return SegmentCache(encode).encode
-    return lambda texts: id_lists(encode(texts.to_pylist()))
+    if not (by_usual_pattern and only_special_added and tokenizer.normalizer is None):
+        return lambda texts: id_lists(map(encode, texts.to_pylist()))
+
+    # A byte-level vocabulary spells the bytes that are not printable with the characters from U+0100 on.
+    unprintable = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+    spelling = "".join(chr(256 + unprintable.index(byte) if byte in unprintable else byte) for byte in range(256))
+    merge = tokenizer.model.tokenize
+
+    def encode_segment(segment: str) -> list[int]:
+        if not _PLAIN_WORD.fullmatch(segment):
+            return encode(segment)
+        # A plain word is a single piece, so it can skip the pre-tokenizer, which costs more than the merges do.
+        return [token.id for token in merge(codecs.charmap_decode(segment.encode(), "strict", spelling)[0])]
+
+    return SegmentCache(lambda segments: map(encode_segment, segments)).encode
