@@ -1,8 +1,8 @@
 """A read-only map from 64-bit hashes to a few integers, stored as sorted arrays in memory-mapped shards.
 
-The high half of a hash picks the shard and, within it, a bucket of about eight entries. A directory gives each
+The high half of a hash picks the shard and, within it, a bucket of about 16 entries. A directory gives each
 bucket's place in the sorted array, so a compact shard stores only the low halves; an absent hash is then
-mistaken for a present one about twice in a billion lookups, at any size. Values are stored once each and
+mistaken for a present one about four times in a billion lookups, at any size. Values are stored once each and
 referred to by number, as most entries have the same few.
 """
 
@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from shoptrail.llm.arrays import list_array, mix, offsets_of
 from shoptrail.llm.tasks import mappable_path, write_file
 
-_BUCKET_ENTRIES = 8
+_BUCKET_ENTRIES = 16
 
 
 def by_shard(hashes: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -88,5 +88,6 @@ class HashArrays:
     def _arrays(self, shard: int) -> list[np.ndarray]:
         if shard not in self._mapped:
             with pa.memory_map(mappable_path(self._file(shard))) as file:
-                self._mapped[shard] = [column.values.to_numpy() for column in pa.ipc.open_file(file).get_batch(0).columns]
+                row = pa.ipc.open_file(file).get_batch(0)
+            self._mapped[shard] = [column.values.to_numpy() for column in row.columns]
         return self._mapped[shard]

@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm.arrays import Words, mix, ranges
+from shoptrail.llm.arrays import BATCH_BYTES, Words, mix, ranges
 from shoptrail.llm.documents import whole_text
 from shoptrail.llm.hash_arrays import HashArrays, by_shard
 from shoptrail.llm.tasks import map_texts, qualified, read_file, write_file
@@ -196,7 +196,7 @@ def _store_ngrams(model: NgramModel, texts: DataFrame) -> None:
 
         return store
 
-    blocks = map_texts(texts, highest_order, _BLOCKS)
+    blocks = map_texts(texts, highest_order, _BLOCKS, 2 * BATCH_BYTES)
     for size in range(model.order, 0, -1):
         blocks = _for_each_shard(model, blocks, store_and_pass_down(size))
     blocks.count()
@@ -223,7 +223,9 @@ def _packed(ngrams: np.ndarray, size: int, shards: int) -> list[tuple[int, bytes
     ngrams = _summed(ngrams, size)
     ngrams = ngrams.take(np.argsort(ngrams[0]), axis=1)
     narrow = ngrams.astype(np.min_scalar_type(ngrams.max(initial=0)).newbyteorder("<"))
-    compressor, blocks = zstandard.ZstdCompressor(level=1), []
+    # Short matches in a plane are accidents, and cost more than coding its bytes by their frequency.
+    few_matches = zstandard.ZstdCompressionParameters(strategy=zstandard.STRATEGY_FAST, min_match=7, hash_log=6)
+    compressor, blocks = zstandard.ZstdCompressor(compression_params=few_matches), []
     for shard, which in by_shard(_hashes(ngrams[:size]), shards):
         part = narrow.take(which, axis=1)
         part[0, 1:] = np.diff(part[0])
