@@ -1,4 +1,4 @@
-"""A read-only map from 64-bit hashes to a few integers, stored as sorted arrays in memory-mapped shards.
+"""A read-only map from 64-bit hashes to a few counts, stored as sorted arrays in memory-mapped shards.
 
 The high half of a hash picks the shard and, within it, a bucket of about 16 entries. A directory gives each
 bucket's place in the sorted array, so a compact shard stores only the low halves; an absent hash is then
@@ -45,12 +45,13 @@ class HashArrays:
         distinct = pc.dictionary_encode(reduce(mix, values.view(np.uint64), 0)[order])
         codes, examples = distinct.indices.to_numpy(), np.empty(len(distinct.dictionary), np.int64)
         examples[codes] = order
+        distinct_values = values[:, examples].T.astype(np.min_scalar_type(values.max(initial=0)))
         arrays = {
             "directory": offsets_of(np.bincount(buckets, minlength=n_buckets)).astype(np.uint32),
             # The extra entry at the end, with the code 0, answers every miss.
             "keys": np.pad(keys[order], (0, 1)),
             "codes": np.pad(codes + 1, (0, 1)).astype(np.min_scalar_type(len(examples))),
-            "values": np.pad(values[:, examples].T, ((1, 0), (0, 0))).ravel(),
+            "values": np.pad(distinct_values, ((1, 0), (0, 0))).ravel(),
         }
         row = pa.record_batch({name: list_array(array, [0, len(array)]) for name, array in arrays.items()})
         content = pa.BufferOutputStream()
@@ -76,7 +77,7 @@ class HashArrays:
     def values(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """A shard's distinct values, and how many of its entries have each."""
         _, _, codes, values = self._arrays(shard)
-        return values.reshape(-1, self._width)[1:].T, np.bincount(codes)[1:]
+        return values.reshape(-1, self._width)[1:].T.astype(np.int64), np.bincount(codes)[1:]
 
     def _buckets(self, hashes: np.ndarray, n_buckets: int) -> np.ndarray:
         within_shard = (hashes >> 32) * np.uint64(self._shards) & 0xFFFFFFFF
