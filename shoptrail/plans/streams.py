@@ -1,4 +1,4 @@
-"""Plans that replay the stored logs through a streaming job and return what it has stored at the end.
+"""Plans that run the stored logs through a streaming job and return what it has stored at the end.
 
 An `output_dir` becomes the job's folder, and must not hold an earlier run.
 """

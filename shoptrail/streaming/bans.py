@@ -11,7 +11,6 @@ from shoptrail.analytics.ads import USER_AD, count_clicks, sum_clicks
 from shoptrail.analytics.bans import BAN_THRESHOLD, flag_banned
 from shoptrail.analytics.serving import BLACKLIST_KEY, blacklist_records, field_sql, user_counter_records
 from shoptrail.functions.times import period_start, plus_seconds
-from shoptrail.operators.ranking import top_n
 from shoptrail.sinks.blacklist import Blacklist
 from shoptrail.sinks.incremental import SnapshotTable, TotalsTable, UpsertTable
 from shoptrail.sinks.keyvalue import Connect, publish_records, set_members, set_size
@@ -154,15 +153,12 @@ class BlacklistCounters(BanningJob):
         return user_counter_records(changed_fields(self.counters, batch_id))
 
     def _earned_bans(self, admitted: DataFrame, offences: DataFrame) -> DataFrame:
-        arrivals = admitted.join(offences.withColumnRenamed("click_count", "total"), list(USER_AD))
-        earlier = arrivals.groupBy(*USER_AD).agg((F.max("total") - F.sum("click_count")).alias("click_count"))
-        history = arrivals.drop("total").unionByName(earlier, allowMissingColumns=True)
-        earlier_first = [F.asc_nulls_first("interval_start")]
-        in_order = Window.partitionBy(*USER_AD).orderBy(*earlier_first)
+        """Count back from each offence's total to the first interval of arrival that ended at the limit or above."""
+        latest_first = Window.partitionBy(*USER_AD).orderBy(F.desc("interval_start"))
+        came_later = F.sum("click_count").over(latest_first) - F.col("click_count")
         return (
-            # Every arrival adds at least one click, so the limit is reached within that many or not at all.
-            top_n(history, USER_AD, earlier_first, self.threshold + 1)
-            .withColumn("running", F.sum("click_count").over(in_order))
+            admitted.join(offences.withColumnRenamed("click_count", "total"), list(USER_AD))
+            .withColumn("running", F.col("total") - came_later)
             .where(F.col("running") >= self.threshold)
             .groupBy("user_id")
             .agg(plus_seconds(F.min("interval_start"), self.interval_seconds).alias("effective_from"))

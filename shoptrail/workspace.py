@@ -65,8 +65,8 @@ def materialize(rows: DataFrame, drop_shuffles: bool = False) -> DataFrame:
 
 def side_session(spark: SparkSession, changes: Mapping[str, str]) -> SparkSession:
     """A session like this one but for the changes, which therefore affect no other job."""
-    session = spark.newSession()
-    for key, value in (dict(spark.conf.getAll.items() - session.conf.getAll.items()) | changes).items():
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in changes.items():
         session.conf.set(key, value)
     return session
 
