@@ -124,8 +124,11 @@ def measured(spark):
     first_job = context.dagScheduler().numTotalJobs()
     yield work
     context.listenerBus().waitUntilEmpty()
-    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
-    for stage in map(context.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+    # In a long session, Spark at once forgets the stages that it skipped.
+    stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    for stage in map(context.statusStore().lastStageAttempt, stages):
         work.update(rows_read=stage.inputRecords(), rows_shuffled=stage.shuffleWriteRecords())
 
 
