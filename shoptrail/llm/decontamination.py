@@ -11,6 +11,7 @@ Neither side is broadcast. Only a Bloom filter of fixed size is, to spare the sh
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -161,18 +162,22 @@ class _ShingleFilter:
     _CELLS = FILTER_BYTES // 8
     _BIT_FIELDS = (40, 46, 52)
 
-    def __init__(self, cells: np.ndarray, sizes: set[int]):
-        self._cells, self._sizes = cells, sizes
+    def __init__(self, filled: pa.Table, sizes: set[int]):
+        self._filled, self._sizes = filled, sizes
+
+    @cached_property
+    def _cells(self) -> np.ndarray:
+        cells = np.zeros(self._CELLS, np.int64)
+        cells[self._filled["cell"].to_numpy()] = self._filled["bits"].to_numpy()
+        return cells
 
     @classmethod
     def of(cls, shingles: DataFrame) -> Broadcast[_ShingleFilter]:
         bits = " | ".join(f"shiftleft(1L, int(shiftright(shingle, {field}) & 63))" for field in cls._BIT_FIELDS)
         by_cell = shingles.groupBy(F.col("shingle").bitwiseAND(cls._CELLS - 1).alias("cell"))
         filled = by_cell.agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
-        cells = np.zeros(cls._CELLS, np.int64)
-        cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
         sizes = {row.size for row in shingles.select("size").distinct().collect()}
-        return shingles.sparkSession.sparkContext.broadcast(cls(cells, sizes))
+        return shingles.sparkSession.sparkContext.broadcast(cls(filled, sizes))
 
     def search(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text, first word and hash of the shingles that may be in the filter, in the order of the words."""
