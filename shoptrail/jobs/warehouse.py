@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.analytics.quality import column_profiles
@@ -11,6 +13,8 @@ from shoptrail.sources.schemas import SCHEMAS, require_schema
 from shoptrail.sources.tables import catalog_name, read_input, read_table, table_path
 
 WAREHOUSE_TABLES = ("user_visit_action", "user_info", "product_info", "city_info")
+# Only the reports without automated sessions read these.
+OPTIONAL_TABLES = ("mobile_visit_action", "session_reviews")
 
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
@@ -22,22 +26,23 @@ def create_database(spark: SparkSession, database: str, location: str | None = N
         spark.sql(f"{statement} LOCATION :location", {"location": location})
 
 
-def load_warehouse(spark: SparkSession, data_dir: str, database: str) -> DataFrame:
-    """Copy the four tables, uncleaned, into the database in place of earlier versions, and preview them.
+def load_warehouse(spark: SparkSession, data_dir: str, database: str, also: Sequence[str] = ()) -> DataFrame:
+    """Copy the tables, uncleaned, into the database in place of earlier versions, and preview them.
 
-    Nothing is replaced unless all four inputs have their declared columns. Returns a profile of every
-    stored column.
+    These are the action log, its three lookups and any that `also` names. Nothing is replaced unless all of them
+    have their declared columns. Returns a profile of every stored column.
     """
-    for table in WAREHOUSE_TABLES:
+    tables = (*WAREHOUSE_TABLES, *also)
+    for table in tables:
         require_schema(table, spark.read.parquet(table_path(data_dir, table)).schema)
     create_database(spark, database)
-    for table in WAREHOUSE_TABLES:
+    for table in tables:
         rows = read_input(spark, data_dir, table)
         # Sorting by the first column lets date and id filters skip row groups. Partitioning by date would
         # too, but it turns empty text into null.
         replace_catalog_table(rows.sortWithinPartitions(rows.columns[0]), database, table)
 
-    stored = {table: read_table(spark, database, table) for table in WAREHOUSE_TABLES}
+    stored = {table: read_table(spark, database, table) for table in tables}
     for rows in stored.values():
         preview(rows)
     return column_profiles(stored)

@@ -27,6 +27,11 @@ def is_click(message: Column) -> Column:
     return message.isNotNull() & message.rlike(_CLICK)
 
 
+def clicking_user(message: Column) -> Column:
+    """The user of a click; null for any other message."""
+    return F.when(is_click(message), F.split_part(message, F.lit(" "), F.lit(CLICK_IDENTITY.index("user_id") + 1)))
+
+
 def _with_fields(records: DataFrame, click_message: Column, *kept: str) -> DataFrame:
     clicked_at = F.timestamp_millis(F.get("fields", 0).try_cast("long"))
     return records.withColumn("fields", F.split(click_message, " ", len(CLICK_IDENTITY) + 1)).select(

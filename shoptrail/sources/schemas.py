@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     IntegerType,
     LongType,
@@ -17,22 +18,26 @@ def _struct(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
 
 
+# The logs of the main site and of the mobile site.
+ACTION_LOGS = ("user_visit_action", "mobile_visit_action")
+
+_ACTION = _struct(
+    action_date=StringType(),
+    user_id=LongType(),
+    session_id=StringType(),
+    page_id=LongType(),
+    action_time=StringType(),
+    search_keyword=StringType(),
+    click_category_id=LongType(),
+    click_product_id=LongType(),
+    order_category_ids=StringType(),
+    order_product_ids=StringType(),
+    pay_category_ids=StringType(),
+    pay_product_ids=StringType(),
+    city_id=LongType(),
+)
 SCHEMAS = {
-    "user_visit_action": _struct(
-        action_date=StringType(),
-        user_id=LongType(),
-        session_id=StringType(),
-        page_id=LongType(),
-        action_time=StringType(),
-        search_keyword=StringType(),
-        click_category_id=LongType(),
-        click_product_id=LongType(),
-        order_category_ids=StringType(),
-        order_product_ids=StringType(),
-        pay_category_ids=StringType(),
-        pay_product_ids=StringType(),
-        city_id=LongType(),
-    ),
+    **dict.fromkeys(ACTION_LOGS, _ACTION),
     "ads_log": _struct(record_id=LongType(), arrived_at=TimestampType(), message=StringType()),
     "user_info": _struct(
         user_id=LongType(),
@@ -46,6 +51,7 @@ SCHEMAS = {
     "city_info": _struct(city_id=LongType(), city_name=StringType(), area=StringType()),
     "banned_users": _struct(user_id=StringType()),
     "job_conditions": _struct(condition_id=LongType(), params=StringType()),
+    "session_reviews": _struct(review_id=LongType(), session_id=StringType(), looks_automated=BooleanType()),
 }
 
 

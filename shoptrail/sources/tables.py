@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.sources.actions import normalize_actions
 from shoptrail.sources.messages import parse_ad_clicks
 from shoptrail.sources.schemas import SCHEMAS, require_schema
+from shoptrail.workspace import Folder
 
 # Older warehouses hold these two columns under shorter names.
 _FORMER_NAMES = {"action_date": "date", "full_name": "name"}
@@ -21,6 +22,17 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
+def has_input(spark: SparkSession, data_dir: str, table: str) -> bool:
+    return Folder(spark, str(data_dir)).has(f"{table}.parquet")
+
+
+def read_optional_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table that not every shop has; empty if the folder lacks it."""
+    if has_input(spark, data_dir, table):
+        return read_input(spark, data_dir, table)
+    return spark.createDataFrame([], SCHEMAS[table])
+
+
 def read_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed action log of a data folder."""
     return normalize_actions(read_input(spark, data_dir, "user_visit_action"))

@@ -40,6 +40,7 @@ CONDITIONS = [
     {"startDate": "2025-03-13"},
     {},
 ]
+REVIEWS = [("crawler", True), ("script", True), ("s1", True), ("s1", False), ("s2", None), (None, True), ("gone", True)]
 BROKEN_CONDITIONS = [None, "", "null", "[]", '[{"targetPageFlow": "1,2"}]', '{"a": 1} x', "{'a': 1}", "{},{}", '{"st']
 
 
@@ -66,9 +67,23 @@ def odd_shop_tables(seed=7):
         "city_info": [{"city_id": number, "city_name": name, "area": area} for number, name, area in CITIES],
         "banned_users": [{"user_id": user} for user in ("3", "bot_banned", "ring_b", "absent")],
         "job_conditions": [{"condition_id": number, "params": text} for number, text in enumerate(params)],
+        "mobile_visit_action": _mobile_actions(rng),
+        "session_reviews": [
+            {"review_id": number, "session_id": session, "looks_automated": verdict}
+            for number, (session, verdict) in enumerate(REVIEWS)
+        ],
     }
 
 
+def _mobile_actions(rng):
+    """Sessions of the mobile site's own, one that it shares with the main site, and a script."""
+    rows = [action("script", START + timedelta(days=2, seconds=step), 1 + step % 2) for step in range(40)]
+    for session in [*(f"m{number}" for number in range(20)), "s1", None, " "]:
+        time, user = START + timedelta(days=rng.randrange(14)), rng.randint(1, 14)
+        rows += [_action(rng, session, time + timedelta(seconds=page**3), page, user) for page in range(1, 8)]
+    return rows
+
+
 def _actions(rng):
     rows = []
     sessions = [(f"s{number}", rng.randint(1, 14)) for number in range(160)]

@@ -22,6 +22,7 @@ from shoptrail.sources.schemas import SCHEMAS
 from shoptrail.workspace import Folder
 
 EPOCH = datetime(1970, 1, 1)
+BOTH_LOGS = "FROM main.user_visit_action UNION ALL FROM mobile_visit_action"
 
 
 def at(text):
@@ -84,9 +85,15 @@ def run_sql(data_dir, statement):
         return [column[0] for column in result.description], result.fetchall()
 
 
-def sql_rows(data_dir, query):
-    """The rows of a DuckDB query that may use the shared views."""
-    return run_sql(data_dir, with_shared_views(query))[1]
+def on_log(statement, log):
+    """The statement with the rows of the query `log` in place of the main site's action log."""
+    return f"WITH user_visit_action AS ({log}) FROM ({statement})"
+
+
+def sql_rows(data_dir, query, log=None):
+    """The rows of a DuckDB query that may use the shared views, optionally on another action `log`."""
+    statement = with_shared_views(query)
+    return run_sql(data_dir, on_log(statement, log) if log else statement)[1]
 
 
 def _comparable(value):
