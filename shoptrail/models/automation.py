@@ -2,29 +2,95 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.analytics.pages import HOP
 from shoptrail.analytics.steps import link_visits, session_visits
 from shoptrail.functions.times import seconds_between
 from shoptrail.operators.joins import join_lookup
-from shoptrail.workspace import materialize
+from shoptrail.sources.actions import is_kind, session_actions
+from shoptrail.workspace import materialize, release
+
+THRESHOLD = 5.0
+MIN_MOVES = 10
 
 # Each sign of automation: the session measure that shows it, and the direction in which it is suspicious.
 _SIGNS = {
     "too_long": ("log_length", 1),
     "unusual_routes": ("surprisal", 1),
     "too_fast": ("log_pause", -1),
-    "too_regular": ("pause_spread", -1),
+    "too_regular": ("log_pause_spread", -1),
+    "only_searches": ("search_share", 1),
+    "same_products": ("log_clicks_per_product", 1),
+    "scattered_clicks": ("category_variety", 1),
 }
 # For a normal distribution, the distance between the quartiles in standard deviations.
 _QUARTILE_SPAN = 1.349
 _MIN_DEVIATION = 0.05
+# How far reviews may move the threshold, in standard deviations.
+_ADJUSTMENTS = [step / 4 for step in range(-6, 13)]
+
+
+def automated_sessions(
+    actions: DataFrame, reviews: DataFrame | None = None, threshold: float = THRESHOLD, min_moves: int = MIN_MOVES
+) -> DataFrame:
+    """One row per session: `action_count`, `score`, whether it is `automated`, and if so the `reason`.
+
+    The norm for each measure is its median and quartiles over sessions, which outliers hardly shift. The score is
+    the largest suspicious deviation from a norm, in standard deviations. Habits other than length are judged only
+    from `min_moves` moves on; fewer say too little. Sessions are flagged from a score of `threshold` on, which staff
+    `reviews` adjust. No review decides its own session, since reviewers err too.
+    """
+    sessions = _session_measures(actions)
+    worst = _worst_deviation(sessions, min_moves)
+    scored = sessions.select("session_id", "action_count", F.inline(F.array(worst)))
+    if reviews is not None:
+        threshold = reviewed_threshold(scored, reviews, threshold)
+    automated = F.col("score") >= threshold
+    reason = F.when(automated, F.col("reason")).alias("reason")
+    return scored.select("session_id", "action_count", "score", automated.alias("automated"), reason)
+
+
+def reviewed_threshold(scored: DataFrame, reviews: DataFrame, default: float = THRESHOLD) -> float:
+    """The threshold on `score` that contradicts the reviewers of the fewest sessions.
+
+    A session's reviews vote, and a tie says nothing. Each standard deviation away from `default` counts as one
+    more contradiction, so that few reviews move it little and none leave it alone.
+    """
+    votes = F.count_if("looks_automated") - F.count_if(~F.col("looks_automated"))
+    verdicts = reviews.groupBy("session_id").agg(votes.alias("votes")).where("votes != 0")
+    costs = [
+        F.count_if((F.col("score") >= default + adjustment) != (F.col("votes") > 0)) + abs(adjustment)
+        for adjustment in _ADJUSTMENTS
+    ]
+    return default + min(zip(scored.join(verdicts, "session_id").agg(*costs).first(), _ADJUSTMENTS))[1]
+
+
+def without_automated(actions: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The actions, raw or typed, outside the sessions that `automated_sessions` flagged."""
+    flagged = verdicts.where("automated").select("session_id")
+    return join_lookup(actions, flagged, ["session_id"], "left_anti").select(*actions.columns)
+
+
+def _worst_deviation(sessions: DataFrame, min_moves: int) -> Column:
+    """The `score` and `reason` of the sign that a session shows most."""
+    judged = F.col("moves") >= min_moves
+    measures = [F.col(name) if name == "log_length" else F.when(judged, F.col(name)) for name, _ in _SIGNS.values()]
+    # Rounded measures take a few thousand values at most. Their exact quartiles need as little memory as a sketch,
+    # and unlike a sketch's they are the same in every run.
+    norms = sessions.agg(*(F.percentile(F.round(measure, 2), [0.25, 0.5, 0.75]) for measure in measures)).first()
+
+    deviations = []
+    for (reason, (_, direction)), measure, norm in zip(_SIGNS.items(), measures, norms):
+        low, median, high = norm or (0.0, 0.0, 0.0)
+        score = direction * (measure - median) / max((high - low) / _QUARTILE_SPAN, _MIN_DEVIATION)
+        deviations.append(F.struct(F.greatest(score, F.lit(0.0)).alias("score"), F.lit(reason).alias("reason")))
+    return F.greatest(*deviations)
 
 
 def _session_measures(actions: DataFrame) -> DataFrame:
-    """Per session: its length, how surprising its moves are on this site, and the rhythm of its pauses."""
+    """Per session: its length, how surprising its moves are, the rhythm of its pauses, and its `_interests`."""
     pause = F.log1p(seconds_between("action_time", "next_action_time"))
     hops = materialize(
         link_visits(session_visits(actions))
@@ -44,7 +110,7 @@ def _session_measures(actions: DataFrame) -> DataFrame:
     moves = F.sum("moves")
     log_pause = F.try_divide(F.sum("pauses"), moves)
     variance = F.try_divide(F.sum("squared_pauses"), moves) - log_pause * log_pause
-    return (
+    measures = materialize(
         join_lookup(hops, routes, HOP, "left")
         .groupBy("session_id")
         .agg(
@@ -53,40 +119,27 @@ def _session_measures(actions: DataFrame) -> DataFrame:
             F.log(F.sum("actions")).alias("log_length"),
             F.try_divide(F.sum(F.col("surprisal") * F.col("moves")), moves).alias("surprisal"),
             log_pause.alias("log_pause"),
-            F.sqrt(F.abs(variance)).alias("pause_spread"),
+            F.log(F.sqrt(F.abs(variance)) + 0.1).alias("log_pause_spread"),
         )
+        .join(_interests(actions), "session_id")
     )
+    release(hops, routes)
+    return measures
 
 
-def automated_sessions(actions: DataFrame, threshold: float = 5.0, min_moves: int = 15) -> DataFrame:
-    """One row per session: `action_count`, `score`, whether it is `automated`, and if so the `reason`.
-
-    The norm for each measure is its median and quartiles over sessions, which outliers do not shift. The
-    score is the largest suspicious deviation from a norm, in standard deviations. Routes and rhythm are
-    judged only from `min_moves` moves on; fewer say too little.
-    """
-    sessions = materialize(_session_measures(actions))
-    judged = F.col("moves") >= min_moves
-    measures = [F.col(name) if name == "log_length" else F.when(judged, F.col(name)) for name, _ in _SIGNS.values()]
-    norms = sessions.agg(*(F.percentile_approx(measure, [0.25, 0.5, 0.75]) for measure in measures)).first()
-
-    deviations = []
-    for (reason, (_, direction)), measure, norm in zip(_SIGNS.items(), measures, norms):
-        low, median, high = norm or (0.0, 0.0, 0.0)
-        score = direction * (measure - median) / max((high - low) / _QUARTILE_SPAN, _MIN_DEVIATION)
-        deviations.append(F.struct(F.greatest(score, F.lit(0.0)).alias("score"), F.lit(reason).alias("reason")))
-    worst = F.greatest(*deviations)
-    automated = worst["score"] >= threshold
-    return sessions.select(
-        "session_id",
-        "action_count",
-        worst["score"].alias("score"),
-        automated.alias("automated"),
-        F.when(automated, worst["reason"]).alias("reason"),
+def _interests(actions: DataFrame) -> DataFrame:
+    """Per session: how much it searches, and how its clicks spread over products and categories."""
+    clicked = F.col("click_category_id").isNotNull()
+    clicks = F.sum(F.when(clicked, F.col("actions")).otherwise(0))
+    return (
+        session_actions(actions)
+        .groupBy("session_id", "click_category_id", "click_product_id")
+        .agg(F.count("*").alias("actions"), F.count_if(is_kind("search")).alias("searches"))
+        .groupBy("session_id")
+        .agg(
+            (F.sum("searches") / F.sum("actions")).alias("search_share"),
+            F.log((clicks + 1) / (F.count_if(clicked) + 1)).alias("log_clicks_per_product"),
+            # A few assumed clicks keep a session with only two or three from looking scattered.
+            (F.count_distinct("click_category_id") / (clicks + 5)).alias("category_variety"),
+        )
     )
-
-
-def without_automated(actions: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The actions, raw or typed, outside the sessions that `automated_sessions` flagged."""
-    flagged = verdicts.where("automated").select("session_id")
-    return join_lookup(actions, flagged, ["session_id"], "left_anti").select(*actions.columns)
