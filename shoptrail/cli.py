@@ -11,7 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.jobs import daily, publishing, reports, warehouse
+from shoptrail.jobs import daily, erasure, publishing, reports, warehouse
 from shoptrail.plans.catalog import all_plans
 from shoptrail.session import build_session
 from shoptrail.sinks.console import preview
@@ -20,7 +20,7 @@ from shoptrail.sinks.results import JdbcResults, ParquetResults, ResultStore
 from shoptrail.sinks.tables import replace_table
 from shoptrail.sources.conditions import Conditions
 from shoptrail.sources.streams import MessageFolder, Topic, read_table_stream
-from shoptrail.sources.tables import read_clicks, read_input
+from shoptrail.sources.tables import has_input, read_clicks, read_input
 from shoptrail.streaming import bans, bursts, ingest, page_hops, rankings, serving, totals, trends
 from shoptrail.streaming.job import UNTIL_CAUGHT_UP
 
@@ -104,13 +104,20 @@ def _add_report_commands(commands) -> None:
     def all_reports(spark: SparkSession, args: Namespace) -> None:
         preview(reports.run_offline_reports(spark, args.database, args.conditions, args.output, args.task_id))
 
+    def human_reports(spark: SparkSession, args: Namespace) -> None:
+        preview(reports.run_reports_without_automated(spark, args.database, args.conditions, args.output, args.task_id))
+
     command = report("top-categories", reports.run_top_categories, top_categories)
     command.add_argument("--no-payments", action="store_true", help="leave payments out of the ranking")
     _add_store_options(command)
     _add_store_options(report("top-sessions", reports.run_top_category_sessions, top_sessions))
     report("page-flow", reports.run_page_flow_conversion, page_flow)
     report("page-dwell", reports.run_page_avg_dwell, page_dwell)
-    command = report("all-reports", reports.run_offline_reports, all_reports)
+    _add_run_options(report("all-reports", reports.run_offline_reports, all_reports))
+    _add_run_options(report("human-reports", reports.run_reports_without_automated, human_reports))
+
+
+def _add_run_options(command: ArgumentParser) -> None:
     command.add_argument("--output", required=True, help="folder for the result tables")
     command.add_argument("--task-id", help="the run to resume")
 
@@ -128,7 +135,11 @@ def _result_store(args: Namespace) -> ResultStore:
 
 def _add_upkeep_commands(commands) -> None:
     def load(spark: SparkSession, args: Namespace) -> None:
-        preview(warehouse.load_warehouse(spark, args.data, args.database))
+        present = [table for table in warehouse.OPTIONAL_TABLES if has_input(spark, args.data, table)]
+        preview(warehouse.load_warehouse(spark, args.data, args.database, present))
+
+    def erase(spark: SparkSession, args: Namespace) -> None:
+        preview(erasure.erase_closed_accounts(spark, args.data, args.output))
 
     def refresh(spark: SparkSession, args: Namespace) -> None:
         daily.refresh_category_days(read_input(spark, args.data, "user_visit_action"), args.output, args.day)
@@ -144,6 +155,10 @@ def _add_upkeep_commands(commands) -> None:
     _add_data_option(command)
     command.add_argument("--database", required=True)
 
+    command = _command(commands, "erase-closed-accounts", erasure.erase_closed_accounts, erase)
+    _add_data_option(command)
+    command.add_argument("--output", required=True, help="data folder for the cleaned logs")
+
     command = _command(commands, "refresh-category-days", daily.refresh_category_days, refresh)
     _add_data_option(command)
     command.add_argument("--output", required=True, help="folder that holds the table")

@@ -7,15 +7,19 @@ or blank date bound is ignored.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.analytics import categories, pages
+from shoptrail.analytics.comparison import StandardReports, side_by_side
+from shoptrail.models.automation import automated_sessions, without_automated
 from shoptrail.sinks.console import print_lines
 from shoptrail.sinks.results import TASK_ID, ResultStore, append_run, new_task_id
 from shoptrail.sources.actions import filter_date_range, normalize_actions
 from shoptrail.sources.conditions import Conditions
+from shoptrail.sources.schemas import ACTION_LOGS
 from shoptrail.sources.tables import read_table
 from shoptrail.workspace import Folder, materialize
 
@@ -73,31 +77,8 @@ def run_offline_reports(
     A report is marked complete once it is written. Given the task id and conditions of a stopped run, only
     the reports that are still missing are computed. Other runs' results are never touched.
     """
-    task_id = task_id or new_task_id()
-    if not re.fullmatch(r"[\w.-]+", task_id, re.ASCII):
-        raise ValueError("a task id may hold only letters, digits, dots, hyphens and underscores")
-    parsed = Conditions.from_json(conditions)
-    flow = parsed.flow()
-    actions = _selected_actions(spark, database, parsed)
-    print(f"task id {task_id}")
-
-    def stored(report: str, rows: DataFrame) -> DataFrame:
-        table, run = Folder(spark, f"{folder}/{report}"), f"{TASK_ID}={task_id}"
-        if not table.is_complete(run):
-            table.write(run, rows)
-        return spark.read.schema(rows.schema).parquet(f"{table.path}/{run}")
-
-    run_conditions = stored("conditions", spark.sql("SELECT :text AS conditions", {"text": conditions}))
-    if Conditions.from_json(run_conditions.first().conditions) != parsed:
-        raise ValueError(f"task {task_id} was started with other conditions")
-
-    top = stored("top_categories", categories.top_categories(actions))
-    session_clicks = categories.category_session_clicks(actions, metrics=top)
-    sessions = stored("top_category_sessions", categories.rank_sessions(session_clicks))
-    # Ordering the sessions is the costly part of both page reports, so it is done and stored once.
-    hops = stored("hop_times", pages.hop_times(actions))
-    rates = stored("page_flow_conversion", pages.conversion_rates(hops, actions, flow))
-    dwells = stored("page_avg_dwell", pages.mean_dwell(hops))
+    run = _Run(spark, conditions, folder, task_id)
+    top, sessions, rates, dwells = run.reports(_selected_actions(spark, database, run.conditions))
     return (
         _control_totals("top_categories", top, "click_count")
         .union(_control_totals("top_category_sessions", sessions, "click_count"))
@@ -106,6 +87,60 @@ def run_offline_reports(
     )
 
 
+def run_reports_without_automated(
+    spark: SparkSession, database: str, conditions: str, folder: str, task_id: str | None = None
+) -> DataFrame:
+    """Store the four reports on both sites with and without automated sessions, and return them side by side.
+
+    The tables are `all_<report>`, `human_<report>` and `automated_sessions`, stored and resumed as by
+    `run_offline_reports`. Sessions are judged on the whole logs, whatever the date bounds. Actions without a
+    session are in both versions.
+    """
+    main, mobile = (read_table(spark, database, table) for table in ACTION_LOGS)
+    raw, reviews = main.union(mobile), read_table(spark, database, "session_reviews")
+    run = _Run(spark, conditions, folder, task_id)
+    flagged = run.stored(
+        "automated_sessions", lambda: automated_sessions(normalize_actions(raw), reviews).where("automated")
+    )
+    actions = normalize_actions(filter_date_range(raw, run.conditions.start_date, run.conditions.end_date))
+    return side_by_side(run.reports(actions, "all_"), run.reports(without_automated(actions, flagged), "human_"))
+
+
+class _Run:
+    """The results under one task id, which is bound to the conditions that it was started with."""
+
+    def __init__(self, spark: SparkSession, conditions: str, folder: str, task_id: str | None):
+        task_id = task_id or new_task_id()
+        if not re.fullmatch(r"[\w.-]+", task_id, re.ASCII):
+            raise ValueError("a task id may hold only letters, digits, dots, hyphens and underscores")
+        self.conditions = Conditions.from_json(conditions)
+        self._flow = self.conditions.flow()
+        self._spark, self._folder, self._partition = spark, folder, f"{TASK_ID}={task_id}"
+        print(f"task id {task_id}")
+        started_with = self.stored("conditions", lambda: spark.sql("SELECT :text AS conditions", {"text": conditions}))
+        if Conditions.from_json(started_with.first().conditions) != self.conditions:
+            raise ValueError(f"task {task_id} was started with other conditions")
+
+    def stored(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        """This run's rows of a table, computed only if they are not complete yet."""
+        table, reader = Folder(self._spark, f"{self._folder}/{name}"), self._spark.read
+        if not table.is_complete(self._partition):
+            rows = compute()
+            table.write(self._partition, rows)
+            reader = reader.schema(rows.schema)
+        return reader.parquet(f"{table.path}/{self._partition}")
+
+    def reports(self, actions: DataFrame, prefix: str = "") -> StandardReports:
+        top = self.stored(f"{prefix}top_categories", lambda: categories.top_categories(actions))
+        session_clicks = categories.category_session_clicks(actions, metrics=top)
+        sessions = self.stored(f"{prefix}top_category_sessions", lambda: categories.rank_sessions(session_clicks))
+        # Ordering the sessions is the costly part of both page reports, so it is done and stored once.
+        hops = self.stored(f"{prefix}hop_times", lambda: pages.hop_times(actions))
+        rates = self.stored(f"{prefix}page_flow_conversion", lambda: pages.conversion_rates(hops, actions, self._flow))
+        dwells = self.stored(f"{prefix}page_avg_dwell", lambda: pages.mean_dwell(hops))
+        return StandardReports(top, sessions, rates, dwells)
+
+
 def _control_totals(report: str, rows: DataFrame, column: str) -> DataFrame:
     return rows.agg(
         F.lit(report).alias("report"),

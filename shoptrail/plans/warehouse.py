@@ -1,4 +1,4 @@
-"""Plans that load, type and check the action log."""
+"""Plans that load, type, check and clean the logs, and run the standard reports on them."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.analytics import quality
-from shoptrail.jobs import reports, warehouse
+from shoptrail.jobs import erasure, reports, warehouse
 from shoptrail.plans.common import (
     CONDITIONS,
     END_DATE,
@@ -52,3 +52,14 @@ def run_offline_reports(spark: SparkSession, data_dir: str, output_dir: str | No
     """Store the four standard reports under one task id, and return each one's row count and control total."""
     with attached_database(spark, data_dir) as database:
         return reports.run_offline_reports(spark, database, CONDITIONS, output_folder(spark, output_dir))
+
+
+def reports_without_automated_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Show how crawlers and scripts distort the four standard reports: every figure with and without them."""
+    with attached_database(spark, data_dir, *warehouse.OPTIONAL_TABLES) as database:
+        return reports.run_reports_without_automated(spark, database, CONDITIONS, output_folder(spark, output_dir))
+
+
+def erase_closed_accounts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the logs without the traces of closed accounts, and count what was erased from each day."""
+    return erasure.erase_closed_accounts(spark, data_dir, output_folder(spark, output_dir))
