@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.analytics import categories
 from shoptrail.models import (
     automation,
+    churn,
     forecast,
     fraud_scores,
     multi_touch,
@@ -16,7 +17,8 @@ from shoptrail.models import (
     segments,
 )
 from shoptrail.plans.common import CUTOFF, report_actions
-from shoptrail.sources.tables import read_actions, read_clicks, read_input
+from shoptrail.sources.actions import normalize_actions
+from shoptrail.sources.tables import read_actions, read_clicks, read_input, read_optional_input
 
 
 def session_order_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +27,11 @@ def session_order_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     return propensity.session_order_propensity(read_actions(spark, data_dir), users, CUTOFF)
 
 
+def user_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict which known users will stay away for the next four days, to choose whom to win back."""
+    return churn.user_churn_scores(read_actions(spark, data_dir), read_input(spark, data_dir, "user_info"), CUTOFF)
+
+
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend to each user ten products that they have not clicked yet."""
     return recommendations.product_recommendations(read_actions(spark, data_dir), CUTOFF)
@@ -58,8 +65,10 @@ def area_click_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def automated_session_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag crawler and script sessions, so that reports can leave them out."""
-    return automation.automated_sessions(read_actions(spark, data_dir))
+    """Flag crawler and script sessions on the main and the mobile site, so that reports can leave them out."""
+    mobile = normalize_actions(read_optional_input(spark, data_dir, "mobile_visit_action"))
+    reviews = read_optional_input(spark, data_dir, "session_reviews")
+    return automation.automated_sessions(read_actions(spark, data_dir).union(mobile), reviews)
 
 
 def top_human_category_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 
 from shoptrail.plans import ads, pages, predictions, products, streams, visitors
-from tests.support import sql_rows
+from tests.support import BOTH_LOGS, sql_rows
 
 PRODUCT_STEPS = """
     SELECT session_id, click_product_id AS product, click_category_id AS category,
@@ -250,8 +250,9 @@ def forecast_error_ratio(spark, data_dir):
 
 
 def flagged_session_share(spark, data_dir):
+    """The share of the main site's sessions, nearly all of them people's, that are flagged."""
     verdicts = predictions.automated_session_detection(spark, data_dir).collect()
-    lengths = sql_rows(data_dir, "SELECT session_id, count(*) FROM session_actions GROUP BY ALL")
+    lengths = sql_rows(data_dir, "SELECT session_id, count(*) FROM session_actions GROUP BY ALL", BOTH_LOGS)
     assert sorted(row[:2] for row in verdicts) == sorted(lengths)
     assert all(0 <= row.score < np.inf and row.automated == (row.reason is not None) for row in verdicts)
     flagged = [row.session_id for row in verdicts if row.automated]
@@ -269,7 +270,24 @@ def flagged_session_share(spark, data_dir):
             GROUP BY category_id, session_id QUALIFY rank <= 10""",
     )
     assert sorted(predictions.top_human_category_sessions(spark, data_dir).collect()) == sorted(expected)
-    return len(flagged) / len(verdicts)
+    main_site = {session for (session,) in sql_rows(data_dir, "SELECT DISTINCT session_id FROM session_actions")}
+    return len(main_site.intersection(flagged)) / len(main_site)
+
+
+def churn_areas_and_bias(spark, data_dir):
+    rows = predictions.user_churn_scores(spark, data_dir).collect()
+    outcomes = sql_rows(
+        data_dir,
+        """SELECT user_id, max(ts) FILTER (ts < '2025-03-13') AS last_seen, max(ts) < '2025-03-13'
+           FROM actions WHERE user_id <> -1 AND ts < '2025-03-17' GROUP BY user_id HAVING last_seen IS NOT NULL""",
+    )
+    assert sorted(row[:3] for row in rows) == sorted(outcomes)
+    _, last_seen, churned, scores = zip(*rows)
+    assert all(0 <= score <= 1 for score in scores)
+    if len(set(churned)) < 2:
+        return None
+    bias = np.mean(scores) - np.mean(churned)
+    return SimpleNamespace(of_score=roc_area(churned, scores), of_absence=1 - roc_area(churned, last_seen), bias=bias)
 
 
 def incremental_order_share(spark, data_dir):

@@ -7,7 +7,8 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.models.automation import automated_sessions, without_automated
+from shoptrail.models.automation import automated_sessions, reviewed_threshold, without_automated
+from shoptrail.models.churn import user_churn_scores
 from shoptrail.models.forecast import area_click_forecast
 from shoptrail.models.fraud_scores import click_fraud_scores
 from shoptrail.models.multi_touch import ad_multi_touch_attribution
@@ -16,6 +17,7 @@ from shoptrail.models.propensity import session_order_propensity
 from shoptrail.models.recommendations import product_recommendations
 from shoptrail.models.segments import shopper_segments
 from shoptrail.plans.common import CUTOFF
+from shoptrail.sources.actions import normalize_actions
 from shoptrail.sources.tables import read_actions, read_clicks, read_input
 from tests import quality
 from tests.support import action, at, bag, click, frame, sql_rows, typed_actions, typed_clicks
@@ -26,6 +28,7 @@ BEFORE, AFTER = at("2025-03-05 10:00:00"), at("2025-03-14 10:00:00")
 EXPECTED_QUALITY = {
     quality.community_modularity: lambda modularity: modularity > 0.7,
     quality.propensity_area_and_bias: lambda found: found.area > 0.65 and abs(found.bias) < 0.04,
+    quality.churn_areas_and_bias: lambda found: found.of_score > max(0.7, found.of_absence) and abs(found.bias) < 0.08,
     quality.recommendation_lift: lambda lift: lift > 1.5,
     quality.similar_products_category_share: lambda share: share > 0.5,
     quality.segment_fit: lambda found: found.nearest_own > 0.98 and found.variance_left < 0.25,
@@ -114,6 +117,44 @@ def test_the_crawler_and_a_script_are_flagged_and_can_be_left_out(spark, shop_di
     assert without_automated(actions, verdicts).count() == actions.count() - removed
 
 
+def test_flags_agree_with_reviews_that_the_detector_has_not_seen(spark, shop_dir):
+    mobile = normalize_actions(read_input(spark, shop_dir, "mobile_visit_action"))
+    reviews, held_out = read_input(spark, shop_dir, "session_reviews"), F.crc32("session_id") % 2 == 0
+    verdicts = automated_sessions(read_actions(spark, shop_dir).union(mobile), reviews.where(~held_out))
+    counts = bag(verdicts.join(reviews.where(held_out), "session_id").select("automated", "looks_automated"))
+    assert counts[True, True] > 5 * (counts[True, False] + counts[False, True])
+
+
+def test_reviews_move_the_threshold_by_their_majority(spark):
+    scored = spark.createDataFrame([("a", 4.3), ("b", 4.6), ("c", 4.1)], "session_id string, score double")
+
+    def threshold(**verdicts):
+        rows = [{"session_id": name, "looks_automated": vote} for name, votes in verdicts.items() for vote in votes]
+        return reviewed_threshold(scored, frame(spark, "session_reviews", rows))
+
+    assert threshold() == threshold(a=[True, False], b=[None], unknown=[True]) == 5.0
+    assert threshold(a=[True, True, False], b=[True], c=[False]) == 4.25
+
+
+def test_churn_is_absence_from_the_cutoff_through_the_fourth_day(spark):
+    returns = {1: "12 23:59:59", 2: "13 00:00:00", 3: "16 23:59:59", 4: "17 00:00:00", 5: "14 25:00:00"}
+    rows = [action("s", f"2025-03-{time}", user_id=user) for user, time in returns.items()]
+    rows += [action(None, BEFORE, user_id=user) for user in (-1, *returns)] + [action("s", AFTER, user_id=6)]
+    scores = user_churn_scores(typed_actions(spark, rows), frame(spark, "user_info", []), CUTOFF).drop("score")
+    others = [(2, BEFORE, False), (3, BEFORE, False), (4, BEFORE, True), (5, BEFORE, True)]
+    assert bag(scores) == bag([(1, at("2025-03-12 23:59:59"), True), *others])
+
+
+def test_churn_scores_do_not_see_the_days_they_predict(spark, shop_dir):
+    def scores(actions):
+        scored = user_churn_scores(actions, read_input(spark, shop_dir, "user_info"), CUTOFF)
+        return dict(scored.select("user_id", "score").collect())
+
+    raw = read_input(spark, shop_dir, "user_visit_action")
+    blind = scores(normalize_actions(raw.where(F.col("action_time") < str(CUTOFF))))
+    assert blind == pytest.approx(scores(normalize_actions(raw)), abs=1e-9)
+
+
 def test_attribution_finds_the_ad_that_causes_orders_even_if_another_comes_last(spark):
     rng = random.Random(8)
     clicks, orders = [], [action("s", AFTER, user_id=9999, order_category_ids="1")]
