@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.llm.documents import computed_once, whole_text
+from shoptrail.llm.documents import computed_once, let, whole_text
 from shoptrail.operators.ranking import rank_all
 from shoptrail.workspace import materialize, release
 
@@ -21,6 +21,7 @@ TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 PART_MESSAGES = 256
 UNKNOWN_ROLE = "user"
 
+_BLOCK_MESSAGES = 512
 _QUOTE_MARK = r"(?md)(?:^|\G)[\x20\t]*+>[\x20\t]*+"
 _SAME_LEVEL_LINES = r"(?md)^(>*+).++(?:\n\1(?!>).++)*+"
 _SENTENCE_END = r"[.!?]\s"
@@ -68,11 +69,11 @@ def thread_messages(messages: DataFrame) -> DataFrame:
 
     numbers = materialize(rank_all(keyed.select("thread", "message").distinct(), ["thread"], ["message"]))
     parents = numbers.selectExpr("thread", "message AS parent", "rank AS parent_rank")
-    quoted = materialize(_quoted_parents(keyed)).join(parents, ["thread", "parent"])
+    links = _quoted_parents(keyed)
     previous = numbers.selectExpr("thread", "message AS previous", "rank + 1 AS rank")
     tree = materialize(
         numbers.join(previous, ["thread", "rank"], "left")
-        .join(quoted, ["thread", "message"], "left")
+        .join(links.join(parents, ["thread", "parent"]), ["thread", "message"], "left")
         .selectExpr(
             "thread",
             "message",
@@ -80,8 +81,10 @@ def thread_messages(messages: DataFrame) -> DataFrame:
             "coalesce(parent_rank, rank - 1) AS parent_rank",
             "coalesce(parent, previous).turn AS parent_turn",
             "parent IS NOT NULL AS linked_by_quote",
-        )
+        ),
+        drop_shuffles=True,
     )
+    release(numbers, links)
     placed = tree.join(_depth_first(tree.select("thread", "rank", "parent_rank")), ["thread", "rank"])
     own_words = keyed.withColumn("text", without_quotes(F.col("text"))).dropDuplicates(["thread", "message"])
     return own_words.join(placed, ["thread", "message"]).select(
@@ -116,10 +119,11 @@ def _quoted_parents(keyed: DataFrame) -> DataFrame:
     """`thread, message, parent` wherever quotations show which message was answered."""
     sentences = materialize(_sentences(keyed))
     said = sentences.where("level = 0").groupBy("thread", "sentence").agg(F.min("message").alias("origin"))
+    said = materialize(said, drop_shuffles=True)
     sources = (
         # With both sides stored, Spark can split the partition of a sentence that very many messages quote.
         sentences.where("level > 0")
-        .join(materialize(said), ["thread", "sentence"])
+        .join(said, ["thread", "sentence"])
         .where("origin < message")
         .distinct()
         .groupBy("thread", "message", "level", "origin")
@@ -136,33 +140,70 @@ def _quoted_parents(keyed: DataFrame) -> DataFrame:
         "parent",
     )
     best = F.max(F.struct("directness", "parent"))["parent"]
-    return claims.where("parent < reply").groupBy("thread", F.col("reply").alias("message")).agg(best.alias("parent"))
+    links = claims.where("parent < reply").groupBy("thread", F.col("reply").alias("message")).agg(best.alias("parent"))
+    links = materialize(links, drop_shuffles=True)
+    release(sentences, said)
+    return links
 
 
 def _depth_first(tree: DataFrame) -> DataFrame:
     """`position` and `depth` of each `thread, rank`, given its `parent_rank`, which is 0 for the root.
 
-    A walk around the tree enters each message (step `rank`) and leaves it (step `-rank`). Each step knows the one
-    before, and pointer doubling sums up the walk in logarithmically many joins (Tarjan and Vishkin, 1985).
+    A walk around the tree enters and leaves each message. Each step knows the one `behind` it, and pointer doubling
+    sums up the walk in logarithmically many rounds (Tarjan and Vishkin, 1985). That is first done within blocks of
+    messages, which settles all but long conversations. Only those go through the rounds that take a join.
     """
+    in_blocks = materialize(_doubled_within_blocks(_walk(tree)))
+    walk = in_blocks.where("is_long").drop("is_long")
+    while not (open_steps := walk.where("behind IS NOT NULL")).isEmpty():
+        earlier = walk.toDF("thread", "behind", "further", "entered_before", "descent_before")
+        doubled = open_steps.join(earlier, ["thread", "behind"]).selectExpr(
+            "thread", "step", "further", "entered + entered_before", "descent + descent_before"
+        )
+        finished, walk = walk, materialize(walk.where("behind IS NULL").union(doubled))
+        release(finished)
+    entering = in_blocks.where("NOT is_long").drop("is_long").union(walk).where("step % 2 = 0")
+    return entering.selectExpr("thread", "step div 2 AS rank", "entered - 1 AS position", "descent - 1 AS depth")
+
+
+def _walk(tree: DataFrame) -> DataFrame:
+    """`thread, step, behind, entered, descent`. Step `2 * rank` enters a message, and the next number leaves it."""
     siblings = materialize(rank_all(tree.withColumnRenamed("rank", "node"), ["thread", "parent_rank"], ["node"]))
     elders = siblings.selectExpr("thread", "parent_rank", "rank + 1 AS rank", "node AS elder")
     youngest = siblings.groupBy("thread", F.col("parent_rank").alias("node")).agg(F.max("node").alias("youngest"))
-    walk = materialize(
+    return (
         siblings.join(elders, ["thread", "parent_rank", "rank"], "left")
         .join(youngest, ["thread", "node"], "left")
         .selectExpr(
             "thread",
-            """stack(2, node, coalesce(-elder, nullif(parent_rank, 0)), 1L, 1L,
-                       -node, coalesce(-youngest, node), 0L, -1L) AS (step, behind, entered, descent)""",
+            """stack(2, 2 * node, coalesce(2 * elder + 1, 2 * nullif(parent_rank, 0)), 1L, 1L,
+                        2 * node + 1, coalesce(2 * youngest + 1, 2 * node), 0L, -1L
+               ) AS (step, behind, entered, descent)""",
         )
     )
-    while not (open_steps := walk.where("behind IS NOT NULL")).isEmpty():
-        earlier = walk.toDF("thread", "behind", "further", "entered_before", "descent_before")
-        doubled = open_steps.join(earlier, ["thread", "behind"]).selectExpr(
-            "thread", "step", "further", "entered + entered_before", "descent + descent_before"
+
+
+def _doubled_within_blocks(walk: DataFrame) -> DataFrame:
+    """Sum each step back to where the walk came into its block. `is_long` marks threads that fill a block."""
+
+    def doubled(steps: Column, _: Column) -> Column:
+        def reach_further(step: Column) -> Column:
+            def joined(earlier: Column) -> Column:
+                sums = ((step[name] + earlier[name]).alias(name) for name in ("entered", "descent"))
+                longer = F.struct(step["step"].alias("step"), earlier["behind"].alias("behind"), *sums)
+                return F.when(earlier.isNull(), step).otherwise(longer)
+
+            return let(F.get(steps, (step["behind"] - F.col("first_step")).try_cast("int")), joined)
+
+        return F.transform(steps, reach_further)
+
+    rounds = F.sequence(F.lit(1), F.ceil(F.log2(F.size("steps"))))
+    is_long = (F.col("block") > 0) | (F.size("steps") == 2 * _BLOCK_MESSAGES)
+    return (
+        walk.groupBy("thread", F.expr(f"(step div 2 - 1) div {_BLOCK_MESSAGES}").alias("block"))
+        .agg(
+            F.min("step").alias("first_step"),
+            F.sort_array(F.collect_list(F.struct("step", "behind", "entered", "descent"))).alias("steps"),
         )
-        finished, walk = walk, materialize(walk.where("behind IS NULL").union(doubled))
-        release(finished)
-    entering = walk.where("step > 0")
-    return entering.selectExpr("thread", "step AS rank", "entered - 1 AS position", "descent - 1 AS depth")
+        .select("thread", is_long.alias("is_long"), F.inline(F.aggregate(rounds, "steps", doubled)))
+    )

@@ -55,6 +55,20 @@ def test_a_large_tree_comes_out_in_depth_first_order(spark):
     assert threaded(spark, texts) == expected
 
 
+def test_conversations_that_end_before_at_and_after_the_edge_of_a_block(spark, monkeypatch):
+    monkeypatch.setattr("shoptrail.llm.chat._BLOCK_MESSAGES", 4)
+    sizes = (1, 3, 4, 5, 8, 13)
+    # Every message answers the one two turns back, so the odd turns form one branch and the even turns another.
+    texts = [f"> {prose(max(turn - 2, 0), 12)}\n{prose(turn, 12)}" for turn in range(max(sizes))]
+    rows = [(size, turn, "user", texts[turn]) for size in sizes for turn in range(size)]
+    found = thread_messages(messages(spark, rows)).select("conv_id", "position", "turn", "depth").collect()
+    assert sorted(found) == [
+        (size, position, turn, (turn + 1) // 2)
+        for size in sizes
+        for position, turn in enumerate([0, *range(1, size, 2), *range(2, size, 2)])
+    ]
+
+
 def test_transcripts_of_odd_rows(spark):
     rows = [(1, 0, "system", "Be brief.")] * 2 + [(1, None, None, "Last"), (1, 5, "assistant", None)]
     rows += [(None, 0, "user", "> Be brief.\nOne"), (None, 1, "user", "Two")]
