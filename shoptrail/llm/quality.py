@@ -205,13 +205,33 @@ def _repeat_words(words: Column) -> Column:
         new_words = F.transform(starts, lambda start, i: F.least(start - F.get(starts, i - 1), F.lit(PHRASE_WORDS)))
         return F.aggregate(new_words, F.lit(0), lambda total, more: total + more)
 
-    def count(phrases: Column) -> Column:
-        placed = F.transform(phrases, lambda text, start: F.struct(text.alias("text"), start.alias("start")))
-        any_repeat = F.size(F.array_distinct(phrases)) < F.size(phrases)
-        return F.when(any_repeat, let(let(F.sort_array(placed), repeated_starts), covered)).otherwise(0)
-
     def phrase_at(start: Column) -> Column:
-        return F.concat_ws(" ", *(F.get(words, start + ahead) for ahead in range(PHRASE_WORDS)))
+        text = F.concat_ws(" ", *(F.get(words, start + ahead) for ahead in range(PHRASE_WORDS)))
+        return F.struct(text.alias("text"), start.alias("start"))
+
+    suspects = F.transform(_starts_with_shared_hash(words), phrase_at)
+    return F.when(F.size(words) > PHRASE_WORDS, let(let(F.sort_array(suspects), repeated_starts), covered)).otherwise(0)
+
+
+def _starts_with_shared_hash(words: Column) -> Column:
+    """The starts of all repeated phrases and of very few others, found without spelling any phrase out."""
+    n_phrases = F.size(words) - PHRASE_WORDS + 1
+
+    def phrase_hashes(word_hashes: Column) -> Column:
+        shifted = (F.slice(word_hashes, ahead + 1, n_phrases) for ahead in range(PHRASE_WORDS))
+        return F.transform(F.arrays_zip(*shifted), lambda phrase: F.hash(phrase))
+
+    def shared(ordered: Column) -> Column:
+        def has_twin(entry: Column, place: Column) -> Column:
+            before, after = (F.shiftright(F.get(ordered, place + step), 32) for step in (-1, 1))
+            return F.shiftright(entry, 32).isin(before, after)
+
+        return F.transform(F.filter(ordered, has_twin), lambda entry: entry.bitwiseAND(2**31 - 1).cast("int"))
+
+    def suspects(hashes: Column) -> Column:
+        # A hash and its start fit one long, and those sort far faster than structs.
+        placed = F.transform(hashes, lambda value, start: F.shiftleft(value.cast("long"), 32) + start)
+        return F.when(F.size(F.array_distinct(hashes)) < n_phrases, let(F.sort_array(placed), shared))
 
-    phrases = F.transform(F.sequence(F.lit(0), F.size(words) - PHRASE_WORDS), phrase_at)
-    return F.when(F.size(words) > PHRASE_WORDS, let(phrases, count)).otherwise(0)
+    word_hashes = F.transform(words, lambda word: F.hash(word))
+    return F.coalesce(let(let(word_hashes, phrase_hashes), suspects), F.array())

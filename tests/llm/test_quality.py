@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from shoptrail.llm import plans, quality
 from tests.llm.corpus import documents, lines, prose
 from tests.support import bag
@@ -29,6 +31,12 @@ def test_each_rule_sets_its_own_bit_and_clean_texts_at_the_limits_set_none(spark
     assert judged == [(1 << bit, rule, False) for bit, rule in enumerate(quality.RULES)] + [(0, "", True)] * 4
 
 
+def test_colliding_hashes_count_no_phrase_that_differs(spark, monkeypatch):
+    monkeypatch.setattr(F, "hash", lambda _: F.lit(-1))
+    ledger = quality.build_ledger(documents(spark, [CLEAN, JUNK["repeated_phrases"], "a a a a a a", "a a a a a"]))
+    assert [row.n_repeat_words for row in ledger.orderBy("doc_id").collect()] == [0, 10, 6, 0]
+
+
 def test_an_older_policy_admits_what_later_rules_reject(spark):
     docs = documents(spark, [CLEAN, JUNK["abusive"], JUNK["shouting"], JUNK["too_short"], None, "", (0, CLEAN)])
     kept = [sorted(row.doc_id for row in quality.keep_passing(docs, p, BLOCKED).collect()) for p in quality.POLICIES]
