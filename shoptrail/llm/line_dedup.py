@@ -2,8 +2,12 @@
 
 A hash rolls over the hashes of consecutive lines, and a chunk ends where it has a local minimum (Bjørner, Blass
 and Gurevich, 2010). A boundary depends on a few neighbouring lines only, so a passage is cut alike wherever it
-stands, and chunks have at least two lines. A line that occurs once in the corpus cannot be part of a repeated
-chunk, so it is a boundary too; between such lines, a passage is matched right up to its ends.
+stands. A line that occurs once in the corpus cannot be part of a repeated chunk, so it is a boundary too, and a
+long line is a chunk of its own.
+
+Near the ends of a passage the boundaries depend on what stands next to it. So the lines that no matched chunk
+holds are compared again, each together with its neighbour. That extends the matches right up to the ends of the
+passage, and finds passages too short to hold a whole chunk.
 """
 
 from __future__ import annotations
@@ -32,10 +36,11 @@ def remove_repeated_chunks(
 ) -> DataFrame:
     """Every row, with repeated chunks cut from its `text`, and `n_removed_chunks` and `n_removed_lines`.
 
-    Of chunks with the same bytes, the one in the lowest document id stays, and there the earliest. Blank lines
-    are not compared, and go with a chunk that encloses them. A repeated line with no repeated neighbour stays,
-    unless it is a whole paragraph of over `lone_line_words` words. A text that loses nothing is unchanged, even
-    if null or empty. Rows with the same id and text are one document, and not copies of each other.
+    Of two or more lines in a row with the same bytes, the copy in the lowest document id stays, and there the
+    earliest. The same goes for a single line only if it is a whole paragraph of over `lone_line_words` words.
+    Matches that overlap count as one chunk. Blank lines are not compared, and go with a chunk that encloses them.
+    A text that loses nothing is unchanged, even if null or empty. Rows with the same id and text are one document,
+    and not copies of each other.
     """
     n_lines = F.aggregate("cuts", F.lit(0), lambda total, cut: total + cut["end_line"] - cut["first_line"])
     counted = (
@@ -57,21 +62,22 @@ def drop_repeated_chunks(
 def repeated_chunks(
     docs: DataFrame, rolling_lines: int = ROLLING_LINES, lone_line_words: int = LONE_LINE_WORDS
 ) -> DataFrame:
-    """`document, first_line, end_line` of each chunk but the first with its bytes. Lines count from 0."""
-    chunks = _chunks(_repeated_lines(docs), rolling_lines)
-    is_passage = F.col("content").contains("\n") | (F.size(words_of("content")) > lone_line_words)
-    chunks = materialize(chunks.where(is_passage), drop_shuffles=True)
-    # Grouping by the content compares the bytes. Matching by place afterwards needs no join on a popular chunk.
-    firsts = chunks.groupBy(F.xxhash64("content"), "content").agg(F.min(F.struct("document", "first_line")).alias("at"))
-    later = materialize(chunks.drop("content").join(firsts.select("at.*"), ["document", "first_line"], "left_anti"))
-    release(chunks)
-    return later
+    """`document, first_line, end_line` of each chunk, or pair of lines, that an earlier place has too.
+
+    Lines count from 0. Matches can overlap, but one that starts later never ends sooner.
+    """
+    lines = materialize(_chunked(_repeated_lines(docs), rolling_lines, lone_line_words), drop_shuffles=True)
+    matched = materialize(_later_copies(_chunks(lines)), drop_shuffles=True)
+    extensions = materialize(_later_copies(_pairs_outside(lines, matched)), drop_shuffles=True)
+    release(lines)
+    return matched.unionByName(extensions)
 
 
 def _shortened(docs: DataFrame, rolling_lines: int, lone_line_words: int) -> DataFrame:
     """Each `row` with its new text, and the `cuts` that were made."""
     by_document = repeated_chunks(docs, rolling_lines, lone_line_words).groupBy("document")
-    cuts = by_document.agg(F.sort_array(F.collect_list(F.struct("first_line", "end_line"))).alias("cuts"))
+    matches = by_document.agg(F.sort_array(F.collect_list(F.struct("first_line", "end_line"))).alias("matches"))
+    cuts = matches.select("document", let(F.col("matches"), _merged).alias("cuts"))
 
     def remaining(lines: Column) -> Column:
         starts = F.array_prepend(F.col("cuts.end_line"), 0)
@@ -85,6 +91,20 @@ def _shortened(docs: DataFrame, rolling_lines: int, lone_line_words: int) -> Dat
     )
 
 
+def _merged(matches: Column) -> Column:
+    """Ordered matches, with those that overlap made one."""
+
+    def apart(earlier: Column, later: Column) -> Column:
+        return F.coalesce(earlier["end_line"] <= later["first_line"], F.lit(True))
+
+    def spanning(first: Column, last: Column) -> Column:
+        return first.withField("end_line", last["end_line"])
+
+    opening = F.filter(matches, lambda match, i: apart(F.get(matches, i - 1), match))
+    closing = F.filter(matches, lambda match, i: apart(match, F.get(matches, i + 1)))
+    return F.zip_with(opening, closing, spanning)
+
+
 def _repeated_lines(docs: DataFrame) -> DataFrame:
     """The lines with a word whose hash is found at several places; `ordinal` counts lines with a word."""
     numbered = F.transform(F.split(whole_text(), "\n"), lambda line, i: F.struct(line.alias("line"), i.alias("number")))
@@ -99,8 +119,8 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
     return lines.join(unique.where("place = last_place").hint("shuffle_hash"), ["line_hash", "place"], "left_anti")
 
 
-def _chunks(lines: DataFrame, rolling_lines: int) -> DataFrame:
-    """Cut each run of adjacent lines into `document, first_line, end_line, content`."""
+def _chunked(lines: DataFrame, rolling_lines: int, lone_line_words: int) -> DataFrame:
+    """Cut each run of adjacent lines. A line's `chunk` is the number of the line that opens it."""
     in_document = Window.partitionBy("document").orderBy("ordinal")
     in_run = Window.partitionBy("document", "run").orderBy("ordinal")
 
@@ -113,15 +133,56 @@ def _chunks(lines: DataFrame, rolling_lines: int) -> DataFrame:
         older = F.lag("line_hash", back, 0).over(in_run)
         window_hash = window_hash.bitwiseXOR(F.shiftleft(older, back).bitwiseOR(F.shiftrightunsigned(older, 64 - back)))
     after_minimum = (rolling(1) < rolling(2)) & (rolling(1) <= F.col("rolling")) & rolling(-1).isNotNull()
-    content = F.array_join(F.sort_array(F.collect_list(F.struct("ordinal", "line")))["line"], "\n")
+    first_or_after_long = F.lag("is_long", 1, True).over(in_run)
+    so_far = in_run.rowsBetween(Window.unboundedPreceding, 0)
     return (
         lines.withColumn("repeated_row", F.lag("ordinal", 1, -1).over(in_document) == F.col("ordinal"))
         .where("NOT repeated_row")
+        .withColumn("is_long", F.size(words_of("line")) > lone_line_words)
         .withColumn("run", F.col("ordinal") - F.row_number().over(in_document))
         .withColumn("rolling", window_hash)
-        .withColumn("opens", after_minimum)
-        .withColumn("chunk", F.count_if("opens").over(in_run.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("document", "run", "chunk")
-        .agg(F.min("number").alias("first_line"), (F.max("number") + 1).alias("end_line"), content.alias("content"))
-        .drop("run", "chunk")
+        .withColumn("opens", F.col("is_long") | first_or_after_long | after_minimum)
+        .withColumn("chunk", F.max(F.when(F.col("opens"), F.col("number"))).over(so_far))
+        .withColumn("next", F.lead(F.struct("chunk", "number", "line")).over(in_run))
+        .withColumn("twin_before", F.when(F.lag("line").over(in_run) == F.col("line"), F.lag("number").over(in_run)))
+        .select("document", "chunk", "number", "line", "is_long", "next", "twin_before")
+    )
+
+
+def _chunks(lines: DataFrame) -> DataFrame:
+    """`document, first_line, end_line, place, content` of the chunks with several lines or a long one."""
+    content = F.array_join(F.sort_array(F.collect_list(F.struct("number", "line")))["line"], "\n")
+    is_passage = (F.count("*") > 1) | F.bool_or("is_long")
+    return (
+        lines.groupBy("document", F.col("chunk").alias("first_line"))
+        .agg((F.max("number") + 1).alias("end_line"), content.alias("content"), is_passage.alias("is_passage"))
+        .where("is_passage")
+        .select("document", "first_line", "end_line", F.col("first_line").alias("place"), "content")
+    )
+
+
+def _pairs_outside(lines: DataFrame, matched: DataFrame) -> DataFrame:
+    """As `_chunks`, for every two adjacent lines that are not within the same matched chunk."""
+    enclosing = matched.select("document", F.col("first_line").alias("within"))
+    # Of three equal lines, the second pair overlaps the first and is no copy of it, so it takes the first's place.
+    overlapped = F.when(F.col("line") == F.col("next.line"), F.col("twin_before"))
+    return (
+        lines.where("next IS NOT NULL")
+        .withColumn("within", F.when(F.col("chunk") == F.col("next.chunk"), F.col("chunk")))
+        .join(enclosing.hint("shuffle_hash"), ["document", "within"], "left_anti")
+        .select(
+            "document",
+            F.col("number").alias("first_line"),
+            (F.col("next.number") + 1).alias("end_line"),
+            F.coalesce(overlapped, "number").alias("place"),
+            F.concat_ws("\n", "line", "next.line").alias("content"),
+        )
     )
+
+
+def _later_copies(pieces: DataFrame) -> DataFrame:
+    """`document, first_line, end_line` of the pieces that are not at the first `place` of their `content`."""
+    # Grouping by the content compares the bytes. Matching by place afterwards needs no join on a popular chunk.
+    firsts = pieces.groupBy(F.xxhash64("content"), "content").agg(F.min(F.struct("document", "place")).alias("at"))
+    later = pieces.join(firsts.select("at.*"), ["document", "place"], "left_anti")
+    return later.select("document", "first_line", "end_line")
