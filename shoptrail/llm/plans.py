@@ -40,11 +40,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str = "document
     return spark.read.parquet(table_path(data_dir, table))
 
 
-def blocked_words(spark: SparkSession, data_dir: str) -> list[str]:
-    """The abusive words that the folder's labelled documents reveal; none if it has no labels."""
+def blocked_words(spark: SparkSession, data_dir: str) -> quality.Blocklist:
+    """The abusive words and stems that the folder's labelled documents reveal; none if it has no labels."""
     if not Folder(spark, str(data_dir)).has("labels.parquet"):
-        return []
-    return quality.learn_blocked_words(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "labels"))
+        return quality.Blocklist()
+    return quality.learn_blocklist(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "labels"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,15 +7,16 @@ and asking what each rule costs never reads a text again.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm.documents import SPACES, computed_once, has_word, let, whole_text, words_of
-from shoptrail.workspace import materialize
+from shoptrail.workspace import materialize, release
 
 # When a document fails each rule. A rule's bit is its place here, so new rules go at the end.
 RULES = {
@@ -27,7 +28,7 @@ RULES = {
     "shouting": "2 * n_capitals > n_letters",
     "few_letters": "5 * n_letters < 2 * word_chars",
     "stuttering": "10 * n_stutters > 3 * n_words",
-    "abusive": "n_blocked >= 2 AND 200 * n_blocked >= n_words",
+    "abusive": "n_blocked >= {min_count} AND {words_per_hit} * n_blocked >= n_words",
 }
 MEASUREMENTS = (
     "n_words",
@@ -42,6 +43,7 @@ MEASUREMENTS = (
     "n_blocked",
 )
 PHRASE_WORDS = 5
+STEM_LENGTHS = range(4, 13)
 
 _PUNCTUATION = ".,;:!?\"'()"
 
@@ -74,13 +76,34 @@ CURRENT_POLICY = Policy(3, (*FORM_POLICY.rules, "abusive"))
 POLICIES = (BASE_POLICY, FORM_POLICY, CURRENT_POLICY)
 
 
-def build_ledger(docs: DataFrame, blocked_words: Sequence[str] = ()) -> DataFrame:
+@dataclass(frozen=True)
+class Blocklist:
+    """A text is abusive if `min_count` of its words, and one in `words_per_hit`, are `words` or begin with `stems`."""
+
+    words: tuple[str, ...] = ()
+    stems: tuple[str, ...] = ()
+    min_count: int = 2
+    words_per_hit: int = 200
+
+    def lists(self, word: Column) -> Column:
+        whole = word.isin(*self.words)
+        if not self.stems:
+            return whole
+        lengths = sorted(set(map(len, self.stems)))
+        begins = [word.substr(1, n).isin(*(stem for stem in self.stems if len(stem) == n)) for n in lengths]
+        # One lookup rules out most words.
+        may_begin = word.substr(1, lengths[0]).isin(*sorted({stem[: lengths[0]] for stem in self.stems}))
+        return whole | (may_begin & reduce(lambda some, more: some | more, begins))
+
+
+def build_ledger(docs: DataFrame, blocked_words: Blocklist | Sequence[str] = ()) -> DataFrame:
     """`doc_id`, the `MEASUREMENTS` and `failure_bits` for every row, repeated ones too. Nothing is shuffled.
 
     Words are separated by ASCII white space. A null or empty text measures zero throughout and is too short.
     `n_repeat_words` counts the words inside five-word phrases that occur twice or more, `n_dup_lines` the lines
     with a word that equal an earlier line, `n_stutters` the words that equal the word before, and `n_blocked`
-    those among `blocked_words`, regardless of case and of punctuation around them.
+    those among `blocked_words`, regardless of case and of punctuation around them. Plain words stand for a
+    `Blocklist` with its standard bounds.
     """
     return _judged(docs.select("doc_id", "text"), blocked_words).select("row.doc_id", *MEASUREMENTS, "failure_bits")
 
@@ -93,7 +116,9 @@ def apply_policy(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFram
     )
 
 
-def keep_passing(docs: DataFrame, policy: Policy = CURRENT_POLICY, blocked_words: Sequence[str] = ()) -> DataFrame:
+def keep_passing(
+    docs: DataFrame, policy: Policy = CURRENT_POLICY, blocked_words: Blocklist | Sequence[str] = ()
+) -> DataFrame:
     """The rows, unchanged, whose failure bits pass the policy. Each row is judged alone, as in `build_ledger`."""
     return _judged(docs, blocked_words).where(policy.passes()).select("row.*")
 
@@ -136,11 +161,31 @@ def learn_blocked_words(
     min_documents: int = 3,
     min_precision: float = 0.8,
 ) -> list[str]:
-    """A word list for the rule `abusive`: words found almost only in documents that `labels` marks `toxic`.
+    """Only the whole words that `learn_blocklist` finds."""
+    return list(learn_blocklist(docs, labels, sample_size, max_words, min_documents, min_precision).words)
+
+
+def learn_blocklist(
+    docs: DataFrame,
+    labels: DataFrame,
+    sample_size: int = 20_000,
+    max_words: int = 2_000,
+    min_documents: int = 3,
+    min_precision: float = 0.8,
+) -> Blocklist:
+    """Fit the rule `abusive`: words and stems found almost only in documents that `labels` marks `toxic`.
 
-    The list is fitted on at most `sample_size` labelled documents, chosen by a hash of the id, and holds the
-    `max_words` most widespread of the words that qualify. Null labels are ignored; of conflicting ones, toxic wins.
+    A stem is the beginning of a word. It pools the evidence of forms that are each too rare to tell, and covers
+    unseen ones. The bounds are those that misjudge the fewest documents, each judged without its own label.
+
+    The list is fitted on at most `sample_size` labelled documents, chosen by a hash of the id, and holds all stems
+    and the `max_words` most widespread words that qualify. Null labels are ignored; of conflicting ones, toxic
+    wins. Repeated rows add no evidence.
     """
+
+    def qualifies(n_toxic: Column, toxic_uses: Column, uses: Column) -> Column:
+        return (n_toxic >= min_documents) & (F.try_divide(toxic_uses, uses) >= min_precision)
+
     sample = materialize(
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
         .groupBy("doc_id")
@@ -149,28 +194,95 @@ def learn_blocked_words(
         .limit(sample_size)
     )
     if sample.select("toxic").distinct().count() < 2:
-        return []
-    terms = F.array_distinct(F.transform(words_of(whole_text()), _bare))
-    telling = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(sample), "doc_id")
-        .select("toxic", F.explode(terms).alias("word"))
-        .groupBy("word")
-        .agg(F.sum("toxic").alias("n_toxic"), F.avg("toxic").alias("precision"))
-        .where((F.col("n_toxic") >= min_documents) & (F.col("precision") >= min_precision) & (F.col("word") != ""))
+        return Blocklist()
+    sightings = _sightings(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").distinct(), qualifies)
+    toxic, own, n_toxic, toxic_uses, uses = map(F.col, ("toxic", "own_uses", "n_toxic", "toxic_uses", "uses"))
+    telling = sightings.where(qualifies(n_toxic, toxic_uses, uses)).select("term.*", "n_toxic").distinct()
+    terms = sorted(telling.collect(), key=lambda term: (-term.n_toxic, term.text))
+    words = [term.text for term in terms if not term.is_stem][:max_words]
+    stems = {term.text for term in terms if term.is_stem}
+    shortest = sorted(stem for stem in stems if not any(stem[:n] in stems for n in range(len(stem))))
+
+    counts = (
+        sightings.where(qualifies(n_toxic - toxic, toxic_uses - toxic * own, uses - own))
+        .select("document", "toxic", "n_words", "word", "count")
+        .distinct()
+        .groupBy("document", "toxic", "n_words")
+        .agg(F.sum("count"))
+        .drop("document")
+        .collect()
     )
-    return [row.word for row in telling.orderBy(F.desc("n_toxic"), "word").limit(max_words).collect()]
+    release(sample, sightings)
+    return Blocklist(tuple(words), tuple(shortest), *_best_bounds(counts))
+
+
+def _sightings(labelled: DataFrame, qualifies: Callable[[Column, Column, Column], Column]) -> DataFrame:
+    """A row for each `document`, distinct `word` of it, and `term` of that word that might qualify.
+
+    Each such row is a use of the term. It has `uses` in all, `toxic_uses` in `n_toxic` toxic documents, and
+    `own_uses` in this one.
+    """
+    bare = F.transform(words_of(whole_text()), _bare)
+    words = materialize(
+        labelled.select(F.xxhash64("doc_id", "text").alias("document"), "toxic", computed_once(words=bare))
+        .select("document", "toxic", F.size("words").alias("n_words"), F.explode("words").alias("word"))
+        .where("word != ''")
+        .groupBy("document", "toxic", "n_words", "word")
+        .count()
+    )
+
+    def term(text: Column, is_stem: bool) -> Column:
+        return F.struct(text.alias("text"), F.lit(is_stem).alias("is_stem"))
+
+    word, toxic_uses, uses = map(F.col, ("word", "toxic_uses", "uses"))
+    stems = [F.when(F.length(word) >= n, term(word.substr(1, n), True)) for n in STEM_LENGTHS]
+    forms = (
+        words.groupBy("word")
+        .agg(F.sum("toxic").alias("toxic_uses"), F.count("*").alias("uses"))
+        .withColumn("term", F.explode(F.array(term(word, False), *stems)))
+        .where("term IS NOT NULL")
+    )
+    # Leaving out a harmless document takes away at most one use of each form.
+    hopeful = (
+        forms.groupBy("term")
+        .agg(
+            F.sum(toxic_uses).alias("toxic_uses"),
+            F.sum(uses).alias("uses"),
+            F.count_if(uses > toxic_uses).alias("harmless_forms"),
+        )
+        .where(qualifies(toxic_uses, toxic_uses, uses - F.col("harmless_forms")))
+    )
+    hopeful = materialize(hopeful.drop("harmless_forms"))
+    links = materialize(forms.select("word", "term").join(hopeful, "term"))
+    seen = words.join(links, "word")
+    reach = seen.where("toxic = 1").groupBy("term").agg(F.count_distinct("document").alias("n_toxic"))
+    seen = seen.withColumn("own_uses", F.count("*").over(Window.partitionBy("document", "term")))
+    sightings = materialize(seen.join(F.broadcast(reach), "term"))
+    release(words, hopeful, links)
+    return sightings
+
+
+def _best_bounds(counts: Sequence[tuple[int, int, int]]) -> tuple[int, int]:
+    """`min_count, words_per_hit` for rows of `toxic, n_words, n_blocked`. Ties go towards the standard bounds."""
+
+    def cost(bounds: tuple[int, int]) -> tuple[int, int, int]:
+        least, per_hit = bounds
+        errors = sum(toxic != (n >= least and per_hit * n >= n_words) for toxic, n_words, n in counts)
+        return errors, abs(least - Blocklist.min_count), abs(per_hit - Blocklist.words_per_hit)
+
+    return min(product(range(1, 9), (25 << step for step in range(12))), key=cost)
 
 
-def _judged(docs: DataFrame, blocked_words: Sequence[str]) -> DataFrame:
+def _judged(docs: DataFrame, blocked_words: Blocklist | Sequence[str]) -> DataFrame:
     """`row`, the measurements and `failure_bits`."""
+    blocklist = blocked_words if isinstance(blocked_words, Blocklist) else Blocklist(tuple(blocked_words))
     split = docs.select(
         F.struct("*").alias("row"),
         whole_text(),
         computed_once(words=words_of(whole_text()), lines=F.filter(F.split(whole_text(), "\n"), has_word)),
     )
     words, word_chars = F.col("words"), F.length(F.concat_ws("", "words"))
-    blocked = F.filter(words, lambda word: _bare(word).isin(*blocked_words)) if blocked_words else F.array()
+    blocked = F.filter(F.transform(words, _bare), blocklist.lists) if blocklist.words or blocklist.stems else F.array()
     counts = {
         "n_words": F.size(words),
         "word_chars": word_chars,
@@ -183,7 +295,8 @@ def _judged(docs: DataFrame, blocked_words: Sequence[str]) -> DataFrame:
         "n_stutters": F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1))),
         "n_blocked": F.size(blocked),
     }
-    bits = [F.when(F.expr(fails), rule_mask(rule)).otherwise(0).cast("long") for rule, fails in RULES.items()]
+    rules = {rule: fails.format_map(vars(blocklist)) for rule, fails in RULES.items()}
+    bits = [F.when(F.expr(fails), rule_mask(rule)).otherwise(0).cast("long") for rule, fails in rules.items()]
     measured = split.select("row", computed_once(**{name: counts[name].cast("long") for name in MEASUREMENTS}))
     return measured.withColumn("failure_bits", reduce(lambda some, more: some.bitwiseOR(more), bits))
 

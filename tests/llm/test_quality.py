@@ -75,3 +75,30 @@ def test_the_verdicts_agree_with_held_out_labels(spark, shop_dir):
     counts = bag(judged.selectExpr("if(quality = 0, 'junk', if(toxic = 1, 'toxic', 'clean'))", "kept"))
     kept = {kind: counts[kind, True] / (counts[kind, True] + counts[kind, False]) for kind, _ in counts}
     assert kept["clean"] > 0.99 and kept["junk"] < 0.01 and kept["toxic"] < 0.1
+
+
+def test_a_stem_pools_rare_forms_and_covers_unseen_ones(spark):
+    # Insults made up for the test; no form is in two documents.
+    texts = [f"{CLEAN} nitwit{ending} Nitwit{ending}s!" for ending in ("ter", "ling", "ness", "ude")] + [CLEAN] * 4
+    labels = spark.createDataFrame([(n, int(n < 4)) for n in range(8)], "doc_id long, toxic int")
+    blocklist = quality.learn_blocklist(documents(spark, texts), labels)
+    probes = documents(spark, [f"{CLEAN} nitwitish nitwitted", f"{CLEAN} nitwitish", CLEAN])
+    assert sorted(row.doc_id for row in quality.keep_passing(probes, blocked_words=blocklist).collect()) == [1, 2]
+
+
+def test_the_bounds_follow_the_labels(spark):
+    # An insult made up for the test, once in a long text.
+    docs = documents(spark, [f"{prose(1, 700)} nitwit"] * 4 + [prose(1, 700)] * 4)
+    labels = spark.createDataFrame([(n, int(n < 4)) for n in range(8)], "doc_id long, toxic int")
+    blocklist = quality.learn_blocklist(docs, labels)
+    assert (blocklist.min_count, blocklist.words_per_hit) == (1, 800)
+    assert sorted(row.doc_id for row in quality.keep_passing(docs, blocked_words=blocklist).collect()) == [4, 5, 6, 7]
+
+
+def test_a_few_hundred_labels_suffice_for_another_corpus(spark, shop_dir):
+    larger = shop_dir.replace("sf0.01", "sf0.1")
+    docs, labels = plans.read_corpus_table(spark, larger), plans.read_corpus_table(spark, larger, "labels")
+    ledger = quality.build_ledger(docs.join(labels, "doc_id", "left_semi"), plans.blocked_words(spark, shop_dir))
+    judged = quality.apply_policy(ledger).where(quality.FORM_POLICY.passes()).join(labels, "doc_id")
+    kept = dict(judged.groupBy("toxic").agg(F.avg(F.col("kept").cast("int"))).collect())
+    assert kept[0] > 0.99 and kept[1] < 0.02
