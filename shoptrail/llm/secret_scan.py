@@ -38,8 +38,8 @@ BASE_DETECTORS = (
     Detector("access", "AKIA[A-Z0-9]{14,}"),
     Detector("hex", "[0-9a-f]{16,}"),
 )
-# Matches of these are reported only if they look live: tokens with a vendor's prefix, the password in a URL,
-# and any long random-looking string.
+# Matches of these are reported unless they are examples or placeholders: tokens with a vendor's prefix, the
+# password in a URL, and any long random-looking string.
 WIDER_DETECTORS = (
     Detector("vendor", r"\b(?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_)[A-Za-z0-9_-]{16,}", hint="[_-]"),
     Detector("url_password", r"(?<=://)[^\s:/@]++:[^\s/@]{8,}+(?=@)", hint="://"),
@@ -88,7 +88,7 @@ def scan_secrets(
     judged = candidates.join(ownership, "secret").withColumn("verdict", verdict)
     # A string that a more specific detector has matched is not reported again as merely random.
     named = candidates.where("kind != 'random'").select("document", "end", F.lit("random").alias("kind"))
-    reported = judged.where(is_base | (F.col("verdict") == "live"))
+    reported = judged.where(is_base | F.col("verdict").isin("live", "shared"))
     reported = reported.join(named, ["document", "end", "kind"], "left_anti")
     kinds = [detector.kind for detector in detectors]
     return with_spans(docs, reported, kinds, "verdict", "n_owners", "n_repositories")
