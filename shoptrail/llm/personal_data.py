@@ -4,6 +4,9 @@ Matches of the known formats are seeds. The words around identifier-like strings
 strings form a graph. A pattern is trusted if most of the strings it extracts are, and a string if a trusted
 pattern extracts it. The two scores are updated in turn until no more strings are accepted, as in Snowball
 (Agichtein and Gravano, 2000). Confidence fades with each step away from the seeds, which bounds the drift.
+
+A string of an unknown format is unlabelled, not wrong. So a pattern is also trusted if seeds are far more common
+among its strings than among all others.
 """
 
 from __future__ import annotations
@@ -18,6 +21,9 @@ from shoptrail.workspace import materialize, release
 MIN_SUPPORT = 3
 MIN_CONFIDENCE = 0.7
 DECAY = 0.9
+# Where seeds are rare, even a pattern of order numbers with a few stray seeds would beat the true base rate.
+LEAST_BASE_RATE = 0.1
+STANDARD_ERRORS = 2
 
 
 def _digits(value: Column) -> Column:
@@ -69,7 +75,9 @@ def find_personal_data(
     wherever in the corpus it occurs, except where it overlaps a seed.
 
     A pattern needs `min_support` distinct accepted strings, so copied texts and repeated rows add no evidence.
-    Ties between kinds go to the last in the alphabet. Null and empty texts have no spans.
+    A span's confidence counts unknown strings against its pattern, so it can be below `min_confidence` where the
+    pattern is trusted for its lift. Ties between kinds go to the last in the alphabet. Null and empty texts have
+    no spans.
     """
     mentions = materialize(_outside_seeds(find_matches(docs, (*SEED_DETECTORS, _CANDIDATES))))
     seeds = mentions.where("kind != 'candidate'").withColumn("confidence", F.lit(1.0))
@@ -85,9 +93,12 @@ def bootstrap(
     """Grow `value, kind` seeds along distinct `pattern, value` edges into accepted `value, kind, confidence`."""
     edges = materialize(edges)
     accepted = materialize(seeds.groupBy("value").agg(F.max("kind").alias("kind"), F.lit(1.0).alias("confidence")))
+    lifted = materialize(score_lift(edges, accepted).where(F.col("lift_score") * DECAY >= min_confidence))
+    convincing = (F.col("confidence") >= min_confidence) | F.col("lift_score").isNotNull()
     while True:
         scores = score_patterns(edges, accepted).withColumn("confidence", F.col("confidence") * DECAY)
-        trusted = materialize(scores.where((F.col("support") >= min_support) & (F.col("confidence") >= min_confidence)))
+        supported = scores.where(F.col("support") >= min_support)
+        trusted = materialize(supported.join(lifted, "pattern", "left").where(convincing))
         found = materialize(
             edges.join(accepted, "value", "left_anti")
             .join(trusted, "pattern")
@@ -97,7 +108,7 @@ def bootstrap(
         )
         release(trusted)
         if found.isEmpty():
-            release(edges, found)
+            release(edges, lifted, found)
             return accepted
         accepted = accepted.unionByName(found)
 
@@ -122,6 +133,30 @@ def score_patterns(edges: DataFrame, accepted: DataFrame) -> DataFrame:
     )
 
 
+def score_lift(edges: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The `lift_score` of each `pattern` with a seed: how much of its odds of one the base rate leaves unexplained.
+
+    Its share of seeds is taken at the lower end of Wilson's interval, and the base rate among the strings that it
+    does not extract. Each kind is tried alone, and all together. `seeds` has one row for each `value`.
+    """
+
+    def tallied(strings: DataFrame, *keys: str) -> DataFrame:
+        by_kind = strings.join(seeds, "value", "left").groupBy(*keys, "kind").count()
+        of_kind = F.when(F.col("kind").isNotNull(), F.struct("kind", F.col("count").alias("hits")))
+        of_any = F.struct(F.lit("").alias("kind"), F.sum(of_kind["hits"]).alias("hits"))
+        kinds = F.array_append(F.collect_list(of_kind), of_any)
+        totals = by_kind.groupBy(*keys).agg(F.sum("count").alias("strings"), kinds.alias("kinds"))
+        return totals.select(*keys, "strings", F.inline("kinds")).where("hits > 0")
+
+    overall = tallied(edges.select("value").distinct()).toDF("all_strings", "kind", "all_hits")
+    hits, n, z = F.col("hits"), F.col("strings"), STANDARD_ERRORS
+    share = (hits + z**2 / 2 - z * F.sqrt(hits * (1 - hits / n) + z**2 / 4)) / (n + z**2)
+    base = F.greatest(F.try_divide(F.col("all_hits") - hits, F.col("all_strings") - n), F.lit(LEAST_BASE_RATE))
+    score = 1 - F.try_divide(base * (1 - share), share * (1 - base))
+    compared = tallied(edges, "pattern").join(F.broadcast(overall), "kind")
+    return compared.groupBy("pattern").agg(F.max(score).alias("lift_score"))
+
+
 def _outside_seeds(matches: DataFrame) -> DataFrame:
     """The seeds, and the candidates that overlap none of them."""
     is_seed = F.col("kind") != "candidate"
