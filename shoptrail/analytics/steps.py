@@ -12,7 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import millis_between
-from shoptrail.operators.sequences import look_ahead, number_and_link, repeat_rows
+from shoptrail.operators.sequences import (
+    Split,
+    count_copies,
+    look_ahead,
+    look_ahead_split,
+    number_and_link,
+    repeat_rows,
+    split_by_size,
+)
 from shoptrail.sources.actions import session_actions
 
 SESSION = ("session_id",)
@@ -30,6 +38,21 @@ def link_visits(visits: DataFrame, keys: Sequence[str] = SESSION, ties: Sequence
     return look_ahead(visits, keys, order, {f"next_{column}": (column, 1) for column in order})
 
 
+def split_sessions(actions: DataFrame) -> Split:
+    """The actions that can be placed in a session, with those of outsized sessions apart."""
+    return split_by_size(session_actions(actions), *SESSION, sized_by=actions)
+
+
+def link_split_visits(visits: Split, keys: Sequence[str] = SESSION) -> Split:
+    """Like `link_visits`, without shuffling ordinary sessions again."""
+    return look_ahead_split(visits, keys, VISIT_ORDER, {f"next_{column}": (column, 1) for column in VISIT_ORDER})
+
+
+def split_visits(actions: DataFrame) -> Split:
+    """The `session_visits`, with those of outsized sessions apart."""
+    return count_copies(split_sessions(actions), SESSION, VISIT_ORDER)
+
+
 def weighted_moves(linked: DataFrame) -> DataFrame:
     """Turn linked visits into moves: `from_page, to_page, dwell_ms`, each standing for `moves` equal ones.
 
@@ -52,14 +75,19 @@ def weighted_moves(linked: DataFrame) -> DataFrame:
 
 def page_moves(actions: DataFrame) -> DataFrame:
     """Every move from an action to its session's next, in the weighted form that aggregates start from."""
-    moves = weighted_moves(link_visits(session_visits(actions)))
+    moves = weighted_moves(link_split_visits(split_visits(actions)).together())
     return moves.select("session_id", "action_time", "from_page", "to_page", "dwell_ms", "moves")
 
 
+def split_stays(actions: DataFrame) -> Split:
+    """The `page_stays`, with those of outsized sessions apart."""
+    ends_run, columns = "page_id IS DISTINCT FROM next_page_id", [*SESSION, *VISIT_ORDER, "next_page_id"]
+    return link_split_visits(split_visits(actions)).each(lambda linked: linked.where(ends_run).select(*columns))
+
+
 def page_stays(actions: DataFrame) -> DataFrame:
     """One linked visit, the last, for each run of consecutive actions on one page."""
-    linked = link_visits(session_visits(actions))
-    return linked.where("page_id IS DISTINCT FROM next_page_id").select(*SESSION, *VISIT_ORDER, "next_page_id")
+    return split_stays(actions).together()
 
 
 def _spelled_out(linked: DataFrame, repeated: DataFrame) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.analytics.pages import HOP
-from shoptrail.analytics.steps import link_visits, session_visits
+from shoptrail.analytics.steps import link_split_visits, split_sessions, split_visits
 from shoptrail.functions.times import seconds_between
-from shoptrail.operators.joins import join_lookup
-from shoptrail.sources.actions import is_kind, session_actions
+from shoptrail.operators.joins import drop_listed, join_lookup
+from shoptrail.sources.actions import is_kind
 from shoptrail.workspace import materialize, release
 
 THRESHOLD = 5.0
@@ -69,8 +69,7 @@ def reviewed_threshold(scored: DataFrame, reviews: DataFrame, default: float = T
 
 def without_automated(actions: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The actions, raw or typed, outside the sessions that `automated_sessions` flagged."""
-    flagged = verdicts.where("automated").select("session_id")
-    return join_lookup(actions, flagged, ["session_id"], "left_anti").select(*actions.columns)
+    return drop_listed(actions, verdicts.where("automated").select("session_id"))
 
 
 def _worst_deviation(sessions: DataFrame, min_moves: int) -> Column:
@@ -91,17 +90,7 @@ def _worst_deviation(sessions: DataFrame, min_moves: int) -> Column:
 
 def _session_measures(actions: DataFrame) -> DataFrame:
     """Per session: its length, how surprising its moves are, the rhythm of its pauses, and its `_interests`."""
-    pause = F.log1p(seconds_between("action_time", "next_action_time"))
-    hops = materialize(
-        link_visits(session_visits(actions))
-        .groupBy("session_id", F.col("page_id").alias("from_page"), F.col("next_page_id").alias("to_page"))
-        .agg(
-            F.sum("copies").alias("actions"),
-            F.count(pause).alias("moves"),
-            F.sum(pause).alias("pauses"),
-            F.sum(pause * pause).alias("squared_pauses"),
-        )
-    )
+    hops = materialize(link_split_visits(split_visits(actions)).each(_session_hops).together())
     # Each session has one vote per hop, so that a crawler cannot teach the model that its routes are normal.
     leaving = F.sum("count").over(Window.partitionBy("from_page"))
     routes = hops.dropna(subset="to_page").groupBy(*HOP).count()
@@ -121,19 +110,30 @@ def _session_measures(actions: DataFrame) -> DataFrame:
             log_pause.alias("log_pause"),
             F.log(F.sqrt(F.abs(variance)) + 0.1).alias("log_pause_spread"),
         )
-        .join(_interests(actions), "session_id")
+        .join(split_sessions(actions).each(_interests).together(), "session_id")
     )
     release(hops, routes)
     return measures
 
 
+def _session_hops(linked: DataFrame) -> DataFrame:
+    """Per session and hop: its actions and moves, and the sums from which the rhythm of its pauses follows."""
+    pause = F.log1p(seconds_between("action_time", "next_action_time"))
+    hop = F.col("page_id").alias("from_page"), F.col("next_page_id").alias("to_page")
+    return linked.groupBy("session_id", *hop).agg(
+        F.sum("copies").alias("actions"),
+        F.count(pause).alias("moves"),
+        F.sum(pause).alias("pauses"),
+        F.sum(pause * pause).alias("squared_pauses"),
+    )
+
+
 def _interests(actions: DataFrame) -> DataFrame:
     """Per session: how much it searches, and how its clicks spread over products and categories."""
     clicked = F.col("click_category_id").isNotNull()
     clicks = F.sum(F.when(clicked, F.col("actions")).otherwise(0))
     return (
-        session_actions(actions)
-        .groupBy("session_id", "click_category_id", "click_product_id")
+        actions.groupBy("session_id", "click_category_id", "click_product_id")
         .agg(F.count("*").alias("actions"), F.count_if(is_kind("search")).alias("searches"))
         .groupBy("session_id")
         .agg(

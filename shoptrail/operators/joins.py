@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.ranking import rank_all
@@ -13,6 +13,7 @@ from shoptrail.workspace import materialize
 BROADCAST_BYTES = 32 * 2**20
 HOT_KEYS = 1000
 ROWS_PER_SALT = 100_000
+HASH_MARKS = 2**23
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -38,10 +39,35 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return with_salt(rows, hot, on).join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def drop_listed(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows whose key is not in the one-column `listed`, in a form that is cheap to read many times.
+
+    Of a list too long to broadcast, only short hashes are sent. They clear most rows where they lie; the others
+    are joined to the list itself, once.
+    """
+    (key,) = listed.columns
+    if fits_broadcast(listed):
+        return rows.join(F.broadcast(listed), key, "left_anti").select(*rows.columns)
+    mark = F.pmod(F.xxhash64(key), F.lit(HASH_MARKS))
+    marks = F.broadcast(materialize(listed.select(mark.alias("_mark")).distinct()))
+    suspects, others = (rows.join(marks, mark == F.col("_mark"), how) for how in ("left_semi", "left_anti"))
+    return others.unionByName(materialize(join_lookup(suspects, listed, [key], "left_anti")))
+
+
 def hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
     """The most frequent keys, few enough to broadcast, with the number of `_salts` that each calls for."""
+    return F.broadcast(materialize(_most_frequent(rows, on)))
+
+
+def is_hot(rows: DataFrame, key: str) -> Column:
+    """A condition that holds for the `hot_keys` of the rows, and for any key that shares its hash with one."""
+    hashes = _most_frequent(rows.where(F.col(key).isNotNull()).select(F.xxhash64(key).alias(key)), [key])
+    return F.xxhash64(key).isin([row[key] for row in hashes.collect()])
+
+
+def _most_frequent(rows: DataFrame, on: list[str]) -> DataFrame:
     sizes = rows.groupBy(*on).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
-    return F.broadcast(materialize(sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(HOT_KEYS)))
+    return sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(HOT_KEYS)
 
 
 def with_salt(rows: DataFrame, hot: DataFrame, on: list[str]) -> DataFrame:

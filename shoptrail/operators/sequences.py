@@ -6,50 +6,95 @@ window over only a few summary rows per slice. Results equal those of the plain
 
 Callers collapse repeated rows first, so a slice holds at most one row per instant and tie-breaker. Keys and
 times must not be null.
+
+Collapsing and slicing take a shuffle each. `split_by_size` spares keys of ordinary size that cost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import MINUTE, period_number
+from shoptrail.operators.joins import is_hot
 from shoptrail.workspace import spread
 
 SLICE_SECONDS = 10 * MINUTE
 COPIES_PER_BLOCK = 10_000
 
+Leads = Mapping[str, tuple[str, int]]
+
 
 def time_slice(time: Column | str) -> Column:
     return period_number(time, SLICE_SECONDS)
 
 
-def look_ahead(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], leads: Mapping[str, tuple[str, int]]
-) -> DataFrame:
+class Split(NamedTuple):
+    """The rows of keys that each lie `whole` in one task, and those of the `outsized` keys."""
+
+    whole: DataFrame
+    outsized: DataFrame
+
+    def each(self, work: Callable[[DataFrame], DataFrame]) -> Split:
+        return Split(work(self.whole), work(self.outsized))
+
+    def together(self) -> DataFrame:
+        return self.whole.unionByName(self.outsized)
+
+
+def split_by_size(rows: DataFrame, key: str, sized_by: DataFrame | None = None) -> Split:
+    """Shuffle the rows of ordinary keys once, after which grouping and ordering within a key need no shuffle.
+
+    Keys are measured on the rows, or on `sized_by` if that holds them all and is cheaper to read.
+    """
+    outsized = is_hot(rows if sized_by is None else sized_by, key)
+    return Split(spread(rows.where(~outsized), key), rows.where(outsized))
+
+
+def count_copies(rows: Split, keys: Sequence[str], order: Sequence[str]) -> Split:
+    """One row per distinct value of `keys` and `order`, with its number of `copies`."""
+    # Counting in sorted order shares its sort with `look_ahead_split`, and needs no hash table beside it.
+    in_key = Window.partitionBy(*keys).orderBy(*order)
+    copies = (F.row_number().over(in_key) - F.rank().over(in_key) + 1).cast("long")
+    repeats = F.lead(F.struct(*order)).over(in_key).eqNullSafe(F.struct(*order))
+    counted = rows.whole.select(*keys, *order, copies.alias("copies"), repeats.alias("_repeats"))
+    return Split(
+        counted.where("NOT _repeats").drop("_repeats"),
+        rows.outsized.groupBy(*keys, *order).agg(F.count("*").alias("copies")),
+    )
+
+
+def look_ahead_split(rows: Split, keys: Sequence[str], order: Sequence[str], leads: Leads) -> Split:
+    """Like `look_ahead`, but only outsized keys are cut into slices."""
+    in_key = Window.partitionBy(*keys).orderBy(*order)
+    return Split(rows.whole.withColumns(_led(leads, in_key)), look_ahead(rows.outsized, keys, order, leads))
+
+
+def _led(leads: Leads, window: WindowSpec) -> dict[str, Column]:
+    return {name: F.lead(column, offset).over(window) for name, (column, offset) in leads.items()}
+
+
+def look_ahead(rows: DataFrame, keys: Sequence[str], order: Sequence[str], leads: Leads) -> DataFrame:
     """Add values from later rows of the same key, as `lead` does.
 
     `order` starts with a timestamp column and, with `keys`, identifies a row. `leads` maps each new column
     to the column it copies and how many rows ahead to look.
     """
     reach = max(offset for _, offset in leads.values())
-
-    def led(window: WindowSpec) -> dict[str, Column]:
-        return {name: F.lead(column, offset).over(window) for name, (column, offset) in leads.items()}
-
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     marked = rows.withColumn("_slice", time_slice(order[0])).withColumns(
         {
-            **led(in_slice),
+            **_led(leads, in_slice),
             "_head": F.lag(order[0], reach).over(in_slice).isNull(),
             "_tail": F.lead(order[0], reach).over(in_slice).isNull(),
         }
     )
     # Whatever follows the last rows of a slice is among those rows or the first rows of later slices.
     across_slices = Window.partitionBy(*keys).orderBy(*order)
-    tails = marked.where("_head OR _tail").withColumns(led(across_slices)).where("_tail")
+    tails = marked.where("_head OR _tail").withColumns(_led(leads, across_slices)).where("_tail")
     return marked.where("NOT _tail").unionByName(tails).drop("_slice", "_head", "_tail")
 
 
