@@ -8,15 +8,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.analytics.attribution import user_orders
-from shoptrail.functions.times import DAY, HOUR, seconds_between
+from shoptrail.functions.times import DAY, HOUR, millis_between, seconds_between
 from shoptrail.operators.joins import join_lookup
 from shoptrail.operators.sequences import number_and_link
-from shoptrail.workspace import materialize, release
+from shoptrail.workspace import cached, materialize, release, summing_tasks
 
 # Every ad starts out as if this many touches had shown it to be an average one.
 _PRIOR_TOUCHES = 100.0
 _FIRST_EFFECT = 0.05
 _MAX_HALF_LIVES = 900
+# An order is paired with no more than this many of its buyer's touches in a period.
+_FEW_TOUCHES = 64
+_ORDER = ("user_id", "ordered_at")
+_USER_PERIOD = ["user_id", "period"]
 
 
 def ad_multi_touch_attribution(
@@ -41,10 +45,19 @@ def ad_multi_touch_attribution(
     if lookback_seconds > _MAX_HALF_LIVES * half_life_seconds:
         raise ValueError(f"nothing measurable is left of a touch after {_MAX_HALF_LIVES} half-lives")
     touches = materialize(clicks.select("user_id", "ad_id", "clicked_at").distinct())
-    journeys = materialize(_journeys(touches, materialize(user_orders(actions)), lookback_seconds, half_life_seconds))
+    orders = materialize(user_orders(actions))
+    journeys = materialize(_journeys(touches, orders, lookback_seconds, half_life_seconds))
     exposure = touches.groupBy("ad_id").agg(F.count("*").alias("touch_count"))
     ads = materialize(exposure.withColumn("incremental_orders", F.col("touch_count") * _FIRST_EFFECT))
+    # With each order's ads kept together, a step of the fit shuffles only its sums per ad.
+    with cached(journeys.repartition(summing_tasks(journeys), *_ORDER).sortWithinPartitions(*_ORDER)) as by_order:
+        ads = _fit(by_order, ads, tolerance)
+    release(touches, orders, journeys)
+    return ads.select("ad_id", "touch_count", "assisted_orders", "effect", "credited_orders", "incremental_orders")
+
 
+def _fit(journeys: DataFrame, ads: DataFrame, tolerance: float) -> DataFrame:
+    """Derive the ads' effects from their credit, and their credit from their effects, until it settles."""
     mean_effect, moved = _FIRST_EFFECT, math.inf
     while moved > tolerance:
         effect = (F.col("incremental_orders") + _PRIOR_TOUCHES * mean_effect) / (F.col("touch_count") + _PRIOR_TOUCHES)
@@ -55,16 +68,14 @@ def ad_multi_touch_attribution(
             "try_divide(sum(incremental_orders), sum(touch_count))",
             "coalesce(try_divide(sum(abs(incremental_orders - before)), sum(credited_orders)), 0)",
         ).first()
-    release(touches, journeys)
-    return ads.select("ad_id", "touch_count", "assisted_orders", "effect", "credited_orders", "incremental_orders")
+    return ads
 
 
 def _journeys(touches: DataFrame, orders: DataFrame, lookback_seconds: int, half_life_seconds: int) -> DataFrame:
     """Per order and ad: the faded `pressure` of the ad's touches, and the buyer's `base_rate`.
 
     Time is cut into periods as long as the lookback, so an order looks back on the start of its own period and on
-    the end of the one before. Running totals, forwards and backwards through each period, give both parts without
-    pairing any order with a click.
+    the end of the one before. It is paired with the touches there only if they are few.
     """
     period, decay = 1000 * lookback_seconds, math.log(2) / half_life_seconds
 
@@ -73,39 +84,63 @@ def _journeys(touches: DataFrame, orders: DataFrame, lookback_seconds: int, half
             "*",
             f"pmod(unix_millis({time}), {period}) AS elapsed",
             f"unix_millis({time}) - pmod(unix_millis({time}), {period}) AS period",
-            "explode(array(0, 1)) AS back",
         )
 
-    growth = F.exp(F.col("elapsed") * (decay / 1000))
-    touched = in_periods(touches, "clicked_at").withColumn("weight", growth)
-    asked = (
-        in_periods(orders, "ordered_at")
-        .withColumn("period", F.col("period") - F.col("back") * period)
-        .join(touched.select("user_id", "period", "ad_id").distinct(), ["user_id", "period"])
-        .withColumn("weight", F.lit(0.0))
+    touched = in_periods(touches, "clicked_at")
+    asking = _both_directions(in_periods(orders, "ordered_at"))
+    asking = asking.withColumn("period", F.col("period") - F.col("back") * period)
+    busy = materialize(touched.groupBy(*_USER_PERIOD).count().where(F.col("count") > _FEW_TOUCHES).drop("count"))
+
+    age = millis_between("clicked_at", "ordered_at")
+    paired = (
+        join_lookup(touched, busy, _USER_PERIOD, "left_anti")
+        .join(asking, _USER_PERIOD)
+        .where(age.between(0, period))
+        .select(*_ORDER, "ad_id", F.exp(age * (-decay / 1000)).alias("faded"))
     )
-    timeline = touched.drop("clicked_at").unionByName(asked, allowMissingColumns=True)
-    timeline = timeline.selectExpr("*", "timestamp_millis(if(back = 1, -elapsed, elapsed)) AS at", "weight = 0 AS asks")
+    in_busy_periods = (join_lookup(rows, busy, _USER_PERIOD, "left_semi") for rows in (touched, asking))
     # Scaled so that one touch's pressure, summed over the whole lookback, is 1.
     scale = decay / -math.expm1(-decay * lookback_seconds)
-    fading = F.exp(F.col("back") * (-decay * lookback_seconds)) / growth * scale
     pressures = (
-        number_and_link(timeline, ["user_id", "ad_id", "period", "back"], ["at", "asks"], "weight", "total")
-        .where("asks AND total > 0")
-        .groupBy("user_id", "ordered_at", "ad_id")
-        .agg(F.sum(F.col("total") * fading).alias("pressure"))
+        paired.unionByName(_faded_totals(*in_busy_periods, lookback_seconds, decay))
+        .groupBy(*_ORDER, "ad_id")
+        .agg((F.sum("faded") * scale).alias("pressure"))
     )
     observed = orders.agg(seconds_between(F.min("ordered_at"), F.max("ordered_at"))).first()[0] or 0
     base_rates = orders.groupBy("user_id").agg((F.count("*") / max(observed, lookback_seconds)).alias("base_rate"))
     return join_lookup(pressures, materialize(base_rates), ["user_id"])
 
 
+def _both_directions(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("back", F.expr("explode(array(0, 1))"))
+
+
+def _faded_totals(touched: DataFrame, asking: DataFrame, lookback_seconds: int, decay: float) -> DataFrame:
+    """What is left, at each order, of each ad's touches in a period that it looks back on.
+
+    Running totals, forwards and backwards through each period, give this without pairing any order with a click.
+    """
+    growth = F.exp(F.col("elapsed") * (decay / 1000))
+    asking = materialize(asking)
+    touched = join_lookup(touched, asking.select(*_USER_PERIOD).distinct(), _USER_PERIOD, "left_semi")
+    asked = asking.join(touched.select(*_USER_PERIOD, "ad_id").distinct(), _USER_PERIOD)
+    weighted = _both_directions(touched.drop("clicked_at")).withColumn("weight", growth)
+    timeline = weighted.unionByName(asked.withColumn("weight", F.lit(0.0)), allowMissingColumns=True)
+    timeline = timeline.selectExpr("*", "timestamp_millis(if(back = 1, -elapsed, elapsed)) AS at", "weight = 0 AS asks")
+    fading = F.exp(F.col("back") * (-decay * lookback_seconds)) / growth
+    return (
+        number_and_link(timeline, ["user_id", "ad_id", "period", "back"], ["at", "asks"], "weight", "total")
+        .where("asks AND total > 0")
+        .select(*_ORDER, "ad_id", (F.col("total") * fading).alias("faded"))
+    )
+
+
 def _credit(journeys: DataFrame, effects: DataFrame) -> DataFrame:
     """Split each order in proportion to the rate that each ad added at that moment."""
     return (
         join_lookup(journeys, effects, ["ad_id"])
         .withColumn("rate", F.col("effect") * F.col("pressure"))
-        .withColumn("ad_rate", F.sum("rate").over(Window.partitionBy("user_id", "ordered_at")))
+        .withColumn("ad_rate", F.sum("rate").over(Window.partitionBy(*_ORDER)))
         .groupBy("ad_id")
         .agg(
             F.count("*").alias("assisted_orders"),

@@ -10,6 +10,9 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+MIN_ROWS_PER_TASK = 200_000
+MAX_ROWS_PER_TASK = 5_000_000
+
 _COMPLETE = "_COMPLETE"
 _NOTE = "_NOTE"
 _DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -90,6 +93,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def summing_tasks(rows: DataFrame) -> int:
+    """How many tasks should share rows that are summed by key again and again.
+
+    Each task sends its own partial sum for a key, so there are no more tasks than cores until they get too large.
+    """
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    return min(count // MIN_ROWS_PER_TASK + 2, max(cores, count // MAX_ROWS_PER_TASK + 2))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached within the block. Lost partitions are recomputed from the lineage."""

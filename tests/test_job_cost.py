@@ -1,6 +1,10 @@
 """Jobs keep what they shuffle, hold in a task and broadcast small beside their input."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from shoptrail.analytics import pages, steps
+from shoptrail.models import multi_touch
 from shoptrail.operators import joins
 from shoptrail.sources.actions import normalize_actions
 from shoptrail.sources.tables import read_actions
@@ -37,3 +41,22 @@ def test_whole_and_outsized_sessions_are_linked_alike(spark, monkeypatch, odd_di
     actions = read_actions(spark, odd_dir)
     whole, outsized = map(bag, steps.link_split_visits(steps.split_visits(actions)))
     assert whole and outsized and whole + outsized == bag(steps.link_visits(steps.session_visits(actions)))
+
+
+def credited(spark):
+    """Each of 1,000 users orders once, and clicks twelve times on five ads from 30 hours before until after it."""
+    orders = browsed(spark).where("second(action_time) = 0").withColumn("action_kind", F.lit("order"))
+    clicks = orders.selectExpr("*", "explode(sequence(-1, 10)) AS n").selectExpr(
+        "string(user_id)", "string(pmod(n, 5)) AS ad_id", "action_time - n * INTERVAL 3 HOURS AS clicked_at"
+    )
+    return sorted(multi_touch.ad_multi_touch_attribution(clicks, orders, tolerance=9).collect())
+
+
+def test_few_touches_skip_the_running_totals_and_earn_the_same_credit(spark, monkeypatch):
+    with measured(spark) as work:
+        paired = credited(spark)
+    assert work["rows_shuffled"] < 4 * ROWS
+    assert sum(row.credited_orders for row in paired) == pytest.approx(ROWS // 12)
+    monkeypatch.setattr(multi_touch, "_FEW_TOUCHES", 4)
+    for some_paired, all_paired in zip(credited(spark), paired, strict=True):
+        assert some_paired[1:] == pytest.approx(all_paired[1:], rel=1e-9)
