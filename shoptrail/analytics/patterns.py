@@ -1,8 +1,9 @@
 """Page sequences that many sessions follow, detours allowed.
 
 Sequences grow one page at a time, as in PrefixSpan (Pei and others, 2001). Spark's own PrefixSpan needs each
-session as a single array, which a crawler's would not fit. All that is kept here is the earliest second at
-which each session completes each sequence.
+session as a single array, which a crawler's would not fit. Here ordinary sessions are such arrays, and are
+searched where they lie. Of an outsized one, all that is kept is the earliest second at which it completes each
+sequence.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.analytics.steps import page_stays
+from shoptrail.analytics.steps import split_stays
+from shoptrail.operators.joins import join_lookup
 from shoptrail.operators.sequences import time_slice
 from shoptrail.workspace import materialize
 
@@ -31,19 +33,26 @@ def min_support_count(total: int, min_share: float, min_count: int) -> int:
 
 def frequent_page_sequences(actions: DataFrame, min_share: float = 0.05, min_sessions: int = 5) -> DataFrame:
     """Every sequence of two or more pages, of any length, that enough sessions contain in order."""
-    stays = materialize(page_stays(actions))
+    ordinary, outsized = split_stays(actions)
+    route = F.sort_array(F.collect_list(F.struct("action_time", "page_id")))["page_id"]
+    routes = materialize(ordinary.groupBy("session_id").agg(route.alias("rest")).select("rest"))
+    stays = materialize(outsized)
     # Only a session's last stay has no next page. Numbers make smaller join keys than ids and arrays do.
     sessions = stays.where("next_page_id IS NULL").select("session_id")
     sessions = materialize(sessions.withColumn("session", F.monotonically_increasing_id()))
-    total = sessions.count()
+    total = routes.count() + sessions.count()
     needed = min_support_count(total, min_share, min_sessions)
 
     def frequent(counted: DataFrame) -> DataFrame:
         kept = counted.where(F.col("session_count") >= needed)
         return materialize(kept.withColumn("sequence", F.monotonically_increasing_id()))
 
-    page_counts = stays.groupBy("page_id").agg(F.count_distinct("session_id").alias("session_count"))
+    page_ahead = F.explode(F.array_distinct("rest")).alias("page_id")
+    visited = routes.select(page_ahead).union(stays.select("session_id", "page_id").distinct().select("page_id"))
+    page_counts = visited.groupBy("page_id").agg(F.count("*").alias("session_count"))
     level = frequent(page_counts.withColumn("pages", F.array("page_id")))
+    frequent_pages = level.select("page_id")
+    rests = _past_page(join_lookup(routes.select("rest", page_ahead), level.select("page_id", "sequence"), ["page_id"]))
     stretches = materialize(_stretches(stays.join(level, "page_id", "left_semi"), sessions))
     first_stretches, later_stretches = stretches.where("after IS NULL"), stretches.where("after IS NOT NULL")
     completed = first_stretches.join(level, "page_id").withColumn("second", F.get("seconds", 0))
@@ -51,8 +60,11 @@ def frequent_page_sequences(actions: DataFrame, min_share: float = 0.05, min_ses
     levels = []
     while True:
         extended = _extend(completed, first_stretches)
+        ahead = rests.select(F.col("sequence").alias("prefix"), page_ahead)
         level = frequent(
-            extended.groupBy("prefix", "page_id")
+            join_lookup(ahead, frequent_pages, ["page_id"], "left_semi")
+            .unionByName(extended.select("prefix", "page_id"))
+            .groupBy("prefix", "page_id")
             .agg(F.count("*").alias("session_count"))
             .join(level.selectExpr("sequence AS prefix", "pages"), "prefix")
             .withColumn("pages", F.array_append("pages", F.col("page_id")))
@@ -61,6 +73,8 @@ def frequent_page_sequences(actions: DataFrame, min_share: float = 0.05, min_ses
         if level.isEmpty():
             break
         completed = _complete(extended.join(level, ["prefix", "page_id"]), later_stretches)
+        steps = level.select("prefix", "page_id", "sequence")
+        rests = _past_page(join_lookup(rests.withColumnRenamed("sequence", "prefix"), steps, ["prefix"]))
 
     return reduce(DataFrame.unionByName, levels).select(
         F.array_join(F.col("pages").cast("array<string>"), "-").alias("page_sequence"),
@@ -70,6 +84,12 @@ def frequent_page_sequences(actions: DataFrame, min_share: float = 0.05, min_ses
     )
 
 
+def _past_page(routes: DataFrame) -> DataFrame:
+    """Of the routes whose `rest` visits the last page of their `sequence`, the rest after the first such visit."""
+    position = F.array_position("rest", F.col("page_id")).cast("int")
+    return routes.where(position > 0).select("sequence", F.slice("rest", position + 1, F.size("rest")).alias("rest"))
+
+
 def _stretches(stays: DataFrame, sessions: DataFrame) -> DataFrame:
     """The sorted `seconds` of a session's visits to a page in one time slice, which cover (`after`, `until`]."""
     same_page = Window.partitionBy("session", "page_id")

@@ -1,9 +1,12 @@
 """Jobs keep what they shuffle, hold in a task and broadcast small beside their input."""
 
+from collections import Counter
+from itertools import combinations, groupby
+
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.analytics import pages, steps
+from shoptrail.analytics import pages, patterns, steps
 from shoptrail.models import multi_touch
 from shoptrail.operators import joins
 from shoptrail.sources.actions import normalize_actions
@@ -60,3 +63,16 @@ def test_few_touches_skip_the_running_totals_and_earn_the_same_credit(spark, mon
     monkeypatch.setattr(multi_touch, "_FEW_TOUCHES", 4)
     for some_paired, all_paired in zip(credited(spark), paired, strict=True):
         assert some_paired[1:] == pytest.approx(all_paired[1:], rel=1e-9)
+
+
+def test_page_sequences_are_counted_without_shuffling_each_match(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
+    actions = browsed(spark, session="greatest(id, 200) div 3", n_pages=3)
+    with measured(spark) as work:
+        found = dict(patterns.frequent_page_sequences(actions).select("page_sequence", "session_count").collect())
+    rows = sorted(actions.select("session_id", "action_time", "page_id").collect())
+    sessions = groupby(rows, lambda row: row.session_id)
+    routes = [[str(page) for page, _ in groupby(row.page_id for row in session)] for _, session in sessions]
+    counts = Counter("-".join(some) for route in routes for n in (2, 3) for some in set(combinations(route, n)))
+    assert found == {sequence: count for sequence, count in counts.items() if 20 * count >= len(routes)}
+    assert found and work["rows_shuffled"] < 2 * ROWS
