@@ -17,6 +17,9 @@ from shoptrail.operators.sequences import repeat_rows
 from shoptrail.sources.actions import ABSENT_ID, is_kind, timed_actions
 from shoptrail.workspace import materialize
 
+# Few users read further down a list than this.
+_LIST_HEAD = 256
+
 
 def similar_products(actions: DataFrame, n: int = 5, min_sessions: int = 10, reach: int = 3) -> DataFrame:
     """For each product clicked in at least `min_sessions` sessions, the `n` most similar such products.
@@ -83,20 +86,31 @@ def product_recommendations(actions: DataFrame, cutoff: date, n: int = 10, smoot
     # Every product stands on two lists: its category's, and the whole shop's.
     on_lists = F.explode(F.array(F.col("category").cast("string"), F.lit("all"))).alias("list")
     lists = materialize(rank_all(catalog.select("*", on_lists), ["list"], [F.desc("overall_share"), "product_id"]))
-    depths = interests.select("user_id", "seen", on_lists).groupBy("user_id", "list").agg(F.sum("seen").alias("seen"))
-    score = F.coalesce("interest", F.lit(0)) * F.col("category_share") + smoothing * F.col("overall_share")
+    depths = materialize(
+        interests.select("user_id", "seen", "interest", on_lists)
+        .groupBy("user_id", "list")
+        .agg((F.sum("seen") + n).alias("depth"), F.sum("interest").alias("interest"))
+    )
+    offered, baseline = _read_lists(depths, lists), smoothing * F.col("overall_share")
+    familiar = offered.where("list != 'all'").withColumn("score", F.expr("interest * category_share") + baseline)
+    # The best of a category that the user has touched come from its own list, so no product is offered twice.
+    novel = offered.where("list = 'all'").join(interests.hint("shuffle_hash"), ["user_id", "category"], "left_anti")
     candidates = (
-        join_lookup(repeat_rows(depths, F.col("seen") + n, "rank"), lists, ["list", "rank"])
-        .select("user_id", *catalog.columns)
-        .dropDuplicates(["user_id", "product_id"])
-        .join(clicked, ["user_id", "product_id"], "left_anti")
-        .join(interests, ["user_id", "category"], "left")
-        .select("user_id", "product_id", score.alias("score"))
+        familiar.unionByName(novel.withColumn("score", baseline))
+        .select("user_id", "product_id", "score")
+        .join(clicked.hint("shuffle_hash"), ["user_id", "product_id"], "left_anti")
     )
     ranked = top_n(candidates, ["user_id"], [F.desc("score"), "product_id"], n)
     return ranked.select("user_id", "rank", "product_id", "score")
 
 
+def _read_lists(depths: DataFrame, lists: DataFrame) -> DataFrame:
+    """The first `depth` entries of each `list`. The lists' heads are looked up apart, as they are small to send."""
+    wanted, in_head = repeat_rows(depths, F.col("depth"), "rank"), F.col("rank") <= _LIST_HEAD
+    head, tail = (join_lookup(wanted.where(part), lists.where(part), ["list", "rank"]) for part in (in_head, ~in_head))
+    return head.unionByName(tail)
+
+
 def _catalog(clicked: DataFrame) -> DataFrame:
     """Each product's usual `category`, and its share of the clickers there and overall."""
     products = (

@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.analytics import pages, patterns, steps
-from shoptrail.models import multi_touch
+from shoptrail.models import multi_touch, recommendations
 from shoptrail.operators import joins
 from shoptrail.sources.actions import normalize_actions
 from shoptrail.sources.tables import read_actions
-from tests.support import bag, measured
+from tests.support import at, bag, measured
 
 ROWS = 12_000
 
@@ -76,3 +76,17 @@ def test_page_sequences_are_counted_without_shuffling_each_match(spark, monkeypa
     counts = Counter("-".join(some) for route in routes for n in (2, 3) for some in set(combinations(route, n)))
     assert found == {sequence: count for sequence, count in counts.items() if 20 * count >= len(routes)}
     assert found and work["rows_shuffled"] < 2 * ROWS
+
+
+def executed_plan(result):
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def test_recommendations_need_no_table_of_all_candidates(spark, monkeypatch):
+    cutoff = at("2025-03-13").date()
+    recommended = recommendations.product_recommendations(browsed(spark), cutoff)
+    assert "Aggregate" not in executed_plan(recommended)
+    assert len({(row.user_id, row.product_id) for row in recommended.collect()}) == 10 * ROWS // 12
+    monkeypatch.setattr(recommendations, "_LIST_HEAD", 2)
+    assert bag(recommendations.product_recommendations(browsed(spark), cutoff)) == bag(recommended)
