@@ -29,9 +29,14 @@ def field_of(keys: Sequence[str]) -> Column:
     return F.expr(field_sql(keys)).alias("field")
 
 
+def field_records(totals: DataFrame, store_key: str) -> DataFrame:
+    """The records of a `click_count` per `field`."""
+    return _records(totals, F.lit(store_key), "field", F.col("click_count"))
+
+
 def _count_records(counts: DataFrame, store_key: str, keys: Sequence[str]) -> DataFrame:
     # An underscore within a key can make two groups spell the same field; their counts add up.
-    return _records(sum_clicks(counts, field_of(keys)), F.lit(store_key), "field", F.col("click_count"))
+    return field_records(sum_clicks(counts, field_of(keys)), store_key)
 
 
 def blacklist_records(blacklist: DataFrame) -> DataFrame:

@@ -107,6 +107,12 @@ class AppendTable:
         stored = self._scan(parts)
         return self._combine(select_keys(stored) if parts and select_keys else stored).select(*self.columns)
 
+    def uncombined(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows `near` those of `wanted` as they are stored, with their `batch_id`, for callers that group them."""
+        parts = self._parts(before)
+        stored = self._scan(parts)
+        return (self.near(stored, wanted) if parts else stored).select(*self.columns, "batch_id")
+
     def changes(self, batch_id: int) -> DataFrame:
         """The rows that the latest batch stored. Older batches may have been folded and then give none."""
         parts = [part for part in self._parts() if part == self._part_for(batch_id)]

@@ -7,20 +7,21 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoptrail.analytics.ads import USER_AD, count_clicks, sum_clicks
+from shoptrail.analytics.ads import USER_AD, count_clicks
 from shoptrail.analytics.bans import BAN_THRESHOLD, flag_banned
-from shoptrail.analytics.serving import BLACKLIST_KEY, blacklist_records, field_sql, user_counter_records
+from shoptrail.analytics.serving import BLACKLIST_KEY, USER_COUNTERS_KEY, blacklist_records, field_records, field_sql
 from shoptrail.functions.times import period_start, plus_seconds
+from shoptrail.operators.joins import fits_broadcast
 from shoptrail.sinks.blacklist import Blacklist
 from shoptrail.sinks.incremental import SnapshotTable, TotalsTable, UpsertTable
 from shoptrail.sinks.keyvalue import Connect, publish_records, set_members, set_size
-from shoptrail.streaming.job import DerivingJob
-from shoptrail.streaming.state import changed_fields, running_daily_counts
+from shoptrail.streaming.job import ClickJob, DerivingJob
+from shoptrail.streaming.state import changed_fields, changed_totals, running_daily_counts
 
 _COUNTER_KEYS = "day date, ad_id string, user_id string"
 
 
-class BanningJob(DerivingJob):
+class BanningJob(ClickJob):
     """A job that adds to a stored blacklist: its own, or a shared one at `blacklist_path`.
 
     Given `connect`, it also keeps the blacklist in a key-value store, and honours bans that others add there.
@@ -63,7 +64,7 @@ class BanningJob(DerivingJob):
             self.blacklist.add(set_members(self.spark, self.connect, BLACKLIST_KEY).toDF("user_id"))
 
 
-class BlacklistWatch(BanningJob):
+class BlacklistWatch(BanningJob, DerivingJob):
     """Ban everyone who reaches the limit. The counts stay in Spark's state store.
 
     Only those at or above the limit are stored, as `evidence`. See `running_daily_counts` for `lateness`.
@@ -95,7 +96,7 @@ class BlacklistWatch(BanningJob):
         return self.blacklist.users()
 
 
-class BlacklistCounters(BanningJob):
+class BlacklistCounters(BanningJob, DerivingJob):
     """Keep readable counters per day, ad and user; ban at the limit and stop counting the banned.
 
     A ban takes effect when the interval of arrival time in which it was earned is over. Tying it to arrival
@@ -139,25 +140,35 @@ class BlacklistCounters(BanningJob):
 
     def count(self, clicks: DataFrame, offences: DataFrame, batch_id: int) -> None:
         interval = period_start("arrived_at", self.interval_seconds).alias("interval_start")
-        admitted = _before_bans(count_clicks(clicks, *USER_AD, interval), self.blacklist.read())
+        admitted = _before_bans(clicks.select(*USER_AD, interval), self.blacklist.read())
         if not offences.count():
-            self.counters.commit(sum_clicks(admitted, *USER_AD).withColumn("effective_from", F.lit(None)), batch_id)
+            self.counters.commit(count_clicks(admitted, *USER_AD).withColumn("effective_from", F.lit(None)), batch_id)
             return
-        with_bans = admitted.join(self._earned_bans(admitted, offences), "user_id", "left")
+        # Offences are few as a rule, and bans no more. Sent to the clicks, they leave a single shuffle of the batch.
+        strategy = "broadcast" if fits_broadcast(offences) else "merge"
+        earned = self._earned_bans(admitted, offences.hint(strategy))
+        with_bans = admitted.join(earned.hint(strategy), "user_id", "left")
         counted = with_bans.where("effective_from IS NULL OR interval_start < effective_from")
-        self.counters.commit(sum_clicks(counted, *USER_AD, "effective_from"), batch_id)
+        self.counters.commit(count_clicks(counted, *USER_AD, "effective_from"), batch_id)
         # Bans are stored with the counters first, so a stop between these two steps loses none.
         self.blacklist.add(self.counters.changes(batch_id).dropna(subset="effective_from"))
 
     def changed_records(self, batch_id: int) -> DataFrame:
-        return user_counter_records(changed_fields(self.counters, batch_id))
+        return field_records(changed_fields(self.counters, batch_id), USER_COUNTERS_KEY)
+
+    def stored_offences(self, clicks: DataFrame, batch_id: int) -> DataFrame:
+        """A batch's `offences`, found from the counters stored before it in place of the state store."""
+        fresh = clicks.select(*USER_AD, F.lit(1).alias("click_count"), F.lit(batch_id).alias("batch_id"))
+        earlier = self.counters.uncombined(fresh, before=batch_id).select(*fresh.columns)
+        return changed_totals(fresh.union(earlier), batch_id, *USER_AD).where(F.col("click_count") >= self.threshold)
 
     def _earned_bans(self, admitted: DataFrame, offences: DataFrame) -> DataFrame:
         """Count back from each offence's total to the first interval of arrival that ended at the limit or above."""
         latest_first = Window.partitionBy(*USER_AD).orderBy(F.desc("interval_start"))
         came_later = F.sum("click_count").over(latest_first) - F.col("click_count")
+        offending = admitted.join(offences.withColumnRenamed("click_count", "total"), list(USER_AD))
         return (
-            admitted.join(offences.withColumnRenamed("click_count", "total"), list(USER_AD))
+            count_clicks(offending, *USER_AD, "total", "interval_start")
             .withColumn("running", F.col("total") - came_later)
             .where(F.col("running") >= self.threshold)
             .groupBy("user_id")

@@ -132,7 +132,7 @@ class HourlyTopCategories(StreamJob):
         return self.top.read()
 
 
-class CleanTopAds(BanningJob):
+class CleanTopAds(BanningJob, DerivingJob):
     """Keep each area's daily top ads without any click of a banned user, even one made before the ban."""
 
     def __init__(

@@ -6,14 +6,16 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.analytics.ads import GEO_AD
+from shoptrail.analytics.ads import GEO_AD, daily_area_ad_counts
 from shoptrail.analytics.bans import BAN_THRESHOLD
 from shoptrail.analytics.serving import blacklist_records
-from shoptrail.sinks.incremental import UpsertTable
+from shoptrail.sinks.incremental import TotalsTable, UpsertTable
 from shoptrail.sinks.keyvalue import Connect, publish_records
 from shoptrail.streaming.bans import BanningJob, BlacklistCounters
 from shoptrail.streaming.rankings import AreaTopAds
+from shoptrail.streaming.state import changed_totals
 from shoptrail.streaming.totals import GeoAdCounts
+from shoptrail.workspace import cached
 
 
 class LiveServing(BanningJob):
@@ -21,6 +23,8 @@ class LiveServing(BanningJob):
 
     Each batch's changed records are stored in `served`, then sent through `connect` if it is given. Since
     `result` holds all records, `publish_records(job.result(), connect)` refills a store that was lost.
+
+    Serving reads the stored totals anyway, so they are not kept a second time in Spark's state store.
     """
 
     needs_arrival_order = True
@@ -37,19 +41,19 @@ class LiveServing(BanningJob):
         self.bans = BlacklistCounters(spark, folder, threshold, blacklist_path)
         self.geo = GeoAdCounts(spark, folder)
         self.top_ads = AreaTopAds(spark, folder)
+        area_ad = "day date, area string, ad_id string"
+        self.ad_totals = TotalsTable(spark, self.path("ad_totals"), area_ad, "click_count long", index="area, ad_id")
         # Its note is the version of the blacklist that it holds.
         self.served = UpsertTable(spark, self.path("served"), "store_key string, field string", "value string")
 
-    def derive(self, clicks: DataFrame) -> dict[str, DataFrame]:
-        arrivals = clicks.select("arrived_at", "user_id", *GEO_AD)
-        return {"clicks": arrivals, "offences": self.offences(clicks)} | self.top_ads.derive(clicks)
-
-    def update(self, clicks: DataFrame, offences: DataFrame, ad_totals: DataFrame, batch_id: int) -> None:
+    def update(self, clicks: DataFrame, batch_id: int) -> None:
         self.exchange_bans()
         if not self.served.has_batch(batch_id):
-            self.bans.count(clicks, offences, batch_id)
-            self.geo.update(clicks, batch_id)
-            self.top_ads.update(ad_totals, batch_id)
+            with cached(clicks.select("arrived_at", "user_id", *GEO_AD)) as parsed:
+                with cached(self.bans.stored_offences(parsed, batch_id)) as offences:
+                    self.bans.count(parsed, offences, batch_id)
+                self.geo.update(parsed, batch_id)
+            self._rank_ads(batch_id)
             version = self.blacklist.version()
             changes = [job.changed_records(batch_id) for job in (self.bans, self.geo, self.top_ads)]
             if version != self.served.note():
@@ -58,5 +62,11 @@ class LiveServing(BanningJob):
         if self.connect is not None:
             publish_records(self.served.changes(batch_id), self.connect)
 
+    def _rank_ads(self, batch_id: int) -> None:
+        self.ad_totals.commit(daily_area_ad_counts(self.geo.totals.changes(batch_id)), batch_id)
+        counts = self.ad_totals.uncombined(self.ad_totals.changes(batch_id))
+        with cached(changed_totals(counts, batch_id, *self.ad_totals.keys)) as risen:
+            self.top_ads.update(risen, batch_id)
+
     def result(self) -> DataFrame:
         return self.served.read()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.analytics.ads import count_clicks
@@ -29,14 +29,15 @@ def running_daily_counts(clicks: DataFrame, keys: Sequence[str], lateness: str |
     return counts.select(day_of("window.start").alias("day"), *keys, "click_count")
 
 
+def changed_totals(counts: DataFrame, batch_id: int, *keys: Column | str) -> DataFrame:
+    """Sum the `click_count` of all batches, for those keys to which the given batch adds."""
+    totals = F.sum("click_count").alias("click_count"), F.bool_or(F.col("batch_id") == batch_id).alias("changed")
+    return counts.groupBy(*keys).agg(*totals).where("changed").drop("changed")
+
+
 def changed_fields(table: TotalsTable, batch_id: int) -> DataFrame:
-    """The totals behind the key-value fields that the latest batch changed, from a table indexed by field.
+    """The total of each key-value `field` that the latest batch changed, from a table indexed by field.
 
     Several keys can spell the same field.
     """
-    changes, field = table.changes(batch_id), field_of(table.keys)
-
-    def sharing_a_field(stored: DataFrame) -> DataFrame:
-        return table.near(stored, changes).select("*", field).join(changes.select(field), "field", "left_semi")
-
-    return table.read(select_keys=sharing_a_field)
+    return changed_totals(table.uncombined(table.changes(batch_id)), batch_id, field_of(table.keys))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.analytics.ads import AREA_DAY, GEO_AD, ad_audience, count_clicks, daily_geo_ad_counts, sum_clicks
 from shoptrail.analytics.estimates import user_sketch
-from shoptrail.analytics.serving import city_total_records, field_sql
+from shoptrail.analytics.serving import CITY_TOTALS_KEY, field_records, field_sql
 from shoptrail.functions.times import HOUR, day_of, plus_seconds
 from shoptrail.sinks.incremental import AppendTable, SnapshotTable, TotalsTable, UpsertTable
 from shoptrail.sinks.keyvalue import Connect, publish_records
@@ -32,7 +32,7 @@ class GeoAdCounts(ClickJob):
             publish_records(self.changed_records(batch_id), self.connect)
 
     def changed_records(self, batch_id: int) -> DataFrame:
-        return city_total_records(changed_fields(self.totals, batch_id))
+        return field_records(changed_fields(self.totals, batch_id), CITY_TOTALS_KEY)
 
     def result(self) -> DataFrame:
         return self.totals.read()

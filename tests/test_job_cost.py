@@ -11,7 +11,9 @@ from shoptrail.models import multi_touch, recommendations
 from shoptrail.operators import joins
 from shoptrail.sources.actions import normalize_actions
 from shoptrail.sources.tables import read_actions
-from tests.support import at, bag, measured
+from shoptrail.streaming.replay import replay
+from shoptrail.streaming.serving import LiveServing
+from tests.support import at, bag, click, frame, measured
 
 ROWS = 12_000
 
@@ -90,3 +92,15 @@ def test_recommendations_need_no_table_of_all_candidates(spark, monkeypatch):
     assert len({(row.user_id, row.product_id) for row in recommended.collect()}) == 10 * ROWS // 12
     monkeypatch.setattr(recommendations, "_LIST_HEAD", 2)
     assert bag(recommendations.product_recommendations(browsed(spark), cutoff)) == bag(recommended)
+
+
+def click_thrice(job):
+    """The job's result after one user has clicked one ad once in each of three batches."""
+    records = [click(at(f"2025-03-04 10:0{minute}:00")) for minute in range(3)]
+    return replay(job, frame(job.spark, "ads_log", records), batches=3).collect()
+
+
+def test_serving_bans_from_its_stored_counters(spark, tmp_path):
+    served = click_thrice(LiveServing(spark, tmp_path, threshold=2))
+    assert {("blacklist", "u", None), ("date:ads:user:click", "2025-03-04_1_u", "2")} <= set(served)
+    assert (tmp_path / "checkpoints/clicks").exists() and not (tmp_path / "checkpoints/clicks/state").exists()
