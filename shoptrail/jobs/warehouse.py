@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from shoptrail.sources.tables import catalog_name, read_input, read_table, table
 WAREHOUSE_TABLES = ("user_visit_action", "user_info", "product_info", "city_info")
 # Only the reports without automated sessions read these.
 OPTIONAL_TABLES = ("mobile_visit_action", "session_reviews")
+ROWS_PER_SORT = 500_000
 
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
@@ -37,10 +39,7 @@ def load_warehouse(spark: SparkSession, data_dir: str, database: str, also: Sequ
         require_schema(table, spark.read.parquet(table_path(data_dir, table)).schema)
     create_database(spark, database)
     for table in tables:
-        rows = read_input(spark, data_dir, table)
-        # Sorting by the first column lets date and id filters skip row groups. Partitioning by date would
-        # too, but it turns empty text into null.
-        replace_catalog_table(rows.sortWithinPartitions(rows.columns[0]), database, table)
+        replace_catalog_table(_in_sorted_runs(read_input(spark, data_dir, table)), database, table)
 
     stored = {table: read_table(spark, database, table) for table in tables}
     for rows in stored.values():
@@ -48,6 +47,18 @@ def load_warehouse(spark: SparkSession, data_dir: str, database: str, also: Sequ
     return column_profiles(stored)
 
 
+def _in_sorted_runs(rows: DataFrame) -> DataFrame:
+    """Sort by the first column, which lets date and id filters skip row groups.
+
+    Partitioning by date would too, but it turns empty text into null. A log is many times larger in memory than
+    in its files, so a large one is first cut into ranges by its number of rows.
+    """
+    runs = math.ceil(rows.count() / ROWS_PER_SORT)
+    if runs > 1:
+        rows = rows.repartitionByRange(max(runs, rows.sparkSession.sparkContext.defaultParallelism), *rows.columns)
+    return rows.sortWithinPartitions(rows.columns[0])
+
+
 def attach_table(spark: SparkSession, data_dir: str, database: str, table: str) -> None:
     """Register a data folder's table in the database where it lies, without copying it."""
     spark.catalog.createTable(catalog_name(database, table), table_path(data_dir, table), "parquet", SCHEMAS[table])

@@ -3,17 +3,19 @@
 from collections import Counter
 from itertools import combinations, groupby
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.analytics import pages, patterns, steps
+from shoptrail.jobs import warehouse
 from shoptrail.models import multi_touch, recommendations
 from shoptrail.operators import joins
 from shoptrail.sources.actions import normalize_actions
 from shoptrail.sources.tables import read_actions
 from shoptrail.streaming.replay import replay
 from shoptrail.streaming.serving import LiveServing
-from tests.support import at, bag, click, frame, measured
+from tests.support import action, at, bag, click, frame, measured, write_tables
 
 ROWS = 12_000
 
@@ -104,3 +106,12 @@ def test_serving_bans_from_its_stored_counters(spark, tmp_path):
     served = click_thrice(LiveServing(spark, tmp_path, threshold=2))
     assert {("blacklist", "u", None), ("date:ads:user:click", "2025-03-04_1_u", "2")} <= set(served)
     assert (tmp_path / "checkpoints/clicks").exists() and not (tmp_path / "checkpoints/clicks/state").exists()
+
+
+def test_a_large_file_is_sorted_in_bounded_runs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warehouse, "ROWS_PER_SORT", 100, raising=False)
+    rows = [action("s", "2025-03-04 10:00:00", page) for page in range(2_000)]
+    warehouse.create_database(spark, "bounded_runs", str(tmp_path / "database"))
+    warehouse.load_warehouse(spark, write_tables(tmp_path / "in", user_visit_action=rows), "bounded_runs")
+    sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob("database/user_visit_action/*.parquet")]
+    assert sum(sizes) == 2_000 and max(sizes) < 200
