@@ -23,6 +23,15 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return rows.join(lookup, column, "left").withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
+def _unbroadcast(per_node: DataFrame) -> DataFrame:
+    """Have a table joined by a shuffle. A broadcast would take it through the driver anew in every sweep."""
+    return per_node.hint("shuffle_hash")
+
+
+def _between_communities(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    return _relabel(_relabel(edges, "src", _unbroadcast(labels)), "dst", _unbroadcast(labels))
+
+
 def _named_by_smallest(labels: DataFrame, name: str) -> DataFrame:
     smallest = materialize(labels.groupBy("label").agg(F.min("node").alias(name)))
     return labels.join(smallest, "label").select("node", name)
@@ -91,11 +100,11 @@ def modularity_communities(links: DataFrame, min_gain: float = 0.01) -> DataFram
         if membership is None:
             membership = labels.select("node", "label")
         else:
-            finished, membership = membership, materialize(_relabel(membership, "label", labels))
+            finished, membership = membership, materialize(_relabel(membership, "label", _unbroadcast(labels)))
             release(finished)
         if gain <= min_gain:
             return _named_by_smallest(membership, "community")
-        contracted = _relabel(_relabel(edges, "src", labels), "dst", labels)
+        contracted = _between_communities(edges, labels)
         finished, edges = edges, materialize(contracted.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
         release(finished)
 
@@ -118,7 +127,7 @@ def _settle_level(edges: DataFrame, total_weight: int, min_gain: float) -> tuple
 
 
 def _modularity(edges: DataFrame, labels: DataFrame, total_weight: int) -> float:
-    between = _relabel(_relabel(edges, "src", labels), "dst", labels)
+    between = _between_communities(edges, labels)
     inside, volume = F.expr("sum(if(src = dst, weight, 0))") / total_weight, F.sum("weight") / total_weight
     return between.groupBy("src").agg((inside - volume**2).alias("term")).agg(F.sum("term")).first()[0] or 0.0
 
@@ -128,7 +137,7 @@ def _move_nodes(edges: DataFrame, labels: DataFrame, total_weight: int, sweep: i
     neighbours = labels.select(F.col("node").alias("dst"), F.col("label").alias("target"))
     pulls = (
         edges.where("src != dst")
-        .join(neighbours, "dst")
+        .join(_unbroadcast(neighbours), "dst")
         .select(F.col("src").alias("node"), "target", "weight")
         .unionByName(labels.select("node", F.col("label").alias("target"), F.lit(0).alias("weight")))
         .groupBy("node", "target")
@@ -145,8 +154,8 @@ def _move_nodes(edges: DataFrame, labels: DataFrame, total_weight: int, sweep: i
     seed = F.lit(sweep // 2)
     allowed = (F.xxhash64(seed, "target") < F.xxhash64(seed, "label")) == F.lit(sweep % 2 == 0)
     return (
-        pulls.join(volumes, "target")
-        .join(labels, "node")
+        pulls.join(_unbroadcast(volumes), "target")
+        .join(_unbroadcast(labels), "node")
         .where(stays | allowed)
         .groupBy("node", "strength")
         .agg(F.max(F.struct(gain, stays, "target"))["target"].alias("label"))

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from shoptrail.analytics import pages, patterns, steps
 from shoptrail.jobs import warehouse
 from shoptrail.models import multi_touch, recommendations
-from shoptrail.operators import joins
+from shoptrail.operators import graphs, joins
 from shoptrail.sources.actions import normalize_actions
 from shoptrail.sources.tables import read_actions
 from shoptrail.streaming.replay import replay
 from shoptrail.streaming.serving import LiveServing
+from shoptrail.workspace import materialize
 from tests.support import action, at, bag, click, frame, measured, write_tables
 
 ROWS = 12_000
@@ -115,3 +116,9 @@ def test_a_large_file_is_sorted_in_bounded_runs(spark, tmp_path, monkeypatch):
     warehouse.load_warehouse(spark, write_tables(tmp_path / "in", user_visit_action=rows), "bounded_runs")
     sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob("database/user_visit_action/*.parquet")]
     assert sum(sizes) == 2_000 and max(sizes) < 200
+
+
+def test_a_sweep_over_the_communities_broadcasts_nothing(spark):
+    edges = materialize(graphs.both_ways(spark.range(50).selectExpr("id AS src", "(id + 1) % 50 AS dst", "1L weight")))
+    labels = materialize(spark.range(50).selectExpr("id AS node", "2L AS strength", "id AS label"))
+    assert "Broadcast" not in executed_plan(graphs._move_nodes(edges, labels, total_weight=100, sweep=0))
