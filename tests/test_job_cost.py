@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.analytics import pages, patterns, steps
 from shoptrail.jobs import warehouse
-from shoptrail.models import multi_touch, recommendations
+from shoptrail.models import automation, multi_touch, recommendations
 from shoptrail.operators import graphs, joins
 from shoptrail.sources.actions import normalize_actions
 from shoptrail.sources.tables import read_actions
@@ -122,3 +122,9 @@ def test_a_sweep_over_the_communities_broadcasts_nothing(spark):
     edges = materialize(graphs.both_ways(spark.range(50).selectExpr("id AS src", "(id + 1) % 50 AS dst", "1L weight")))
     labels = materialize(spark.range(50).selectExpr("id AS node", "2L AS strength", "id AS label"))
     assert "Broadcast" not in executed_plan(graphs._move_nodes(edges, labels, total_weight=100, sweep=0))
+
+
+def test_detection_shuffles_each_action_once_for_routes_and_once_for_interests(spark):
+    with measured(spark) as work:
+        assert bag(automation.automated_sessions(browsed(spark)).select("action_count")) == {(12,): ROWS // 12}
+    assert work["rows_shuffled"] < 3 * ROWS
