@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.analytics import pages, patterns, steps
+from shoptrail.analytics import categories, pages, patterns, steps
 from shoptrail.jobs import warehouse
 from shoptrail.models import automation, multi_touch, recommendations
 from shoptrail.operators import graphs, joins
@@ -128,3 +128,16 @@ def test_detection_shuffles_each_action_once_for_routes_and_once_for_interests(s
     with measured(spark) as work:
         assert bag(automation.automated_sessions(browsed(spark)).select("action_count")) == {(12,): ROWS // 12}
     assert work["rows_shuffled"] < 3 * ROWS
+
+
+def test_flagged_sessions_too_many_to_broadcast_do_not_shuffle_the_others(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    actions = browsed(spark, session="nullif(id div 12, 500)")
+    verdicts = spark.range(100).selectExpr("string(id) AS session_id", "id < 20 AS automated")
+    human = actions.where("user_id IS NULL OR user_id >= 20")
+    with measured(spark) as work:
+        top = bag(categories.top_category_sessions(automation.without_automated(actions, verdicts)))
+    assert top == bag(categories.top_category_sessions(human)) and work["rows_shuffled"] < 0.7 * ROWS
+    # With so few marks, most sessions share theirs with a flagged one.
+    monkeypatch.setattr(joins, "HASH_MARKS", 16)
+    assert bag(automation.without_automated(actions, verdicts)) == bag(human)
