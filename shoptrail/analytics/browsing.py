@@ -7,24 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.analytics.steps import SESSION, VISIT_ORDER
+from shoptrail.analytics.steps import SESSION, VISIT_ORDER, split_sessions
 from shoptrail.operators.graphs import both_ways, modularity_communities
 from shoptrail.operators.joins import join_lookup
 from shoptrail.operators.linear import solve_fixed_point
-from shoptrail.operators.sequences import look_ahead
-from shoptrail.sources.actions import session_actions
+from shoptrail.operators.sequences import count_copies, look_ahead_split
 from shoptrail.workspace import materialize
 
 
 def product_trail(actions: DataFrame, reach: int = 1, order: Sequence[str] = VISIT_ORDER) -> DataFrame:
     """Each distinct product click of a session as `src`, with the following ones as `next_1`, `next_2`..."""
-    clicks = (
-        session_actions(actions.where("click_product_id IS NOT NULL"))
-        .select(*SESSION, *order, F.col("click_product_id").alias("src"))
-        .distinct()
-    )
+    clicked = actions.where("click_product_id IS NOT NULL").withColumnRenamed("click_product_id", "src")
+    clicks = count_copies(split_sessions(clicked), SESSION, [*order, "src"])
     leads = {f"next_{step}": ("src", step) for step in range(1, reach + 1)}
-    return look_ahead(clicks, SESSION, [*order, "src"], leads).drop(*order)
+    return look_ahead_split(clicks, SESSION, [*order, "src"], leads).together().drop(*order, "copies")
 
 
 def product_rank(actions: DataFrame, damping: float = 0.85) -> DataFrame:

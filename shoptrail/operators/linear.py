@@ -9,10 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import copy_per_salt, hot_keys, with_salt
-from shoptrail.workspace import cached, materialize, release, reopen, side_session
+from shoptrail.workspace import cached, materialize, release, reopen, side_session, summing_tasks
 
 STEPS_PER_PASS = 8
-ENTRIES_PER_TASK = 200_000
 _STALLED = 0.9
 
 
@@ -37,7 +36,7 @@ def solve_fixed_point(constants: DataFrame, coefficients: DataFrame, tolerance:
     keys = ["source"] if hubs.isEmpty() else ["source", "_salt"]
 
     # All steps have the same known size and no skew, so planning again after each would only cost time.
-    partitions = str(entries.count() // ENTRIES_PER_TASK + 2)
+    partitions = str(summing_tasks(entries))
     fixed = side_session(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": partitions})
     with cached(reopen(entries, fixed).repartition(*keys)) as matrix:
         solution = _iterate(reopen(start, fixed), matrix, keys, tolerance)

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.analytics import categories, pages, patterns, steps
+from shoptrail.analytics import browsing, categories, pages, patterns, steps
 from shoptrail.jobs import warehouse
 from shoptrail.models import automation, multi_touch, recommendations
 from shoptrail.operators import graphs, joins
@@ -15,7 +15,7 @@ from shoptrail.sources.actions import normalize_actions
 from shoptrail.sources.tables import read_actions
 from shoptrail.streaming.replay import replay
 from shoptrail.streaming.serving import LiveServing
-from shoptrail.workspace import materialize
+from shoptrail.workspace import materialize, summing_tasks
 from tests.support import action, at, bag, click, frame, measured, write_tables
 
 ROWS = 12_000
@@ -141,3 +141,15 @@ def test_flagged_sessions_too_many_to_broadcast_do_not_shuffle_the_others(spark,
     # With so few marks, most sessions share theirs with a flagged one.
     monkeypatch.setattr(joins, "HASH_MARKS", 16)
     assert bag(automation.without_automated(actions, verdicts)) == bag(human)
+
+
+def test_product_trails_take_one_shuffle(spark):
+    with measured(spark) as work:
+        assert browsing.product_trail(browsed(spark)).where("next_1 IS NULL").count() == ROWS // 12
+    assert work["rows_shuffled"] < 1.3 * ROWS
+
+
+def test_repeated_sums_get_one_task_per_core_until_those_grow_too_large(spark):
+    cores = max(spark.sparkContext.defaultParallelism, 2)
+    assert summing_tasks(spark.range(400_000 * cores)) == cores
+    assert summing_tasks(spark.range(10_000_000 * cores)) > 2 * cores
