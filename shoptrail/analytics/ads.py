@@ -97,12 +97,27 @@ def ad_audience(clicks: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def ad_click_rollup(clicks: DataFrame) -> DataFrame:
-    """Clicks and distinct clickers per ad, day, area and city, with a subtotal at each coarser `level`."""
-    hierarchy = ["ad_id", "day", "area", "city"]
-    level = F.get(F.lit(["city", "area", "day", "ad", "all"]), F.bit_count(F.grouping_id()))
+    """Clicks and distinct clickers per ad, day, area and city, with a subtotal at each coarser `level`.
+
+    Among a user's sorted rows for an ad, the first of each group counts the user. Those marks add up like clicks,
+    so no level needs a table of its users.
+    """
+    hierarchy, levels = ["ad_id", "day", "area", "city"], ["ad", "day", "area", "city"]
+    counts = count_clicks(clicks, "user_id", *hierarchy)
+    in_order = Window.partitionBy("user_id", "ad_id").orderBy(*hierarchy[1:])
+    changes = [F.when(~F.lag(name).over(in_order).eqNullSafe(F.col(name)), n) for n, name in enumerate(hierarchy)]
+    firsts = [F.count_if(F.col("first_change") <= n).alias(f"{level}_users") for n, level in enumerate(levels)]
+    click_count = F.sum("click_count").alias("click_count")
+    cities = counts.withColumn("first_change", F.coalesce(*changes)).groupBy(*hierarchy).agg(click_count, *firsts)
+
+    depth = len(hierarchy) - 1 - F.bit_count(F.grouping_id())
+    users = F.get(F.array(*(F.sum(f"{level}_users") for level in levels)), depth)
+    per_ad = cities.groupingSets([hierarchy[: n + 1] for n in range(len(hierarchy))], *hierarchy).agg(
+        F.get(F.lit(levels), depth).alias("level"), click_count, users.alias("user_count")
+    )
+    overall = counts.agg(F.lit("all").alias("level"), click_count, F.count_distinct("user_id").alias("user_count"))
     return (
-        clicks.rollup(*hierarchy)
-        .agg(level.alias("level"), F.count("*").alias("click_count"), F.count_distinct("user_id").alias("user_count"))
+        per_ad.unionByName(overall, allowMissingColumns=True)
         .where("click_count > 0")
         .select("level", *hierarchy, "click_count", "user_count")
     )

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.analytics import browsing, categories, pages, patterns, steps
+from shoptrail.analytics import ads, browsing, categories, pages, patterns, steps
 from shoptrail.jobs import warehouse
 from shoptrail.models import automation, multi_touch, recommendations
 from shoptrail.operators import graphs, joins
@@ -153,3 +153,12 @@ def test_repeated_sums_get_one_task_per_core_until_those_grow_too_large(spark):
     cores = max(spark.sparkContext.defaultParallelism, 2)
     assert summing_tasks(spark.range(400_000 * cores)) == cores
     assert summing_tasks(spark.range(10_000_000 * cores)) > 2 * cores
+
+
+def test_the_rollup_does_not_repeat_each_click_for_every_level(spark):
+    place = ["date'2025-03-04' AS day", "'N' AS area", "'a' AS city"]
+    clicks = spark.range(ROWS).selectExpr("string(id div 12) AS user_id", "string(id % 12) AS ad_id", *place)
+    with measured(spark) as work:
+        totals = bag(ads.ad_click_rollup(clicks).select("click_count", "user_count"))
+    assert totals == {(ROWS // 12, ROWS // 12): 4 * 12, (ROWS, ROWS // 12): 1}
+    assert work["rows_shuffled"] < 3.5 * ROWS
