@@ -17,6 +17,7 @@ from shoptrail.sinks.incremental import SnapshotTable, TotalsTable, UpsertTable
 from shoptrail.sinks.keyvalue import Connect, publish_records, set_members, set_size
 from shoptrail.streaming.job import ClickJob, DerivingJob
 from shoptrail.streaming.state import changed_fields, changed_totals, running_daily_counts
+from shoptrail.workspace import cached
 
 _COUNTER_KEYS = "day date, ad_id string, user_id string"
 
@@ -96,14 +97,14 @@ class BlacklistWatch(BanningJob, DerivingJob):
         return self.blacklist.users()
 
 
-class BlacklistCounters(BanningJob, DerivingJob):
+class BlacklistCounters(BanningJob):
     """Keep readable counters per day, ad and user; ban at the limit and stop counting the banned.
 
     A ban takes effect when the interval of arrival time in which it was earned is over. Tying it to arrival
     times instead of to batches gives the same counters whether the job keeps up or works off a backlog.
 
-    Until a user is banned all their clicks count, so the plain counts in the state store tell when that happens,
-    and a batch only adds to the stored counters without reading them.
+    Until a user is banned all their clicks count, so the stored counters tell when that happens and Spark holds no
+    state. A batch reads them only for its own days, and there only the pages that can hold its keys.
     """
 
     needs_arrival_order = True
@@ -128,17 +129,19 @@ class BlacklistCounters(BanningJob, DerivingJob):
             index=field_sql(USER_AD),
         )
 
-    def derive(self, clicks: DataFrame) -> dict[str, DataFrame]:
-        return {"clicks": clicks.select(*USER_AD, "arrived_at"), "offences": self.offences(clicks)}
-
-    def update(self, clicks: DataFrame, offences: DataFrame, batch_id: int) -> None:
+    def update(self, clicks: DataFrame, batch_id: int) -> None:
         self.exchange_bans()
-        self.count(clicks, offences, batch_id)
+        with cached(clicks.select(*USER_AD, "arrived_at")) as parsed:
+            self.count(parsed, batch_id)
         self.exchange_bans()
         if self.connect is not None:
             publish_records(self.changed_records(batch_id), self.connect)
 
-    def count(self, clicks: DataFrame, offences: DataFrame, batch_id: int) -> None:
+    def count(self, clicks: DataFrame, batch_id: int) -> None:
+        with cached(self.stored_offences(clicks, batch_id)) as offences:
+            self._count_until_bans(clicks, offences, batch_id)
+
+    def _count_until_bans(self, clicks: DataFrame, offences: DataFrame, batch_id: int) -> None:
         interval = period_start("arrived_at", self.interval_seconds).alias("interval_start")
         admitted = _before_bans(clicks.select(*USER_AD, interval), self.blacklist.read())
         if not offences.count():

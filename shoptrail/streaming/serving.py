@@ -50,8 +50,7 @@ class LiveServing(BanningJob):
         self.exchange_bans()
         if not self.served.has_batch(batch_id):
             with cached(clicks.select("arrived_at", "user_id", *GEO_AD)) as parsed:
-                with cached(self.bans.stored_offences(parsed, batch_id)) as offences:
-                    self.bans.count(parsed, offences, batch_id)
+                self.bans.count(parsed, batch_id)
                 self.geo.update(parsed, batch_id)
             self._rank_ads(batch_id)
             version = self.blacklist.version()

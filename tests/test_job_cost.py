@@ -13,6 +13,7 @@ from shoptrail.models import automation, multi_touch, recommendations
 from shoptrail.operators import graphs, joins
 from shoptrail.sources.actions import normalize_actions
 from shoptrail.sources.tables import read_actions
+from shoptrail.streaming.bans import BlacklistCounters
 from shoptrail.streaming.replay import replay
 from shoptrail.streaming.serving import LiveServing
 from shoptrail.workspace import materialize, summing_tasks
@@ -162,3 +163,8 @@ def test_the_rollup_does_not_repeat_each_click_for_every_level(spark):
         totals = bag(ads.ad_click_rollup(clicks).select("click_count", "user_count"))
     assert totals == {(ROWS // 12, ROWS // 12): 4 * 12, (ROWS, ROWS // 12): 1}
     assert work["rows_shuffled"] < 3.5 * ROWS
+
+
+def test_counters_are_not_kept_again_in_the_state_store(spark, tmp_path):
+    assert click_thrice(BlacklistCounters(spark, tmp_path, 2)) == [(at("2025-03-04").date(), "1", "u", 2, True)]
+    assert not (tmp_path / "checkpoints/clicks/state").exists()
