@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.analytics.pages import HOP, Flow, filter_hops, total_dwell_ms
-from shoptrail.analytics.steps import VISIT_ORDER, link_visits, session_visits, weighted_moves
+from shoptrail.analytics.steps import VISIT_ORDER, link_split_visits, split_visits, weighted_moves
 from shoptrail.functions.times import day_of
-from shoptrail.operators.sequences import time_slice
+from shoptrail.operators.sequences import split_by_size, time_slice
 from shoptrail.sinks.incremental import AppendTable, TotalsTable
 from shoptrail.sources.actions import normalize_actions
 from shoptrail.streaming.job import StreamJob
@@ -55,8 +55,9 @@ class PageHops(StreamJob):
     def update(self, actions: DataFrame, batch_id: int) -> None:
         place = {"day": day_of("action_time"), "slice": time_slice("action_time")}
         visit = F.struct(*VISIT_ORDER)
-        with cached(session_visits(actions).withColumns(place)) as fresh:
-            self.hops.commit(self._hop_changes(fresh, self._surroundings(fresh, batch_id)), batch_id)
+        with cached(split_visits(actions).together().withColumns(place)) as fresh:
+            with cached(self._surroundings(fresh, batch_id)) as known:
+                self.hops.commit(self._hop_changes(fresh, known), batch_id)
             self.visits.commit(fresh, batch_id)
             ends = fresh.groupBy(*self.slice_ends.keys).agg(F.min(visit).alias("head"), F.max(visit).alias("tail"))
             self.slice_ends.commit(ends, batch_id)
@@ -69,17 +70,19 @@ class PageHops(StreamJob):
         return inside.select("session_id", *VISIT_ORDER).union(at_ends)
 
     def _hop_changes(self, fresh: DataFrame, known: DataFrame) -> DataFrame:
+        def without_and_with(rows: DataFrame) -> DataFrame:
+            return (
+                rows.groupBy("session_id", *VISIT_ORDER)
+                .agg(F.sum("copies").alias("added"), F.max("known").cast("long").alias("known"))
+                .selectExpr("session_id", *VISIT_ORDER, "stack(2, -1, known, 1, known + added) AS (sign, copies)")
+                .where("copies > 0")
+            )
+
         # False hops across the stored visits left out appear on both sides of the difference and cancel.
-        visits = (
-            fresh.select("session_id", *VISIT_ORDER, "copies", F.lit(0).alias("known"))
-            .union(known.select("*", F.lit(0), F.lit(1)))
-            .groupBy("session_id", *VISIT_ORDER)
-            .agg(F.sum("copies").alias("added"), F.max("known").cast("long").alias("known"))
-            .selectExpr("session_id", *VISIT_ORDER, "stack(2, -1, known, 1, known + added) AS (sign, copies)")
-            .where("copies > 0")
-        )
+        added = fresh.select("session_id", *VISIT_ORDER, "copies", F.lit(0).alias("known"))
+        visits = split_by_size(added.union(known.select("*", F.lit(0), F.lit(1))), "session_id").each(without_and_with)
         return (
-            filter_hops(weighted_moves(link_visits(visits, keys=["session_id", "sign"])), self.flow)
+            filter_hops(weighted_moves(link_split_visits(visits, ["session_id", "sign"]).together()), self.flow)
             .withColumn("moves", F.col("moves") * F.col("sign"))
             .groupBy(day_of("action_time").alias("day"), *HOP)
             .agg(F.sum("moves").alias("hop_count"), total_dwell_ms().alias("total_ms"))

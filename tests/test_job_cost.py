@@ -14,6 +14,7 @@ from shoptrail.operators import graphs, joins
 from shoptrail.sources.actions import normalize_actions
 from shoptrail.sources.tables import read_actions
 from shoptrail.streaming.bans import BlacklistCounters
+from shoptrail.streaming.page_hops import PageHops
 from shoptrail.streaming.replay import replay
 from shoptrail.streaming.serving import LiveServing
 from shoptrail.workspace import materialize, summing_tasks
@@ -168,3 +169,11 @@ def test_the_rollup_does_not_repeat_each_click_for_every_level(spark):
 def test_counters_are_not_kept_again_in_the_state_store(spark, tmp_path):
     assert click_thrice(BlacklistCounters(spark, tmp_path, 2)) == [(at("2025-03-04").date(), "1", "u", 2, True)]
     assert not (tmp_path / "checkpoints/clicks/state").exists()
+
+
+def test_page_hops_shuffle_each_action_twice(spark, tmp_path):
+    job = PageHops(spark, tmp_path, [0, 0])
+    with measured(spark) as work:
+        job.update(browsed(spark, n_pages=1), 0)
+    assert sum(row.hop_count for row in job.result().collect()) == ROWS - ROWS // 12
+    assert work["rows_shuffled"] < 3 * ROWS
