@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.analytics.pages import HOP
-from shoptrail.analytics.steps import link_split_visits, split_sessions, split_visits
+from shoptrail.analytics.steps import VISIT_ORDER, link_visits, split_sessions
 from shoptrail.functions.times import seconds_between
 from shoptrail.operators.joins import drop_listed, join_lookup
 from shoptrail.sources.actions import is_kind
@@ -30,6 +32,8 @@ _QUARTILE_SPAN = 1.349
 _MIN_DEVIATION = 0.05
 # How far reviews may move the threshold, in standard deviations.
 _ADJUSTMENTS = [step / 4 for step in range(-6, 13)]
+# What adds up over the parts of a session.
+_TOTALS = ("actions", "searches", "clicks", "products", "categories", "moves", "pauses", "squared_pauses")
 
 
 def automated_sessions(
@@ -89,57 +93,117 @@ def _worst_deviation(sessions: DataFrame, min_moves: int) -> Column:
 
 
 def _session_measures(actions: DataFrame) -> DataFrame:
-    """Per session: its length, how surprising its moves are, the rhythm of its pauses, and its `_interests`."""
-    hops = materialize(link_split_visits(split_visits(actions)).each(_session_hops).together())
-    # Each session has one vote per hop, so that a crawler cannot teach the model that its routes are normal.
-    leaving = F.sum("count").over(Window.partitionBy("from_page"))
-    routes = hops.dropna(subset="to_page").groupBy(*HOP).count()
-    routes = materialize(routes.select(*HOP, F.log(leaving / F.col("count")).alias("surprisal")))
+    """Per session: its length, how surprising its moves are, the rhythm of its pauses, and its interests.
 
-    moves = F.sum("moves")
-    log_pause = F.try_divide(F.sum("pauses"), moves)
-    variance = F.try_divide(F.sum("squared_pauses"), moves) - log_pause * log_pause
+    Sessions are first reduced to *parts*: a `route` of pages, the number of `laps` on it, and a share of the
+    session's `_TOTALS`. An ordinary session is a single part.
+    """
+    whole, outsized = split_sessions(actions.withColumn("is_search", is_kind("search")))
+    parts = materialize(_whole_parts(whole).unionByName(_outsized_parts(outsized)))
+    surprisals = materialize(_hop_surprisals(parts))
+
+    log_pause = F.try_divide("pauses", "moves")
+    variance = F.try_divide("squared_pauses", "moves") - log_pause * log_pause
     measures = materialize(
-        join_lookup(hops, routes, HOP, "left")
-        .groupBy("session_id")
-        .agg(
-            F.sum("actions").alias("action_count"),
-            moves.alias("moves"),
-            F.log(F.sum("actions")).alias("log_length"),
-            F.try_divide(F.sum(F.col("surprisal") * F.col("moves")), moves).alias("surprisal"),
+        _session_totals(parts, surprisals).select(
+            "session_id",
+            F.col("actions").alias("action_count"),
+            "moves",
+            F.log("actions").alias("log_length"),
+            F.try_divide("surprisal", "moves").alias("surprisal"),
             log_pause.alias("log_pause"),
             F.log(F.sqrt(F.abs(variance)) + 0.1).alias("log_pause_spread"),
+            (F.col("searches") / F.col("actions")).alias("search_share"),
+            F.log((F.col("clicks") + 1) / (F.col("products") + 1)).alias("log_clicks_per_product"),
+            # A few assumed clicks keep a session with only two or three from looking scattered.
+            (F.col("categories") / (F.col("clicks") + 5)).alias("category_variety"),
         )
-        .join(split_sessions(actions).each(_interests).together(), "session_id")
     )
-    release(hops, routes)
+    release(parts, surprisals)
     return measures
 
 
-def _session_hops(linked: DataFrame) -> DataFrame:
-    """Per session and hop: its actions and moves, and the sums from which the rhythm of its pauses follows."""
-    pause = F.log1p(seconds_between("action_time", "next_action_time"))
-    hop = F.col("page_id").alias("from_page"), F.col("next_page_id").alias("to_page")
-    return linked.groupBy("session_id", *hop).agg(
-        F.sum("copies").alias("actions"),
-        F.count(pause).alias("moves"),
-        F.sum(pause).alias("pauses"),
-        F.sum(pause * pause).alias("squared_pauses"),
+def _whole_parts(actions: DataFrame) -> DataFrame:
+    """The one part of each ordinary session."""
+    product = F.when(F.col("click_category_id").isNotNull(), F.struct("click_category_id", "click_product_id"))
+    sessions = actions.groupBy("session_id").agg(
+        F.count("*").alias("actions"),
+        F.count_if("is_search").alias("searches"),
+        F.count("click_category_id").alias("clicks"),
+        F.collect_set(product).alias("clicked"),
+        F.sort_array(F.collect_set(F.struct(*VISIT_ORDER))).alias("visits"),
+    )
+    return sessions.withColumn("each_pause", _neighbours("visits.action_time", _pause)).select(
+        "session_id",
+        F.col("visits.page_id").alias("route"),
+        F.lit(1).alias("laps"),
+        "actions",
+        "searches",
+        "clicks",
+        F.size("clicked").alias("products"),
+        F.size(F.array_distinct("clicked.click_category_id")).alias("categories"),
+        F.size("each_pause").alias("moves"),
+        F.aggregate("each_pause", F.lit(0.0), lambda total, pause: total + pause).alias("pauses"),
+        F.aggregate("each_pause", F.lit(0.0), lambda total, pause: total + pause * pause).alias("squared_pauses"),
     )
 
 
-def _interests(actions: DataFrame) -> DataFrame:
-    """Per session: how much it searches, and how its clicks spread over products and categories."""
+def _outsized_parts(actions: DataFrame) -> DataFrame:
+    """For sessions too long to hold in a row: one part per hop, and one without a route for the other counts."""
+    pause = _pause("action_time", "next_action_time")
+    hops = (
+        link_visits(actions.select("session_id", *VISIT_ORDER).distinct())
+        .where("next_action_time IS NOT NULL")
+        .groupBy("session_id", F.array("page_id", "next_page_id").alias("route"))
+        .agg(F.count("*").alias("moves"), F.sum(pause).alias("pauses"), F.sum(pause * pause).alias("squared_pauses"))
+        .withColumn("laps", F.col("moves"))
+    )
     clicked = F.col("click_category_id").isNotNull()
-    clicks = F.sum(F.when(clicked, F.col("actions")).otherwise(0))
-    return (
+    counts = (
         actions.groupBy("session_id", "click_category_id", "click_product_id")
-        .agg(F.count("*").alias("actions"), F.count_if(is_kind("search")).alias("searches"))
+        .agg(F.count("*").alias("actions"), F.count_if("is_search").alias("searches"))
         .groupBy("session_id")
         .agg(
-            (F.sum("searches") / F.sum("actions")).alias("search_share"),
-            F.log((clicks + 1) / (F.count_if(clicked) + 1)).alias("log_clicks_per_product"),
-            # A few assumed clicks keep a session with only two or three from looking scattered.
-            (F.count_distinct("click_category_id") / (clicks + 5)).alias("category_variety"),
+            F.sum("actions").alias("actions"),
+            F.sum("searches").alias("searches"),
+            F.sum(F.when(clicked, F.col("actions")).otherwise(0)).alias("clicks"),
+            F.count_if(clicked).alias("products"),
+            F.count_distinct("click_category_id").alias("categories"),
         )
     )
+    return hops.unionByName(counts.withColumn("moves", F.lit(0)), allowMissingColumns=True)
+
+
+def _hop_surprisals(parts: DataFrame) -> DataFrame:
+    """How surprising each hop is among those that leave its page."""
+    # Each session has one vote per hop, so that a crawler cannot teach the model that its routes are normal.
+    # Sorting finds the repeats; on structs, `array_distinct` would compare every hop with every other.
+    ordered = parts.select(F.sort_array(_neighbours("route", _hop)).alias("hops"))
+    votes = F.filter("hops", lambda hop, position: ~hop.eqNullSafe(F.get("hops", position - 1)))
+    counts = ordered.select(F.inline(votes)).dropna(subset="to_page").groupBy(*HOP).count()
+    leaving = F.sum("count").over(Window.partitionBy("from_page"))
+    return counts.select(*HOP, F.log(leaving / F.col("count")).alias("surprisal"))
+
+
+def _session_totals(parts: DataFrame, surprisals: DataFrame) -> DataFrame:
+    """Per session: its `_TOTALS`, and the `surprisal` of all its moves together."""
+    hops = parts.select("*", F.posexplode_outer(_neighbours("route", _hop)).alias("position", "hop"))
+    is_first = F.coalesce("position", F.lit(0)) == 0
+    hops = hops.select("session_id", "hop.*", "laps", *(F.when(is_first, F.col(name)).alias(name) for name in _TOTALS))
+    surprisal = F.sum(F.col("surprisal") * F.col("laps")).alias("surprisal")
+    totals = (F.sum(name).alias(name) for name in _TOTALS)
+    return join_lookup(hops, surprisals, HOP, "left").groupBy("session_id").agg(surprisal, *totals)
+
+
+def _neighbours(items: str, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine each item of an array with the next."""
+    n_pairs = F.greatest(F.size(items) - 1, F.lit(0))
+    return F.zip_with(F.slice(items, 1, n_pairs), F.slice(items, 2, n_pairs), combine)
+
+
+def _hop(page: Column, next_page: Column) -> Column:
+    return F.struct(page.alias("from_page"), next_page.alias("to_page"))
+
+
+def _pause(time: Column | str, next_time: Column | str) -> Column:
+    return F.log1p(seconds_between(time, next_time))

@@ -132,6 +132,21 @@ def test_detection_shuffles_each_action_once_for_routes_and_once_for_interests(s
     assert work["rows_shuffled"] < 3 * ROWS
 
 
+def test_routes_and_interests_share_one_shuffle(spark):
+    with measured(spark) as work:
+        assert bag(automation.automated_sessions(browsed(spark)).select("action_count")) == {(12,): ROWS // 12}
+    assert work["rows_shuffled"] < 1.5 * ROWS
+
+
+def test_whole_and_outsized_sessions_are_measured_alike(spark, monkeypatch, odd_dir):
+    actions = read_actions(spark, odd_dir).withColumn("page_id", F.nullif("page_id", F.lit(3)))
+    whole = sorted(automation._session_measures(actions).collect())
+    assert any(session.surprisal for session in whole)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 1)
+    for sliced, session in zip(sorted(automation._session_measures(actions).collect()), whole, strict=True):
+        assert sliced.asDict() == pytest.approx(session.asDict())
+
+
 def test_flagged_sessions_too_many_to_broadcast_do_not_shuffle_the_others(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     actions = browsed(spark, session="nullif(id div 12, 500)")
