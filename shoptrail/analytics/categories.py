@@ -17,6 +17,8 @@ from shoptrail.sources.actions import as_logged, clicks_only, is_kind, kind_coun
 from shoptrail.workspace import materialize
 
 COUNTED_KINDS = ("click", "order", "pay")
+# The columns from which an action's categories follow.
+MENTION_COLUMNS = ("action_kind", "click_category_id", "order_category_ids", "pay_category_ids")
 
 
 def by_popularity(tie_breaker: str) -> list[Column]:

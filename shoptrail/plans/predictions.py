@@ -74,7 +74,9 @@ def automated_session_detection(spark: SparkSession, data_dir: str) -> DataFrame
 def top_human_category_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each top category's busiest sessions without automated ones, which otherwise head every list."""
     verdicts = automated_session_detection(spark, data_dir)
-    return categories.top_category_sessions(automation.without_automated(report_actions(spark, data_dir), verdicts))
+    # With many flagged sessions, some actions are shuffled and stored. The time spreads a crawler's over the tasks.
+    actions = report_actions(spark, data_dir).select("session_id", "action_time", *categories.MENTION_COLUMNS)
+    return categories.top_category_sessions(automation.without_automated(actions, verdicts))
 
 
 def ad_multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from shoptrail.analytics import ads, browsing, categories, pages, patterns, step
 from shoptrail.jobs import warehouse
 from shoptrail.models import automation, multi_touch, recommendations
 from shoptrail.operators import graphs, joins
+from shoptrail.plans import predictions
 from shoptrail.sources.actions import normalize_actions
 from shoptrail.sources.tables import read_actions
 from shoptrail.streaming.bans import BlacklistCounters
@@ -160,6 +161,19 @@ def test_flagged_sessions_too_many_to_broadcast_do_not_shuffle_the_others(spark,
     assert bag(automation.without_automated(actions, verdicts)) == bag(human)
 
 
+def test_the_human_ranking_stores_no_keywords_or_products(spark, monkeypatch, odd_dir):
+    verdicts = read_actions(spark, odd_dir).selectExpr("session_id", "crc32(session_id) % 3 = 0 AS automated")
+    monkeypatch.setattr(predictions, "automated_session_detection", lambda *_: verdicts.distinct())
+    expected = bag(predictions.top_human_category_sessions(spark, odd_dir))
+    stored = set()
+    monkeypatch.setattr(joins, "materialize", lambda rows: stored.update(rows.columns) or materialize(rows))
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "HASH_MARKS", 16)
+    assert expected and bag(predictions.top_human_category_sessions(spark, odd_dir)) == expected
+    assert "click_category_id" in stored
+    assert not stored & {"search_keyword", "click_product_id", "order_product_ids", "pay_product_ids"}
+
+
 def test_product_trails_take_one_shuffle(spark):
     with measured(spark) as work:
         assert browsing.product_trail(browsed(spark)).where("next_1 IS NULL").count() == ROWS // 12
