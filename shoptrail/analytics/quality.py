validate_actions: shuffle each action once

Symptom: Validating a 0.05 GB action log wrote and read 503 MB of shuffle data.
Evidence: First copies and repeats each grouped the whole log by all 13 columns, in shuffles of 246 and 249 MB that Spark could not share.
Fix: Number equal rows in one shuffle by session and hour, still collapsing outsized groups first, and write both statuses without sorting the rows a second time. Nothing more is broadcast.
Effect: at 1 GB of input CPU 784 -> 777 s, shuffle 5.65 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 0.87 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 839 -> 110 MB; at 6 GB of input CPU 4866 -> 3296 s, shuffle 33.06 -> 9.02 GB, spill 14.61 -> 0.00 GB, read 6.91 -> 5.16 GB, longest task 34 -> 18 s, peak JVM execution memory of a task 1275 -> 305 MB; with hot keys, at 1 GB of input CPU 694 -> 749 s, shuffle 5.62 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 0.85 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 839 -> 110 MB.

@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.text import is_malformed_id_list, is_present
 from shoptrail.functions.times import HOUR, millis_between, parse_time, period_start
 from shoptrail.operators.joins import join_lookup
-from shoptrail.operators.sequences import repeat_rows
+from shoptrail.operators.sequences import repeat_rows, split_by_size
 from shoptrail.sources.actions import ABSENT_ID, ID_LISTS
 from shoptrail.sources.messages import parse_ad_records
 from shoptrail.workspace import materialize
@@ -34,6 +34,20 @@ def _format_rules() -> dict[str, Column]:
     }
 
 
+def _number_copies(raw: DataFrame) -> DataFrame:
+    """Every row, with a `copy` number that counts from 1 among the rows equal to it in all columns.
+
+    Equal rows share their session and hour, so one shuffle by those brings them together. It also keeps similar
+    rows side by side, where they compress well. An outsized hour is collapsed first and shared among tasks.
+    """
+    session_hour = F.xxhash64("session_id", F.substring("action_time", 1, len("yyyy-MM-dd HH")))
+    whole, outsized = split_by_size(raw.withColumn("session_hour", session_hour), "session_hour")
+    equal_rows = Window.partitionBy("session_hour", *raw.columns).orderBy("session_hour")
+    numbered = whole.select(*raw.columns, F.row_number().over(equal_rows).alias("copy"))
+    collapsed = outsized.groupBy(*raw.columns).agg(F.count("*").alias("copies"))
+    return numbered.unionByName(repeat_rows(collapsed, F.col("copies"), "copy").drop("copies"))
+
+
 def check_actions(raw: DataFrame, users: DataFrame, products: DataFrame, cities: DataFrame) -> DataFrame:
     """Every row of the untyped log, unchanged, with the array of `failed_rules`.
 
@@ -54,16 +68,13 @@ def check_actions(raw: DataFrame, users: DataFrame, products: DataFrame, cities:
         .join(known.toDF("rule", "id"), ["rule", "id"], "left_anti")
     )
 
-    rows = raw.groupBy(*raw.columns).agg(F.count("*").alias("copies"))
+    rows = _number_copies(raw)
     for rule, column in _LOOKUP_RULES.items():
         ids = unknown.where(F.col("rule") == rule).select(F.col("id").alias(column), F.lit(True).alias(rule))
         rows = join_lookup(rows, ids, [column], "left")
-    rules = {**_format_rules(), **{rule: F.col(rule) for rule in _LOOKUP_RULES}}
+    rules = {**_format_rules(), **{rule: F.col(rule) for rule in _LOOKUP_RULES}, _REPEAT_RULE: F.col("copy") > 1}
     failed = F.array_compact(F.array(*(F.when(fails, rule) for rule, fails in rules.items())))
-
-    firsts = rows.select(*raw.columns, failed.alias("failed_rules"))
-    repeats = repeat_rows(rows, F.col("copies") - 1, "copy")
-    return firsts.union(repeats.select(*raw.columns, F.array_append(failed, _REPEAT_RULE)))
+    return rows.select(*raw.columns, failed.alias("failed_rules"))
 
 
 def rule_failures(checked: DataFrame) -> DataFrame:

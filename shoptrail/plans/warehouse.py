@@ -18,6 +18,10 @@ from shoptrail.plans.common import (
 from shoptrail.sinks.tables import replace_table
 from shoptrail.sources import actions
 from shoptrail.sources.tables import read_actions, read_input
+from shoptrail.workspace import side_session
+
+# A task that may open more files than there are statuses does not have to sort its rows by status.
+_FILE_PER_STATUS = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 
 def load_warehouse(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
@@ -41,11 +45,12 @@ def validate_actions(spark: SparkSession, data_dir: str, output_dir: str | None
     One pass writes failing rows to `validated_actions/status=quarantine`, with the rules they fail, and all
     others to `validated_actions/status=checked`.
     """
+    callers_session, spark = spark, side_session(spark, _FILE_PER_STATUS)
     checked = quality.check_actions(*(read_input(spark, data_dir, table) for table in warehouse.WAREHOUSE_TABLES))
     status = F.when(F.size("failed_rules") > 0, "quarantine").otherwise("checked")
     folder = output_folder(spark, output_dir)
     stored = replace_table(checked.withColumn("status", status), folder, "validated_actions", ["status"])
-    return quality.rule_failures(stored)
+    return quality.rule_failures(callers_session.read.schema(stored.schema).parquet(f"{folder}/validated_actions"))
 
 
 def run_offline_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
