stream_page_hops: read and order each batch once

Symptom: A log of 3,434,138 actions cost 10,304,574 rows read.
Evidence: Sizing the sessions and collecting the ordinary and the outsized ones each scanned and parsed the batch. The visits were then sized, shuffled and grouped again to meet the stored ones.
Fix: Cache the batch's three columns and add the stored visits before the one split by session, so that hops, visits and slice ends all come from that shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 891 -> 757 s, shuffle 1.72 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 3.18 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 168 -> 76 MB; at 6 GB of input CPU 3482 -> 2800 s, shuffle 10.10 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 24.90 -> 18.55 GB, longest task 15 -> 22 s, peak JVM execution memory of a task 470 -> 269 MB; with hot keys, at 1 GB of input CPU 931 -> 694 s, shuffle 1.71 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 3.18 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 168 -> 76 MB.

@@ -43,14 +43,15 @@ def split_sessions(actions: DataFrame) -> Split:
     return split_by_size(session_actions(actions), *SESSION, sized_by=actions)
 
 
-def link_split_visits(visits: Split, keys: Sequence[str] = SESSION) -> Split:
+def link_split_visits(visits: Split, keys: Sequence[str] = SESSION, ties: Sequence[str] = ()) -> Split:
     """Like `link_visits`, without shuffling ordinary sessions again."""
-    return look_ahead_split(visits, keys, VISIT_ORDER, {f"next_{column}": (column, 1) for column in VISIT_ORDER})
+    order = [*VISIT_ORDER, *ties]
+    return look_ahead_split(visits, keys, order, {f"next_{column}": (column, 1) for column in order})
 
 
-def split_visits(actions: DataFrame) -> Split:
+def split_visits(actions: DataFrame, *detail: str) -> Split:
     """The `session_visits`, with those of outsized sessions apart."""
-    return count_copies(split_sessions(actions), SESSION, VISIT_ORDER)
+    return count_copies(split_sessions(actions), SESSION, [*VISIT_ORDER, *detail])
 
 
 def weighted_moves(linked: DataFrame) -> DataFrame:

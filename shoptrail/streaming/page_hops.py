@@ -9,9 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from shoptrail.analytics.pages import HOP, Flow, filter_hops, total_dwell_ms
 from shoptrail.analytics.steps import VISIT_ORDER, link_split_visits, split_visits, weighted_moves
 from shoptrail.functions.times import day_of
-from shoptrail.operators.sequences import split_by_size, time_slice
+from shoptrail.operators.sequences import Split, time_slice
 from shoptrail.sinks.incremental import AppendTable, TotalsTable
-from shoptrail.sources.actions import normalize_actions
+from shoptrail.sources.actions import normalize_actions, session_actions
 from shoptrail.streaming.job import StreamJob
 from shoptrail.workspace import cached
 
@@ -53,36 +53,34 @@ class PageHops(StreamJob):
         return {"actions": actions.writeStream.foreachBatch(self.update)}
 
     def update(self, actions: DataFrame, batch_id: int) -> None:
-        place = {"day": day_of("action_time"), "slice": time_slice("action_time")}
-        visit = F.struct(*VISIT_ORDER)
-        with cached(split_visits(actions).together().withColumns(place)) as fresh:
-            with cached(self._surroundings(fresh, batch_id)) as known:
-                self.hops.commit(self._hop_changes(fresh, known), batch_id)
-            self.visits.commit(fresh, batch_id)
-            ends = fresh.groupBy(*self.slice_ends.keys).agg(F.min(visit).alias("head"), F.max(visit).alias("tail"))
-            self.slice_ends.commit(ends, batch_id)
-
-    def _surroundings(self, fresh: DataFrame, batch_id: int) -> DataFrame:
-        """Stored visits, among them every one that a fresh visit can directly follow or precede."""
-        inside = self.visits.lookup(fresh.select(*self.visits.keys), before=batch_id)
-        ends = self.slice_ends.lookup(fresh.select("session_id"), before=batch_id)
+        touched = _placed(session_actions(actions)).select(*self.visits.keys).distinct()
+        with cached(actions), cached(touched), cached(self._surroundings(touched, batch_id)) as known:
+            rows = actions.withColumn("known", F.lit(False)).unionByName(known, allowMissingColumns=True)
+            visits = split_visits(rows, "known")
+            # Cached on their own, ordinary sessions stay partitioned by session and need no further shuffle.
+            with cached(visits.whole), cached(visits.outsized):
+                fresh = visits.each(lambda some: _placed(some.where("NOT known")))
+                self.visits.commit(fresh.together(), batch_id)
+                self.hops.commit(self._hop_changes(visits), batch_id)
+                self.slice_ends.commit(fresh.each(self._ends).together(), batch_id)
+
+    def _surroundings(self, slices: DataFrame, batch_id: int) -> DataFrame:
+        """Stored visits, marked `known`, among them all that a visit in the slices can directly follow or precede."""
+        inside = self.visits.lookup(slices, before=batch_id)
+        ends = self.slice_ends.lookup(slices.select("session_id"), before=batch_id)
         at_ends = ends.select("session_id", F.inline(F.array("head", "tail")))
-        return inside.select("session_id", *VISIT_ORDER).union(at_ends)
-
-    def _hop_changes(self, fresh: DataFrame, known: DataFrame) -> DataFrame:
-        def without_and_with(rows: DataFrame) -> DataFrame:
-            return (
-                rows.groupBy("session_id", *VISIT_ORDER)
-                .agg(F.sum("copies").alias("added"), F.max("known").cast("long").alias("known"))
-                .selectExpr("session_id", *VISIT_ORDER, "stack(2, -1, known, 1, known + added) AS (sign, copies)")
-                .where("copies > 0")
-            )
-
-        # False hops across the stored visits left out appear on both sides of the difference and cancel.
-        added = fresh.select("session_id", *VISIT_ORDER, "copies", F.lit(0).alias("known"))
-        visits = split_by_size(added.union(known.select("*", F.lit(0), F.lit(1))), "session_id").each(without_and_with)
+        return inside.select("session_id", *VISIT_ORDER).union(at_ends).withColumn("known", F.lit(True))
+
+    def _ends(self, visits: DataFrame) -> DataFrame:
+        visit = F.struct(*VISIT_ORDER)
+        return visits.groupBy(*self.slice_ends.keys).agg(F.min(visit).alias("head"), F.max(visit).alias("tail"))
+
+    def _hop_changes(self, visits: Split) -> DataFrame:
+        # False hops, across stored visits left out or between two listings of one, appear with both signs and cancel.
+        signed = visits.each(lambda some: some.withColumn("sign", F.expr("explode(IF(known, array(-1, 1), array(1)))")))
+        linked = link_split_visits(signed, ["session_id", "sign"], ties=["known"])
         return (
-            filter_hops(weighted_moves(link_split_visits(visits, ["session_id", "sign"]).together()), self.flow)
+            filter_hops(weighted_moves(linked.together()), self.flow)
             .withColumn("moves", F.col("moves") * F.col("sign"))
             .groupBy(day_of("action_time").alias("day"), *HOP)
             .agg(F.sum("moves").alias("hop_count"), total_dwell_ms().alias("total_ms"))
@@ -90,3 +88,7 @@ class PageHops(StreamJob):
 
     def result(self) -> DataFrame:
         return self.hops.read().selectExpr(*self.hops.keys, "hop_count", "total_ms div hop_count AS avg_hop_ms")
+
+
+def _placed(visits: DataFrame) -> DataFrame:
+    return visits.withColumns({"day": day_of("action_time"), "slice": time_slice("action_time")})
