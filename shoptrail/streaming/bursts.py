stream_click_bursts: stop regrouping and rereading every run

Symptom: A log of 2,021,817 records cost 3,627,686 rows read and 302 MB of shuffle.
Evidence: Clicks were grouped into cells, linked and joined back in six shuffles. All 1,600,854 stored rows of runs were then read and shuffled again to find 4,452 bursts.
Fix: Work out an ordinary user's runs and their totals after one shuffle by user; outsized users still go by cell. Store the total as run_clicks and keep long runs together, so that the scan for bursts skips most short ones. Folders without that column can still be resumed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 802 -> 551 s, shuffle 3.15 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 3.52 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 470 -> 201 MB; at 6 GB of input CPU 3073 -> 1805 s, shuffle 19.17 -> 6.33 GB, spill 2.42 -> 0.00 GB, read 23.88 -> 21.50 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 537 -> 302 MB; with hot keys, at 1 GB of input CPU 742 -> 489 s, shuffle 3.15 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 3.52 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 470 -> 201 MB.

@@ -7,42 +7,46 @@ from pyspark.sql import functions as F
 
 from shoptrail.analytics.ads import sum_clicks
 from shoptrail.functions.times import DAY, day_of, period_number, plus_seconds
+from shoptrail.operators.sequences import split_by_size
 from shoptrail.sinks.incremental import TotalsTable
 from shoptrail.sinks.pruning import any_of, within
 from shoptrail.streaming.job import ClickJob
 from shoptrail.workspace import cached
 
 _RUN = "user_id string, started_at timestamp, ended_at timestamp"
+_PIECE = ("user_id", "ad_id", "started_at", "ended_at", "click_count")
 
 
 class ClickBursts(ClickJob):
     """Keep a table of each user's runs of at least `min_clicks` clicks with no gap above `gap_seconds`.
 
     Spark's session windows need a watermark, which would drop late clicks. Here every run is stored, short
-    ones too, and a batch takes back the runs it touches and adds what they merge into.
+    ones too, and a batch takes back the runs it touches and adds what they merge into. A run has a row per ad,
+    each with the `run_clicks` on all ads, by which a scan for bursts skips the short runs.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 30, min_clicks: int = 10):
         super().__init__(spark, folder)
         self.gap_seconds = gap_seconds
         self.min_clicks = min_clicks
-        by_last_day = f"day date, {_RUN}, ad_id string"
+        by_last_day = f"day date, {_RUN}, ad_id string, run_clicks long"
         self.runs = TotalsTable(spark, self.path("runs"), by_last_day, "click_count long", index="user_id")
         self.bursts = TotalsTable(spark, self.path("bursts"), _RUN, "click_count long, ad_count long")
 
     def update(self, clicks: DataFrame, batch_id: int) -> None:
-        # Clicks within one cell of the gap's length always belong to the same run.
-        pieces = (
-            clicks.groupBy("user_id", "ad_id", "day", period_number("clicked_at", self.gap_seconds))
-            .agg(*_span_of("clicked_at", "clicked_at"), F.count("*").alias("click_count"))
-        )
-        with cached(pieces), cached(self._runs_near(pieces, batch_id)) as near:
-            merged = self._merge(pieces.select(*near.columns).union(near))
+        clicks = clicks.select("user_id", "ad_id", "day", "clicked_at")
+        time = F.col("clicked_at")
+        pieces = clicks.withColumns({"started_at": time, "ended_at": time, "click_count": F.lit(1)})
+        with cached(clicks), cached(self._runs_near(pieces, batch_id)) as near:
+            merged = self._merge(pieces.select(*_PIECE).union(near.select(*_PIECE)))
             self.runs.commit(merged.unionByName(near.withColumn("click_count", -F.col("click_count"))), batch_id)
 
+        # Runs that an earlier version stored have no `run_clicks`.
+        may_be_burst = F.col("run_clicks").isNull() | (F.col("run_clicks") >= self.min_clicks)
         sign = F.signum("click_count").cast("long")
         bursts = (
             self.runs.changes(batch_id)
+            .where(may_be_burst)
             .groupBy(*self.bursts.keys, sign)
             .agg(F.sum("click_count").alias("click_count"), F.sum(sign).alias("ad_count"))
             .where(F.abs("click_count") >= self.min_clicks)
@@ -67,20 +71,35 @@ class ClickBursts(ClickJob):
         return self.runs.read(before=batch_id, select_keys=near)
 
     def _merge(self, pieces: DataFrame) -> DataFrame:
-        """Join up pieces of runs. The window sees one row per user and cell, however many clicks and ads."""
-        pieces = pieces.withColumn("cell", period_number("started_at", self.gap_seconds))
-        in_order = Window.partitionBy("user_id").orderBy("cell")
+        """Join up pieces, which are single clicks or stored runs, into one row per run and ad."""
+        whole, outsized = split_by_size(pieces, "user_id")
+        runs = _with_run_totals(_one_per_ad(self._with_run_start(whole)))
+        return self._into_files(runs).unionByName(self._merge_outsized(outsized))
+
+    def _into_files(self, runs: DataFrame) -> DataFrame:
+        """Keep each day's bursts together, on few pages. Rebalancing merges small files and splits large ones."""
+        scatter = F.when(F.col("run_clicks") < self.min_clicks, F.hash("user_id"))
+        return runs.withColumn("scatter", scatter).hint("rebalance", "day", "scatter").drop("scatter")
+
+    def _merge_outsized(self, pieces: DataFrame) -> DataFrame:
+        """Here the windows see one row per user and cell, however many clicks and ads."""
+        # Pieces that start within one cell of the gap's length always belong to the same run.
+        pieces, cell = pieces.withColumn("cell", period_number("started_at", self.gap_seconds)), ["user_id", "cell"]
+        clicks = F.sum("click_count").alias("click_count")
+        cells = pieces.groupBy(*cell).agg(*_span_of("started_at", "ended_at"), clicks)
+        runs = _with_run_totals(self._with_run_start(cells)).drop("click_count")
+        return sum_clicks(sum_clicks(pieces, *cell, "ad_id").join(runs, cell), *self.runs.keys)
+
+    def _with_run_start(self, pieces: DataFrame) -> DataFrame:
+        """Move each piece's `started_at` back to the start of its run."""
+        in_order = Window.partitionBy("user_id").orderBy("started_at")
         reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         continues = F.col("started_at") <= plus_seconds(reached, self.gap_seconds)
-        runs = (
-            pieces.groupBy("user_id", "cell")
-            .agg(*_span_of("started_at", "ended_at"))
-            .withColumn("started_at", F.when(continues, None).otherwise(F.col("started_at")))
-            .withColumn("started_at", F.max("started_at").over(in_order))
-            .withColumn("ended_at", F.max("ended_at").over(Window.partitionBy("user_id", "started_at")))
-            .withColumn("day", day_of("ended_at"))
+        return (
+            pieces.withColumn("opens_at", F.when(continues, None).otherwise(F.col("started_at")))
+            .withColumn("started_at", F.max("opens_at").over(in_order))
+            .drop("opens_at")
         )
-        return sum_clicks(pieces.drop("day", "started_at", "ended_at").join(runs, ["user_id", "cell"]), *self.runs.keys)
 
     def result(self) -> DataFrame:
         return self.bursts.read()
@@ -88,3 +107,18 @@ class ClickBursts(ClickJob):
 
 def _span_of(start: str, end: str) -> list[Column]:
     return [F.min(start).alias("started_at"), F.max(end).alias("ended_at")]
+
+
+def _one_per_ad(pieces: DataFrame) -> DataFrame:
+    """The last piece of each run and ad, with the clicks of them all."""
+    # Summing in sorted order shares its sort with `_with_run_totals`, and needs no hash table beside it.
+    in_order = Window.partitionBy("user_id", "started_at", "ad_id").orderBy("ended_at")
+    so_far, is_last = F.sum("click_count").over(in_order), F.lead("ended_at").over(in_order).isNull()
+    return pieces.withColumns({"click_count": so_far, "is_last": is_last}).where("is_last").drop("is_last")
+
+
+def _with_run_totals(pieces: DataFrame) -> DataFrame:
+    """Give pieces that know their run's start its `ended_at`, last `day` and `run_clicks`."""
+    run = Window.partitionBy("user_id", "started_at")
+    totals = {"ended_at": F.max("ended_at").over(run), "run_clicks": F.sum("click_count").over(run)}
+    return pieces.withColumns(totals).withColumn("day", day_of("ended_at"))
